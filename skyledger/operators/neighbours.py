@@ -68,21 +68,21 @@ class Neighbourhoods:
         columns once per group, with the group's ``near_cell``, ``split_by`` values and ``totals``.
         """
         aggregates = [total.alias(name) for name, total in totals.items()]
-        boxes = [F.struct(*self._grid_index(level)) for level in range(self._levels)]
-        searching = centres.join(self.nearby_cells, "cell").withColumn("outer_box", F.lit(0))
+        boxes = [*(F.struct(*self._grid_index(level)) for level in range(self._levels)), F.struct(*geometry.AXES)]
+        names = [f"box_{level}" for level in range(len(boxes))]
+        others = others.withColumns({"near_cell": F.col("cell"), **dict(zip(names, boxes))})
         nearest, farthest = geometry.distances_to_box(F.col("bounds"))
+
+        searching, opened = centres.join(self.nearby_cells, "cell"), ["date", "near_cell"]
         found = []
-        for outer_box, box in zip([F.lit(0), *boxes], [*boxes, F.struct(*geometry.AXES)]):
-            groups = (
-                others.withColumns({"near_cell": F.col("cell"), "outer_box": outer_box, "box": box})
-                .groupBy("date", "near_cell", "outer_box", "box", *split_by)
-                .agg(geometry.bounding_box().alias("bounds"), *aggregates)
-            )
-            met = searching.join(groups, ["date", "near_cell", "outer_box"])
+        for level in range(len(boxes)):
+            group = ["date", "near_cell", *split_by, *names[: level + 1]]
+            groups = others.groupBy(*group).agg(geometry.bounding_box().alias("bounds"), *aggregates)
+            met = searching.join(groups, opened)
             inside = met.where(farthest <= self._reach)
             found.append(inside.select(*centres.columns, "near_cell", *split_by, *totals))
-            on_rim = met.where((nearest <= self._reach) & (farthest > self._reach))
-            searching = on_rim.select(*centres.columns, "near_cell", F.col("box").alias("outer_box"))
+            searching, opened = met.where((nearest <= self._reach) & (farthest > self._reach)), group
+            searching = searching.drop("bounds", *totals)
         return reduce(DataFrame.unionByName, found)
 
     def _grid_index(self, level: int) -> list[Column]:

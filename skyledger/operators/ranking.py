@@ -1,10 +1,13 @@
 """First rows of groups and positions in a total order, without gathering a group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.schemas import INT, LONG, struct
+from skyledger.sources.literals import small_table
 from skyledger.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -29,13 +32,14 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Number all rows from 1 in ``order``, which must have no ties.
 
     The rows are sorted in parallel ranges. A row's position is its place in its range plus the sizes of
-    the ranges before it, so only one count per range meets in a single task.
+    the ranges before it, so only one count per shuffle partition is collected and broadcast.
     """
     numbered = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     # Range bounds come from a sample: both readers below must see the same ones.
     ranges = materialize(rows.orderBy(*order).withColumns(numbered))
-    sizes = ranges.groupBy("range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    rows_so_far = F.sum("size").over(Window.orderBy("range_no"))
-    shifts = sizes.select("range_no", (rows_so_far - F.col("last")).alias("shift"))
+    sizes = sorted(ranges.groupBy("range_no").agg(F.count("*"), F.max("serial")).collect())
+    ends = accumulate(size for _, size, _ in sizes)
+    shifts = [(range_no, end - last_serial) for (range_no, _, last_serial), end in zip(sizes, ends)]
+    shift_of_range = F.broadcast(small_table(rows.sparkSession, shifts, struct(range_no=INT, shift=LONG)))
     position = (F.col("serial") + F.col("shift")).alias("position")
-    return ranges.join(F.broadcast(shifts), "range_no").select(*rows.columns, position)
+    return ranges.join(shift_of_range, "range_no").select(*rows.columns, position)

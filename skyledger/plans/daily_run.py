@@ -2,9 +2,9 @@
 
 import datetime as dt
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from time import monotonic, sleep
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from skyledger.plans.loading import Load, load
 from skyledger.plans.validation import Validation, validate
 from skyledger.reports.runs import FAILED, INGEST, LOAD, REFRESH_CATALOG, SKIPPED, SUCCEEDED, VALIDATE
 from skyledger.schemas import JOB_RUNS
-from skyledger.sources.catalog import refresh_catalog
+from skyledger.sources.catalog import DAILY_VIEW, HOURLY_VIEW, refresh_catalog
 from skyledger.sources.literals import small_table
 from skyledger.sources.service import ResponseSource
 from skyledger.sources.warehouse import Warehouse
@@ -117,13 +117,15 @@ def run_daily(
 
 
 def city_outcomes(warehouse: Warehouse, run: DailyRun) -> DataFrame:
-    """How far each of a run's cities got, and what the tables now hold for it."""
+    """How far each city got in the run that has just ended, and what the tables now hold for it."""
     if run.validation is None:
         raise RuntimeError(f"the run stopped before any city was checked: {run.steps[-1].error_text}")
     cities = run.validation.verdicts
     landed = run.landing.requests.where(F.col("status") == LANDED) if run.landing else cities.limit(0)
-    stored = warehouse.hourly.read().groupBy("city").agg(F.count("*").alias("hourly_rows"))
-    summaries = warehouse.daily.read().where(during(Period.ending(run.processing_date)))
+    if run.status == FAILED:
+        refresh_catalog(warehouse)
+    stored = warehouse.spark.table(HOURLY_VIEW).groupBy("city").agg(F.count("*").alias("hourly_rows"))
+    summaries = warehouse.spark.table(DAILY_VIEW).where(during(Period.ending(run.processing_date)))
     return (
         cities.join(landed.select("city", F.lit(True).alias("landed")), "city", "left")
         .join(stored, "city", "left")
@@ -136,19 +138,19 @@ def city_outcomes(warehouse: Warehouse, run: DailyRun) -> DataFrame:
 
 def _attempt(steps: list[Step], name: str, action: Callable[[], Any], wait_seconds: float) -> Any:
     """Run ``action`` until it succeeds, waiting twice as long after each failure, and note the outcome."""
-    started = time.monotonic()
+    started = monotonic()
     for attempt in range(1, ATTEMPTS + 1):
         try:
             result = action()
         except Exception as error:
             if attempt == ATTEMPTS:
-                steps.append(Step(name, FAILED, attempt, round(time.monotonic() - started, 2), repr(error)))
+                steps.append(Step(name, FAILED, attempt, round(monotonic() - started, 2), repr(error)))
                 raise _StepFailed(name) from error
             log.warning("%s failed on attempt %d of %d: %s", name, attempt, ATTEMPTS, error)
-            time.sleep(wait_seconds)
+            sleep(wait_seconds)
             wait_seconds *= 2
         else:
-            steps.append(Step(name, SUCCEEDED, attempt, round(time.monotonic() - started, 2)))
+            steps.append(Step(name, SUCCEEDED, attempt, round(monotonic() - started, 2)))
             return result
 
 

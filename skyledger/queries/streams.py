@@ -6,7 +6,7 @@ from skyledger.queries.parameters import ALERTS_SINCE
 from skyledger.queries.snapshot import Snapshot
 from skyledger.schemas import HOURLY_WITH_CONTEXT
 from skyledger.sources.scratch import new_output_folder
-from skyledger.sources.warehouse import BY_MONTH
+from skyledger.sources.warehouse import BY_DATE
 from skyledger.streaming.alerts import AnomalyAlertStream
 from skyledger.streaming.daily import DailySummaryStream
 from skyledger.streaming.episodes import EpisodeStream
@@ -20,7 +20,7 @@ from skyledger.streaming.validation import ValidationStream
 def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table, kept current as raw files land."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.empty_warehouse(partition_by=BY_MONTH, hourly_schema=HOURLY_WITH_CONTEXT)
+    warehouse = data.empty_warehouse(partition_by=BY_DATE, hourly_schema=HOURLY_WITH_CONTEXT)
     return _replay_raw_files(data, LoadStream(warehouse))
 
 

@@ -15,6 +15,9 @@ from skyledger.functions import exact
 from skyledger.functions.calendar import Period, during, since, until
 from skyledger.reports import extremes
 
+# The default stations that are shown side by side unless others are chosen.
+COMPARED_CITIES = ("bucharest", "cluj", "constanta", "timisoara")
+
 _SHOWN_IN_TENTHS = ("temperature_c", "feels_like_c", "precipitation_mm", "wind_speed_kmh", "pressure_hpa")
 
 
@@ -58,7 +61,7 @@ def calendar_heatmap(days: DataFrame, *, as_of: dt.date) -> DataFrame:
     )
 
 
-def city_comparison(days: DataFrame, *, as_of: dt.date, cities: Sequence[str]) -> DataFrame:
+def city_comparison(days: DataFrame, *, as_of: dt.date, cities: Sequence[str] = COMPARED_CITIES) -> DataFrame:
     """Daily mean temperatures of ``cities`` side by side, for every date with data in the last 365 days."""
     temperatures = [
         F.max(F.when(F.col("city") == city, F.col("avg_temp"))).alias(f"{city}_temp")

@@ -118,10 +118,10 @@ def top_days(periods: DataFrame, days: DataFrame, limit: int = 10) -> DataFrame:
     """
     city_range = ["city", "start", "end"]
     wanted = _city_ranges(periods)
-    candidates = (
-        _per_month(wanted.select(*city_range).distinct())
-        .join(days.withColumn("month_no", month_index(F.col("date"))), ["city", "month_no"])
-        .where(F.col("date").between(F.col("start"), F.col("end")))
+    ranges = wanted.select(*city_range).distinct().withColumn("salt", salt("start", "end"))
+    by_month = days.withColumn("month_no", month_index(F.col("date")))
+    candidates = _hand_out(by_month, _per_month(ranges), ["city", "month_no"]).where(
+        F.col("date").between(F.col("start"), F.col("end"))
     )
     best_of_city = extremes.top_days(extremes.by_kind(candidates, "start", "end"), limit, city_range)
     merged = extremes.top_days(_hand_out(best_of_city, wanted, city_range), limit, ["selection_id"])

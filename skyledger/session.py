@@ -13,14 +13,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # No checksum file beside each data file, which would double the files of a partitioned table.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``cores`` local threads, or wherever ``spark-submit`` says if there are none."""
     builder = SparkSession.builder.appName("skyledger").config(map=SETTINGS)
     if cores:
-        builder = (
-            builder.master(f"local[{cores}]")
-            .config("spark.sql.shuffle.partitions", cores)
-            .config("spark.sql.files.openCostInBytes", "256k")
-        )
+        builder = builder.master(f"local[{cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

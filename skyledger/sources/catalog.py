@@ -1,5 +1,6 @@
 """The facts under their SQL names, and read-only SQL over them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import ParseException
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 HOURLY_VIEW = "weather_hourly"
 DAILY_VIEW = "daily_summary"
 
@@ -21,12 +24,13 @@ def publish(hours: DataFrame, days: DataFrame) -> None:
 def refresh_catalog(warehouse: Warehouse) -> DataFrame:
     """Publish the stored tables as they are now and return, per table, what it holds."""
     publish(warehouse.hourly.read(), warehouse.daily.read())
+    log.info("the catalog lists %s", ", ".join(list_tables(warehouse.spark)))
     return _contents(warehouse.spark, HOURLY_VIEW).unionByName(_contents(warehouse.spark, DAILY_VIEW))
 
 
 def list_tables(spark: SparkSession) -> list[str]:
     """The sorted names that SQL can refer to."""
-    return sorted(table.name for table in spark.catalog.listTables())
+    return sorted(table.tableName for table in spark.sql("SHOW TABLES").collect())
 
 
 def run_select(spark: SparkSession, text: str, values: Sequence[object] = ()) -> DataFrame:

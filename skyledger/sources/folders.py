@@ -73,14 +73,14 @@ class Folder:
         return folder
 
     @contextmanager
-    def new_work_folder(self, marker: str) -> Iterator[Folder]:
+    def new_work_folder(self, *markers: str) -> Iterator[Folder]:
         """Make a uniquely named subfolder for a block. It is removed if, and only if, the block succeeds.
 
-        ``marker`` goes first, so that a half-removed folder is never taken for a complete one.
+        Its ``markers`` go first, so that a half-removed folder is never taken for a complete one.
         """
         folder = (self / unique_name()).create()
         yield folder
-        for made_here in (folder / marker, folder):
+        for made_here in (*(folder / marker for marker in markers), folder):
             system, path = made_here._resolve()
             system.delete(path, True)
 

@@ -43,6 +43,7 @@ class BundledRawFolder:
             root / raw_paths.RAW_FOLDER,
             struct(RAW_FILES, year=STRING, month=STRING, day=STRING),
             partition_by=("year", "month", "day"),
+            sort_by=("file_path",),
             file_format="json",
             options=BUNDLE_OPTIONS,
         )

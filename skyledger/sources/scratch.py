@@ -1,6 +1,8 @@
 """Shared scratch space, for results that are used several times and must outlive an executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = (scratch_root(rows.sparkSession) / "intermediate").new_session_folder()
     return (folder / "rows").save(rows)
+
+
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose files go when the block ends, for streams that run for months."""
+    with (scratch_root(spark) / "intermediate").new_work_folder() as folder:
+        yield lambda rows: (folder / unique_name()).save(rows)

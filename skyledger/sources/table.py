@@ -2,10 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +17,12 @@ _APPLIED = "_APPLIED"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. It takes one writer at a time."""
+    """A stored table. It takes one writer at a time.
+
+    Apart from ``city``, the partition columns must have few values, as calendar fields and buckets do.
+    With ``sort_by``, rows are shuffled into ranges before they are written. That keeps a partition's rows
+    together, yet splits one that is too large for a task. Without it, each task writes the rows it has.
+    """
 
     folder: Folder
     schema: T.StructType
@@ -45,20 +48,13 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in. Other partitions stay."""
-        order = list(dict.fromkeys([*self.partition_by, *self.sort_by]))
-        rows = self._conform(rows)
-        if "city" in self.partition_by:
-            # With a folder per city the cost lies in the files, so all tasks write even if rows are few.
-            # Ranges keep a folder's rows together, yet split a city that is too large for one task.
-            tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *order)
-        else:
-            rows = rows.hint("rebalance", *self.partition_by)
+        # A new table has nothing to swap, and a plain commit is much faster than one per partition.
+        mode = "overwrite" if self.folder.exists() else "errorifexists"
         (
-            rows.sortWithinPartitions(*order)
+            self._arrange(self._conform(rows))
             .write.partitionBy(*self.partition_by)
             .options(partitionOverwriteMode="dynamic", **self.options)
-            .save(self.folder.path, self.file_format, "overwrite")
+            .save(self.folder.path, self.file_format, mode)
         )
 
     def replace(self, rows: DataFrame, by: Sequence[str]) -> None:
@@ -73,10 +69,8 @@ class Table:
         self.recover()
         with (self.folder / _PENDING).new_work_folder(_READY) as pending:
             new = (pending / "new").save(self._conform(rows))
-            in_span = self._span_of(new)
-            partitions = new.where(in_span).select(*self.partition_by).distinct()
-            rewritten = self.read().where(in_span).join(partitions, list(self.partition_by), "left_semi")
-            (pending / "kept").save(rewritten.join(new.select(*by).distinct(), list(by), "left_anti"))
+            replaced = new.select(*by).distinct()
+            (pending / "kept").save(self._stored_beside(new).join(replaced, list(by), "left_anti"))
             pending.mark(_READY)
             self._swap_in(pending)
 
@@ -92,10 +86,24 @@ class Table:
         reader = self.folder.spark.read.schema(self.schema)
         self.overwrite_partitions(reader.parquet((pending / "new").path, (pending / "kept").path))
 
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in. Other periods are not opened."""
+        partition = F.concat_ws("/", *(name for name in self.partition_by if name != "city"))
+        touched = [row[0] for row in rows.select(partition).distinct().collect()]
+        stored = self.read().where(partition.isin(touched))
+        if "city" not in self.partition_by:
+            return stored
+        return stored.join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "left_semi")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _span_of(self, rows: DataFrame) -> Column:
-        """A filter of constants that skips the partitions outside the value ranges of ``rows``."""
-        spans = rows.agg(*(F.array(F.min(name), F.max(name)) for name in self.partition_by)).first()
-        return reduce(and_, (F.col(name).between(*span) for name, span in zip(self.partition_by, spans)))
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        if not self.sort_by:
+            return rows
+        order = list(dict.fromkeys([*self.partition_by, *self.sort_by]))
+        if "city" not in self.partition_by:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # With a folder per city the cost lies in the files, so all tasks write even if rows are few.
+        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

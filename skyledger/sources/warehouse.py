@@ -14,6 +14,7 @@ from skyledger.sources.table import Table
 
 BY_CITY_AND_MONTH = ("city", "year", "month")
 BY_MONTH = ("year", "month")
+BY_DATE = ("year", "month", "date")
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class Warehouse:
 
     ``partition_by`` trades pruning against file size. ``BY_CITY_AND_MONTH`` lets a question about one
     city open only its folders. ``BY_MONTH`` keeps files large and folders few however many cities there
-    are; rows are sorted by city, so Parquet statistics still skip most of a file.
+    are; rows are sorted by city, so Parquet statistics still skip most files. ``BY_DATE`` does the same
+    and rewrites no other date's hours when a day is loaded; its daily table stays by month.
 
     ``hourly_schema`` may leave out columns of the hourly table, which are then not computed either.
     """
@@ -52,7 +54,8 @@ class Warehouse:
     @property
     def daily(self) -> Table:
         """One row per city and date."""
-        return Table(self.root / "daily_summary", DAILY_TABLE, self.partition_by, ("city", "date"))
+        partition_by = [name for name in self.partition_by if name != "date"]
+        return Table(self.root / "daily_summary", DAILY_TABLE, partition_by, ("city", "date"))
 
     @property
     def runs(self) -> Table:

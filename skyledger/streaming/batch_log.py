@@ -20,12 +20,15 @@ class BatchLog:
 
     def __init__(self, folder: Folder, schema: T.StructType):
         stored = struct(schema, date=DATE, month_no=INT, batch_id=LONG)
-        self._table = Table(folder, stored, partition_by=("month_no", "batch_id"), sort_by=("city", "ts"))
+        self._table = Table(folder, stored, partition_by=("month_no", "batch_id"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, in place of any earlier attempt at it, and return it as stored."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in place of any earlier attempt at it."""
         placed = {"date": date_of("ts"), "month_no": month_index(date_of("ts")), "batch_id": F.lit(batch_id)}
         self._table.overwrite_partitions(rows.withColumns(placed))
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, with their ``date``."""
         return self._table.read().where(F.col("batch_id") == batch_id)
 
     def rows_of(self, days: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from skyledger.operators.days import DAY_KEY, daily_summary
 from skyledger.operators.hours import clean_hours, first_readings, with_derived, with_weather
 from skyledger.schemas import DAILY_TABLE, LONG, MEASUREMENTS, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
+from skyledger.sources.scratch import batch_scratch
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import BY_MONTH
 from skyledger.streaming.batch_log import BatchLog
@@ -35,9 +36,11 @@ class DailySummaryStream(StreamJob):
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Log one batch and upsert its city-days."""
-        arrived = self._candidates.append(first_readings(readings), batch_id)
-        hours = clean_hours(self._candidates.rows_of(arrived.select(*DAY_KEY).distinct()))
-        self._days.replace(daily_summary(with_weather(with_derived(hours), self._weather_codes)), DAY_KEY)
+        self._candidates.append(first_readings(readings), batch_id)
+        with batch_scratch(self.folder.spark) as materialize:
+            touched = materialize(self._candidates.batch(batch_id).select(*DAY_KEY).distinct())
+            hours = with_derived(clean_hours(self._candidates.rows_of(touched)))
+            self._days.replace(daily_summary(with_weather(hours, self._weather_codes)), DAY_KEY)
 
     def result(self) -> DataFrame:
         """The daily table."""

@@ -8,7 +8,7 @@ from skyledger.functions.calendar import date_of
 from skyledger.operators.episodes import EPISODES, MOMENTS, episodes, extreme_moments, pause
 from skyledger.schemas import INT, struct
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import batch_scratch
 from skyledger.sources.table import Table
 from skyledger.streaming.batch_log import BatchLog
 from skyledger.streaming.job import StreamJob, city_bucket
@@ -34,19 +34,25 @@ class EpisodeStream(StreamJob):
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Log the batch's extreme moments and replace the episodes that they supersede."""
-        arrived = self._moments.append(extreme_moments(readings), batch_id)
+        self._moments.append(extreme_moments(readings), batch_id)
         self._episodes.recover()
-        spans = arrived.groupBy("city").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-        stored = spans.join(self.result(), "city", "left")
-        reached = (F.col("end_ts") + pause() > F.col("since")) & (F.col("start_ts") < F.col("until") + pause())
+        since, until = F.col("since"), F.col("until")
+        stored = (
+            self._moments.batch(batch_id)
+            .groupBy("city")
+            .agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+            .join(self.result(), "city", "left")
+        )
+        reached = (F.col("end_ts") + pause() > since) & (F.col("start_ts") < until + pause())
         stretches = stored.groupBy("city").agg(
-            F.min(F.least("since", F.when(reached, F.col("start_ts")))).alias("since"),
-            F.max(F.greatest("until", F.when(reached, F.col("end_ts")))).alias("until"),
+            F.min(F.least(since, F.when(reached, F.col("start_ts")))).alias("since"),
+            F.max(F.greatest(until, F.when(reached, F.col("end_ts")))).alias("until"),
         )
-        days = materialize(stretches.withColumn("date", F.explode(F.sequence(date_of("since"), date_of("until")))))
-        rebuilt = episodes(self._moments.rows_of(days).where(F.col("ts").between(F.col("since"), F.col("until"))))
-        current = rebuilt.unionByName(stored.where(~reached).select(*EPISODES.names))
-        self._episodes.replace(current.withColumn("bucket", city_bucket()), by=["city"])
+        days = stretches.withColumn("date", F.explode(F.sequence(date_of("since"), date_of("until"))))
+        with batch_scratch(self.folder.spark) as materialize:
+            rebuilt = episodes(self._moments.rows_of(materialize(days)).where(F.col("ts").between(since, until)))
+            current = rebuilt.unionByName(stored.where(~reached).select(*EPISODES.names))
+            self._episodes.replace(current.withColumn("bucket", city_bucket()), by=["city"])
 
     def result(self) -> DataFrame:
         """One row per episode."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.hours import check_ranges, with_derived, with_weather
 from skyledger.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
+from skyledger.sources.scratch import batch_scratch
 from skyledger.sources.table import Table
 from skyledger.streaming.job import StreamJob, city_bucket
 
@@ -47,4 +48,5 @@ class LatestConditionsStream(StreamJob):
 
     def _upsert(self, latest: DataFrame, batch_id: int) -> None:
         described = with_weather(with_derived(check_ranges(latest)), self._weather_codes)
-        self._conditions.replace(described.withColumn("bucket", city_bucket()), by=["city"])
+        with batch_scratch(self.folder.spark) as materialize:
+            self._conditions.replace(materialize(described.withColumn("bucket", city_bucket())), by=["city"])

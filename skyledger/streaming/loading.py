@@ -1,16 +1,20 @@
 """The hourly and daily tables over a stream of raw files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.calendar import date_of
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.hours import PAYLOAD_ORDER
 from skyledger.operators.payloads import files_of, payload_elements, readings_of
 from skyledger.operators.temperature_context import days_to_recompute
+from skyledger.plans.concurrency import run_together
 from skyledger.plans.loading import build_hours, store_days
 from skyledger.schemas import DATE, LONG, PAYLOAD_READINGS, STRING, struct
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import batch_scratch
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batch_log import BatchLog
@@ -31,7 +35,7 @@ class LoadStream(StreamJob):
         super().__init__(warehouse.root / "streams" / "load")
         self._warehouse = warehouse
         self._readings = BatchLog(self.folder / "readings", PAYLOAD_READINGS)
-        self._day_sizes = Table(self.folder / "day_sizes", _DAY_SIZES, ("batch_id",), sort_by=DAY_KEY)
+        self._day_sizes = Table(self.folder / "day_sizes", _DAY_SIZES, ("batch_id",))
         self._malformed = Table(self.folder / "malformed_files", _MALFORMED, ("batch_id",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -40,19 +44,15 @@ class LoadStream(StreamJob):
 
     def apply(self, raw_files: DataFrame, batch_id: int) -> None:
         """Log one batch and rebuild the days that it affects."""
-        batch = F.lit(batch_id).alias("batch_id")
-        elements = materialize(payload_elements(raw_files))
-        self._malformed.overwrite_partitions(files_of(elements).where(~F.col("readable")).select("*", batch))
-        arrived = self._readings.append(readings_of(elements), batch_id)
-        self._day_sizes.overwrite_partitions(arrived.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"), batch))
-
-        sizes = self._day_sizes.read().groupBy(*DAY_KEY).agg(
-            F.sum("rows").alias("rows"), F.bool_or(F.col("batch_id") == batch_id).alias("touched")
-        )
-        days = materialize(days_to_recompute(sizes))
-        readings = self._readings.rows_of(days).select(*PAYLOAD_READINGS.names)
-        hours = build_hours(self._warehouse, readings, PAYLOAD_ORDER)
-        store_days(self._warehouse, materialize(hours.join(days.where("affected"), DAY_KEY, "left_semi")))
+        with batch_scratch(self.folder.spark) as materialize:
+            self._log(materialize(payload_elements(raw_files)), batch_id)
+            touched = F.bool_or(F.col("batch_id") == batch_id).alias("touched")
+            sizes = self._day_sizes.read().groupBy(*DAY_KEY).agg(F.sum("rows").alias("rows"), touched)
+            days = materialize(days_to_recompute(sizes))
+            readings = self._readings.rows_of(days).select(*PAYLOAD_READINGS.names)
+            hours = build_hours(self._warehouse, readings, PAYLOAD_ORDER)
+            affected = materialize(hours.join(days.where("affected"), DAY_KEY, "left_semi"))
+            store_days(self._warehouse, affected)
 
     def result(self) -> DataFrame:
         """The hourly table."""
@@ -61,3 +61,14 @@ class LoadStream(StreamJob):
     def malformed_files(self) -> DataFrame:
         """The files that were skipped, and the batch each came in."""
         return self._malformed.read()
+
+    def _log(self, elements: DataFrame, batch_id: int) -> None:
+        batch, readings = F.lit(batch_id).alias("batch_id"), readings_of(elements)
+        sizes = readings.groupBy("city", date_of("ts").alias("date")).agg(F.count("*").alias("rows"), batch)
+        malformed = files_of(elements).where(~F.col("readable")).select("file_path", batch)
+        writes = {
+            "readings": partial(self._readings.append, readings, batch_id),
+            "day_sizes": partial(self._day_sizes.overwrite_partitions, sizes),
+            "malformed": partial(self._malformed.overwrite_partitions, malformed),
+        }
+        run_together(self.folder.spark, writes)

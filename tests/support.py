@@ -1,18 +1,84 @@
-"""Comparing results, and running SQL statements in DuckDB."""
+"""Building small inputs, running SQL statements in DuckDB, and comparing results."""
 
+import datetime as dt
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from skyledger import schemas
+from skyledger.queries.statements import statement
+from skyledger.sources.literals import small_table
 
 TABLES = ("readings", "raw_files", "fetch_responses", "stations", "weather_codes", "selections", "job_runs")
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
+def day(number: int) -> dt.date:
+    """A date counted from 1 for 1 April 2024."""
+    return dt.date(2024, 3, 31) + dt.timedelta(number)
+
+
+def at(day_number: int, hour: float) -> dt.datetime:
+    """A time of :func:`day`."""
+    return dt.datetime.combine(day(day_number), dt.time()) + dt.timedelta(hours=hour)
+
+
+def reading(reading_id: int, ts: dt.datetime, city: str = "cluj", **values: object) -> tuple:
+    """A row of the readings table, null wherever no value is given."""
+    given = {"reading_id": reading_id, "ts": ts, "city": city, **values}
+    return tuple(given.get(name) for name in schemas.READINGS.names)
+
+
+def readings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows made by :func:`reading` as a DataFrame."""
+    return small_table(spark, rows, schemas.READINGS)
+
+
+def path_of(city: str, date: dt.date) -> str:
+    """Where a city's payload for a date belongs."""
+    return f"raw/year={date:%Y}/month={date:%m}/day={date:%d}/{city}_{date:%Y%m%d}.json"
+
+
+def payload(date: dt.date, temperatures: Sequence[float | None] = (10.0,) * 24, **lists: list) -> str:
+    """A sound payload with one hour per temperature."""
+    hours = range(len(temperatures))
+    hourly = {
+        "time": [f"{date}T{hour:02}:00" for hour in hours],
+        "temperature_2m": list(temperatures),
+        "precipitation": [0.0 for _ in hours],
+        "wind_speed_10m": [5.0 for _ in hours],
+        "weather_code": [0 for _ in hours],
+    }
+    return json.dumps({"latitude": 45.0, "longitude": 25.0, "hourly_units": {}, "hourly": hourly | lists})
+
+
+def raw_files(spark: SparkSession, bodies: dict[str, str]) -> DataFrame:
+    """Raw files from their paths and texts."""
+    return small_table(spark, [(path, at(9, 6), body) for path, body in bodies.items()], schemas.RAW_FILES)
+
+
+def write_snapshot(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write all input tables to ``folder``; those not given are empty."""
+    for name in TABLES:
+        schema = to_arrow_schema(getattr(schemas, name.upper()))
+        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stated_rows(name: str, data_dir: str) -> pa.Table:
+    """What the library's SQL statement of that name returns for a snapshot."""
+    return duckdb_rows(statement(name), data_dir)
+
+
 def duckdb_rows(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` over the tables of a snapshot."""
     with duckdb.connect() as connection:

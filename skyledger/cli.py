@@ -15,7 +15,7 @@ from skyledger.plans.bootstrap import bootstrap
 from skyledger.plans.daily_run import run_daily
 from skyledger.plans.landing import land
 from skyledger.plans.validation import validate
-from skyledger.reports import runs
+from skyledger.reports import explorer, runs
 from skyledger.reports.filters import Selection, date_bounds
 from skyledger.reports.registry import find_report, report_names
 from skyledger.schemas import FETCH_RESPONSES, READINGS
@@ -236,11 +236,12 @@ def _export(warehouse: Warehouse, arguments: Arguments) -> None:
 @_command("explore", "granularity", *_DATES, "--cities", "--season", "--format")
 def _explore(warehouse: Warehouse, arguments: Arguments) -> None:
     """Export the daily or hourly rows of a selection (default: all)."""
+    selection = _selection(warehouse, arguments)
     if arguments.granularity == "daily":
-        write, facts = publishing.export_days, warehouse.daily.read()
+        rows = explorer.daily_rows(warehouse.daily.read(), warehouse.stations, selection).orderBy("date", "city")
     else:
-        write, facts = publishing.export_hours, warehouse.hourly.read()
-    export = write(warehouse.root, facts, warehouse.stations, _selection(warehouse, arguments), arguments.format)
+        rows = explorer.hourly_rows(warehouse.hourly.read(), warehouse.stations, selection).orderBy("ts", "city")
+    export = publishing.export_explored(warehouse.root, rows, arguments.granularity, selection.period, arguments.format)
     _print({"path": export.path, "rows": export.row_count})
 
 

@@ -28,19 +28,14 @@ def chord(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def bounding_box() -> Column:
-    """Aggregate: the smallest box around the rows' positions."""
-    return F.struct(
-        *(F.min(axis).alias(f"min_{axis}") for axis in AXES),
-        *(F.max(axis).alias(f"max_{axis}") for axis in AXES),
-    )
-
-
-def distances_to_box(box: Column) -> tuple[Column, Column]:
-    """The distances from the row's position to the nearest and to the farthest point of ``box``."""
-    nearest = farthest = F.lit(0.0)
-    for axis in AXES:
-        below, above = box[f"min_{axis}"] - F.col(axis), F.col(axis) - box[f"max_{axis}"]
-        gap, span = F.greatest(below, above, F.lit(0.0)), F.least(below, above)
-        nearest, farthest = nearest + gap * gap, farthest + span * span
-    return F.sqrt(nearest), F.sqrt(farthest)
+def bounding_box() -> dict[str, Column]:
+    """Aggregates: the middle and the half width, per axis, of the smallest box around the rows' positions."""
+    middles = {f"mid_{axis}": (F.max(axis) + F.min(axis)) * 0.5 for axis in AXES}
+    return middles | {f"half_{axis}": (F.max(axis) - F.min(axis)) * 0.5 for axis in AXES}
+
+
+def squared_distances_to_box() -> tuple[Column, Column]:
+    """From the row's position to the nearest and to the farthest point of its :func:`bounding_box`."""
+    offsets = [(F.abs(F.col(axis) - F.col(f"mid_{axis}")), F.col(f"half_{axis}")) for axis in AXES]
+    nearest = sum(F.greatest(offset - half, F.lit(0.0)) ** 2 for offset, half in offsets)
+    return nearest, sum((offset + half) ** 2 for offset, half in offsets)

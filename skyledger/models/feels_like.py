@@ -9,8 +9,8 @@ from skyledger.sources.folders import Folder
 FEATURES = ("temperature_c", "wind_speed_kmh", "humidity_pct")
 TARGET = "feels_like_c"
 
-# A correlation matrix with a smaller eigenvalue than this is singular but for rounding.
-_RANK_TOLERANCE = 1e-10
+# A standard deviation, or an eigenvalue of the correlation matrix, below this is zero but for rounding.
+_ZERO = 1e-10
 
 
 def fit_weights(hours: DataFrame) -> dict[str, float] | None:
@@ -29,7 +29,7 @@ def fit_weights(hours: DataFrame) -> dict[str, float] | None:
         return None
     among_features, with_target = np.array(covariance)[:, :-1], np.array(covariance)[:, -1]
     spread = np.sqrt(np.diag(among_features))
-    if not spread.all() or np.linalg.eigvalsh(among_features / np.outer(spread, spread))[0] < _RANK_TOLERANCE:
+    if spread.min() < _ZERO or np.linalg.eigvalsh(among_features / np.outer(spread, spread))[0] < _ZERO:
         return None
     weights = np.linalg.solve(among_features, with_target)
     return {"intercept": float(means[-1] - weights @ means[:-1]), **dict(zip(FEATURES, weights.tolist()))}

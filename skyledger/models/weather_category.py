@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import MEASURES, UNKNOWN_WEATHER
@@ -19,10 +19,11 @@ _MISSING = -1000.0
 
 def classify_hours(hours: DataFrame, cutoff: dt.date, folder: Folder, max_depth: int = 8) -> Evaluated:
     """Learn from the hours of known category before ``cutoff`` and predict the category of all others."""
-    hours = materialize(hours.select("city", "ts", "date", "weather_category", *MEASURES))
     known = F.col("weather_category") != UNKNOWN_WEATHER
     teaches = known & (F.col("date") < cutoff)
-    training, others = hours.where(teaches), hours.where(~teaches)
+    # Stored apart, so that the held-out hours cannot even sway the sample from which the tree takes its bins.
+    training = materialize(hours.where(teaches).select("weather_category", *MEASURES))
+    others = hours.where(~teaches)
     if training.isEmpty():
         predicted, most_frequent = others.withColumn("predicted_category", F.lit(None).cast("string")), None
     else:
@@ -30,7 +31,7 @@ def classify_hours(hours: DataFrame, cutoff: dt.date, folder: Folder, max_depth:
         model.save((folder / "model").path)
         predicted, most_frequent = model.transform(others), model.stages[-1].getLabels()[0]
 
-    def accuracy(answer):
+    def accuracy(answer: Column) -> Column:
         return F.avg(F.when(known, F.col("weather_category") == answer).cast("int"))
 
     return evaluate(

@@ -67,24 +67,27 @@ class Neighbourhoods:
         Both sides have been placed, and only rows of the same ``date`` meet. The result has a centre's
         columns once per group, with the group's ``near_cell``, ``split_by`` values and ``totals``.
         """
-        aggregates = [total.alias(name) for name, total in totals.items()]
-        boxes = [*(F.struct(*self._grid_index(level)) for level in range(self._levels)), F.struct(*geometry.AXES)]
-        names = [f"box_{level}" for level in range(len(boxes))]
-        others = others.withColumns({"near_cell": F.col("cell"), **dict(zip(names, boxes))})
-        nearest, farthest = geometry.distances_to_box(F.col("bounds"))
+        summary = geometry.bounding_box() | totals
+        boxes = [{f"box_{level}": self._box(level)} for level in range(self._levels)]
+        sites = {f"site_{axis}": F.col(axis) for axis in geometry.AXES}
+        nearest, farthest = geometry.squared_distances_to_box()
+        touches, is_inside = nearest <= self._reach**2, farthest <= self._reach**2
 
+        others, group = others.withColumnRenamed("cell", "near_cell"), ["date", "near_cell", *split_by]
         searching, opened = centres.join(self.nearby_cells, "cell"), ["date", "near_cell"]
         found = []
-        for level in range(len(boxes)):
-            group = ["date", "near_cell", *split_by, *names[: level + 1]]
-            groups = others.groupBy(*group).agg(geometry.bounding_box().alias("bounds"), *aggregates)
+        for finer in (*boxes, sites):
+            others, group = others.withColumns(finer), [*group, *finer]
+            groups = others.groupBy(*group).agg(*(value.alias(name) for name, value in summary.items()))
             met = searching.join(groups, opened)
-            inside = met.where(farthest <= self._reach)
-            found.append(inside.select(*centres.columns, "near_cell", *split_by, *totals))
-            searching, opened = met.where((nearest <= self._reach) & (farthest > self._reach)), group
-            searching = searching.drop("bounds", *totals)
+            found.append(met.where(is_inside).select(*centres.columns, "near_cell", *split_by, *totals))
+            searching, opened = met.where(touches & ~is_inside).drop(*summary), group
         return reduce(DataFrame.unionByName, found)
 
     def _grid_index(self, level: int) -> list[Column]:
-        side = self._side / _CUTS_PER_AXIS**level
-        return [F.floor(F.col(axis) / side).alias(axis) for axis in geometry.AXES]
+        return [F.floor(F.col(axis) / (self._side / _CUTS_PER_AXIS**level)) for axis in geometry.AXES]
+
+    def _box(self, level: int) -> Column:
+        """Which part of the next larger box a position lies in. Level 0 is the whole cell."""
+        digits = [F.pmod(index, F.lit(_CUTS_PER_AXIS)) for index in self._grid_index(level)]
+        return sum(digit * _CUTS_PER_AXIS**place for place, digit in enumerate(digits))

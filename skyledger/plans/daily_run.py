@@ -144,7 +144,8 @@ def _attempt(steps: list[Step], name: str, action: Callable[[], Any], wait_secon
             result = action()
         except Exception as error:
             if attempt == ATTEMPTS:
-                steps.append(Step(name, FAILED, attempt, round(monotonic() - started, 2), repr(error)))
+                text = f"{type(error).__name__}: {error}"
+                steps.append(Step(name, FAILED, attempt, round(monotonic() - started, 2), text))
                 raise _StepFailed(name) from error
             log.warning("%s failed on attempt %d of %d: %s", name, attempt, ATTEMPTS, error)
             sleep(wait_seconds)

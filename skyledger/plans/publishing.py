@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.calendar import Period
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.loading import import_history
-from skyledger.reports import activities, calendar, explorer, overview
+from skyledger.reports import activities, calendar, overview
 from skyledger.reports.filters import Selection
 from skyledger.reports.registry import find_report
 from skyledger.schemas import LONG, STRING, struct
@@ -40,18 +40,9 @@ def export_report(root: Folder, name: str, file_format: str, values: Mapping[str
     return export(find_report(name).run_sorted(root.spark, values), root, name, file_format)
 
 
-def export_days(root: Folder, days: DataFrame, stations: DataFrame, selection: Selection, file_format: str) -> Export:
-    """The explorer's download of daily rows, by date and city."""
-    rows = explorer.daily_rows(days, stations, selection).orderBy("date", "city")
-    return export(rows, root, f"daily_{selection.period.start}_{selection.period.end}", file_format)
-
-
-def export_hours(
-    root: Folder, hours: DataFrame, stations: DataFrame, selection: Selection, file_format: str
-) -> Export:
-    """The explorer's download of hourly rows, by time and city."""
-    rows = explorer.hourly_rows(hours, stations, selection).orderBy("ts", "city")
-    return export(rows, root, f"hourly_{selection.period.start}_{selection.period.end}", file_format)
+def export_explored(root: Folder, rows: DataFrame, granularity: str, period: Period, file_format: str) -> Export:
+    """Export the explorer's ``daily`` or ``hourly`` rows, named by granularity and period."""
+    return export(rows, root, f"{granularity}_{period.start}_{period.end}", file_format)
 
 
 @dataclass(frozen=True)

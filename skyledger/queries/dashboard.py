@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.days import DAY_KEY
-from skyledger.plans.publishing import Dashboard, export_days, export_hours
+from skyledger.plans.publishing import Dashboard, export_explored
 from skyledger.queries.parameters import (
     DASHBOARD_PERIOD,
     FOCUSED_WEATHER,
@@ -138,15 +138,15 @@ def best_activity_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def explorer_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download all cities' days of one season as CSV and read them back."""
     data = Snapshot(spark, data_dir)
-    folder, selection = new_output_folder(spark, "downloads"), Selection(DASHBOARD_PERIOD, season=SEASON)
-    return export_days(folder, data.days, data.stations, selection, "csv").rows
+    rows = explorer.daily_rows(data.days, data.stations, Selection(DASHBOARD_PERIOD, season=SEASON))
+    return export_explored(new_output_folder(spark, "downloads"), rows, "daily", DASHBOARD_PERIOD, "csv").rows
 
 
 def explorer_hourly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download all cities' hours of the last 90 days as JSON and read them back."""
     data = Snapshot(spark, data_dir)
-    folder, selection = new_output_folder(spark, "downloads"), Selection(HOURLY_PERIOD)
-    return export_hours(folder, data.hours, data.stations, selection, "json").rows
+    rows = explorer.hourly_rows(data.hours, data.stations, Selection(HOURLY_PERIOD))
+    return export_explored(new_output_folder(spark, "downloads"), rows, "hourly", HOURLY_PERIOD, "json").rows
 
 
 def column_means_daily(spark: SparkSession, data_dir: str) -> DataFrame:

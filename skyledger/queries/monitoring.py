@@ -58,3 +58,13 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-days that must be run again."""
     return runs.rerun_plan(Snapshot(spark, data_dir).job_runs)
+
+
+def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each step of the daily job fails or is retried, and with which error."""
+    return runs.step_reliability(Snapshot(spark, data_dir).job_runs)
+
+
+def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-days that the service never answered usably, with the last error."""
+    return runs.fetch_failures(Snapshot(spark, data_dir).fetch_responses)

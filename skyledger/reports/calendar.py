@@ -12,7 +12,9 @@ from skyledger.functions import exact
 from skyledger.functions.calendar import Period
 from skyledger.functions.weather import band
 from skyledger.operators.days import DAY_KEY, daily_feels_like
+from skyledger.operators.joins import lookup
 from skyledger.reports.filters import Selection
+from skyledger.sources.scratch import materialize
 
 # Daily mean temperatures in °C at which the colour of a calendar cell and of the day sheet changes.
 CALENDAR_BANDS = (-5, 5, 12, 20, 26)
@@ -115,7 +117,7 @@ def day_sheets(days: DataFrame, hours: DataFrame, stations: DataFrame, date: dt.
             band(F.col("avg_temp"), DAY_SHEET_BANDS).alias("day_band"),
         )
     )
-    return hours.select("city", "ts", *_SHEET_HOUR).join(summaries, "city")
+    return lookup(hours.select("city", "ts", *_SHEET_HOUR), materialize(summaries), "city", "inner", spread_by=["ts"])
 
 
 def _first_date_of_lowest(value: Column) -> Column:

@@ -1,10 +1,15 @@
-"""Monitoring of the daily job from its run records."""
+"""Monitoring of the daily job, from its run records and from the answers that it got."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.calendar import date_of
+from skyledger.functions.payload import is_json_object
+from skyledger.operators.days import most_frequent
+from skyledger.operators.responses import REQUEST_KEY
 
 INGEST, VALIDATE, LOAD, REFRESH_CATALOG = "Ingest", "Validate", "ETL", "RefreshCatalog"
 SUCCEEDED, FAILED, SKIPPED, RUNNING = "SUCCEEDED", "FAILED", "SKIPPED", "RUNNING"
@@ -71,6 +76,53 @@ def rerun_plan(runs: DataFrame) -> DataFrame:
     )
 
 
+def step_reliability(runs: DataFrame) -> DataFrame:
+    """Per step that was not skipped: how often it fails or needs a retry, its duration and its usual error.
+
+    An error's kind is its text up to the first colon, which is the name of the exception.
+    """
+    kinds = (
+        runs.select(F.inline("steps"))
+        .where(F.col("status").isin(SUCCEEDED, FAILED))
+        .groupBy("step_name", F.substring_index("error_text", ":", 1).alias("error_kind"))
+        .agg(
+            F.count("*").alias("executions"),
+            F.count_if(F.col("status") == FAILED).alias("failures"),
+            F.count_if(F.col("attempts") > 1).alias("retried"),
+            F.count("error_text").alias("errors"),
+            exact.unit_sum("duration_seconds").alias("duration"),
+            F.count("duration_seconds").alias("timed"),
+        )
+    )
+    return kinds.groupBy("step_name").agg(
+        *(F.sum(name).alias(name) for name in ("executions", "failures", "retried")),
+        exact.quotient(F.sum("duration"), F.sum("timed")).alias("mean_duration"),
+        most_frequent("error_kind", "errors").alias("usual_error"),
+    )
+
+
+def fetch_failures(responses: DataFrame) -> DataFrame:
+    """The city-days for which no request got a usable answer, and what was wrong with the last one."""
+    status = F.col("http_status")
+    error = (
+        F.when(status.isNull(), "no answer")
+        .when(status != 200, F.format_string("HTTP %d", status))
+        .when(~is_json_object(F.col("body")), "not a JSON object")
+    )
+    return (
+        responses.withColumn("error", error)
+        .groupBy(*REQUEST_KEY)
+        .agg(
+            F.count_distinct("fetch_id").alias("attempts"),
+            F.max("fetched_at").alias("last_attempt_at"),
+            F.max_by("error", F.struct("fetched_at", "fetch_id")).alias("last_error"),
+            F.bool_and(F.col("error").isNotNull()).alias("all_failed"),
+        )
+        .where("all_failed")
+        .drop("all_failed")
+    )
+
+
 def _with_outcome(runs: DataFrame) -> DataFrame:
     """Add ``status`` and ``duration_seconds``. A run has succeeded only if its last step has."""
     published = _any_step(lambda step: (step["step_name"] == REFRESH_CATALOG) & (step["status"] == SUCCEEDED))
@@ -86,5 +138,5 @@ def _with_outcome(runs: DataFrame) -> DataFrame:
     )
 
 
-def _any_step(test) -> Column:
+def _any_step(test: Callable[[Column], Column]) -> Column:
     return F.coalesce(F.exists("steps", test), F.lit(False))

@@ -90,7 +90,7 @@ def kpis(periods: DataFrame, days: DataFrame, hours: DataFrame, weather_codes: D
     )
 
     def totals(side: str, names: list[str]) -> Column:
-        return F.struct(*(F.sum(F.col(name) * F.col(f"{side}_sign")).alias(name) for name in names)).alias(side)
+        return F.struct(*(F.expr(f"sum({name} * {side}_sign) AS {name}") for name in names)).alias(side)
 
     summed = (
         ends.join(running, ["city", "date", "salt"])
@@ -98,7 +98,7 @@ def kpis(periods: DataFrame, days: DataFrame, hours: DataFrame, weather_codes: D
         .agg(totals("current", sums), totals("previous", list(TERMS)))
     )
     current, previous = indicators(F.col("current")), indicators(F.col("previous"))
-    counts = F.array(*(F.col("current")[name] for name in tallies))
+    counts = F.array(*(f"current.{name}" for name in tallies))
     dominant = F.get(F.lit(labels), F.array_position(counts, F.array_max(counts)).cast("int") - 1)
     return periods.join(summed, "selection_id", "left").select(
         "selection_id",

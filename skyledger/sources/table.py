@@ -33,14 +33,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored right now; none if the folder is empty or missing."""
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return small_table(spark, [], self.schema)
-        rows = spark.read.load(self.folder.path, self.file_format, self.schema, **self.options)
-        if "city" in self.partition_by:
-            # Spark stores an empty partition value as null.
-            rows = rows.withColumn("city", F.coalesce("city", F.lit("")))
-        return rows.select(*self.schema.names)
+        return self._read([self.folder])
+
+    def read_partitions(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows whose first partition column is one of ``numbers``. No other folder is listed."""
+        return self._read([self.folder / f"{self.partition_by[0]}={number}" for number in numbers])
 
     def has_rows(self) -> bool:
         """Whether anything has been stored yet."""
@@ -82,6 +79,16 @@ class Table:
                 self._swap_in(pending)
                 pending.mark(_APPLIED)
 
+    def _read(self, folders: Sequence[Folder]) -> DataFrame:
+        spark, paths = self.folder.spark, [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return small_table(spark, [], self.schema)
+        rows = spark.read.load(paths, self.file_format, self.schema, basePath=self.folder.path, **self.options)
+        if "city" in self.partition_by:
+            # Spark stores an empty partition value as null.
+            rows = rows.withColumn("city", F.coalesce("city", F.lit("")))
+        return rows.select(*self.schema.names)
+
     def _swap_in(self, pending: Folder) -> None:
         reader = self.folder.spark.read.schema(self.schema)
         self.overwrite_partitions(reader.parquet((pending / "new").path, (pending / "kept").path))

@@ -1,7 +1,7 @@
 """The memory of a stream for which no row is ever too late.
 
 Without a watermark, Spark's state store would have to hold every reading for ever. A table holds them
-more cheaply, and a batch reads back only the days that it touches.
+more cheaply, and a batch lists and reads only the months that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -27,11 +27,7 @@ class BatchLog:
         placed = {"date": date_of("ts"), "month_no": month_index(date_of("ts")), "batch_id": F.lit(batch_id)}
         self._table.overwrite_partitions(rows.withColumns(placed))
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, with their ``date``."""
-        return self._table.read().where(F.col("batch_id") == batch_id)
-
     def rows_of(self, days: DataFrame) -> DataFrame:
         """The rows of all batches on the distinct city-days ``days``, with that frame's other columns."""
         months = [row[0] for row in days.select(month_index(F.col("date"))).distinct().collect()]
-        return self._table.read().where(F.col("month_no").isin(months)).join(days, DAY_KEY)
+        return self._table.read_partitions(months).join(days, DAY_KEY)

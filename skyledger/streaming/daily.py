@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.calendar import date_of
 from skyledger.operators.days import DAY_KEY, daily_summary
 from skyledger.operators.hours import clean_hours, first_readings, with_derived, with_weather
 from skyledger.schemas import DAILY_TABLE, LONG, MEASUREMENTS, STRING, WALL_CLOCK, struct
@@ -38,7 +39,7 @@ class DailySummaryStream(StreamJob):
         """Log one batch and upsert its city-days."""
         self._candidates.append(first_readings(readings), batch_id)
         with batch_scratch(self.folder.spark) as materialize:
-            touched = materialize(self._candidates.batch(batch_id).select(*DAY_KEY).distinct())
+            touched = materialize(readings.select("city", date_of("ts").alias("date")).distinct())
             hours = with_derived(clean_hours(self._candidates.rows_of(touched)))
             self._days.replace(daily_summary(with_weather(hours, self._weather_codes)), DAY_KEY)
 

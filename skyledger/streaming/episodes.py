@@ -1,6 +1,6 @@
 """Extreme episodes over a stream of readings, so that one storm raises one alert."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,26 +34,32 @@ class EpisodeStream(StreamJob):
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Log the batch's extreme moments and replace the episodes that they supersede."""
-        self._moments.append(extreme_moments(readings), batch_id)
         self._episodes.recover()
-        since, until = F.col("since"), F.col("until")
-        stored = (
-            self._moments.batch(batch_id)
-            .groupBy("city")
-            .agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-            .join(self.result(), "city", "left")
-        )
-        reached = (F.col("end_ts") + pause() > since) & (F.col("start_ts") < until + pause())
-        stretches = stored.groupBy("city").agg(
-            F.min(F.least(since, F.when(reached, F.col("start_ts")))).alias("since"),
-            F.max(F.greatest(until, F.when(reached, F.col("end_ts")))).alias("until"),
-        )
-        days = stretches.withColumn("date", F.explode(F.sequence(date_of("since"), date_of("until"))))
         with batch_scratch(self.folder.spark) as materialize:
-            rebuilt = episodes(self._moments.rows_of(materialize(days)).where(F.col("ts").between(since, until)))
-            current = rebuilt.unionByName(stored.where(~reached).select(*EPISODES.names))
+            arrived = materialize(extreme_moments(readings))
+            self._moments.append(arrived, batch_id)
+            spans = arrived.groupBy("city").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+            stored = spans.join(self.result(), "city", "left")
+
+            logged = self._moments.rows_of(materialize(_days_to_rebuild(stored)))
+            rebuilt = episodes(logged.where(F.col("ts").between(F.col("since"), F.col("until"))))
+            current = rebuilt.unionByName(stored.where(~_is_reached()).select(*EPISODES.names))
             self._episodes.replace(current.withColumn("bucket", city_bucket()), by=["city"])
 
     def result(self) -> DataFrame:
         """One row per episode."""
         return self._episodes.read().drop("bucket")
+
+
+def _is_reached() -> Column:
+    """Whether new moments between ``since`` and ``until`` can extend a stored episode."""
+    return (F.col("end_ts") + pause() > F.col("since")) & (F.col("start_ts") < F.col("until") + pause())
+
+
+def _days_to_rebuild(stored: DataFrame) -> DataFrame:
+    """Each city's span, widened to the episodes that it reaches, once for each of its dates."""
+    stretches = stored.groupBy("city").agg(
+        F.min(F.least("since", F.when(_is_reached(), F.col("start_ts")))).alias("since"),
+        F.max(F.greatest("until", F.when(_is_reached(), F.col("end_ts")))).alias("until"),
+    )
+    return stretches.withColumn("date", F.explode(F.sequence(date_of("since"), date_of("until"))))

@@ -46,9 +46,7 @@ class LoadStream(StreamJob):
         """Log one batch and rebuild the days that it affects."""
         with batch_scratch(self.folder.spark) as materialize:
             self._log(materialize(payload_elements(raw_files)), batch_id)
-            touched = F.bool_or(F.col("batch_id") == batch_id).alias("touched")
-            sizes = self._day_sizes.read().groupBy(*DAY_KEY).agg(F.sum("rows").alias("rows"), touched)
-            days = materialize(days_to_recompute(sizes))
+            days = materialize(days_to_recompute(self._days_of_touched_cities(batch_id)))
             readings = self._readings.rows_of(days).select(*PAYLOAD_READINGS.names)
             hours = build_hours(self._warehouse, readings, PAYLOAD_ORDER)
             affected = materialize(hours.join(days.where("affected"), DAY_KEY, "left_semi"))
@@ -72,3 +70,11 @@ class LoadStream(StreamJob):
             "malformed": partial(self._malformed.overwrite_partitions, malformed),
         }
         run_together(self.folder.spark, writes)
+
+    def _days_of_touched_cities(self, batch_id: int) -> DataFrame:
+        sizes, in_batch = self._day_sizes.read(), F.col("batch_id") == batch_id
+        return (
+            sizes.join(sizes.where(in_batch).select("city"), "city", "left_semi")
+            .groupBy(*DAY_KEY)
+            .agg(F.sum("rows").alias("rows"), F.bool_or(in_batch).alias("touched"))
+        )

@@ -131,6 +131,8 @@ def _responses(chance: random.Random) -> list[tuple]:
         date, status = chance.choice(DATES[-3:]), chance.choice([200] * 6 + [503, None])
         fetched_at = dt.datetime.combine(date, dt.time(23, 30)) + dt.timedelta(chance.choice([1, 7, 8, 8]))
         rows.append((fetch_id, chance.choice(CITIES), date, fetched_at, status, status and _body(chance, date, None)))
+    for fetch_id, answer in enumerate([(None, None), (429, "{}"), (200, None), (200, "[]")] * 3, start=len(rows)):
+        rows.append((fetch_id, chance.choice(CITIES[:5]), DATES[-5], dt.datetime(2024, 11, 1), *answer))
     return rows + rows[:20]
 
 

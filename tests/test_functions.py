@@ -71,7 +71,8 @@ def test_seasons(spark):
 
 
 def test_verdicts(spark):
-    verdicts = evaluate(spark, weather.band(F.col("score"), VERDICT_LIMITS, VERDICTS), "score", [39, 40, 59, 60, 79, 80])
+    verdict = weather.band(F.col("score"), VERDICT_LIMITS, VERDICTS)
+    verdicts = evaluate(spark, verdict, "score", [39, 40, 59, 60, 79, 80])
     assert verdicts == ["Nu recomandam", "Acceptabil", "Acceptabil", "Bun", "Bun", "Excelent"]
     assert {sum(rule.points for rule in rules) for rules in ACTIVITIES.values()} == {100}
 

@@ -90,6 +90,8 @@ def test_a_failing_city_does_not_stop_the_fetch(warehouse):
     service = WeatherService("https://weather.invalid/forecast", "https://weather.invalid/archive", get=get)
     landing = land(warehouse, service, Period.ending(day(1)), ["bucharest", "cluj", "brasov", "atlantis"])
     assert landing.counts == {"landed": 1, "failed": 2, "unknown city": 1}
+    failures = warehouse.spark.read.parquet(f"{warehouse.root}/reports/fetch_failures/*")
+    assert_same_rows(failures.select("city", "last_error"), [("cluj", "no answer"), ("brasov", "HTTP 503")])
 
     [file] = warehouse.raw.read().collect()
     landed = json.loads(file.body)

@@ -51,10 +51,8 @@ def test_feels_like_estimates_are_least_squares(spark, data_dir, folder):
 
 @pytest.mark.parametrize("humidity", [lambda n: 55.3, lambda n: 0.3 * n + 20], ids=["constant", "collinear"])
 def test_an_undetermined_model_gives_no_estimate(spark, folder, humidity):
-    rows = [
-        reading(n, at(1, n), temperature_c=0.1 * n, wind_speed_kmh=n % 7, humidity_pct=humidity(n), feels_like_c=n or None)
-        for n in range(20)
-    ]
+    features = [dict(zip(feels_like.FEATURES, (0.1 * n, n % 7, humidity(n)))) for n in range(20)]
+    rows = [reading(n, at(1, n), feels_like_c=n or None, **values) for n, values in enumerate(features)]
     assert_same_rows(feels_like.fill_feels_like(readings(spark, rows), folder), [("cluj", at(1, 0), None)])
 
 

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.joins import SALTS, lookup
 from skyledger.operators.ranking import with_position
-from skyledger.plans.loading import import_history
+from skyledger.plans.loading import build_hours, import_history
 from skyledger.queries import analyses, dashboard, facts, monitoring, named_reports
+from skyledger.queries.snapshot import Snapshot
 from skyledger.reports import named
+from skyledger.schemas import HOURLY_FACT
 from tests.support import at, day, reading, readings
 
 REPORTS = [
@@ -56,7 +59,15 @@ def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir):
 
 
 def test_the_day_anomaly_does_not_pay_for_the_rolling_mean(spark, sample_dir):
-    assert plan(facts.temp_day_anomaly(spark, sample_dir)).count("FileScan") == 1
+    anomaly = plan(facts.temp_day_anomaly(spark, sample_dir))
+    # One scan finds the crowded weeks and the other reads the hours.
+    assert anomaly.count("FileScan") == 2 and anomaly.count("Window") == 1 and "Union" not in anomaly
+
+
+def test_a_table_without_context_columns_costs_one_shuffle(spark, sample_dir):
+    data = Snapshot(spark, sample_dir)
+    hours = build_hours(data.empty_warehouse(hourly_schema=HOURLY_FACT), data.readings, HISTORY_ORDER)
+    assert plan(hours).count("Exchange hashpartitioning") == 1
 
 
 def test_a_stored_table_is_pruned_by_city_and_month(spark, warehouse):

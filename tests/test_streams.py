@@ -82,7 +82,8 @@ def test_a_late_reading_joins_two_episodes(spark, folder):
     job, inbox = EpisodeStream(folder), Inbox.of_readings(folder / "inbox")
     feed(job, inbox, readings(spark, [reading(hour, at(1, hour), wind_speed_kmh=90.0) for hour in (20, 22, 26, 29)]))
     assert job.result().count() == 3
-    feed_with_a_stop(job, inbox, readings(spark, [reading(-hour, at(1, hour), wind_speed_kmh=99.0) for hour in (22, 24)]))
+    late = [reading(-hour, at(1, hour), wind_speed_kmh=99.0) for hour in (22, 24)]
+    feed_with_a_stop(job, inbox, readings(spark, late))
     assert_same_rows(
         job.result().select("start_ts", "end_ts", "moments", "max_wind"),
         [(at(1, 20), at(1, 26), 4, 99.0), (at(1, 29), at(1, 29), 1, 90.0)],

@@ -3,11 +3,15 @@
 import random
 from fractions import Fraction
 
+import pytest
+
+from skyledger.operators import temperature_context
 from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.temperature_context import hours_with_context, rolling_rows
 from skyledger.plans.rolling_repair import RollingMeans
+from skyledger.queries import facts
 from skyledger.sources.warehouse import BY_MONTH
-from tests.support import assert_same_rows, at, reading, readings
+from tests.support import assert_same_rows, at, reading, readings, stated_rows
 
 
 def history(seed, days):
@@ -43,6 +47,23 @@ def test_means_equal_one_window_over_the_whole_history(spark):
     assert_same_rows(hours.select("ts", "temp_rolling_avg_24h"), plain_means(rows).items())
 
 
+@pytest.mark.parametrize("query", [facts.temp_rolling_avg, facts.temp_day_anomaly])
+def test_cutting_crowded_weeks_into_minutes_changes_nothing(spark, awkward_dir, configure, monkeypatch, query):
+    monkeypatch.setattr(temperature_context, "CROWDED_WEEK_ROWS", 50)
+    configure("spark.sql.shuffle.partitions", "16")
+    assert_same_rows(query(spark, awkward_dir), stated_rows(query.__name__, awkward_dir))
+
+
+def test_a_crowded_day_is_shared_among_blocks(spark):
+    day = spark.range(120_000).selectExpr(
+        "id AS reading_id",
+        "'cluj' AS city",
+        "TIMESTAMP_NTZ '2024-04-01' + id * INTERVAL '0.5' SECOND AS ts",
+        "1.0D AS temperature_c",
+    )
+    assert {row[1] for row in rolling_rows(day, HISTORY_ORDER).groupBy("block").count().collect()} == {120}
+
+
 def test_a_crowded_hour_shrinks_to_one_window(spark):
     rows = [(at(1, 0), number, 1.0) for number in range(5000)]
     assert rolling_rows(frame(spark, rows), HISTORY_ORDER).count() == 24

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.calendar import ALL_SEASONS, SEASONS, Period, utc_now, yesterday
 from skyledger.plans import housekeeping, loading, publishing
+from skyledger.plans.analyses import ANALYSES, analyse
 from skyledger.plans.backfill import backfill
 from skyledger.plans.bootstrap import bootstrap
 from skyledger.plans.daily_run import run_daily
@@ -24,11 +25,9 @@ from skyledger.sources import exports
 from skyledger.sources.catalog import refresh_catalog, run_select
 from skyledger.sources.dimensions import read_stations, read_weather_codes
 from skyledger.sources.folders import Folder, unique_name
-from skyledger.sources.raw_folder import LooseRawFolder
 from skyledger.sources.service import RecordedResponses, ResponseSource, WeatherService
 from skyledger.sources.warehouse import BY_CITY_AND_MONTH, BY_DATE, BY_MONTH, Warehouse
-from skyledger.streaming.inbox import Inbox
-from skyledger.streaming.loading import LoadStream
+from skyledger.streaming.registry import STREAMS, open_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], int | None]
@@ -71,6 +70,8 @@ _COMMAND_OPTIONS = {
     "--params": {"nargs": "+", "type": _assignment, "default": [], "metavar": "KEY=VALUE"},
     "--values": {"nargs": "+", "default": [], "help": "values for the ? markers, in order"},
     "--every": {"help": "keep running with this interval, such as '5 minutes' (default: catch up and stop)"},
+    "analysis": {"choices": ANALYSES},
+    "job": {"choices": STREAMS},
     "granularity": {"choices": ("daily", "hourly")},
     "name": {"help": "the report's name"},
     "names": {"nargs": "*", "help": "report names (default: all)"},
@@ -181,16 +182,15 @@ def _import_history(warehouse: Warehouse, arguments: Arguments) -> None:
     _catalog(warehouse, arguments)
 
 
-@_command("stream", "--every")
+@_command("stream", "job", "--every")
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Load new loose files in raw/, or new bundles in inbox/, as a stream."""
-    root, job = warehouse.root, LoadStream(warehouse)
-    source = LooseRawFolder(root) if warehouse.loose_files else Inbox.of_raw_files(root / "inbox")
+    """Run a stream over new files in inbox/, or over new loose files in raw/."""
+    job, source = open_stream(warehouse, arguments.job)
     if arguments.every:
-        job.start(source.stream(), arguments.every).awaitTermination()
+        job.start(source, arguments.every).awaitTermination()
     else:
-        job.catch_up(source.stream())
-    _catalog(warehouse, arguments)
+        job.catch_up(source)
+    _show(job.result(), arguments)
 
 
 @_command("catalog")
@@ -251,6 +251,12 @@ def _dashboard(warehouse: Warehouse, arguments: Arguments) -> None:
     _show(publishing.Dashboard(warehouse).refresh(_selection(warehouse, arguments)), arguments)
 
 
+@_command("analyse", "analysis", "--date")
+def _analyse(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Run an analysis or fit a model as of a date (default: yesterday), and store the result."""
+    _show(analyse(warehouse, arguments.analysis, arguments.date or yesterday()), arguments)
+
+
 @_command("runs", "view")
 def _runs(warehouse: Warehouse, arguments: Arguments) -> None:
     """Report on the recorded daily runs."""

@@ -1,6 +1,7 @@
 """What counts as a plausible, windy, extreme, cold or warm value."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ EXTREME_WIND = 80
 UNKNOWN_WEATHER = "Unknown"
 
 
+@cache
 def checked(measure: str) -> Column:
     """The measure, or null if it is outside its range. Spark sorts NaN above all numbers, so NaN is too."""
     value = F.col(measure)

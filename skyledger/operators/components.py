@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     merges = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
+        leaders = _choose_leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("a", "b"):
             moved = edges.join(leaders.withColumnRenamed("node", end), end)

@@ -1,5 +1,7 @@
 """From hours to the daily fact. Every step is a plain aggregate that combines before it shuffles."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,16 @@ _MEASURE_COLUMNS = [name for name in DAILY_TABLE.names if name != "dominant_weat
 
 def daily_measures(hours: DataFrame) -> DataFrame:
     """Means, extremes and totals per city and date, rounded to 2 decimals with halves to even."""
-    return _finish(_combine(_terms(hours), DAY_KEY)).select(*_MEASURE_COLUMNS)
+    totals = hours.withColumns(_terms()).groupBy(*DAY_KEY).agg(*_merged_terms())
+    return totals.withColumns(_daily_columns()).select(*_MEASURE_COLUMNS)
 
 
 def daily_summary(hours: DataFrame) -> DataFrame:
     """:func:`daily_measures` and the most frequent weather description, ties to the first by code point."""
-    per_weather = _combine(_terms(hours), [*DAY_KEY, "weather_description"])
+    per_weather = hours.withColumns(_terms()).groupBy(*DAY_KEY, "weather_description").agg(*_merged_terms())
     dominant = most_frequent("weather_description", "hours").alias("dominant_weather")
-    return _finish(_combine(per_weather, DAY_KEY, dominant)).select(*DAILY_TABLE.names)
+    totals = per_weather.groupBy(*DAY_KEY).agg(*_merged_terms(), dominant)
+    return totals.withColumns(_daily_columns()).select(*DAILY_TABLE.names)
 
 
 def daily_feels_like(hours: DataFrame) -> DataFrame:
@@ -49,37 +53,33 @@ def most_frequent(label: str, count: str) -> Column:
     return F.min_by(label, F.when(F.col(count) > 0, F.struct(-F.col(count), label)))
 
 
-def _terms(hours: DataFrame) -> DataFrame:
-    """What each hour contributes to its day."""
-    return hours.withColumns(
-        {
-            "hours": F.lit(1),
-            "extreme_hours": F.col("is_extreme_event").cast("int"),
-            "total_precipitation": F.coalesce(exact.units("precipitation_mm"), F.lit(0.0)),
-            **{name: exact.units(measure) for name, measure in _MEANS.items()},
-            **{f"{name}_count": F.isnotnull(measure).cast("int") for name, measure in _MEANS.items()},
-            **{name: F.col(measure) for name, (measure, _) in _EXTREMES.items()},
-        }
-    )
-
-
-def _combine(terms: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-    """Merge contributions. The result has the same columns, so it can be merged again."""
-    return terms.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in _SUMS),
-        *(pick(name).alias(name) for name, (_, pick) in _EXTREMES.items()),
-        *more,
-    )
-
-
-def _finish(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "year": F.year("date"),
-            "month": F.month("date"),
-            "season": calendar.season(F.month("date")),
-            "total_precipitation": exact.half_even(F.col("total_precipitation"), places=2),
-            **{name: exact.half_even(F.col(name), F.col(f"{name}_count"), places=2) for name in _MEANS},
-            **{name: F.bround(name, 2) for name in _EXTREMES},
-        }
-    )
+@cache
+def _terms() -> dict[str, Column]:
+    """What each hour contributes to its day. Cached, as every node of an expression is a call into the JVM."""
+    return {
+        "hours": F.lit(1),
+        "extreme_hours": F.col("is_extreme_event").cast("int"),
+        "total_precipitation": F.coalesce(exact.units("precipitation_mm"), F.lit(0.0)),
+        **{name: exact.units(measure) for name, measure in _MEANS.items()},
+        **{f"{name}_count": F.isnotnull(measure).cast("int") for name, measure in _MEANS.items()},
+        **{name: F.col(measure) for name, (measure, _) in _EXTREMES.items()},
+    }
+
+
+@cache
+def _merged_terms() -> tuple[Column, ...]:
+    """Aggregates that keep the names of the terms, so that their results can be merged again."""
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    return *sums, *(pick(name).alias(name) for name, (_, pick) in _EXTREMES.items())
+
+
+@cache
+def _daily_columns() -> dict[str, Column]:
+    return {
+        "year": F.year("date"),
+        "month": F.month("date"),
+        "season": calendar.season(F.month("date")),
+        "total_precipitation": exact.half_even(F.col("total_precipitation"), places=2),
+        **{name: exact.half_even(F.col(name), F.col(f"{name}_count"), places=2) for name in _MEANS},
+        **{name: F.bround(name, 2) for name in _EXTREMES},
+    }

@@ -1,8 +1,9 @@
 """From delivered readings to the hourly fact: range check, deduplication and descriptive columns."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import calendar, weather
@@ -34,18 +35,7 @@ def clean_hours(readings: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> Da
 
 def with_derived(hours: DataFrame) -> DataFrame:
     """Add what follows from the row alone: calendar fields, wind category and the extreme flag."""
-    date, hour = calendar.date_of("ts"), F.hour("ts")
-    return hours.withColumns(
-        {
-            **calendar.date_fields(date),
-            "hour": hour,
-            "day_of_week": F.date_format(date, "EEEE"),
-            "season": calendar.season(F.month(date)),
-            "is_daytime": hour.between(*calendar.DAYTIME_HOURS),
-            "wind_category": weather.wind_category(),
-            "is_extreme_event": weather.is_extreme(),
-        }
-    )
+    return hours.withColumns(_derived_columns())
 
 
 def with_weather(hours: DataFrame, weather_codes: DataFrame) -> DataFrame:
@@ -78,3 +68,17 @@ def with_place(hours: DataFrame, stations: DataFrame) -> DataFrame:
 def enrich(hours: DataFrame, stations: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Add all descriptive columns of the hourly fact to clean hours."""
     return with_place(with_weather(with_derived(hours), weather_codes), stations)
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    date, hour = calendar.date_of("ts"), F.hour("ts")
+    return {
+        **calendar.date_fields(date),
+        "hour": hour,
+        "day_of_week": F.date_format(date, "EEEE"),
+        "season": calendar.season(F.month(date)),
+        "is_daytime": hour.between(*calendar.DAYTIME_HOURS),
+        "wind_category": weather.wind_category(),
+        "is_extreme_event": weather.is_extreme(),
+    }

@@ -12,7 +12,7 @@ from skyledger.schemas import DATE, DOUBLE, INT, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
-from skyledger.sources.warehouse import BY_CITY_AND_MONTH
+from skyledger.sources.warehouse import BY_DATE
 
 _MEAN = "temp_rolling_avg_24h"
 _INPUT = ["city", "date", "ts", "copy_no", "temperature_c"]
@@ -29,13 +29,13 @@ _STATE = struct(
 
 
 class RollingMeans:
-    """A table of hours with their rolling mean, stored and replaced by city and day.
+    """Hours with their rolling mean, in a folder per day and sorted by city. A city-day is replaced as one.
 
     It also holds the duplicates that later windows count (``copy_no`` above 0), so a repair needs nothing
     but this table and the new readings.
     """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = BY_CITY_AND_MONTH):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = BY_DATE):
         self._table = Table(folder, _STATE, partition_by, sort_by=("city", "ts"))
 
     def read(self) -> DataFrame:

@@ -29,19 +29,19 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely sensor faults: days far warmer or colder than at the stations within 50 km."""
     data = Snapshot(spark, data_dir)
-    return regional.suspect_days(data.measured_days, Neighbourhoods(data.stations, radius_km=50))
+    return regional.suspect_days(data.measured_days, Neighbourhoods(data.stations, regional.REGION_KM))
 
 
 def extreme_weather_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme city-days within 50 km and a day of each other, joined into systems."""
     data = Snapshot(spark, data_dir)
-    return regional.weather_systems(data.measured_days, Neighbourhoods(data.stations, radius_km=50))
+    return regional.weather_systems(data.measured_days, Neighbourhoods(data.stations, regional.REGION_KM))
 
 
 def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The empty days of each station's history, filled from the stations within 25 km."""
     data = Snapshot(spark, data_dir)
-    around = Neighbourhoods(data.stations, radius_km=25)
+    around = Neighbourhoods(data.stations, regional.VICINITY_KM)
     return regional.fill_gaps(data.measured_days, around, until=calendar.latest_date(data.reading_dates))
 
 

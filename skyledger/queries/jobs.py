@@ -1,4 +1,8 @@
-"""The batch jobs, each run in a warehouse of its own and answered from what it wrote."""
+"""The batch jobs, each run in a warehouse of its own and answered from what it wrote.
+
+The jobs that build whole tables use the default folders by city, year and month. Those that work date by date
+use folders by date, so that they neither make a folder per city nor rewrite the rest of the month.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from skyledger.schemas import HOURLY_FACT
 from skyledger.sources.catalog import refresh_catalog
 from skyledger.sources.scratch import materialize, new_output_folder
 from skyledger.sources.service import RecordedResponses
+from skyledger.sources.warehouse import BY_DATE
 
 
 def ingest_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +60,26 @@ def etl_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one week's raw folders as a batch and count files, readings, hours and days per city."""
-    return loading.load(Snapshot(spark, data_dir).landed_warehouse(), RELOAD_PERIOD).cities
+    return loading.load(Snapshot(spark, data_dir).landed_warehouse(partition_by=BY_DATE), RELOAD_PERIOD).cities
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on an empty warehouse and tell what became of each station."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.empty_warehouse()
+    warehouse = data.empty_warehouse(partition_by=BY_DATE)
     return city_outcomes(warehouse, run_daily(warehouse, RecordedResponses(data.fetch_responses), AS_OF))
 
 
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill thirty dates from landed files and give each date's outcome."""
-    return backfill(Snapshot(spark, data_dir).landed_warehouse(), LANDING_PERIOD)
+    return backfill(Snapshot(spark, data_dir).landed_warehouse(partition_by=BY_DATE), LANDING_PERIOD)
 
 
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last thirty days over the raw zone, load all of it and sum up each city."""
     data = Snapshot(spark, data_dir)
-    return bootstrap(data.landed_warehouse(), RecordedResponses(data.fetch_responses), LANDING_PERIOD.end)
+    warehouse = data.landed_warehouse(partition_by=BY_DATE)
+    return bootstrap(warehouse, RecordedResponses(data.fetch_responses), LANDING_PERIOD.end)
 
 
 def reload_days_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table, kept current as raw files land."""
     data = Snapshot(spark, data_dir)
     warehouse = data.empty_warehouse(partition_by=BY_DATE, hourly_schema=HOURLY_WITH_CONTEXT)
-    return _replay_raw_files(data, LoadStream(warehouse))
+    return _replay_raw_files(data, LoadStream(warehouse.root / "streams" / "load", warehouse))
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:

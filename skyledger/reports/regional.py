@@ -14,6 +14,10 @@ from skyledger.operators.days import DAY_KEY
 from skyledger.operators.neighbours import PLACE, Neighbourhoods
 from skyledger.sources.scratch import materialize
 
+# Stations within a region share their weather; those within a vicinity can stand in for each other.
+REGION_KM = 50
+VICINITY_KM = 25
+
 
 def suspect_days(
     days: DataFrame, around: Neighbourhoods, tolerance: float = 8.0, min_neighbours: int = 3

@@ -14,6 +14,7 @@ from skyledger.operators.temperature_context import days_to_recompute
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.loading import build_hours, store_days
 from skyledger.schemas import DATE, LONG, PAYLOAD_READINGS, STRING, struct
+from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import batch_scratch
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -31,12 +32,12 @@ class LoadStream(StreamJob):
     city-day tells which days those are, so only they are read back and rewritten.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.root / "streams" / "load")
+    def __init__(self, folder: Folder, warehouse: Warehouse):
+        super().__init__(folder)
         self._warehouse = warehouse
-        self._readings = BatchLog(self.folder / "readings", PAYLOAD_READINGS)
-        self._day_sizes = Table(self.folder / "day_sizes", _DAY_SIZES, ("batch_id",))
-        self._malformed = Table(self.folder / "malformed_files", _MALFORMED, ("batch_id",))
+        self._readings = BatchLog(folder / "readings", PAYLOAD_READINGS)
+        self._day_sizes = Table(folder / "day_sizes", _DAY_SIZES, ("batch_id",))
+        self._malformed = Table(folder / "malformed_files", _MALFORMED, ("batch_id",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Apply each batch of raw files."""

@@ -43,7 +43,8 @@ def test_streaming_from_loose_files(run, tmp_path):
         file = tmp_path / "warehouse" / path_of("cluj", day(number))
         file.parent.mkdir(parents=True)
         file.write_text(payload(day(number)))
-        assert f"|{24 * number} " in run("--loose-files stream")
+        run("--loose-files stream load")
+        assert f"|{24 * number} " in run("catalog")
 
 
 def test_a_failed_run_sets_the_exit_status(run):

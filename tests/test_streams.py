@@ -37,22 +37,22 @@ def feed_with_a_stop(job, inbox, rows):
     job.catch_up(inbox.stream())
 
 
-def test_loading_does_not_depend_on_how_files_arrive(spark, awkward_dir):
+def test_loading_does_not_depend_on_how_files_arrive(spark, awkward_dir, folder):
     data = Snapshot(spark, awkward_dir)
     warehouse = data.empty_warehouse(partition_by=BY_MONTH, hourly_schema=HOURLY_WITH_CONTEXT)
     inbox, early = Inbox.of_raw_files(warehouse.root / "inbox"), F.hash("file_path") % 5 != 0
-    feed(LoadStream(warehouse), inbox, data.raw_files.where(early))
-    feed_with_a_stop(LoadStream(warehouse), inbox, data.raw_files.where(~early))
+    feed(LoadStream(folder / "stream", warehouse), inbox, data.raw_files.where(early))
+    feed_with_a_stop(LoadStream(folder / "stream", warehouse), inbox, data.raw_files.where(~early))
 
     assert_same_rows(warehouse.hourly.read(), stated_rows("stream_etl", awkward_dir))
     assert_same_rows(warehouse.daily.read(), stated_rows("etl_daily_table", awkward_dir))
     verdicts = stated_rows("file_verdicts", awkward_dir)
     malformed = verdicts.filter(verdicts["invalid_json"]).select(["file_path"])
-    assert_same_rows(LoadStream(warehouse).malformed_files().select("file_path"), malformed)
+    assert_same_rows(LoadStream(folder / "stream", warehouse).malformed_files().select("file_path"), malformed)
 
 
-def test_a_late_file_rewrites_only_the_days_it_reaches(spark, warehouse):
-    job, inbox = LoadStream(warehouse), Inbox.of_raw_files(warehouse.root / "inbox")
+def test_a_late_file_rewrites_only_the_days_it_reaches(spark, warehouse, folder):
+    job, inbox = LoadStream(folder / "stream", warehouse), Inbox.of_raw_files(warehouse.root / "inbox")
     feed(job, inbox, raw_files(spark, {path_of("cluj", day(n)): payload(day(n)) for n in (1, 50, 51)}))
     first_write = job.result().first().ingestion_timestamp
     feed(job, inbox, raw_files(spark, {path_of("cluj", day(2)): payload(day(2), [34.0])}))

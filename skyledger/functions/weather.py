@@ -1,11 +1,12 @@
 """What counts as a plausible, windy, extreme, cold or warm value."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.caching import built_once
+
 # Inclusive physical limits of the seven measures. Anything else is a sensor or transport fault.
 VALID_RANGES = {
     "temperature_c": (-50.0, 55.0),
@@ -32,7 +33,7 @@ EXTREME_WIND = 80
 UNKNOWN_WEATHER = "Unknown"
 
 
-@cache
+@built_once
 def checked(measure: str) -> Column:
     """The measure, or null if it is outside its range. Spark sorts NaN above all numbers, so NaN is too."""
     value = F.col(measure)

@@ -6,7 +6,7 @@ describe the evening before, and all of them are shifted by one date in a single
 
 import datetime as dt
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
+from skyledger.functions.calendar import until
 from skyledger.models.evaluation import Evaluated, evaluate
 from skyledger.operators.days import DAY_KEY
 from skyledger.sources.folders import Folder
@@ -23,6 +24,7 @@ from skyledger.sources.scratch import materialize
 TEMPERATURE_FEATURES = ["evening_lead", "night_lead", "week_lead", "outlier_lead"]
 RAIN_FEATURES = ["late_pressure", "pressure_change", "late_cloud", "late_humidity", "late_wet_share"]
 
+_FEATURES = (*TEMPERATURE_FEATURES, *RAIN_FEATURES)
 _NIGHT, _EVENING, _LATE = (0, 5), (18, 23), (21, 23)
 _USUAL_SWING_C = 6.0
 _STANDARD_PRESSURE_HPA = 1013.25
@@ -30,8 +32,8 @@ _TYPICAL_CLOUD_PCT = 50.0
 _TYPICAL_HUMIDITY_PCT = 70.0
 
 
-def cases(hours: DataFrame) -> DataFrame:
-    """The days whose city also has the day before, with their outcomes and that earlier day's features.
+def day_features(hours: DataFrame) -> DataFrame:
+    """Each city-day's mean temperature, whether it rained, and the features that are known when it ends.
 
     Every feature is a distance from what is usual, so 0 is a neutral stand-in for a missing one.
     """
@@ -50,60 +52,81 @@ def cases(hours: DataFrame) -> DataFrame:
         "late_humidity": F.col("late_humidity") - _TYPICAL_HUMIDITY_PCT,
         "late_wet_share": F.col("late_wet_share"),
     }
-    eve = F.struct(F.col("date").alias("eve"), temp.alias("previous_temp"), *features)
+    described = _day_profiles(hours).withColumns(features).fillna(0.0, list(features))
+    return described.select(*DAY_KEY, "avg_temp", "rained", *features)
+
+
+def cases(days: DataFrame) -> DataFrame:
+    """The rows of :func:`day_features` that follow another: their outcomes, and the day before's features."""
+    eve = F.struct(F.col("date").alias("eve"), F.col("avg_temp").alias("previous_temp"), *_FEATURES)
     return (
-        _day_profiles(hours)
-        .withColumns(features)
-        .select(*DAY_KEY, temp.alias("actual_temp"), "rained", F.lag(eve).over(timeline).alias("before"))
-        .select(*DAY_KEY, "actual_temp", "rained", "before.*")
+        days.withColumn("before", F.lag(eve).over(Window.partitionBy("city").orderBy(F.unix_date("date"))))
+        .select(*DAY_KEY, F.col("avg_temp").alias("actual_temp"), "rained", "before.*")
         .where(F.datediff("date", "eve") == 1)
-        .fillna(0.0, list(features))
     )
 
 
 def forecast_temperature(hours: DataFrame, cutoff: dt.date, folder: Folder) -> Evaluated:
-    """Learn the change from day to day before ``cutoff``, and forecast every day from then on.
-
-    The baseline repeats the day before, and so does the forecast if there is nothing to learn from.
-    """
-    actual, previous = F.col("actual_temp"), F.col("previous_temp")
-    known = materialize(cases(hours).withColumn("label", actual - previous).dropna(subset="label"))
-    learner = LinearRegression(regParam=0.01, solver="normal")
-    change = _fit_and_apply(learner, TEMPERATURE_FEATURES, known, cutoff, folder, F.col("prediction"), 0.0)
+    """Learn from the days before ``cutoff`` and forecast every later one, against repeating the day before."""
+    known = materialize(cases(day_features(hours)).dropna(subset=["actual_temp", "previous_temp"]))
+    forecast = _with_temperature(known.where(F.col("date") < cutoff), known.where(F.col("date") >= cutoff), folder)
 
-    def rmse(answer: Column) -> Column:
-        return F.sqrt(F.avg((answer - actual) ** 2))
+    def rmse(answer: str) -> Column:
+        return F.sqrt(F.avg((F.col(answer) - F.col("actual_temp")) ** 2))
 
     return evaluate(
-        change.select(*DAY_KEY, actual, previous, (previous + F.col("answer")).alias("predicted_temp")),
+        forecast.select(*DAY_KEY, "actual_temp", "previous_temp", "predicted_temp"),
         folder,
         days=F.count("*"),
-        rmse=rmse(F.col("predicted_temp")),
-        baseline_rmse=rmse(previous),
+        rmse=rmse("predicted_temp"),
+        baseline_rmse=rmse("previous_temp"),
     )
 
 
 def forecast_rain(hours: DataFrame, cutoff: dt.date, folder: Folder) -> Evaluated:
-    """Learn the chance of a rainy day before ``cutoff``, and forecast every day from then on.
-
-    The baseline is the earlier share of rainy days. With nothing to learn from, the chance is even.
-    """
-    known = materialize(cases(hours).withColumn("label", F.col("rained").cast("double")))
-    learner = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    chance = vector_to_array(F.col("probability"))[1]
-    forecast = _fit_and_apply(learner, RAIN_FEATURES, known, cutoff, folder, chance, 0.5)
-    rainy_share = known.where(F.col("date") < cutoff).agg(F.avg("label")).first()[0]
-
-    def brier_score(answer: Column) -> Column:
-        return F.avg((answer - F.col("rained").cast("double")) ** 2)
-
+    """Learn from the days before ``cutoff`` and forecast every later one, against their share of rainy days."""
+    known, outcome = materialize(cases(day_features(hours))), F.col("rained").cast("double")
+    earlier = known.where(F.col("date") < cutoff)
+    forecast = _with_rain(earlier, known.where(F.col("date") >= cutoff), folder)
+    rainy_share = earlier.agg(F.avg(outcome)).first()[0]
     return evaluate(
-        forecast.select(*DAY_KEY, "rained", F.col("answer").alias("rain_probability")),
+        forecast.select(*DAY_KEY, "rained", "rain_probability"),
         folder,
         days=F.count("*"),
-        brier_score=brier_score(F.col("rain_probability")),
-        baseline_brier_score=brier_score(F.lit(rainy_share)),
+        brier_score=F.avg((F.col("rain_probability") - outcome) ** 2),
+        baseline_brier_score=F.avg((F.lit(rainy_share) - outcome) ** 2),
+    )
+
+
+def outlook(hours: DataFrame, today: dt.date, folder: Folder) -> DataFrame:
+    """Learn from everything up to ``today``, and forecast tomorrow for each city that has reported today."""
+    days = materialize(day_features(hours.where(until(today))))
+    tomorrow = days.where(F.col("date") == today).select(
+        "city", F.date_add("date", 1).alias("date"), F.col("avg_temp").alias("previous_temp"), *_FEATURES
     )
+    known = materialize(cases(days))
+    forecast = _with_rain(known, _with_temperature(known, tomorrow, folder / "temperature"), folder / "rain")
+    return forecast.select(*DAY_KEY, "previous_temp", "predicted_temp", "rain_probability")
+
+
+def _with_temperature(training: DataFrame, targets: DataFrame, folder: Folder) -> DataFrame:
+    """Add ``predicted_temp``: the day before plus a learned change, or none if there is nothing to learn from."""
+    changes = training.withColumn("label", F.col("actual_temp") - F.col("previous_temp")).dropna(subset="label")
+    model = _fit(LinearRegression(regParam=0.01, solver="normal"), TEMPERATURE_FEATURES, changes, folder)
+    if not model:
+        return targets.withColumn("predicted_temp", F.col("previous_temp"))
+    predicted = F.col("previous_temp") + F.col("prediction")
+    return model.transform(targets).select(*targets.columns, predicted.alias("predicted_temp"))
+
+
+def _with_rain(training: DataFrame, targets: DataFrame, folder: Folder) -> DataFrame:
+    """Add ``rain_probability``, which is even if there is nothing to learn from."""
+    outcomes = training.withColumn("label", F.col("rained").cast("double"))
+    model = _fit(LogisticRegression(family="binomial", regParam=0.001, tol=1e-4), RAIN_FEATURES, outcomes, folder)
+    if not model:
+        return targets.withColumn("rain_probability", F.lit(0.5))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(targets).select(*targets.columns, chance.alias("rain_probability"))
 
 
 def _day_profiles(hours: DataFrame) -> DataFrame:
@@ -126,19 +149,10 @@ def _day_profiles(hours: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_apply(
-    learner: Estimator,
-    features: list[str],
-    known: DataFrame,
-    cutoff: dt.date,
-    folder: Folder,
-    answer: Column,
-    untrained_answer: float,
-) -> DataFrame:
-    """Fit on the cases before ``cutoff``, store the model, and add its ``answer`` to the later cases."""
-    earlier, later = known.where(F.col("date") < cutoff), known.where(F.col("date") >= cutoff)
-    if earlier.isEmpty():
-        return later.withColumn("answer", F.lit(untrained_answer))
-    model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner]).fit(earlier)
+def _fit(learner: Estimator, features: list[str], training: DataFrame, folder: Folder) -> PipelineModel | None:
+    """Fit and store a model, unless there are no training rows."""
+    if training.isEmpty():
+        return None
+    model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner]).fit(training)
     model.save((folder / "model").path)
-    return model.transform(later).withColumn("answer", answer)
+    return model

@@ -1,11 +1,10 @@
 """From hours to the daily fact. Every step is a plain aggregate that combines before it shuffles."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import calendar, exact
+from skyledger.functions.caching import built_once
 from skyledger.schemas import DAILY_TABLE
 
 DAY_KEY = ["city", "date"]
@@ -53,9 +52,9 @@ def most_frequent(label: str, count: str) -> Column:
     return F.min_by(label, F.when(F.col(count) > 0, F.struct(-F.col(count), label)))
 
 
-@cache
+@built_once
 def _terms() -> dict[str, Column]:
-    """What each hour contributes to its day. Cached, as every node of an expression is a call into the JVM."""
+    """What each hour contributes to its day."""
     return {
         "hours": F.lit(1),
         "extreme_hours": F.col("is_extreme_event").cast("int"),
@@ -66,14 +65,14 @@ def _terms() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _merged_terms() -> tuple[Column, ...]:
     """Aggregates that keep the names of the terms, so that their results can be merged again."""
     sums = (F.sum(name).alias(name) for name in _SUMS)
     return *sums, *(pick(name).alias(name) for name, (_, pick) in _EXTREMES.items())
 
 
-@cache
+@built_once
 def _daily_columns() -> dict[str, Column]:
     return {
         "year": F.year("date"),

@@ -1,12 +1,12 @@
 """From delivered readings to the hourly fact: range check, deduplication and descriptive columns."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import calendar, weather
+from skyledger.functions.caching import built_once
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import first_per_group
 
@@ -70,7 +70,7 @@ def enrich(hours: DataFrame, stations: DataFrame, weather_codes: DataFrame) -> D
     return with_place(with_weather(with_derived(hours), weather_codes), stations)
 
 
-@cache
+@built_once
 def _derived_columns() -> dict[str, Column]:
     date, hour = calendar.date_of("ts"), F.hour("ts")
     return {

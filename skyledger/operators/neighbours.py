@@ -60,12 +60,17 @@ class Neighbourhoods:
         return rows.join(self._stations, "city")
 
     def cover(
-        self, centres: DataFrame, others: DataFrame, totals: dict[str, Column], split_by: Sequence[str] = ()
+        self,
+        centres: DataFrame,
+        others: DataFrame,
+        totals: dict[str, Column],
+        same: Sequence[str] = (),
+        split_by: Sequence[str] = (),
     ) -> DataFrame:
         """For each of ``centres``, groups that hold each of ``others`` within the radius exactly once.
 
-        Both sides have been placed, and only rows of the same ``date`` meet. The result has a centre's
-        columns once per group, with the group's ``near_cell``, ``split_by`` values and ``totals``.
+        Both sides have been placed, and only rows that agree in ``date`` and the ``same`` columns meet. The
+        result has a centre's columns once per group, with its ``near_cell``, ``split_by`` values and ``totals``.
         """
         summary = geometry.bounding_box() | totals
         boxes = [{f"box_{level}": self._box(level)} for level in range(self._levels)]
@@ -73,8 +78,8 @@ class Neighbourhoods:
         nearest, farthest = geometry.squared_distances_to_box()
         touches, is_inside = nearest <= self._reach**2, farthest <= self._reach**2
 
-        others, group = others.withColumnRenamed("cell", "near_cell"), ["date", "near_cell", *split_by]
-        searching, opened = centres.join(self.nearby_cells, "cell"), ["date", "near_cell"]
+        searching, opened = centres.join(self.nearby_cells, "cell"), ["date", "near_cell", *same]
+        others, group = others.withColumnRenamed("cell", "near_cell"), [*opened, *split_by]
         found = []
         for finer in (*boxes, sites):
             others, group = others.withColumns(finer), [*group, *finer]

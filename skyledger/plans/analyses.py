@@ -57,6 +57,7 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "weather-categories": lambda given: _predict(weather_category.classify_hours, given),
     "temperature-forecast": lambda given: _predict(forecasts.forecast_temperature, given),
     "rain-forecast": lambda given: _predict(forecasts.forecast_rain, given),
+    "outlook": lambda given: forecasts.outlook(given.hours, given.date, given.model_folder),
 }
 
 

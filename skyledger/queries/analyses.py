@@ -78,3 +78,10 @@ def forecast_next_day_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's chance of a rainy day, forecast one day ahead."""
     hours, folder = Snapshot(spark, data_dir).measured_hours, new_output_folder(spark, "rain_forecast")
     return forecasts.forecast_rain(hours, MODEL_CUTOFF, folder).predictions
+
+
+def tomorrow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's mean temperature and chance of rain for the day after the latest date with data."""
+    data = Snapshot(spark, data_dir)
+    today = calendar.latest_date(data.reading_dates)
+    return forecasts.outlook(data.measured_hours, today, new_output_folder(spark, "outlook"))

@@ -23,19 +23,11 @@ def suspect_days(
     days: DataFrame, around: Neighbourhoods, tolerance: float = 8.0, min_neighbours: int = 3
 ) -> DataFrame:
     """The days whose mean temperature is more than ``tolerance`` from the median of their neighbours'."""
-    measured = materialize(around.place(days.select(*DAY_KEY, "avg_temp").dropna()))
-    others = measured.withColumnRenamed("avg_temp", "other_temp")
+    measured = days.select(*DAY_KEY, "avg_temp", F.floor("avg_temp").alias("degree")).dropna()
+    measured = materialize(around.place(measured))
     candidates = _possible_suspects(measured, around, tolerance, min_neighbours)
-    groups = around.cover(candidates, others, {"stations": F.count("*")}, split_by=["other_temp"])
-
-    # A station lies within its own circle, so its own temperature is counted once too often.
-    neighbours = F.sum("stations") - (F.col("other_temp") == F.col("avg_temp")).cast("int")
-    median = exact.quotient(F.percentile(exact.units("other_temp"), 0.5, F.col("neighbours")))
     return (
-        groups.groupBy(*DAY_KEY, "avg_temp", "other_temp")
-        .agg(neighbours.alias("neighbours"))
-        .groupBy(*DAY_KEY, "avg_temp")
-        .agg(F.sum("neighbours").alias("neighbours"), median.alias("neighbour_median"))
+        _with_neighbour_median(candidates, measured, around)
         .withColumn("deviation", exact.difference("avg_temp", "neighbour_median"))
         .where((F.col("neighbours") >= min_neighbours) & (F.abs("deviation") > tolerance))
     )
@@ -107,7 +99,6 @@ def _possible_suspects(
     of the nearby cells bound the far ones from above, and its own cell bounds all neighbours from below.
     """
     bucket = ["cell", "date", "degree"]
-    measured = measured.withColumn("degree", F.floor("avg_temp"))
     histogram = measured.groupBy(*bucket).count()
     near = histogram.withColumnsRenamed({"cell": "near_cell", "degree": "near_degree"})
     is_far = F.abs(F.col("degree") - F.col("near_degree")) >= math.floor(tolerance)
@@ -122,7 +113,41 @@ def _possible_suspects(
         )
         .where(F.col("far") * 2 >= F.greatest(F.col("in_cell") - 1, F.lit(min_neighbours)))
     )
-    return measured.join(doubtful, bucket, "left_semi").drop("degree")
+    return measured.join(doubtful, bucket, "left_semi")
+
+
+def _with_neighbour_median(candidates: DataFrame, measured: DataFrame, around: Neighbourhoods) -> DataFrame:
+    """The number of each candidate's neighbours and the exact median of their temperatures.
+
+    Counting the neighbours per whole degree shows which degree holds the median, and only that degree is
+    then counted per value. So a candidate never meets all its neighbours' values.
+    """
+    others = measured.withColumnsRenamed({"degree": "other_degree", "avg_temp": "other_avg_temp"})
+    size, through, half = F.col("size"), F.col("through"), F.col("neighbours") / 2
+    holds_median = (size > 0) & (through >= half) & (through - size <= half)
+
+    def count_by(column: str, centres: DataFrame, same: list[str]) -> DataFrame:
+        other = f"other_{column}"
+        groups = around.cover(centres, others, {"stations": F.count("*")}, same, split_by=[other])
+        # A station lies within its own circle, but is not its own neighbour.
+        itself = (F.col(other) == F.col(column)).cast("int")
+        counts = groups.groupBy(*centres.columns, other).agg((F.sum("stations") - itself).alias("size"))
+        return counts.withColumn("through", F.sum(size).over(Window.partitionBy(*DAY_KEY).orderBy(other)))
+
+    middle_degrees = (
+        count_by("degree", materialize(candidates), same=[])
+        .withColumn("neighbours", F.sum(size).over(Window.partitionBy(*DAY_KEY)))
+        .where(holds_median)
+        .withColumn("below", F.min(through - size).over(Window.partitionBy(*DAY_KEY)))
+        .drop("size", "through")
+    )
+    return (
+        count_by("avg_temp", materialize(middle_degrees), same=["other_degree"])
+        .withColumn("through", through + F.col("below"))
+        .where(holds_median)
+        .groupBy(*DAY_KEY, "avg_temp", "neighbours")
+        .agg(exact.mean("other_avg_temp").alias("neighbour_median"))
+    )
 
 
 def _calendar_cells(days: DataFrame, until: dt.date) -> DataFrame:

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         # A zone with clock changes, so that any use of it for wall-clock times shows.
         "spark.sql.session.timeZone": "Europe/Bucharest",

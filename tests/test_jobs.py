@@ -1,9 +1,12 @@
 """The batch jobs on small warehouses. The service's answers and the broken files are made up for the tests."""
 
 import datetime as dt
+import io
 import json
 from dataclasses import replace
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
@@ -17,7 +20,7 @@ from skyledger.reports.runs import rerun_plan, run_metrics
 from skyledger.schemas import FETCH_RESPONSES
 from skyledger.sources.literals import small_table
 from skyledger.sources.raw_folder import BundledRawFolder
-from skyledger.sources.service import RecordedResponses, WeatherService
+from skyledger.sources.service import RecordedResponses, WeatherService, http_get
 from tests.support import assert_same_rows, at, day, path_of, payload, raw_files, tuples
 
 
@@ -79,6 +82,16 @@ def test_requests_go_to_the_archive_after_a_week(warehouse):
     assert asked["start_date"] == asked["end_date"] == "2024-04-01" and len(asked["hourly"].split(",")) == 8
 
 
+def test_a_refusal_is_an_answer_too(monkeypatch):
+    def answer(url, timeout):
+        if url == "busy":
+            raise HTTPError(url, 503, "Service Unavailable", {}, io.BytesIO(b"later"))
+        return addinfourl(io.BytesIO("°C".encode()), {}, url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    assert [http_get(url, 1.0) for url in ("fine", "busy")] == [(200, "°C"), (503, "later")]
+
+
 def test_a_failing_city_does_not_stop_the_fetch(warehouse):
     body = payload(day(1))
 

@@ -120,6 +120,19 @@ def test_a_forecast_does_not_see_its_own_day(spark, sample_dir, folder, forecast
     assert_same_rows(first_day("changed", changed), original)
 
 
+def test_the_outlook_is_the_forecast_that_the_next_day_is_later_tested_with(spark, data_dir, folder):
+    hours, today = Snapshot(spark, data_dir).measured_hours, dt.date(2024, 10, 28)
+    tomorrow = today + dt.timedelta(1)
+    outlook = forecasts.outlook(hours, today, folder / "outlook")
+    temperatures = forecasts.forecast_temperature(hours, tomorrow, folder / "temperature").predictions
+    chances = forecasts.forecast_rain(hours, tomorrow, folder / "rain").predictions
+    tested = temperatures.join(chances, ["city", "date"]).where(F.col("date") == tomorrow).select(*outlook.columns)
+
+    assert not tested.isEmpty()
+    assert_same_rows(outlook.join(tested, "city", "left_semi"), tested)
+    assert_same_rows(outlook.select("city"), hours.where(F.col("date") == today).select("city").distinct())
+
+
 def test_models_without_anything_to_learn_from(spark, awkward_dir, folder):
     data, long_ago = Snapshot(spark, awkward_dir), dt.date(2000, 1, 1)
     temperatures = forecasts.forecast_temperature(data.hours, long_ago, folder / "temperature").predictions

@@ -19,6 +19,7 @@ from skyledger.plans.validation import validate
 from skyledger.reports import explorer, runs
 from skyledger.reports.filters import Selection, date_bounds
 from skyledger.reports.registry import find_report, report_names
+from skyledger.reports.selections import PRESET_DAYS
 from skyledger.schemas import FETCH_RESPONSES, READINGS
 from skyledger.session import build_session
 from skyledger.sources import exports
@@ -63,6 +64,7 @@ _COMMAND_OPTIONS = {
     "--days": {"type": int, "default": 30, "help": "how many days to land"},
     "--lifetime-days": {"type": int, "default": 90, "help": "how long raw files are kept"},
     "--cities": {"nargs": "+", "help": "city keys (default: all)"},
+    "--preset": {"choices": PRESET_DAYS, "help": "the latest days with data, unless dates are given"},
     "--season": {"choices": (ALL_SEASONS, *SEASONS), "default": ALL_SEASONS},
     "--skip-ingest": {"action": "store_true", "help": "use the files that have already landed"},
     "--resume": {"action": "store_true", "help": "skip the dates that this backfill has finished"},
@@ -233,7 +235,7 @@ def _export(warehouse: Warehouse, arguments: Arguments) -> None:
     _print({"path": export.path, "rows": export.row_count})
 
 
-@_command("explore", "granularity", *_DATES, "--cities", "--season", "--format")
+@_command("explore", "granularity", *_DATES, "--preset", "--cities", "--season", "--format")
 def _explore(warehouse: Warehouse, arguments: Arguments) -> None:
     """Export the daily or hourly rows of a selection (default: all)."""
     selection = _selection(warehouse, arguments)
@@ -245,7 +247,7 @@ def _explore(warehouse: Warehouse, arguments: Arguments) -> None:
     _print({"path": export.path, "rows": export.row_count})
 
 
-@_command("dashboard", *_DATES, "--cities", "--season")
+@_command("dashboard", *_DATES, "--preset", "--cities", "--season")
 def _dashboard(warehouse: Warehouse, arguments: Arguments) -> None:
     """Rebuild the dashboard's datasets for a selection (default: all)."""
     _show(publishing.Dashboard(warehouse).refresh(_selection(warehouse, arguments)), arguments)
@@ -291,6 +293,8 @@ def _selection(warehouse: Warehouse, arguments: Arguments) -> Selection:
     if period is None:
         bounds = date_bounds(warehouse.daily.read()).first()
         period = Period(bounds.min_date or yesterday(), bounds.max_date or yesterday())
+        if arguments.preset:
+            period = Period.ending(period.end, min(period.days, PRESET_DAYS[arguments.preset]))
     return Selection(period, arguments.cities, arguments.season)
 
 

@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_tasks
+from skyledger.sources.literals import small_table
+
 SALTS = 32
 
+# A group with more rows than this is worth sharing among tasks.
+HOT_GROUP_ROWS = 100_000
+
 
 def salt(*columns: str) -> Column:
     """A number below :data:`SALTS` that is the same whenever a lost task is run again."""
@@ -34,3 +40,30 @@ def lookup(
     # The size estimate misses the repetition, so the hint keeps Spark from broadcasting after all.
     repeated = repeated.hint("merge")
     return facts.withColumn("salt", salt(*spread_by)).join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def hot_groups(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of groups with their number of ``rows``, the hot ones, at most one per shuffle partition.
+
+    That many are enough, as any group beyond them is smaller than a task's fair share.
+    """
+    largest_first = sizes.where(F.col("rows") > HOT_GROUP_ROWS).orderBy(F.desc("rows"), *keys)
+    return largest_first.limit(shuffle_tasks(sizes.sparkSession))
+
+
+def join_evenly(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Like :func:`lookup`, for a dimension too large to repeat, such as a list of city-days.
+
+    The facts of the few hot keys meet their dimension rows by broadcast, and only the others are shuffled.
+    ``facts`` is read up to three times, so it should come from storage.
+    """
+    keys = list(on)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    found = hot_groups(facts.groupBy(*keys).agg(F.count("*").alias("rows")), keys).select(*keys)
+    hot_keys = found.collect()
+    if not hot_keys:
+        return facts.join(dimension, keys, how)
+    hot = F.broadcast(small_table(facts.sparkSession, hot_keys, found.schema))
+    of_hot = facts.join(hot, keys, "left_semi").join(F.broadcast(dimension.join(hot, keys, "left_semi")), keys, how)
+    return of_hot.unionByName(facts.join(hot, keys, "left_anti").join(dimension, keys, how))

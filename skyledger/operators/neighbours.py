@@ -20,9 +20,12 @@ from skyledger.sources.scratch import materialize
 
 PLACE = ("cell", *geometry.AXES)
 
+# A cell's three grid indices are packed into one number, 21 bits each, which sets the smallest radius.
 _AXIS_WEIGHTS = (2**42, 2**21, 1)
 _MIN_RADIUS_KM = 0.1
-_CELLS_IN_REACH = range(-2, 3)
+
+# A cell's diagonal is the radius, so a neighbour is at most two cells away along each axis.
+_STEPS = list(itertools.product(range(-2, 3), repeat=3))
 _CUTS_PER_AXIS = 4
 
 
@@ -39,17 +42,13 @@ class Neighbourhoods:
         self._reach = geometry.chord(radius_km)
         self._side = self._reach / math.sqrt(3) * (1 - 1e-9)
         placed = stations.withColumns(geometry.position(F.col("lat"), F.col("lon")))
-        cell = sum(index * weight for index, weight in zip(self._grid_index(0), _AXIS_WEIGHTS))
-        self._stations = placed.withColumn("cell", cell).select("city", *PLACE)
+        self._stations = placed.withColumn("cell", _packed(self._grid_index(0))).select("city", *PLACE)
 
         cells = self._stations.groupBy("cell").agg(F.count_distinct(*geometry.AXES).alias("sites"))
-        steps = [
-            sum(step * weight for step, weight in zip(steps, _AXIS_WEIGHTS))
-            for steps in itertools.product(_CELLS_IN_REACH, repeat=3)
-        ]
-        around = cells.withColumn("step", F.explode(F.expr(f"array{tuple(steps)}")))
-        around = around.select("cell", "sites", (F.col("cell") + F.col("step")).alias("near_cell"))
-        nearby = materialize(around.join(cells.select(F.col("cell").alias("near_cell")), "near_cell"))
+        steps = ", ".join(str(_packed(step)) for step in _STEPS)
+        around = cells.withColumn("near_cell", F.expr(f"explode(transform(array({steps}), step -> cell + step))"))
+        occupied = cells.select(F.col("cell").alias("near_cell"))
+        nearby = materialize(around.join(occupied, "near_cell", "left_semi"))
         self.nearby_cells = nearby.select("cell", "near_cell")
 
         crowding = (nearby.agg(F.max("sites")).first()[0] or 0) / sites_per_box
@@ -96,3 +95,7 @@ class Neighbourhoods:
         """Which part of the next larger box a position lies in. Level 0 is the whole cell."""
         digits = [F.pmod(index, F.lit(_CUTS_PER_AXIS)) for index in self._grid_index(level)]
         return sum(digit * _CUTS_PER_AXIS**place for place, digit in enumerate(digits))
+
+
+def _packed(index: Sequence[Column] | Sequence[int]) -> Column | int:
+    return sum(part * weight for part, weight in zip(index, _AXIS_WEIGHTS))

@@ -11,6 +11,7 @@ from skyledger.functions import raw_paths
 from skyledger.functions.calendar import Period, during
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.hours import PAYLOAD_ORDER
+from skyledger.operators.joins import join_evenly
 from skyledger.operators.payloads import payload_elements, readings_of
 from skyledger.plans.landing import land
 from skyledger.plans.loading import build_hours, count_rows, store_days
@@ -79,8 +80,8 @@ def _load_dates(warehouse: Warehouse, dates: Period, cities: Sequence[str] | Non
     readings = materialize(readings_of(elements, _BATCH))
     hours = materialize(build_hours(warehouse, readings, PAYLOAD_ORDER, batch_by=[_BATCH]))
 
-    last_batches = hours.groupBy(*DAY_KEY).agg(F.max(_BATCH).alias(_BATCH))
-    store_days(warehouse, hours.join(last_batches, [*DAY_KEY, _BATCH], "left_semi"))
+    last_batches = materialize(hours.groupBy(*DAY_KEY).agg(F.max(_BATCH).alias(_BATCH)))
+    store_days(warehouse, join_evenly(hours, last_batches, [*DAY_KEY, _BATCH], "left_semi"))
     return (
         gate.join(count_rows(readings, hours, _BATCH), _BATCH, "left")
         .withColumn("status", F.when(F.col("passed"), SUCCEEDED).otherwise(FAILED))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import payload, raw_paths
 from skyledger.functions.calendar import Period, utc_now, wall_clock
+from skyledger.operators.joins import join_evenly
 from skyledger.operators.responses import REQUEST_KEY, latest_usable
 from skyledger.reports.runs import fetch_failures
 from skyledger.sources.scratch import materialize
@@ -43,7 +44,7 @@ def land(
     requests = warehouse.save_report("landing", _outcomes(responses, files, warehouse.stations))
     counts = {LANDED: 0, FAILED: 0, UNKNOWN_CITY: 0} | dict(requests.groupBy("status").count().collect())
     if counts[FAILED]:
-        unlanded = responses.join(requests.where(F.col("status") == FAILED), REQUEST_KEY, "left_semi")
+        unlanded = join_evenly(responses, requests.where(F.col("status") == FAILED), REQUEST_KEY, "left_semi")
         warehouse.save_report("fetch_failures", fetch_failures(unlanded))
     log.info("landing for %s to %s: %s", period.start, period.end, counts)
     return Landing(requests, counts)

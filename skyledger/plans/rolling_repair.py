@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import date_fields, date_of
 from skyledger.operators.days import DAY_KEY
+from skyledger.operators.joins import join_evenly
 from skyledger.operators.temperature_context import days_to_recompute, rolling_rows
 from skyledger.schemas import DATE, DOUBLE, INT, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
@@ -53,22 +54,25 @@ class RollingMeans:
         has changed, with ``old_avg`` and ``new_avg``.
         """
         self._table.recover()
-        new = materialize(_dated(rolling_rows(readings, order)).select(*_INPUT, F.lit(True).alias("touched")))
-        merged = (
-            self._table.read()
-            .join(new.select("city").distinct(), "city", "left_semi")
-            .join(new.select(*DAY_KEY).distinct(), DAY_KEY, "left_anti")
-            .select(*_INPUT, F.lit(False).alias("touched"), F.col(_MEAN).alias("old_avg"))
-            .unionByName(new, allowMissingColumns=True)
-        )
-        sizes = merged.groupBy(*DAY_KEY, "touched").agg(F.count("*").alias("rows"))
-        days = materialize(days_to_recompute(sizes))
-        recomputed = _dated(rolling_rows(merged.join(days, DAY_KEY, "left_semi"), order=["copy_no"]))
-        recomputed = materialize(recomputed.join(days.where("affected"), DAY_KEY, "left_semi"))
-        self._table.replace(recomputed, DAY_KEY)
+        temperatures = materialize(readings.select("city", "ts", "temperature_c", *order))
+        new = materialize(_dated(rolling_rows(temperatures, order)).select(*_INPUT, F.lit(True).alias("touched")))
+        stored = self._table.read().select(*_INPUT, F.lit(False).alias("touched"), F.col(_MEAN).alias("old_avg"))
+        days = materialize(days_to_recompute(_day_sizes(stored, new)))
+
+        surroundings = join_evenly(stored, days.where(~F.col("touched")), DAY_KEY, "left_semi")
+        rows = materialize(surroundings).unionByName(new, allowMissingColumns=True)
+        recomputed = materialize(_dated(rolling_rows(rows, order=["copy_no"])))
+        repaired = join_evenly(recomputed, days.where("affected"), DAY_KEY, "left_semi")
+        self._table.replace(repaired, DAY_KEY)
 
         changed = F.col("is_kept") & ~F.col("touched") & ~F.col("old_avg").eqNullSafe(F.col(_MEAN))
-        return recomputed.where(changed).select("city", "ts", "old_avg", F.col(_MEAN).alias("new_avg"))
+        return repaired.where(changed).select("city", "ts", "old_avg", F.col(_MEAN).alias("new_avg"))
+
+
+def _day_sizes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows per day that the cities in ``new`` have once its days have replaced the stored ones."""
+    before, arrived = (rows.groupBy(*DAY_KEY, "touched").agg(F.count("*").alias("rows")) for rows in (stored, new))
+    return before.join(arrived, "city", "left_semi").join(arrived, DAY_KEY, "left_anti").unionByName(arrived)
 
 
 def _dated(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from skyledger.queries.parameters import AS_OF, LANDING_PERIOD, RELOAD_PERIOD, R
 from skyledger.queries.snapshot import Snapshot
 from skyledger.schemas import HOURLY_FACT
 from skyledger.sources.catalog import refresh_catalog
-from skyledger.sources.scratch import materialize, new_output_folder
+from skyledger.sources.scratch import new_output_folder
 from skyledger.sources.service import RecordedResponses
 from skyledger.sources.warehouse import BY_DATE
 
@@ -103,7 +103,7 @@ def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     means = RollingMeans(new_output_folder(spark, "rolling_means"))
     means.build(data.readings, HISTORY_ORDER)
-    return means.repair(materialize(flatten_payloads(data.raw_files)), PAYLOAD_ORDER)
+    return means.repair(flatten_payloads(data.raw_files), PAYLOAD_ORDER)
 
 
 def raw_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

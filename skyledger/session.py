@@ -35,3 +35,8 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
         builder = builder.master(f"local[{cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,9 +6,12 @@ large network: millions of 2 KB files cost more to list and open than to parse.
 keeps one file per payload, for landing folders that other tools fill or read.
 """
 
+import uuid
 from collections.abc import Iterable
 from typing import Protocol
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,11 +97,6 @@ class LooseRawFolder:
         root = self._root.uri()
 
         def write(rows: Iterable[Row]) -> None:
-            import uuid
-            from urllib.parse import quote
-
-            from pyarrow.fs import FileSystem
-
             system, base = FileSystem.from_uri(quote(root, safe=":/@"))
             for file_path, body in rows:
                 if ".." in file_path.split("/"):

@@ -1,5 +1,6 @@
 """Shared scratch space, for results that are used several times and must outlive an executor."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.folders import Folder, unique_name
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,7 +28,9 @@ def scratch_root(spark: SparkSession) -> Folder:
 
 def new_output_folder(spark: SparkSession, label: str) -> Folder:
     """An unused folder for the output of a job that was not given one. It is kept afterwards."""
-    return scratch_root(spark) / f"{label}_{unique_name()}"
+    folder = scratch_root(spark) / f"{label}_{unique_name()}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

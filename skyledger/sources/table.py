@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.operators.joins import join_evenly
+from skyledger.session import shuffle_tasks
 from skyledger.sources.folders import Folder
 from skyledger.sources.literals import small_table
 
@@ -67,7 +69,7 @@ class Table:
         with (self.folder / _PENDING).new_work_folder(_READY) as pending:
             new = (pending / "new").save(self._conform(rows))
             replaced = new.select(*by).distinct()
-            (pending / "kept").save(self._stored_beside(new).join(replaced, list(by), "left_anti"))
+            (pending / "kept").save(join_evenly(self._stored_beside(new), replaced, by, "left_anti"))
             pending.mark(_READY)
             self._swap_in(pending)
 
@@ -100,7 +102,7 @@ class Table:
         stored = self.read().where(partition.isin(touched))
         if "city" not in self.partition_by:
             return stored
-        return stored.join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "left_semi")
+        return join_evenly(stored, rows.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -112,5 +114,4 @@ class Table:
         if "city" not in self.partition_by:
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # With a folder per city the cost lies in the files, so all tasks write even if rows are few.
-        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return rows.repartitionByRange(shuffle_tasks(self.folder.spark), *order).sortWithinPartitions(*order)

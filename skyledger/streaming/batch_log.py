@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.calendar import date_of, month_index
 from skyledger.operators.days import DAY_KEY
+from skyledger.operators.joins import join_evenly
 from skyledger.schemas import DATE, INT, LONG, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.table import Table
@@ -30,4 +31,4 @@ class BatchLog:
     def rows_of(self, days: DataFrame) -> DataFrame:
         """The rows of all batches on the distinct city-days ``days``, with that frame's other columns."""
         months = [row[0] for row in days.select(month_index(F.col("date"))).distinct().collect()]
-        return self._table.read_partitions(months).join(days, DAY_KEY)
+        return join_evenly(self._table.read_partitions(months), days, DAY_KEY, "inner")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.calendar import date_of
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.hours import PAYLOAD_ORDER
+from skyledger.operators.joins import join_evenly
 from skyledger.operators.payloads import files_of, payload_elements, readings_of
 from skyledger.operators.temperature_context import days_to_recompute
 from skyledger.plans.concurrency import run_together
@@ -48,10 +49,9 @@ class LoadStream(StreamJob):
         with batch_scratch(self.folder.spark) as materialize:
             self._log(materialize(payload_elements(raw_files)), batch_id)
             days = materialize(days_to_recompute(self._days_of_touched_cities(batch_id)))
-            readings = self._readings.rows_of(days).select(*PAYLOAD_READINGS.names)
-            hours = build_hours(self._warehouse, readings, PAYLOAD_ORDER)
-            affected = materialize(hours.join(days.where("affected"), DAY_KEY, "left_semi"))
-            store_days(self._warehouse, affected)
+            readings = materialize(self._readings.rows_of(days).select(*PAYLOAD_READINGS.names))
+            hours = materialize(build_hours(self._warehouse, readings, PAYLOAD_ORDER))
+            store_days(self._warehouse, join_evenly(hours, days.where("affected"), DAY_KEY, "left_semi"))
 
     def result(self) -> DataFrame:
         """The hourly table."""
@@ -75,7 +75,7 @@ class LoadStream(StreamJob):
     def _days_of_touched_cities(self, batch_id: int) -> DataFrame:
         sizes, in_batch = self._day_sizes.read(), F.col("batch_id") == batch_id
         return (
-            sizes.join(sizes.where(in_batch).select("city"), "city", "left_semi")
+            sizes.join(sizes.where(in_batch).select("city").distinct(), "city", "left_semi")
             .groupBy(*DAY_KEY)
             .agg(F.sum("rows").alias("rows"), F.bool_or(in_batch).alias("touched"))
         )

@@ -32,7 +32,9 @@ def test_from_landing_to_exports(run):
     assert "|10 " in run("sql", question, "--values", "2024-04-01", "5")
     assert "|temperature_trend|3 " in run("report temperature_trend extreme_events --params as_of=2024-04-03")
     assert json.loads(run("export full_export --format json --params city=cluj year=2024"))["rows"] == 72
-    assert json.loads(run("explore daily --season Spring"))["rows"] == 3
+    download = json.loads(run("explore daily --season Spring --preset last_7"))
+    assert download["rows"] == 3 and "daily_2024-04-01_2024-04-03" in download["path"]
+    assert "|cluj|Spring|72 " in run("analyse percentiles")
     assert "SUCCEEDED" in run("runs metrics")
     assert "day=03" in run("retention")
     assert "cluj" not in run("quarantine")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import joins
 from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.joins import SALTS, lookup
 from skyledger.operators.ranking import with_position
@@ -13,7 +14,7 @@ from skyledger.queries import analyses, dashboard, facts, monitoring, named_repo
 from skyledger.queries.snapshot import Snapshot
 from skyledger.reports import named
 from skyledger.schemas import HOURLY_FACT
-from tests.support import at, day, reading, readings
+from tests.support import assert_same_rows, at, day, reading, readings
 
 REPORTS = [
     facts.hourly_enriched,
@@ -88,6 +89,18 @@ def test_a_hot_key_is_shared_among_tasks(spark, configure):
     assert sum(sizes) == 20_000 and max(sizes) < 4_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_bypass_the_shuffle(spark, configure, monkeypatch, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 100)
+    rows = spark.range(3000, numPartitions=10).selectExpr("CASE WHEN id % 3 = 2 THEN id ELSE id % 3 END AS key", "id")
+    even = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_evenly(rows, even, ["key"], how)
+    assert_same_rows(joined.collect(), rows.join(even, "key", how).collect())
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_positions_run_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = with_position(spark.range(1000).repartition(5), [F.desc("id")])

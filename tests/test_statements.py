@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from skyledger.operators import joins
 from skyledger.queries import analyses, dashboard, facts, jobs, monitoring, named_reports, statements, streams
 from tests.support import assert_same_rows, stated_rows
 
@@ -40,8 +41,11 @@ def test_empty_tables_give_zeros_and_nulls(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), stated_rows(name, empty_dir))
 
 
-@pytest.mark.parametrize("name", ["hourly_enriched", "unknown_cities", "wind_polar", "stream_anomaly_alerts"])
-def test_salted_joins_give_the_same_rows(spark, awkward_dir, configure, name):
+@pytest.mark.parametrize(
+    "name", ["hourly_enriched", "unknown_cities", "wind_polar", "stream_anomaly_alerts", "late_day_repair"]
+)
+def test_joins_for_large_data_give_the_same_rows(spark, awkward_dir, configure, monkeypatch, name):
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 30)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same_rows(QUERIES[name](spark, awkward_dir), stated_rows(name, awkward_dir))
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from skyledger.operators import temperature_context
+from skyledger.operators import joins
 from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.temperature_context import hours_with_context, rolling_rows
 from skyledger.plans.rolling_repair import RollingMeans
@@ -49,7 +49,7 @@ def test_means_equal_one_window_over_the_whole_history(spark):
 
 @pytest.mark.parametrize("query", [facts.temp_rolling_avg, facts.temp_day_anomaly])
 def test_cutting_crowded_weeks_into_minutes_changes_nothing(spark, awkward_dir, configure, monkeypatch, query):
-    monkeypatch.setattr(temperature_context, "CROWDED_WEEK_ROWS", 50)
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 50)
     configure("spark.sql.shuffle.partitions", "16")
     assert_same_rows(query(spark, awkward_dir), stated_rows(query.__name__, awkward_dir))
 

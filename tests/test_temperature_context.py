@@ -11,7 +11,7 @@ from skyledger.operators.temperature_context import hours_with_context, rolling_
 from skyledger.plans.rolling_repair import RollingMeans
 from skyledger.queries import facts
 from skyledger.sources.warehouse import BY_MONTH
-from tests.support import assert_same_rows, at, reading, readings, stated_rows
+from tests.support import assert_same_rows, at, reading, readings, stated_rows, write_snapshot
 
 
 def history(seed, days):
@@ -64,6 +64,16 @@ def test_a_crowded_day_is_shared_among_blocks(spark):
     assert {row[1] for row in rolling_rows(day, HISTORY_ORDER).groupBy("block").count().collect()} == {120}
 
 
+def test_a_crowded_day_between_quiet_ones_matches_the_statements(spark, tmp_path):
+    chance = random.Random(4)
+    times = [at(1, chance.uniform(0, 24)) for _ in range(joins.HOT_GROUP_ROWS)]
+    times += [at(-10, hour) for hour in range(24 * 21)] + times[:500]
+    rows = [reading(number, time, temperature_c=chance.randint(-510, 560) / 10) for number, time in enumerate(times)]
+    data_dir = write_snapshot(tmp_path, readings=rows)
+    for query in (facts.temp_rolling_avg, facts.temp_day_anomaly, facts.daily_summary):
+        assert_same_rows(query(spark, data_dir), stated_rows(query.__name__, data_dir))
+
+
 def test_a_crowded_hour_shrinks_to_one_window(spark):
     rows = [(at(1, 0), number, 1.0) for number in range(5000)]
     assert rolling_rows(frame(spark, rows), HISTORY_ORDER).count() == 24

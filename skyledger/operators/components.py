@@ -3,29 +3,35 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """``(node, component)`` for every node that ``edges``, rows of ``(a, b)``, link to another node.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The
     graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic number of them,
     and no task ever holds a whole component. The hashes are fixed, so a repeated task agrees with itself.
+
+    ``finish`` saves the last passes: it labels the graph once at most ``finish_edges`` links are left.
     """
     edges = materialize(_simplify(edges))
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > (finish_edges if finish else 0):
         leaders = _choose_leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("a", "b"):
             moved = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = moved.withColumn(end, F.col("leader")).select("a", "b")
         edges = materialize(_simplify(edges))
+    labels = finish(edges) if finish else edges.toDF("node", "component").limit(0)
     for leaders in reversed(merges):
         followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))

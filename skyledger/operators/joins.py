@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_tasks
-from skyledger.sources.literals import small_table
 
 SALTS = 32
 
@@ -60,10 +59,11 @@ def join_evenly(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     keys = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    found = hot_groups(facts.groupBy(*keys).agg(F.count("*").alias("rows")), keys).select(*keys)
-    hot_keys = found.collect()
-    if not hot_keys:
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    found = hot_groups(facts.groupBy(*keys).agg(F.count("*").alias("rows")), keys)
+    hot_hashes = [row[0] for row in found.select(key_hash).collect()]
+    if not hot_hashes:
         return facts.join(dimension, keys, how)
-    hot = F.broadcast(small_table(facts.sparkSession, hot_keys, found.schema))
-    of_hot = facts.join(hot, keys, "left_semi").join(F.broadcast(dimension.join(hot, keys, "left_semi")), keys, how)
-    return of_hot.unionByName(facts.join(hot, keys, "left_anti").join(dimension, keys, how))
+    is_hot = key_hash.isin(hot_hashes)
+    of_hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, how)
+    return of_hot.unionByName(facts.where(~is_hot).join(dimension, keys, how))

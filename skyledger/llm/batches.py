@@ -1,7 +1,7 @@
 """Running NumPy code over the texts of a DataFrame, a bounded slice at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from skyledger.llm.documents import whole_text
 
 # The arrays made from a slice are some tens of times its size.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 4096
 
 
 def readable_text() -> Column:
@@ -22,25 +23,42 @@ def readable_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``slice_bytes`` of ``text``. No text is cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``max_bytes`` of ``text`` and at most ``max_rows``. No text is cut."""
     for batch in batches:
-        if batch.num_rows:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
-            for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
-                yield batch.slice(start, stop - start)
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // max_bytes + np.arange(len(ends)) // max_rows, prepend=-1))
+        for start, stop in pairwise([*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def pools(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Runs of :func:`text_slices` with about ``max_bytes`` and at most ``max_rows``. Read each before the next."""
+    number = size = rows = 0
+
+    def pool_of(part: pa.RecordBatch) -> int:
+        nonlocal number, size, rows
+        if size >= max_bytes or rows + part.num_rows > max_rows:
+            number, size, rows = number + 1, 0, 0
+        size, rows = size + part["text"].nbytes, rows + part.num_rows
+        return number
+
+    slices = text_slices(batches, min(max_bytes, SLICE_BYTES), min(max_rows, SLICE_ROWS))
+    return (pool for _, pool in groupby(slices, pool_of))
 
 
 def map_texts(
-    rows: DataFrame, carry: Sequence[Column | str], compute: Callable[[list[str]], Sequence], added: str
+    rows: DataFrame, carry: Sequence[Column | str], compute: Callable[[list[str]], Sequence], added: str | T.StructType
 ) -> DataFrame:
     """One row per input row: the ``carry`` columns, then those of the schema ``added``.
 
     ``compute`` gets a list of texts and returns one array per added column.
     """
     given = rows.select(*carry, readable_text())
-    schema = T.StructType([*given.schema.fields[:-1], *T.StructType.fromDDL(added)])
+    added_fields = T.StructType.fromDDL(added) if isinstance(added, str) else added
+    schema = T.StructType([*given.schema.fields[:-1], *added_fields])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,12 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 ``pages`` (page_id, url), each stored as ``<name>.parquet``. Results carry digests in place of long texts.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import host_reputation, line_dedup, mixing, secret_scan, simhash
+from skyledger.llm import host_reputation, language_id, line_dedup, mixing, packing, search, secret_scan, simhash, toxicity
 from skyledger.llm.documents import spread
 from skyledger.llm.host_reputation import Rule
 from skyledger.operators.joins import join_evenly
@@ -21,12 +23,20 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+TOXIC_FROM = 0.3
+TOKENIZER_NAME = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer that sequences are packed with, in ``folder`` or else in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by :data:`URL_RULES` and else by the reputation of its host.
 
@@ -48,6 +58,21 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return draws.select("row.*", "weight", "exponent", "epoch", "block", "position")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of each one whose id is divisible by 20."""
+    docs = read_table(spark, data_dir)
+    asking = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_matches(search.build_index(docs), asking, k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic. A quarter of the documents is held out from the fit."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, folds=4)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir))
@@ -88,8 +113,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of up to 2,048 tokens, with a checksum of its ids."""
+    return packing.piece_manifest(packing.pack(read_table(spark, data_dir), tokenizer_file()))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines every document has and loses as boilerplate, and a digest of the text that stays."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language and its number of changes of language. A fifth is held out from the fit."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(0, folds=5)
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

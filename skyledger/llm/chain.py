@@ -9,13 +9,14 @@ def posteriors(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarr
     """The probability of each state at each position, and the expected number of each transition.
 
     ``emissions[state, position]`` and ``transitions[before, after]`` are potentials, not their logarithms. The
-    first position must allow one state only.
+    chain has two positions at least.
     """
     forward = _sweep(emissions, transitions)
     backward = _sweep(emissions[:, ::-1], transitions.T)[:, ::-1]
     arriving = transitions.T @ forward[:, :-1]
     ahead = backward[:, 1:] / (arriving * backward[:, 1:]).sum(axis=0)
-    return np.hstack([forward[:, :1], arriving * ahead]), transitions * (forward[:, :-1] @ ahead.T)
+    at_start = forward[:, :1] * (transitions @ ahead[:, :1])
+    return np.hstack([at_start, arriving * ahead]), transitions * (forward[:, :-1] @ ahead.T)
 
 
 def _sweep(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -28,6 +29,8 @@ def _sweep(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     stride = math.isqrt(length - 1) + 1
     padded = np.ones((states, stride * stride), emissions.dtype)
     padded[:, :length] = emissions
+    # No transition leads to the first position, so this takes back the one that the loops below apply.
+    padded[:, 0] /= transitions.sum(axis=0)
     steps = np.ascontiguousarray(padded.reshape(states, stride, stride).transpose(2, 0, 1))
     into = np.ascontiguousarray(transitions.T)
 

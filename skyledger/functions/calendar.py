@@ -6,6 +6,7 @@ Reading times are local wall-clock values (``TIMESTAMP_NTZ``); nothing here depe
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -30,11 +31,20 @@ class Period:
         if self.start > self.end:
             raise ValueError(f"the period starts ({self.start}) after it ends ({self.end})")
 
+    def __iter__(self) -> Iterator[dt.date]:
+        return iter(self.dates())
+
     @classmethod
     def ending(cls, end: dt.date, days: int = 1) -> Period:
         """The ``days`` days up to and including ``end``."""
         return cls(end - dt.timedelta(days - 1), end)
 
+    @classmethod
+    def of_month(cls, date: dt.date) -> Period:
+        """The calendar month that ``date`` lies in."""
+        next_first = (date.replace(day=1) + dt.timedelta(31)).replace(day=1)
+        return cls(date.replace(day=1), next_first - dt.timedelta(1))
+
     @classmethod
     def of_year(cls, year: int) -> Period:
         """One calendar year."""

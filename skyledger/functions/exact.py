@@ -4,7 +4,8 @@ A floating-point sum depends on the order of its terms, so a mean that lies on a
 (12.325) would change with the partitioning. Here every value is first turned into a whole number of
 billionths, its *units*. Doubles add whole numbers exactly and in any order, and one correctly rounded
 division then finds true halves exactly. That holds for totals up to about a billion with two-decimal
-values; larger totals do not overflow but fall back to ordinary double precision.
+values, which is ample for a day or a window. Totals over many cities or a whole history are added up as
+decimals instead, by :func:`large_sum` or over :func:`wide` units, and are exact at any size.
 
 Single values need none of this: Spark's ``round`` and ``bround`` work on the decimal a double prints as.
 """
@@ -23,7 +24,7 @@ def units(value: Column | str) -> Column:
 
 def quotient(total: Column, count: Column | int = 1, shift: int = 0) -> Column:
     """``total`` units over ``count`` as a plain number times ``10 ** shift``; null if ``count`` is 0."""
-    return F.try_divide(total, F.lit(count * 10.0 ** (DIGITS - shift)))
+    return F.try_divide(total.cast("double"), F.lit(count * 10.0 ** (DIGITS - shift)))
 
 
 def half_even(total: Column, count: Column | int = 1, *, places: int) -> Column:
@@ -41,6 +42,16 @@ def unit_sum(value: Column | str) -> Column:
     return F.sum(units(value))
 
 
+def wide(count_of_units: Column) -> Column:
+    """Units as a decimal, whose sums are exact however large they grow."""
+    return count_of_units.cast("decimal(24, 0)")
+
+
+def large_sum(value: Column | str) -> Column:
+    """Aggregate: :func:`unit_sum` for any number of range-checked values."""
+    return F.sum(wide(units(value).cast("long")))
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the unrounded sum, null without values."""
     return quotient(unit_sum(value))
@@ -51,9 +62,14 @@ def mean(value: Column | str) -> Column:
     return quotient(unit_sum(value), F.count(value))
 
 
+def large_mean(value: Column | str) -> Column:
+    """Aggregate: :func:`mean` for any number of range-checked values."""
+    return quotient(large_sum(value), F.count(value))
+
+
 def rounded_mean(value: Column | str, places: int) -> Column:
-    """Aggregate: the mean as reports show it, halves away from zero."""
-    return half_away(unit_sum(value), F.count(value), places=places)
+    """Aggregate: the mean of range-checked values as reports show it, halves away from zero."""
+    return half_away(large_sum(value), F.count(value), places=places)
 
 
 def difference(left: Column | str, right: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.schemas import BOOLEAN, DOUBLE, STRING, struct
+from skyledger.schemas import DOUBLE, STRING, struct
 
 # The service's variable names and the columns they become.
 VARIABLES = {
@@ -45,14 +45,19 @@ def _whole_object(body: Column, schema: T.StructType) -> Column:
     """``body`` parsed, if it is exactly one object that fits ``schema``; else null.
 
     ``from_json`` stops at the end of the first value and would accept text after it. Embedding the body
-    in a larger document makes the parser read all of it.
+    in a list makes the parser read all of it. Its neighbours there hold its hash, which it cannot contain
+    itself, so a body that closes the list early is found out.
     """
-    document = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    outline = struct(values=T.ArrayType(schema), closed=BOOLEAN, rejected=STRING)
+    checksum = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), checksum, F.lit('"}'))
+    document = F.concat(F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    outline = struct(values=T.ArrayType(struct(schema, _seal=STRING)), rejected=STRING)
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["rejected"].isNull() & (F.array_size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
+        opening, value, closing = (F.get(parsed["values"], place) for place in range(3))
+        sealed = (opening["_seal"] == checksum) & (closing["_seal"] == opening["_seal"])
+        whole = sealed & parsed["rejected"].isNull() & (F.array_size(parsed["values"]) == 3)
+        return F.when(whole, value.dropFields("_seal") if schema.names else value)
 
     return F.transform(F.array(F.from_json(document, outline, _JSON_OPTIONS)), only_value)[0]
 

@@ -17,7 +17,7 @@ def struct(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
-MEASUREMENTS = struct(
+MEASURED_VALUES = struct(
     temperature_c=DOUBLE,
     feels_like_c=DOUBLE,
     precipitation_mm=DOUBLE,
@@ -25,15 +25,18 @@ MEASUREMENTS = struct(
     humidity_pct=DOUBLE,
     pressure_hpa=DOUBLE,
     cloud_cover_pct=DOUBLE,
-    weather_code=LONG,
 )
 
+MEASUREMENTS = struct(MEASURED_VALUES, weather_code=LONG)
+
 COORDINATES = struct(latitude=DOUBLE, longitude=DOUBLE)
 
 READINGS = struct(
     struct(reading_id=LONG, city=STRING, ts=WALL_CLOCK, fetched_at=WALL_CLOCK), COORDINATES, MEASUREMENTS
 )
 
+RECENT_READINGS = READINGS
+
 PAYLOAD_READINGS = struct(
     struct(file_path=STRING, pos=INT, city=STRING, ts=WALL_CLOCK), COORDINATES, MEASUREMENTS
 )
@@ -57,17 +60,30 @@ SELECTIONS = struct(
     season=STRING,
 )
 
-JOB_RUNS = struct(
+_STEP = struct(step_name=STRING, status=STRING, attempts=INT, duration_seconds=DOUBLE, error_text=STRING)
+
+_RUN = struct(
     run_id=LONG,
     processing_date=DATE,
     city_list=T.ArrayType(STRING),
     started_at=WALL_CLOCK,
     finished_at=WALL_CLOCK,
-    steps=T.ArrayType(
-        struct(step_name=STRING, status=STRING, attempts=INT, duration_seconds=DOUBLE, error_text=STRING)
-    ),
 )
 
+JOB_RUNS = struct(_RUN, steps=T.ArrayType(_STEP))
+
+# A run as a warehouse stores it: with the counts that each step put out, and with the run's metrics.
+RUN_RECORDS = struct(
+    _RUN,
+    steps=T.ArrayType(struct(_STEP, output=T.MapType(STRING, LONG))),
+    status=STRING,
+    metrics=T.MapType(STRING, DOUBLE),
+    launch=LONG,
+)
+
+# ``subject`` is "city" or the name of a table, and ``name`` that city or a partition of that table.
+RUN_DETAILS = struct(run_id=LONG, step_name=STRING, subject=STRING, name=STRING, error=STRING)
+
 HOURLY_FACT = struct(
     struct(
         city=STRING,
@@ -110,3 +126,9 @@ DAILY_TABLE = struct(
     extreme_hours=LONG,
     dominant_weather=STRING,
 )
+
+QUARANTINED_VALUES = struct(
+    city=STRING, ts=WALL_CLOCK, date=DATE, year=INT, month=INT, measure=STRING, value=DOUBLE, reason=STRING
+)
+
+REGULAR_HOURS = struct(struct(city=STRING, ts=WALL_CLOCK), MEASURED_VALUES, estimated=INT, year=INT, month=INT)

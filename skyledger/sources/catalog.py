@@ -1,7 +1,7 @@
 """The facts under their SQL names, and read-only SQL over them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ def list_tables(spark: SparkSession) -> list[str]:
     return sorted(table.tableName for table in spark.sql("SHOW TABLES").collect())
 
 
-def run_select(spark: SparkSession, text: str, values: Sequence[object] = ()) -> DataFrame:
-    """Answer one SQL query, with ``values`` bound to its ``?`` markers.
+def run_select(spark: SparkSession, text: str, values: Sequence[object] | Mapping[str, object] = ()) -> DataFrame:
+    """Answer one SQL query, with ``values`` bound to its ``?`` or ``:name`` markers.
 
     Spark's own grammar decides what is a query, so an ``INSERT`` behind a ``WITH`` or a comment is refused
     like any other statement, before anything runs. This guards the tables against mistakes; it does not
@@ -47,7 +47,7 @@ def run_select(spark: SparkSession, text: str, values: Sequence[object] = ()) ->
         raise ValueError(f"not a single read-only query: {error}") from None
     if any(line.lstrip(" :+-'").startswith("ScriptTransformation") for line in plan.toString().splitlines()):
         raise ValueError("not a single read-only query: TRANSFORM runs an external program")
-    return spark.sql(text, args=list(values) or None)
+    return spark.sql(text, args=(dict(values) if isinstance(values, Mapping) else list(values)) or None)
 
 
 def _contents(spark: SparkSession, view: str) -> DataFrame:

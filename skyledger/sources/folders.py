@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.calendar import utc_now
 
+_PARALLEL_LOOKUPS = 8
+
 
 def unique_name() -> str:
     """A name that no other run uses and that sorts by time of creation."""
@@ -45,6 +50,55 @@ class Folder:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def existing(self, names: Sequence[str]) -> list[str]:
+        """Those of the relative paths ``names`` at which something is stored. Nothing else is listed."""
+        system, _ = self._resolve()
+        new_path = _path_class(self.spark)
+
+        def exists(name: str) -> bool:
+            return system.exists(new_path((self / name).path))
+
+        with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
+            found = pool.map(exists, names) if len(names) > _PARALLEL_LOOKUPS**2 else map(exists, names)
+            return [name for name, is_there in zip(names, found) if is_there]
+
+    def parents_of(self, pattern: str) -> list[Folder]:
+        """The folders that hold the matches of a relative glob ``pattern``."""
+        system, path = (self / pattern)._resolve()
+        return [Folder(self.spark, match.getPath().getParent().toString()) for match in system.globStatus(path) or []]
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        finally:
+            stream.close()
+
+    def read_json(self) -> Any:
+        """The value in the small file at this path; None if it is missing, or was cut off while being written."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def write_json(self, value: Any) -> None:
+        """Make ``value`` the content of the file at this path."""
+        system, path = self._resolve()
+        stream = system.create(path)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def settle(self, proposed: Any) -> Any:
+        """The setting in the file at this path, which is ``proposed`` if there was none yet."""
+        if (stored := self.read_json()) is not None:
+            return stored
+        self.write_json(proposed)
+        return proposed
+
     def create(self) -> Folder:
         """Make the folder and its parents if they are missing."""
         system, path = self._resolve()
@@ -73,17 +127,18 @@ class Folder:
         return folder
 
     @contextmanager
-    def new_work_folder(self, *markers: str) -> Iterator[Folder]:
-        """Make a uniquely named subfolder for a block. It is removed if, and only if, the block succeeds.
-
-        Its ``markers`` go first, so that a half-removed folder is never taken for a complete one.
-        """
+    def new_work_folder(self) -> Iterator[Folder]:
+        """Make a uniquely named subfolder for a block. It is removed if, and only if, the block succeeds."""
         folder = (self / unique_name()).create()
         yield folder
-        for made_here in (*(folder / marker for marker in markers), folder):
-            system, path = made_here._resolve()
-            system.delete(path, True)
+        system, path = folder._resolve()
+        system.delete(path, True)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = _path_class(self.spark)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def _path_class(spark: SparkSession):
+    # By its whole name the class is one call into the JVM away, instead of one per package.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

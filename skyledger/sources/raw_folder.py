@@ -6,37 +6,45 @@ large network: millions of 2 KB files cost more to list and open than to parse.
 keeps one file per payload, for landing folders that other tools fill or read.
 """
 
+import datetime as dt
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Protocol
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions import raw_paths
-from skyledger.functions.calendar import Period
+from skyledger.functions.calendar import wall_clock
 from skyledger.schemas import LONG, RAW_FILES, STRING, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.literals import small_table
+from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
 
 BUNDLE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _UNDATED = "undated"
+_EXPIRY = "_raw_expiry.json"
 _BINARY_FILES = struct(path=STRING, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
 
 
 class RawFolder(Protocol):
     """What the jobs need from the raw zone."""
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """The files directly in the folders of ``period``, or all files. Missing folders are skipped."""
+    def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The files directly in the folders of ``dates``, or all files. Missing folders are skipped."""
 
     def put(self, files: DataFrame) -> None:
         """Store ``files``, each replacing any file of the same path."""
 
+    def expire(self, before: dt.datetime) -> None:
+        """Take the files that landed ``before`` that UTC time out of the zone."""
+
 
 class BundledRawFolder:
     """``raw/`` below ``root``, with one line per payload in each day's JSON Lines files."""
@@ -51,43 +59,50 @@ class BundledRawFolder:
             options=BUNDLE_OPTIONS,
         )
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """The files directly in the folders of ``period``, or all files. Other folders are not opened."""
-        files = self._table.read()
-        if period:
-            folder = F.concat_ws("-", "year", "month", "day").try_cast("date")
-            files = files.where(folder.between(period.start, period.end))
-        return files.select(*RAW_FILES.names)
+    def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The files directly in the folders of ``dates``, or all files. Other folders are not listed."""
+        names = [""] if dates is None else [raw_paths.day_folder(date).partition("/")[2] for date in dates]
+        return self._table.read_folders(names).dropna(subset="file_path").select(*RAW_FILES.names)
 
     def put(self, files: DataFrame) -> None:
         """Store ``files``, each replacing any file of the same path."""
-        parts = raw_paths.folder_parts().items()
-        folders = {name: F.when(part == "", _UNDATED).otherwise(part) for name, part in parts}
-        self._table.replace(files.withColumns(folders), by=["file_path"])
+        self._table.replace(_in_folders(files), by=["file_path"])
+
+    def expire(self, before: dt.datetime) -> None:
+        """Write anew, without the files that landed ``before`` that UTC time, the bundles that hold any."""
+        is_expired = F.col("landed_at") < wall_clock(before)
+        self._table.recover()
+        losing = materialize(self._table.read().where(is_expired).select(*self._table.partition_by).distinct())
+        kept = self._table.read_beside(losing).where(~is_expired)
+        # A folder is replaced only if something is written to it, so one that keeps nothing gets a blank line.
+        blanks = losing.join(kept.select(*losing.columns).distinct(), losing.columns, "left_anti")
+        self._table.overwrite_partitions(kept.unionByName(blanks, allowMissingColumns=True))
 
 
 class LooseRawFolder:
     """``raw/`` below ``root``, with one file per payload.
 
-    Spark's file sources do not show empty files or names that begin with a dot or an underscore, so those
-    count as missing.
+    Names that begin with a dot or an underscore count as missing. Other tools own these files, so expired ones
+    are no longer read but are left for those tools to delete.
     """
 
     def __init__(self, root: Folder):
         self._root = root
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """The files directly in the folders of ``period``, or all files. Other folders are not listed."""
-        spark = self._root.spark
-        names = map(raw_paths.day_folder, period.dates()) if period else [raw_paths.RAW_FOLDER]
-        paths = [(self._root / name).path for name in names if self._root.has(name)]
-        if not paths:
-            return small_table(spark, [], RAW_FILES)
-        files = self._as_raw_files(spark.read.load(paths, "binaryFile", recursiveFileLookup=True))
-        return files.where(raw_paths.folder_date().isNotNull()) if period else files
+    def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The files directly in the folders of ``dates``, or all files. Other folders are not listed."""
+        names = self._root.existing([raw_paths.RAW_FOLDER] if dates is None else list(map(raw_paths.day_folder, dates)))
+        if not names:
+            return small_table(self._root.spark, [], RAW_FILES)
+        paths = [(self._root / name).path for name in names]
+        files = self._as_raw_files(self._root.spark.read.load(paths, "binaryFile", recursiveFileLookup=True))
+        files = files.unionByName(self._empty_files(names))
+        if expiry := (self._root / _EXPIRY).read_json():
+            files = files.where(F.col("landed_at") >= wall_clock(dt.datetime.fromisoformat(expiry)))
+        return files if dates is None else files.where(raw_paths.folder_date().isNotNull())
 
     def stream(self) -> DataFrame:
-        """Files as they appear. Each path is delivered once, so a correction needs a new name."""
+        """Files as they appear, but for empty ones. Each path is delivered once, so a correction needs a new name."""
         folder = (self._root / raw_paths.RAW_FOLDER).create()
         reader = self._root.spark.readStream.option("recursiveFileLookup", True)
         return self._as_raw_files(reader.load(folder.path, "binaryFile", _BINARY_FILES, maxFileAge="36500d"))
@@ -110,6 +125,25 @@ class LooseRawFolder:
 
         files.select("file_path", "body").foreachPartition(write)
 
+    def expire(self, before: dt.datetime) -> None:
+        """From now on, read no file that was written ``before`` that UTC time."""
+        (self._root / _EXPIRY).write_json(before.isoformat())
+
+    def _empty_files(self, names: Sequence[str]) -> DataFrame:
+        """The files without content below those folders. Spark's sources skip them, so tasks list them."""
+        root = self._root.uri()
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = FileSystem.from_uri(quote(root, safe=":/@"))
+            for name in (name for batch in batches for name in batch["name"].to_pylist()):
+                for entry in system.get_file_info(FileSelector(f"{base}/{name}", recursive=True)):
+                    path = entry.path.removeprefix(f"{base}/")
+                    if entry.size == 0 and not re.search(r"/[._]", path):
+                        written = entry.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                        yield pa.record_batch([[path], [written], [""]], RAW_FILES.names)
+
+        return small_table(self._root.spark, zip(names), struct(name=STRING)).mapInArrow(find, RAW_FILES)
+
     def _as_raw_files(self, files: DataFrame) -> DataFrame:
         written = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
         return files.select(
@@ -117,3 +151,8 @@ class LooseRawFolder:
             written.alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )
+
+
+def _in_folders(files: DataFrame) -> DataFrame:
+    parts = raw_paths.folder_parts().items()
+    return files.withColumns({name: F.when(part == "", _UNDATED).otherwise(part) for name, part in parts})

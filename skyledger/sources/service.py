@@ -6,7 +6,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import urlencode
 
 import pandas as pd
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import Period, date_of, each_date, utc_now, wall_clock
 from skyledger.functions.payload import VARIABLES
+from skyledger.operators.joins import join_evenly
+from skyledger.operators.responses import REQUEST_KEY
 from skyledger.schemas import FETCH_RESPONSES
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
@@ -28,14 +30,28 @@ def from_archive() -> Column:
     return F.datediff(date_of("fetched_at"), "target_date") > FORECAST_REACH_DAYS
 
 
+class Wanted(NamedTuple):
+    """What to ask for: the dates of ``period`` for ``cities`` or all, and of those only the ``pairs``, if given."""
+
+    period: Period
+    cities: Sequence[str] | None = None
+    pairs: DataFrame | None = None
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose city and target date are wanted."""
+        rows = rows.where(F.col("target_date").between(self.period.start, self.period.end))
+        rows = rows.where(F.col("city").isin(*self.cities)) if self.cities else rows
+        return rows if self.pairs is None else join_evenly(rows, self.pairs, REQUEST_KEY, "left_semi")
+
+
 class ResponseSource(Protocol):
     """Something that answers for cities and dates with rows of the ``FETCH_RESPONSES`` schema."""
 
     forecast_url: str
     archive_url: str
 
-    def responses(self, warehouse: Warehouse, period: Period, cities: Sequence[str] | None) -> DataFrame:
-        """The responses for ``period``, for the given cities or for all."""
+    def responses(self, warehouse: Warehouse, wanted: Wanted) -> DataFrame:
+        """The responses for what is wanted."""
 
 
 def source_url(source: ResponseSource) -> Column:
@@ -51,10 +67,9 @@ class RecordedResponses:
     forecast_url: str = "recorded:forecast"
     archive_url: str = "recorded:archive"
 
-    def responses(self, warehouse: Warehouse, period: Period, cities: Sequence[str] | None) -> DataFrame:
-        """The recorded responses for ``period``, for the given cities or for all that were asked for."""
-        rows = self.rows.where(F.col("target_date").between(period.start, period.end))
-        return rows.where(F.col("city").isin(*cities)) if cities else rows
+    def responses(self, warehouse: Warehouse, wanted: Wanted) -> DataFrame:
+        """The recorded responses for what is wanted."""
+        return wanted.among(self.rows)
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -94,7 +109,7 @@ class WeatherService:
             F.concat(source_url(self), F.lit(f"?{fixed}"), *arguments).alias("url"),
         )
 
-    def responses(self, warehouse: Warehouse, period: Period, cities: Sequence[str] | None) -> DataFrame:
+    def responses(self, warehouse: Warehouse, wanted: Wanted) -> DataFrame:
         """Call the service now. A request that fails is a row without a status, not an error."""
         get, timeout, columns = self.get, self.timeout_seconds, FETCH_RESPONSES.names
 
@@ -109,7 +124,7 @@ class WeatherService:
                 answers = pd.DataFrame(map(call, batch["url"]), batch.index, ["http_status", "body"])
                 yield batch.join(answers.astype({"http_status": "Int32"}))[columns]
 
-        places = warehouse.cities(cities).join(warehouse.stations, "city", "left")
-        requests = self.requests(places, period, utc_now()).repartition(self.connections, "fetch_id")
+        places = warehouse.cities(wanted.cities).join(warehouse.stations, "city", "left")
+        requests = wanted.among(self.requests(places, wanted.period, utc_now()))
         # Stored at once, so that reading the answers twice does not call the service twice.
-        return materialize(requests.mapInPandas(call_all, FETCH_RESPONSES))
+        return materialize(requests.repartition(self.connections, "fetch_id").mapInPandas(call_all, FETCH_RESPONSES))

@@ -1,29 +1,55 @@
 """A partitioned folder with a fixed schema, in which groups of rows can be replaced."""
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators.joins import join_evenly
+from skyledger.schemas import INT, struct
 from skyledger.session import shuffle_tasks
 from skyledger.sources.folders import Folder
 from skyledger.sources.literals import small_table
 
-_PENDING = "_pending"
-_READY = "_READY"
+# Partition columns that a table works out by itself, from ``city`` and from ``date``.
+BUCKET, PERIOD = "bucket", "period"
+
+_LAYOUT, _ROW_COUNTS, _LOST = "_layout.json", "_row_counts.json", "_lost_partitions.json"
+# Where Spark keeps a finished write while it swaps the partitions in, one by one.
+_FINISHED_WRITES = ".spark-staging-*/_SUCCESS"
 _APPLIED = "_APPLIED"
 
 
+class Sharding(NamedTuple):
+    """How many buckets the cities are hashed into, and how many days make a period."""
+
+    buckets: int = 1
+    days: int = 1
+
+
+def buckets_for(cities: int) -> int:
+    """A number of buckets at which both the folders and the cities in each grow slowly with the network."""
+    return max(1, math.ceil(math.sqrt(cities) / 8))
+
+
+def stored_partitioning(folder: Folder) -> tuple[str, ...] | None:
+    """The partition columns that the table in ``folder`` was created with, if there is one."""
+    layout = (folder / _LAYOUT).read_json()
+    return layout and tuple(layout["partition_by"])
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. It takes one writer at a time.
 
-    Apart from ``city``, the partition columns must have few values, as calendar fields and buckets do.
-    With ``sort_by``, rows are shuffled into ranges before they are written. That keeps a partition's rows
-    together, yet splits one that is too large for a task. Without it, each task writes the rows it has.
+    The first write fixes the layout: other partition columns are refused from then on, and another ``sharding``
+    is ignored. Rows are shuffled before they are written, into ranges of ``sort_by`` if it is given. That keeps
+    a partition's rows together, yet splits one that is too large for a task.
     """
 
     folder: Folder
@@ -32,86 +58,165 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    sharding: Sharding = Sharding()
 
     def read(self) -> DataFrame:
         """The rows stored right now; none if the folder is empty or missing."""
-        return self._read([self.folder])
+        return self.read_folders([""])
+
+    def read_beside(self, rows: DataFrame, levels: int | None = None) -> DataFrame:
+        """The stored rows of :meth:`folders_of` those ``rows``. No other folder is listed."""
+        return self.read_folders(self.folders_of(rows, levels) if self.folder.exists() else [])
+
+    def read_folders(self, names: Iterable[str]) -> DataFrame:
+        """The rows below those folders of the table, such as ``year=2024/month=4``. Missing ones are skipped.
 
-    def read_partitions(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows whose first partition column is one of ``numbers``. No other folder is listed."""
-        return self._read([self.folder / f"{self.partition_by[0]}={number}" for number in numbers])
+        Partitions that a stopped write has not swapped in yet are read from where it left them.
+        """
+        names = list(names)
+        rows = self._load(self.folder, self.folder.existing(names))
+        for staged in self._stopped_writes():
+            waiting = self._load(staged, staged.existing(names))
+            superseded = self.placed(waiting).select(*self.partition_by).distinct()
+            others = self.placed(rows).join(superseded, list(self.partition_by), "left_anti")
+            rows = others.select(*self.schema.names).unionByName(waiting)
+        return rows
 
     def has_rows(self) -> bool:
         """Whether anything has been stored yet."""
         return self.folder.exists() and not self.read().isEmpty()
 
+    def row_count(self) -> int:
+        """The number of rows. It is remembered per partition, so only those written since the last call are opened."""
+        if not self.folder.exists():
+            return 0
+        known = (self.folder / _ROW_COUNTS).read_json()
+        stale = [""] if known is None else [name for name, count in known.items() if count is None]
+        counted = self.placed(self.read_folders(stale)).groupBy(*self.partition_by).count().collect()
+        counts = {name: count for name, count in (known or {}).items() if count is not None}
+        counts |= {self.folder_name(partition): count for *partition, count in counted}
+        (self.folder / _ROW_COUNTS).write_json(counts)
+        return sum(counts.values())
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition columns that the table works out by itself."""
+        if not self._own_columns:
+            return rows
+        layout = (self.folder / _LAYOUT).read_json()
+        buckets, days = layout["sharding"] if layout else self.sharding
+        values = {BUCKET: f"pmod(hash(city), {buckets})", PERIOD: f"int(floor(unix_date(date) / {days}))"}
+        return rows.withColumns({name: F.expr(values[name]) for name in self._own_columns})
+
+    def folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
+        """The partitions that ``rows`` fall in, down to so many ``levels``; no more than writing them would commit."""
+        partitions = self.placed(rows).select(*self.partition_by[:levels]).distinct()
+        return sorted(map(self.folder_name, partitions.collect()))
+
+    def folder_name(self, partition: Sequence[object]) -> str:
+        """The folder, below the table's, that Spark stores a partition with those values in."""
+
+        def level(column: str, value: str) -> str:
+            if re.fullmatch(r"[\w.-]+", value):
+                return f"{column}={value}"
+            catalog = self.folder.spark._jvm.org.apache.spark.sql.catalyst.catalog
+            return catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+        return "/".join(map(level, self.partition_by, ("" if value is None else str(value) for value in partition)))
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in. Other partitions stay."""
-        # A new table has nothing to swap, and a plain commit is much faster than one per partition.
-        mode = "overwrite" if self.folder.exists() else "errorifexists"
-        (
-            self._arrange(self._conform(rows))
-            .write.partitionBy(*self.partition_by)
-            .options(partitionOverwriteMode="dynamic", **self.options)
-            .save(self.folder.path, self.file_format, mode)
-        )
+        is_new = self._prepare()
+        if self.folder.has(_ROW_COUNTS):
+            self._forget_counts(self.folders_of(rows))
+        self._write(self._arrange(rows), swap=not is_new)
+
+    def rewrite(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame], **options: str) -> None:
+        """Write the rows of those partitions anew, in the tasks and the order that ``arrange`` gives them."""
+        self._prepare()
+        self._swap(arrange(self.placed(self.read_folders(names))), names, **options)
 
     def replace(self, rows: DataFrame, by: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows of their partitions that share the ``by`` columns.
 
-        Spark swaps partitions one by one, and a stop in the middle would lose rows that were meant to
-        stay. So the new content is first saved beside the table, and the next writer finishes the swap.
+        Only those partitions are listed and read, and their rows are written once, in their final layout.
         """
-        if not self.folder.exists():
-            self.overwrite_partitions(rows)
+        if self._prepare():
+            self._write(self._arrange(rows), swap=False)
             return
-        self.recover()
-        with (self.folder / _PENDING).new_work_folder(_READY) as pending:
-            new = (pending / "new").save(self._conform(rows))
-            replaced = new.select(*by).distinct()
-            (pending / "kept").save(join_evenly(self._stored_beside(new), replaced, by, "left_anti"))
-            pending.mark(_READY)
-            self._swap_in(pending)
+        new = rows.select(*self.schema.names).persist()
+        try:
+            touched = self.folders_of(new)
+            self._forget_counts(touched)
+            if filled := self.folder.existing(touched):
+                kept = join_evenly(self._load(self.folder, filled), new.select(*by).distinct(), by, "left_anti")
+                self._swap(self._arrange(new.unionByName(kept)), filled)
+            else:
+                self._write(self._arrange(new), swap=False)
+        finally:
+            new.unpersist()
 
     def recover(self) -> None:
-        """Finish a replacement that was stopped while it swapped partitions."""
-        for name in (self.folder / _PENDING).names():
-            pending = self.folder / _PENDING / name
-            if pending.has(_READY) and not pending.has(_APPLIED):
-                self._swap_in(pending)
-                pending.mark(_APPLIED)
-
-    def _read(self, folders: Sequence[Folder]) -> DataFrame:
-        spark, paths = self.folder.spark, [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return small_table(spark, [], self.schema)
-        rows = spark.read.load(paths, self.file_format, self.schema, basePath=self.folder.path, **self.options)
+        """Finish a write that was stopped while it swapped partitions."""
+        for staged in self._stopped_writes():
+            self._write(self._arrange(self._load(staged, [""])), swap=True)
+            staged.mark(_APPLIED)
+
+    @property
+    def _own_columns(self) -> list[str]:
+        return [name for name in self.partition_by if name not in self.schema.names]
+
+    def _prepare(self) -> bool:
+        """Check the layout and finish any stopped write. Tells whether the table is new."""
+        is_new = not self.folder.exists()
+        layout = (self.folder / _LAYOUT).settle({"partition_by": self.partition_by, "sharding": self.sharding})
+        if list(layout["partition_by"]) != list(self.partition_by):
+            raise ValueError(f"{self.folder} is partitioned by {', '.join(layout['partition_by'])}")
+        self.recover()
+        return is_new
+
+    def _stopped_writes(self) -> list[Folder]:
+        if self.folder.has(_LOST):
+            raise RuntimeError(f"a write lost the partitions in {self.folder / _LOST}; remove it and load them again")
+        return [staged for staged in self.folder.parents_of(_FINISHED_WRITES) if not staged.has(_APPLIED)]
+
+    def _forget_counts(self, names: Sequence[str]) -> None:
+        if (known := (self.folder / _ROW_COUNTS).read_json()) is not None:
+            (self.folder / _ROW_COUNTS).write_json(known | dict.fromkeys(names))
+
+    def _swap(self, arranged: DataFrame, filled: Sequence[str], **options: str) -> None:
+        try:
+            self._write(arranged, swap=True, **options)
+        except Exception:
+            # If storage fails between the two halves of a swap, Spark discards the new content as well. A retry
+            # would then succeed without the rows that were meant to stay, so the table refuses to go on.
+            if lost := sorted(set(filled).difference(self.folder.existing(filled))):
+                (self.folder / _LOST).write_json(lost)
+            raise
+
+    def _load(self, base: Folder, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return small_table(base.spark, [], self.schema)
+        # Spark reads paths as patterns, and leaves this one special character unescaped in a partition's name.
+        paths = [(base / name.replace("}", r"\}")).path for name in names]
+        stored = struct(self.schema, **dict.fromkeys(self._own_columns, INT))
+        rows = base.spark.read.load(paths, self.file_format, stored, basePath=base.path, **self.options)
         if "city" in self.partition_by:
             # Spark stores an empty partition value as null.
             rows = rows.withColumn("city", F.coalesce("city", F.lit("")))
         return rows.select(*self.schema.names)
 
-    def _swap_in(self, pending: Folder) -> None:
-        reader = self.folder.spark.read.schema(self.schema)
-        self.overwrite_partitions(reader.parquet((pending / "new").path, (pending / "kept").path))
-
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in. Other periods are not opened."""
-        partition = F.concat_ws("/", *(name for name in self.partition_by if name != "city"))
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        stored = self.read().where(partition.isin(touched))
-        if "city" not in self.partition_by:
-            return stored
-        return join_evenly(stored, rows.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
+    def _write(self, arranged: DataFrame, swap: bool, **options: str) -> None:
+        writer = arranged.write.partitionBy(*self.partition_by)
+        writer = writer.options(partitionOverwriteMode="dynamic", **self.options, **options)
+        # Where there is nothing to swap, a plain commit is much faster than one per partition.
+        writer.save(self.folder.path, self.file_format, "overwrite" if swap else "append")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        rows = self.placed(rows.select(*self.schema.names).to(self.schema))
         if not self.sort_by:
-            return rows
+            return rows.hint("rebalance", *self.partition_by)
         order = list(dict.fromkeys([*self.partition_by, *self.sort_by]))
-        if "city" not in self.partition_by:
+        if not {"city", "date"}.intersection(self.partition_by):
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        # With a folder per city the cost lies in the files, so all tasks write even if rows are few.
+        # With a folder per city or date the cost lies in the files, so all tasks write even if rows are few.
         return rows.repartitionByRange(shuffle_tasks(self.folder.spark), *order).sortWithinPartitions(*order)

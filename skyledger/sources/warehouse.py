@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skyledger.schemas import DAILY_TABLE, HOURLY_TABLE, JOB_RUNS, STRING, struct
+from skyledger.schemas import DAILY_TABLE, HOURLY_TABLE, RUN_DETAILS, RUN_RECORDS, STRING, struct
 from skyledger.sources.folders import Folder, unique_name
 from skyledger.sources.literals import small_table
 from skyledger.sources.raw_folder import BundledRawFolder, LooseRawFolder, RawFolder
-from skyledger.sources.table import Table
+from skyledger.sources.table import BUCKET, Sharding, Table, buckets_for, stored_partitioning
 
 BY_CITY_AND_MONTH = ("city", "year", "month")
 BY_MONTH = ("year", "month")
-BY_DATE = ("year", "month", "date")
+BY_DATE = ("year", "month", "date", BUCKET)
+
+HOURLY, DAILY = "weather_hourly", "daily_summary"
 
 
 @dataclass(frozen=True)
@@ -23,8 +26,10 @@ class Warehouse:
 
     ``partition_by`` trades pruning against file size. ``BY_CITY_AND_MONTH`` lets a question about one
     city open only its folders. ``BY_MONTH`` keeps files large and folders few however many cities there
-    are; rows are sorted by city, so Parquet statistics still skip most files. ``BY_DATE`` does the same
-    and rewrites no other date's hours when a day is loaded; its daily table stays by month.
+    are; rows are sorted by city, so Parquet statistics still skip most files. ``BY_DATE`` has a folder
+    per date and bucket of cities, so a correction rewrites only that bucket's rows of that date. A warehouse
+    keeps the layout and the number of ``buckets`` of its first load. A new one is ``BY_CITY_AND_MONTH``, and
+    takes its buckets from the number of stations, unless they are given.
 
     ``hourly_schema`` may leave out columns of the hourly table, which are then not computed either.
     """
@@ -32,9 +37,10 @@ class Warehouse:
     root: Folder
     stations: DataFrame
     weather_codes: DataFrame
-    partition_by: Sequence[str] = BY_CITY_AND_MONTH
+    partition_by: Sequence[str] | None = None
     hourly_schema: T.StructType = HOURLY_TABLE
     loose_files: bool = False
+    buckets: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -49,18 +55,27 @@ class Warehouse:
     @property
     def hourly(self) -> Table:
         """One row per city and time."""
-        return Table(self.root / "weather_hourly", self.hourly_schema, self.partition_by, ("city", "ts"))
+        return self._facts(HOURLY, self.hourly_schema, ("city", "ts"))
 
     @property
     def daily(self) -> Table:
         """One row per city and date."""
-        partition_by = [name for name in self.partition_by if name != "date"]
-        return Table(self.root / "daily_summary", DAILY_TABLE, partition_by, ("city", "date"))
+        return self._facts(DAILY, DAILY_TABLE, ("city", "date"))
 
     @property
     def runs(self) -> Table:
-        """One row per daily run, with its steps."""
-        return Table(self.root / "job_runs", JOB_RUNS, ("processing_date", "run_id"))
+        """One row per run of a date, with its steps and metrics. Runs that were started together share a folder."""
+        return Table(self.root / "job_runs", RUN_RECORDS, ("launch",))
+
+    @property
+    def run_details(self) -> Table:
+        """What a run's steps have to say beyond counts: cities that failed and partitions that were written."""
+        return Table(self.root / "job_run_details", RUN_DETAILS, ("run_id", "step_name"))
+
+    @cached_property
+    def sharding(self) -> Sharding:
+        """How a new table of this warehouse is cut into buckets."""
+        return Sharding(self.buckets or buckets_for(self.stations.count()))
 
     def cities(self, chosen: Sequence[str] | None = None) -> DataFrame:
         """The ``chosen`` city keys, stations or not; all stations if none are chosen."""
@@ -71,3 +86,11 @@ class Warehouse:
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` in a new folder below ``reports/<name>/`` and return them as read back."""
         return (self.root / "reports" / name / unique_name()).save(rows)
+
+    def _facts(self, name: str, schema: T.StructType, sort_by: Sequence[str]) -> Table:
+        stored = stored_partitioning(self.root / DAILY) or stored_partitioning(self.root / HOURLY)
+        layout = tuple(self.partition_by or stored or BY_CITY_AND_MONTH)
+        if stored and stored != layout:
+            raise ValueError(f"the tables in {self.root} are partitioned by {', '.join(stored)}")
+        sharding = self.sharding if BUCKET in layout else Sharding()
+        return Table(self.root / name, schema, layout, sort_by, sharding=sharding)

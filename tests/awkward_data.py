@@ -56,6 +56,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "fetch_responses": _responses(chance),
         "selections": _selections(chance),
         "job_runs": _job_runs(chance),
+        "recent_readings": _recent_readings(chance),
     }
 
 
@@ -91,6 +92,19 @@ def _readings(chance: random.Random) -> list[tuple]:
     return rows + chance.sample(rows, 200) + [rows[0]] * 40
 
 
+def _recent_readings(chance: random.Random) -> list[tuple]:
+    """Sensors that mostly repeat themselves, from the history's last days on, and a few stray rows far ahead."""
+    rows = []
+    for city in CITIES:
+        values, time = [_value(chance, column) for column in VARIABLES.values()], dt.datetime(2024, 10, 30)
+        for _ in range(chance.choice([20, 150, 150])):
+            time += dt.timedelta(minutes=chance.choice([0, 30, 60, 60, 60, 60, 60, 120, 121]))
+            fresh = [_value(chance, column) for column in VARIABLES.values()]
+            values = [new if chance.random() < 0.1 else old for old, new in zip(values, fresh)]
+            rows.append((city, time + dt.timedelta(400 * (chance.random() < 0.02)), None, None, None, *values))
+    return [(number - 1000, *row) for number, row in enumerate(rows)] * 2
+
+
 def _body(chance: random.Random, date: dt.date, envelope: dict | None) -> str:
     times = [time.isoformat(timespec=chance.choice(["minutes", "seconds"])) for time in _times(chance, date)]
     hourly = {"time": times} | {name: [_value(chance, column) for _ in times] for name, column in VARIABLES.items()}

@@ -16,7 +16,7 @@ from skyledger import schemas
 from skyledger.queries.statements import statement
 from skyledger.sources.literals import small_table
 
-TABLES = ("readings", "raw_files", "fetch_responses", "stations", "weather_codes", "selections", "job_runs")
+TABLES = "readings recent_readings raw_files fetch_responses stations weather_codes selections job_runs".split()
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
@@ -74,6 +74,17 @@ def write_snapshot(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str) -> dict[Path, bytes]:
+    """The content of every data file below ``folder``."""
+    return {file: file.read_bytes() for file in Path(folder).rglob("part-*")}
+
+
+def spoil(folder: Path) -> None:
+    """Corrupt the data files below ``folder`` on purpose, so that any job that opens one fails or goes wrong."""
+    for file in data_files(folder):
+        file.write_bytes(b"not what it was")
+
+
 def stated_rows(name: str, data_dir: str) -> pa.Table:
     """What the library's SQL statement of that name returns for a snapshot."""
     return duckdb_rows(statement(name), data_dir)

@@ -6,9 +6,11 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.functions.calendar import Period
+from skyledger.plans.compaction import compact
 from skyledger.schemas import DOUBLE, INT, STRING, WALL_CLOCK, struct
 from skyledger.sources.exports import FORMATS, export
 from skyledger.sources.folders import Folder
@@ -16,7 +18,7 @@ from skyledger.sources.literals import small_table
 from skyledger.sources.raw_folder import BundledRawFolder, LooseRawFolder
 from skyledger.sources.scratch import batch_scratch, materialize, scratch_root
 from skyledger.sources.table import Table
-from tests.support import assert_same_rows, at, day, path_of, raw_files
+from tests.support import assert_same_rows, at, data_files, day, path_of, raw_files, spoil
 
 SCHEMA = struct(city=STRING, month=INT, day=INT, value=STRING)
 STORED = [("a", 1, 1, "old"), ("a", 1, 1, "old too"), ("a", 1, 2, "stays"), ("a", 2, 1, "stays"), ("", 1, 1, "stays")]
@@ -35,27 +37,62 @@ def test_replace_swaps_whole_groups_and_nothing_else(spark, table):
     for _ in range(2):
         table.replace(small_table(spark, new, SCHEMA), by=["city", "day"])
         assert_same_rows(table.read(), STORED[2:] + new)
-    assert (table.folder / "_pending").names() == []
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch):
-    new, later = [("a", 1, 1, "new")], [("a", 1, 1, "later")]
-    overwrite = Table.overwrite_partitions
+def test_replace_opens_only_its_own_partitions_and_keeps_the_row_count(spark, table):
+    assert table.row_count() == len(STORED)
+    spoil(next(Path(table.folder.path).rglob("month=2")))
+    new = [(city, 1, 1, "new") for city in ("a", "b/{c}=%*", "é ")]
+    for _ in range(2):
+        table.replace(small_table(spark, new, SCHEMA), by=["city", "day"])
+        assert table.row_count() == len(STORED) + 1
 
-    def damage_and_stop(self, rows):
-        overwrite(self, rows.where("value = 'new'"))
-        raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "overwrite_partitions", damage_and_stop)
-        table.replace(small_table(spark, new, SCHEMA), by=["city", "day"])
-    assert table.read().where("city = 'a' AND day = 2").isEmpty()
+def test_readers_and_the_next_writer_see_past_a_stop_in_the_middle_of_a_swap(spark, table):
+    # The state of a write that was killed after Spark had cleared a partition, but before it moved the new one in.
+    root, partition = Path(table.folder.path), table.folder_name(("a", 1)[-len(table.partition_by) :])
+    staged = root / ".spark-staging-1" / partition
+    staged.parent.mkdir(parents=True)
+    (root / partition).rename(staged)
+    (root / ".spark-staging-1" / "_SUCCESS").touch()
+    assert_same_rows(table.read(), STORED)
 
+    later = [("a", 1, 1, "later")]
     table.replace(small_table(spark, later, SCHEMA), by=["city", "day"])
     table.recover()
     assert_same_rows(table.read(), STORED[2:] + later)
 
 
+def test_a_partition_lost_to_a_storage_error_is_not_passed_over(spark, table, tmp_path, monkeypatch):
+    def lose_partition(*arguments, **options):
+        next(Path(table.folder.path).rglob("month=2")).rename(tmp_path / "lost")
+        raise OSError("rename failed")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_write", lose_partition)
+        table.replace(small_table(spark, [("a", 2, 2, "new")], SCHEMA), by=["city", "day"])
+    with pytest.raises(RuntimeError, match="lost the partitions"):
+        table.read()
+
+
+def test_compaction_merges_closed_months_once(spark, folder):
+    table = Table(folder, struct(year=INT, month=INT, serial=INT), ("year", "month"), sort_by=("serial",))
+    rows = [(2024, month, serial) for month, size in ((1, 10), (2, 25), (3, 10)) for serial in range(size)]
+    writer = small_table(spark, rows, table.schema).write.option("maxRecordsPerFile", 2)
+    writer.partitionBy(*table.partition_by).parquet(folder.path)
+    months = [Path(folder.path, f"year=2024/month={month}") for month in (1, 2, 3)]
+    still_open = data_files(months[2])
+
+    compact(table, dt.date(2024, 3, 31), rows_per_file=10)
+    assert len(data_files(months[0])) == 1 and 3 <= len(data_files(months[1])) <= 6
+    assert max(pq.read_metadata(file).num_rows for file in data_files(folder.path)) <= 10
+    assert data_files(months[2]) == still_open
+    assert_same_rows(table.read(), rows)
+    compacted = data_files(folder.path)
+    compact(table, dt.date(2024, 3, 31), rows_per_file=10)
+    assert data_files(folder.path) == compacted
+
+
 @pytest.mark.parametrize("layout", [BundledRawFolder, LooseRawFolder])
 def test_raw_folders(spark, tmp_path, layout):
     raw = layout(Folder(spark, tmp_path / "a b"))

@@ -98,15 +98,31 @@ def forecast_rain(hours: DataFrame, cutoff: dt.date, folder: Folder) -> Evaluate
     )
 
 
-def outlook(hours: DataFrame, today: dt.date, folder: Folder) -> DataFrame:
-    """Learn from everything up to ``today``, and forecast tomorrow for each city that has reported today."""
+def outlook(hours: DataFrame, stations: DataFrame, today: dt.date, folder: Folder) -> DataFrame:
+    """Learn from everything up to ``today``, and give every station tomorrow's forecast or the reason it has none.
+
+    ``status`` is ``forecast``; ``rain only`` if the station sent no usable temperature today; ``silent today``; or
+    ``never reported``. Hours dated after ``today`` play no part.
+    """
     days = materialize(day_features(hours.where(until(today))))
     tomorrow = days.where(F.col("date") == today).select(
         "city", F.date_add("date", 1).alias("date"), F.col("avg_temp").alias("previous_temp"), *_FEATURES
     )
     known = materialize(cases(days))
     forecast = _with_rain(known, _with_temperature(known, tomorrow, folder / "temperature"), folder / "rain")
-    return forecast.select(*DAY_KEY, "previous_temp", "predicted_temp", "rain_probability")
+    status = (
+        F.when(F.col("predicted_temp").isNotNull(), "forecast")
+        .when(F.col("rain_probability").isNotNull(), "rain only")
+        .when(F.col("last_date").isNotNull(), "silent today")
+        .otherwise("never reported")
+    )
+    return (
+        stations.select("city")
+        .join(forecast, "city", "left")
+        .join(days.groupBy("city").agg(F.max("date").alias("last_date")), "city", "left")
+        .withColumns({"date": F.lit(today + dt.timedelta(1)), "status": status})
+        .select(*DAY_KEY, "previous_temp", "predicted_temp", "rain_probability", "status", "last_date")
+    )
 
 
 def _with_temperature(training: DataFrame, targets: DataFrame, folder: Folder) -> DataFrame:

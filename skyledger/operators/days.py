@@ -21,7 +21,8 @@ _EXTREMES = {
     "max_temp": ("temperature_c", F.max),
     "max_wind_speed": ("wind_speed_kmh", F.max),
 }
-_SUMS = ("hours", "extreme_hours", "total_precipitation", *_MEANS, *(f"{name}_count" for name in _MEANS))
+_FEELS_LIKE = ("feels_like_sum", "feels_like_count")
+_SUMS = ("hours", "extreme_hours", "total_precipitation", *_FEELS_LIKE, *_MEANS, *(f"{name}_count" for name in _MEANS))
 _MEASURE_COLUMNS = [name for name in DAILY_TABLE.names if name != "dominant_weather"]
 
 
@@ -33,18 +34,22 @@ def daily_measures(hours: DataFrame) -> DataFrame:
 
 def daily_summary(hours: DataFrame) -> DataFrame:
     """:func:`daily_measures` and the most frequent weather description, ties to the first by code point."""
+    return daily_summary_and_feels_like(hours).select(*DAILY_TABLE.names)
+
+
+def daily_summary_and_feels_like(hours: DataFrame) -> DataFrame:
+    """:func:`daily_summary` with the sum (in exact units) and the count of the day's feels-like temperatures."""
     per_weather = hours.withColumns(_terms()).groupBy(*DAY_KEY, "weather_description").agg(*_merged_terms())
     dominant = most_frequent("weather_description", "hours").alias("dominant_weather")
     totals = per_weather.groupBy(*DAY_KEY).agg(*_merged_terms(), dominant)
-    return totals.withColumns(_daily_columns()).select(*DAILY_TABLE.names)
+    return totals.withColumns(_daily_columns()).select(*DAILY_TABLE.names, *_FEELS_LIKE)
 
 
-def daily_feels_like(hours: DataFrame) -> DataFrame:
-    """Per city and date, the sum (in exact units) and the count of the feels-like temperatures."""
-    return hours.groupBy(*DAY_KEY).agg(
-        exact.unit_sum("feels_like_c").alias("feels_like_sum"),
-        F.count("feels_like_c").alias("feels_like_count"),
-    )
+def with_feels_like(days: DataFrame, hours: DataFrame) -> DataFrame:
+    """:func:`daily_summary_and_feels_like` from the two stored tables. A filter on the result prunes both."""
+    keys = [*DAY_KEY, "year", "month"]
+    totals = hours.groupBy(*keys).agg(*(F.sum(_terms()[name]).alias(name) for name in _FEELS_LIKE))
+    return days.join(totals, keys, "left")
 
 
 def most_frequent(label: str, count: str) -> Column:
@@ -59,6 +64,8 @@ def _terms() -> dict[str, Column]:
         "hours": F.lit(1),
         "extreme_hours": F.col("is_extreme_event").cast("int"),
         "total_precipitation": F.coalesce(exact.units("precipitation_mm"), F.lit(0.0)),
+        "feels_like_sum": exact.units("feels_like_c"),
+        "feels_like_count": F.isnotnull("feels_like_c").cast("int"),
         **{name: exact.units(measure) for name, measure in _MEANS.items()},
         **{f"{name}_count": F.isnotnull(measure).cast("int") for name, measure in _MEANS.items()},
         **{name: F.col(measure) for name, (measure, _) in _EXTREMES.items()},

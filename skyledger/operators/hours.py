@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import calendar, weather
 from skyledger.functions.caching import built_once
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import join_evenly
 from skyledger.operators.ranking import first_per_group
 
 DEFAULT_COUNTRY = "Romania"
@@ -23,14 +23,24 @@ def check_ranges(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: weather.checked(name) for name in weather.MEASURES if name in present})
 
 
-def first_readings(readings: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
+def first_readings(
+    readings: DataFrame, order: Sequence[str] = HISTORY_ORDER, series: Sequence[str] = ("city",)
+) -> DataFrame:
     """The first reading of each city and time. Its gaps are not filled from later ones."""
-    return first_per_group(readings, ["city", "ts"], order)
+    return first_per_group(readings, [*series, "ts"], order)
 
 
-def clean_hours(readings: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
+def clean_hours(
+    readings: DataFrame, order: Sequence[str] = HISTORY_ORDER, series: Sequence[str] = ("city",)
+) -> DataFrame:
     """One range-checked reading per city and time, called an hour even if it lies between full hours."""
-    return check_ranges(first_readings(readings, order))
+    return check_ranges(first_readings(readings, order, series))
+
+
+def pooled_hours(preferred: DataFrame, others: DataFrame) -> DataFrame:
+    """:func:`clean_hours` of two tables of readings. ``others`` count only at times that ``preferred`` lacks."""
+    pooled = preferred.withColumn("table_no", F.lit(0)).unionByName(others.withColumn("table_no", F.lit(1)))
+    return clean_hours(pooled, ["table_no", *HISTORY_ORDER]).drop("table_no")
 
 
 def with_derived(hours: DataFrame) -> DataFrame:
@@ -45,7 +55,7 @@ def with_weather(hours: DataFrame, weather_codes: DataFrame) -> DataFrame:
         F.col("description").alias("weather_description"),
         F.col("category").alias("weather_category"),
     )
-    named = lookup(hours, names, "weather_code", "left", spread_by=["city", "ts"])
+    named = join_evenly(hours, names, ["weather_code"], "left")
     return named.fillna(weather.UNKNOWN_WEATHER, ["weather_description", "weather_category"])
 
 
@@ -53,7 +63,7 @@ def with_place(hours: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the station's country, and its coordinates where the delivered ones are null or 0."""
     places = stations.select("city", "country", "lat", "lon")
     return (
-        lookup(hours, places, "city", "left", spread_by=["ts"])
+        join_evenly(hours, places, ["city"], "left")
         .withColumns(
             {
                 "country": F.coalesce("country", F.lit(DEFAULT_COUNTRY)),

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one city holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_tasks
 
-SALTS = 32
-
 # A group with more rows than this is worth sharing among tasks.
 HOT_GROUP_ROWS = 100_000
 
 
-def salt(*columns: str) -> Column:
-    """A number below :data:`SALTS` that is the same whenever a lost task is run again."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add a ``salt`` with as many values as there are shuffle partitions, the same whenever a task is run again."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(shuffle_tasks(rows.sparkSession))).cast("int"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,46 +27,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one row per key; ``how`` is inner or a left join.
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Count ``rows`` by ``keys`` and return a condition that holds for the hot keys; None if there are none.
 
-    A dimension that is known to be small is broadcast. A larger one is repeated once per salt and the
-    facts are salted by their ``spread_by`` columns, which shares a hot key among that many tasks.
+    At most one key per shuffle partition is hot, as any group beyond those is smaller than a task's fair share.
     """
-    keys = [on] if isinstance(on, str) else on
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
-    repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # The size estimate misses the repetition, so the hint keeps Spark from broadcasting after all.
-    repeated = repeated.hint("merge")
-    return facts.withColumn("salt", salt(*spread_by)).join(repeated, [*keys, "salt"], how).drop("salt")
-
-
-def hot_groups(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of groups with their number of ``rows``, the hot ones, at most one per shuffle partition.
-
-    That many are enough, as any group beyond them is smaller than a task's fair share.
-    """
-    largest_first = sizes.where(F.col("rows") > HOT_GROUP_ROWS).orderBy(F.desc("rows"), *keys)
-    return largest_first.limit(shuffle_tasks(sizes.sparkSession))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    sizes = rows.groupBy(key_hash.alias("key")).count().where(F.col("count") > HOT_GROUP_ROWS)
+    hot = sizes.orderBy(F.desc("count"), "key").limit(shuffle_tasks(rows.sparkSession)).collect()
+    return key_hash.isin([row.key for row in hot]) if hot else None
 
 
 def join_evenly(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Like :func:`lookup`, for a dimension too large to repeat, such as a list of city-days.
+    """Join ``facts`` to a ``dimension`` that has one row per key; ``how`` is inner or a left join.
 
-    The facts of the few hot keys meet their dimension rows by broadcast, and only the others are shuffled.
-    ``facts`` is read up to three times, so it should come from storage.
+    A dimension that is known to be small is broadcast. Otherwise the facts of the few hot keys meet their
+    dimension rows by broadcast, and only the others are shuffled. ``facts`` is then read up to three times.
     """
     keys = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    found = hot_groups(facts.groupBy(*keys).agg(F.count("*").alias("rows")), keys)
-    hot_hashes = [row[0] for row in found.select(key_hash).collect()]
-    if not hot_hashes:
+    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
         return facts.join(dimension, keys, how)
-    is_hot = key_hash.isin(hot_hashes)
     of_hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, how)
     return of_hot.unionByName(facts.where(~is_hot).join(dimension, keys, how))

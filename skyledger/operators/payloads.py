@@ -18,8 +18,8 @@ def with_payload(rows: DataFrame) -> DataFrame:
 
 
 def parse_files(raw_files: DataFrame) -> DataFrame:
-    """The payload files among ``raw_files``, parsed."""
-    return with_payload(raw_files.where(raw_paths.is_payload()))
+    """The payload files among ``raw_files``, parsed, unless they are already."""
+    return raw_files if "payload" in raw_files.columns else with_payload(raw_files.where(raw_paths.is_payload()))
 
 
 def explode_lists(parsed: DataFrame, *keep: str) -> DataFrame:

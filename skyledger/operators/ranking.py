@@ -12,6 +12,9 @@ from skyledger.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The largest limit on a window's rank that Spark applies on both sides of the shuffle.
+LIMIT_BEFORE_SHUFFLE = 1000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in a ``position`` column.

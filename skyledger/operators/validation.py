@@ -53,11 +53,9 @@ def check_files(raw_files: DataFrame) -> DataFrame:
     )
 
 
-def check_expected_files(raw_files: DataFrame, cities: DataFrame, period: Period) -> DataFrame:
-    """For each city and date, the verdict on the one file that is expected for it."""
-    expected = cities.select("city", each_date(period).alias("date")).withColumn(
-        "file_path", raw_paths.payload_path(F.col("city"), F.col("date"))
-    )
+def check_expected_files(raw_files: DataFrame, city_days: DataFrame) -> DataFrame:
+    """For each row of ``(city, date)``, the verdict on the one file that is expected for it."""
+    expected = city_days.select("city", "date", raw_paths.payload_path(F.col("city"), F.col("date")).alias("file_path"))
     return (
         expected.join(check_files(raw_files), "file_path", "left")
         .select("city", "date", "valid", "records", "errors")

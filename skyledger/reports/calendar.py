@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.functions import exact
 from skyledger.functions.calendar import Period
 from skyledger.functions.weather import band
-from skyledger.operators.days import DAY_KEY, daily_feels_like
-from skyledger.operators.joins import lookup
+from skyledger.operators.days import with_feels_like
+from skyledger.operators.joins import join_evenly
 from skyledger.reports.filters import Selection
 from skyledger.sources.scratch import materialize
 
@@ -33,10 +33,10 @@ _SHEET_HOUR = (
 _SHEET_DAY = ("avg_temp", "total_precipitation", "max_wind_speed", "avg_humidity", "dominant_weather")
 
 
-def calendar_days(days: DataFrame, hours: DataFrame) -> DataFrame:
-    """The calendar's daily rows, with the day's mean feels-like temperature."""
+def calendar_days(days: DataFrame) -> DataFrame:
+    """The calendar's daily rows, with the mean from the feels-like totals that ``days`` must have."""
     feels_like = exact.half_away(F.col("feels_like_sum"), F.col("feels_like_count"), places=1)
-    return days.join(daily_feels_like(hours), DAY_KEY, "left").select(
+    return days.select(
         "city",
         "date",
         "year",
@@ -107,9 +107,8 @@ def day_sheets(days: DataFrame, hours: DataFrame, stations: DataFrame, date: dt.
     that_day = Selection(Period(date, date))
     hours = that_day.hours(hours)
     summaries = (
-        that_day.days(days)
+        with_feels_like(that_day.days(days), hours)
         .join(stations, "city", "left_semi")
-        .join(daily_feels_like(hours), DAY_KEY)
         .select(
             "city",
             *_SHEET_DAY,
@@ -117,7 +116,7 @@ def day_sheets(days: DataFrame, hours: DataFrame, stations: DataFrame, date: dt.
             band(F.col("avg_temp"), DAY_SHEET_BANDS).alias("day_band"),
         )
     )
-    return lookup(hours.select("city", "ts", *_SHEET_HOUR), materialize(summaries), "city", "inner", spread_by=["ts"])
+    return join_evenly(hours.select("city", "ts", *_SHEET_HOUR), materialize(summaries), ["city"], "inner")
 
 
 def _first_date_of_lowest(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.weather import MEASURES
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import join_evenly
 from skyledger.reports.filters import Selection
 from skyledger.reports.overview import with_display
 
@@ -32,7 +32,7 @@ def daily_rows(days: DataFrame, stations: DataFrame, selection: Selection) -> Da
 
 def hourly_rows(hours: DataFrame, stations: DataFrame, selection: Selection) -> DataFrame:
     """All selected hours with their city's display name."""
-    rows = lookup(selection.hours(hours), stations.select("city", "display"), "city", "left", spread_by=["ts"])
+    rows = join_evenly(selection.hours(hours), stations.select("city", "display"), ["city"], "left")
     return rows.select(
         "city",
         "ts",
@@ -63,7 +63,7 @@ def hourly_means(hours: DataFrame, selection: Selection) -> DataFrame:
 def _column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     summaries = [
         F.struct(
-            F.lit(name).alias("measure"), exact.mean(name).alias("mean"), F.count(name).alias("value_count")
+            F.lit(name).alias("measure"), exact.large_mean(name).alias("mean"), F.count(name).alias("value_count")
         )
         for name in columns
     ]

@@ -1,12 +1,13 @@
 """The hottest, coldest and rainiest days."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.ranking import top_per_group
+from skyledger.operators.ranking import LIMIT_BEFORE_SHUFFLE, top_per_group
 
 
 class Kind(NamedTuple):
@@ -50,6 +51,9 @@ def most_extreme_first() -> list[Column]:
 
 def top_days(kinds: DataFrame, limit: int, within: Sequence[str] = ()) -> DataFrame:
     """The ``limit`` most extreme of :func:`by_kind`'s rows for each kind, in each group of ``within``."""
+    if not within and limit > LIMIT_BEFORE_SHUFFLE:
+        best = (kinds.where(F.col("kind") == kind).orderBy(*most_extreme_first()).limit(limit) for kind in KINDS)
+        kinds = reduce(DataFrame.unionByName, best)
     return top_per_group(kinds, [*within, "kind"], most_extreme_first(), limit)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import ALL_SEASONS, SEASONS, Period, during
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import join_evenly
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Selection:
         """The hourly rows of the chosen cities and period."""
         hours = hours.where(during(self.period))
         if isinstance(self.cities, DataFrame):
-            return lookup(hours, self.cities.select("city"), "city", "left_semi", spread_by=["ts"])
+            return join_evenly(hours, self.cities.select("city"), ["city"], "left_semi")
         return self._listed(hours)
 
     def _listed(self, rows: DataFrame) -> DataFrame:

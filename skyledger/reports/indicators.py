@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
-from skyledger.operators.days import daily_feels_like
 
 NO_WEATHER = "-"
 
@@ -19,19 +18,20 @@ TERMS = (
 )
 
 
-def terms(days: DataFrame, hours: DataFrame) -> DataFrame:
-    """Up to two rows per city and date, with the day's dominant weather and its share of :data:`TERMS`."""
-    from_days = days.select(
+def terms(days: DataFrame) -> DataFrame:
+    """Each day's dominant weather and its share of :data:`TERMS`. ``days`` must have the feels-like totals."""
+    return days.select(
         "city",
         "date",
         "dominant_weather",
         F.lit(1).alias("days"),
         (F.col("extreme_hours") > 0).cast("int").alias("extreme_count"),
-        exact.units("total_precipitation").alias("precip_sum"),
-        *(exact.units(column).alias(f"{stem}_sum") for stem, column in _DAILY_MEANS.items()),
+        exact.wide(exact.units("total_precipitation")).alias("precip_sum"),
+        exact.wide(F.col("feels_like_sum")).alias("feels_like_sum"),
+        "feels_like_count",
+        *(exact.wide(exact.units(column)).alias(f"{stem}_sum") for stem, column in _DAILY_MEANS.items()),
         *(F.isnotnull(column).cast("int").alias(f"{stem}_count") for stem, column in _DAILY_MEANS.items()),
     )
-    return from_days.unionByName(daily_feels_like(hours), allowMissingColumns=True)
 
 
 def indicators(totals: Column) -> dict[str, Column]:

@@ -61,13 +61,21 @@ def calendar_heatmap(days: DataFrame, *, as_of: dt.date) -> DataFrame:
     )
 
 
-def city_comparison(days: DataFrame, *, as_of: dt.date, cities: Sequence[str] = COMPARED_CITIES) -> DataFrame:
-    """Daily mean temperatures of ``cities`` side by side, for every date with data in the last 365 days."""
+def city_comparison(
+    days: DataFrame, dated: DataFrame | None = None, *, as_of: dt.date, cities: Sequence[str] = COMPARED_CITIES
+) -> DataFrame:
+    """Daily mean temperatures of ``cities`` side by side, for every date with data in the last 365 days.
+
+    Of the other cities only the dates are needed. ``dated`` may give those more cheaply than ``days`` does.
+    """
     temperatures = [
         F.max(F.when(F.col("city") == city, F.col("avg_temp"))).alias(f"{city}_temp")
         for city in dict.fromkeys(cities)
     ]
-    return days.where(since(as_of - dt.timedelta(365))).groupBy("date").agg(*temperatures)
+    is_recent = since(as_of - dt.timedelta(365))
+    dates = (days if dated is None else dated).where(is_recent).select("date").distinct()
+    compared = days.where(is_recent & F.col("city").isin(*cities)).groupBy("date").agg(*temperatures)
+    return dates.join(compared, "date", "left")
 
 
 def weather_frequency(days: DataFrame, *, as_of: dt.date) -> DataFrame:

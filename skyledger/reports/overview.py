@@ -31,12 +31,15 @@ def with_display(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return named.withColumn("display", F.coalesce("display", "city"))
 
 
-def kpis(days: DataFrame, hours: DataFrame, selection: Selection) -> DataFrame:
-    """The seven indicators for the period, for the equally long one before it, and their change."""
+def kpis(days: DataFrame, selection: Selection) -> DataFrame:
+    """The seven indicators for the period, for the equally long one before it, and their change.
+
+    ``days`` must have the feels-like totals; see :func:`skyledger.operators.days.with_feels_like`.
+    """
     period = selection.period
     both = replace(selection, period=Period(period.previous().start, period.end))
     per_weather = (
-        terms(both.days(days), both.hours(hours))
+        terms(both.days(days))
         .groupBy((F.col("date") >= period.start).alias("is_current"), "dominant_weather")
         .agg(*(F.sum(term).alias(term) for term in TERMS))
     )

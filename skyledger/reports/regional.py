@@ -70,23 +70,26 @@ def fill_gaps(days: DataFrame, around: Neighbourhoods, until: dt.date) -> DataFr
     """Estimate the mean temperatures that stations lack between their first day and ``until``.
 
     Values spread outwards in waves: a gap takes the mean of the neighbours that had a value before its
-    wave. Had an older wave reached it, it would be filled already, so only the latest wave is searched.
+    wave. Had an older wave reached it, it would be filled already, so only the latest wave is searched, and
+    only on the dates on which it filled something.
     """
     cells = materialize(_calendar_cells(around.place(days.select(*DAY_KEY, "avg_temp")), until))
     totals = {"total": F.sum("filled_temp"), "sources": F.count("*")}
-    waves = []
+    all_gaps, waves = cells.where(F.col("filled_temp").isNull()).select(*DAY_KEY), []
     for wave in itertools.count(1):
-        gaps = cells.where(F.col("filled_temp").isNull()).select(*DAY_KEY, *PLACE)
+        open_cells = cells.where(F.col("filled_temp").isNull()).select(*DAY_KEY, *PLACE)
+        # The calendar bounds the dates.
+        gaps = open_cells.join(F.broadcast(_filled(cells).select("date").distinct()), "date", "left_semi")
         estimates = (
             around.cover(gaps, _filled(cells), totals)
             .groupBy(*DAY_KEY)
             .agg((F.sum("total") / F.sum("sources")).alias("filled_temp"), F.sum("sources").alias("sources"))
         )
         cells = materialize(gaps.join(estimates.withColumn("fill_round", F.lit(wave)), DAY_KEY, "left"))
-        if _filled(cells).isEmpty():
-            break
         waves.append(_filled(cells))
-    outcome = reduce(DataFrame.unionByName, waves, cells.fillna({"sources": 0}))
+        if waves[-1].isEmpty():
+            break
+    outcome = all_gaps.join(reduce(DataFrame.unionByName, waves), DAY_KEY, "left").fillna({"sources": 0})
     return outcome.select(*DAY_KEY, "filled_temp", "fill_round", "sources")
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import utc_now
 from skyledger.reports import named
+from skyledger.reports.sql_files import SqlReport, file_report_names, read_file_report
 from skyledger.sources.catalog import DAILY_VIEW, HOURLY_VIEW
+from skyledger.sources.folders import Folder
 
 # How a parameter of each type is read from text, as given on a command line.
 _FROM_TEXT = {dt.date: dt.date.fromisoformat, int: int, str: str, Sequence[str]: lambda text: text.split(",")}
@@ -72,13 +74,15 @@ _REPORTS = {
 }
 
 
-def report_names() -> list[str]:
-    """The names of all reports, sorted."""
-    return sorted(_REPORTS)
+def report_names(folder: Folder | None = None) -> list[str]:
+    """The sorted names of the built-in reports and of the SQL files in ``folder``."""
+    return sorted({*_REPORTS, *(file_report_names(folder) if folder else [])})
 
 
-def find_report(name: str) -> Report:
-    """The report called ``name``."""
+def find_report(name: str, folder: Folder | None = None) -> Report | SqlReport:
+    """The report called ``name``. A file in ``folder`` takes the place of a built-in report of its name."""
+    if folder and name in file_report_names(folder):
+        return read_file_report(folder, name)
     if name not in _REPORTS:
-        raise ValueError(f"unknown report {name!r}; choose from {', '.join(report_names())}")
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(report_names(folder))}")
     return _REPORTS[name]

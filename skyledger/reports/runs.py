@@ -13,6 +13,7 @@ from skyledger.operators.responses import REQUEST_KEY
 
 INGEST, VALIDATE, LOAD, REFRESH_CATALOG = "Ingest", "Validate", "ETL", "RefreshCatalog"
 SUCCEEDED, FAILED, SKIPPED, RUNNING = "SUCCEEDED", "FAILED", "SKIPPED", "RUNNING"
+STEP_COUNTS = ("ok_cities", "failed_cities", "rows_in", "hourly_rows", "daily_rows")
 
 
 def run_metrics(runs: DataFrame) -> DataFrame:
@@ -76,6 +77,15 @@ def rerun_plan(runs: DataFrame) -> DataFrame:
     )
 
 
+def audit_trail(records: DataFrame) -> DataFrame:
+    """One row per step that a warehouse's recorded runs carried out, with the counts that it put out."""
+    steps = records.select("processing_date", "run_id", F.col("status").alias("run_status"), F.inline("steps"))
+    counts = (F.col("output")[name].alias(name) for name in STEP_COUNTS)
+    return steps.where(F.col("status") != SKIPPED).select(
+        "processing_date", "step_name", "run_id", "run_status", "attempts", *counts
+    )
+
+
 def step_reliability(runs: DataFrame) -> DataFrame:
     """Per step that was not skipped: how often it fails or needs a retry, its duration and its usual error.
 

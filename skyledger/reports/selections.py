@@ -6,22 +6,22 @@ the joins that hand the condensed rows to the filter sets are salted by filter s
 repeated only for the salts that ask for it, so cities that few people look at pay nothing for this.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.calendar import ALL_SEASONS, month_index, season
-from skyledger.functions.weather import UNKNOWN_WEATHER
-from skyledger.operators.joins import salt
+from skyledger.operators.days import most_frequent
+from skyledger.operators.joins import with_salt
 from skyledger.reports import extremes
 from skyledger.reports.indicators import NO_WEATHER, TERMS, indicators, terms
+from skyledger.sources.scratch import materialize
 
 # The presets that look back from the latest date, and how many days they span.
 PRESET_DAYS = {"last_7": 7, "last_30": 30}
 
-# The WMO code table has two digits.
-MAX_WEATHER_CODES = 100
-
 
 def resolve_periods(selections: DataFrame, facts: DataFrame) -> DataFrame:
     """Add each filter set's ``period_start`` and ``period_end``, and the data's first and last date.
@@ -67,43 +67,32 @@ def day_counts(periods: DataFrame, facts: DataFrame) -> DataFrame:
     return resolved.join(counts, "selection_id", "left").fillna(0)
 
 
-def kpis(periods: DataFrame, days: DataFrame, hours: DataFrame, weather_codes: DataFrame) -> DataFrame:
+def kpis(periods: DataFrame, days: DataFrame) -> DataFrame:
     """The overview's indicators for each resolved filter set, and three changes against the period before.
 
     Every indicator is made of sums, and a sum over a period is the difference of two running totals. So a
-    filter set needs three rows per city, however long its period is.
+    filter set needs three rows per city, however long its period is, and two for each kind of weather that the
+    city has had. ``days`` must have the feels-like totals.
     """
-    labels = _weather_labels(weather_codes)
-    tallies = {f"weather_{no}": (F.col("dominant_weather") == label).cast("int") for no, label in enumerate(labels)}
-    sums = [*TERMS, *tallies]
-    ends = _period_ends(periods)
+    day_terms, ends = materialize(terms(days)), _period_ends(periods)
 
-    # A city has at most two rows of terms and one row of salts per date: the calendar bounds this window.
-    so_far = Window.partitionBy("city").orderBy("date")
-    asked = ends.groupBy("city", "date").agg(F.collect_set("salt").alias("salts"))
-    running = (
-        terms(days, hours)
-        .withColumns(tallies)
-        .unionByName(asked, allowMissingColumns=True)
-        .select("city", "date", "salts", *(F.sum(name).over(so_far).alias(name) for name in sums))
-        .withColumn("salt", F.explode("salts"))
-    )
+    def totals(side: str) -> Column:
+        return F.struct(*(F.expr(f"sum({name} * {side}_sign) AS {name}") for name in TERMS)).alias(side)
 
-    def totals(side: str, names: list[str]) -> Column:
-        return F.struct(*(F.expr(f"sum({name} * {side}_sign) AS {name}") for name in names)).alias(side)
-
-    summed = (
-        ends.join(running, ["city", "date", "salt"])
+    summed = _running_totals(ends, day_terms, TERMS).groupBy("selection_id").agg(totals("current"), totals("previous"))
+    dominant = (
+        _running_totals(ends.where(F.col("current_sign") != 0), day_terms, ["days"], "dominant_weather")
+        .groupBy("selection_id", "dominant_weather")
+        .agg(F.sum(F.col("days") * F.col("current_sign")).alias("days"))
         .groupBy("selection_id")
-        .agg(totals("current", sums), totals("previous", list(TERMS)))
+        .agg(most_frequent("dominant_weather", "days").alias("dominant_weather"))
     )
     current, previous = indicators(F.col("current")), indicators(F.col("previous"))
-    counts = F.array(*(f"current.{name}" for name in tallies))
-    dominant = F.get(F.lit(labels), F.array_position(counts, F.array_max(counts)).cast("int") - 1)
-    return periods.join(summed, "selection_id", "left").select(
+    joined = periods.join(summed, "selection_id", "left").join(dominant, "selection_id", "left")
+    return joined.select(
         "selection_id",
         *(value.alias(name) for name, value in current.items()),
-        F.when(F.col("current.days") > 0, dominant).otherwise(NO_WEATHER).alias("dominant_weather"),
+        F.coalesce("dominant_weather", F.lit(NO_WEATHER)).alias("dominant_weather"),
         (current["avg_temp"] - previous["avg_temp"]).alias("temp_delta"),
         exact.difference(current["total_precip"], previous["total_precip"]).alias("precip_delta"),
         (current["extreme_days"] - previous["extreme_days"]).alias("extreme_delta"),
@@ -118,7 +107,7 @@ def top_days(periods: DataFrame, days: DataFrame, limit: int = 10) -> DataFrame:
     """
     city_range = ["city", "start", "end"]
     wanted = _city_ranges(periods)
-    ranges = wanted.select(*city_range).distinct().withColumn("salt", salt("start", "end"))
+    ranges = with_salt(wanted.select(*city_range).distinct(), "start", "end")
     by_month = days.withColumn("month_no", month_index(F.col("date")))
     candidates = _hand_out(by_month, _per_month(ranges), ["city", "month_no"]).where(
         F.col("date").between(F.col("start"), F.col("end"))
@@ -131,7 +120,7 @@ def top_days(periods: DataFrame, days: DataFrame, limit: int = 10) -> DataFrame:
 def _per_city(periods: DataFrame) -> DataFrame:
     """One salted row per filter set and distinct city."""
     cities = F.explode(F.array_distinct(F.array_compact("city_list")))
-    return periods.withColumn("salt", salt("selection_id")).withColumn("city", cities).drop("city_list")
+    return with_salt(periods, "selection_id").withColumn("city", cities).drop("city_list")
 
 
 def _city_ranges(periods: DataFrame) -> DataFrame:
@@ -167,6 +156,22 @@ def _period_ends(periods: DataFrame) -> DataFrame:
     return _per_city(forwards).select("selection_id", "city", "salt", F.inline(F.array(*ends)))
 
 
+def _running_totals(ends: DataFrame, day_terms: DataFrame, sums: Sequence[str], *by: str) -> DataFrame:
+    """``ends`` with their city's totals up to their date, once for each value of ``by`` that the city has."""
+    asked = ends.groupBy("city", "date").agg(F.collect_set("salt").alias("salts"))
+    if by:
+        asked = asked.join(day_terms.select("city", *by).distinct(), "city")
+    # A date has at most one row of terms and one row of salts: the calendar bounds this window.
+    so_far = Window.partitionBy("city", *by).orderBy("date")
+    running = (
+        day_terms.select("city", "date", *by, *sums)
+        .unionByName(asked, allowMissingColumns=True)
+        .select("city", "date", *by, "salts", *(F.sum(name).over(so_far).alias(name) for name in sums))
+        .withColumn("salt", F.explode("salts"))
+    )
+    return ends.join(running, ["city", "date", "salt"])
+
+
 def _hand_out(condensed: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Join ``wanted`` to ``condensed`` on ``keys``, sharing a popular key among the salts that want it."""
     salts = wanted.select(*keys, "salt").distinct()
@@ -175,11 +180,3 @@ def _hand_out(condensed: DataFrame, wanted: DataFrame, keys: list[str]) -> DataF
 
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)
-
-
-def _weather_labels(weather_codes: DataFrame) -> list[str]:
-    """Every description that a day's dominant weather can have, in code-point order."""
-    rows = weather_codes.select("description").take(MAX_WEATHER_CODES + 1)
-    if len(rows) > MAX_WEATHER_CODES:
-        raise ValueError(f"expected at most {MAX_WEATHER_CODES} weather codes")
-    return sorted({UNKNOWN_WEATHER, *(row.description for row in rows)})

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.weather import MEASURES
 from skyledger.models import day_types, feels_like, forecasts, weather_category
+from skyledger.operators.hours import with_derived
 from skyledger.queries import analyses
 from skyledger.queries.parameters import MODEL_CUTOFF
 from skyledger.queries.snapshot import Snapshot
-from tests.support import assert_same_rows, at, reading, readings, stated_rows
+from tests.support import assert_same_rows, at, day, reading, readings, stated_rows
 
 
 def with_intercept(*columns):
@@ -121,16 +122,36 @@ def test_a_forecast_does_not_see_its_own_day(spark, sample_dir, folder, forecast
 
 
 def test_the_outlook_is_the_forecast_that_the_next_day_is_later_tested_with(spark, data_dir, folder):
-    hours, today = Snapshot(spark, data_dir).measured_hours, dt.date(2024, 10, 28)
-    tomorrow = today + dt.timedelta(1)
-    outlook = forecasts.outlook(hours, today, folder / "outlook")
+    data, today = Snapshot(spark, data_dir), dt.date(2024, 10, 28)
+    hours, tomorrow = data.measured_hours, today + dt.timedelta(1)
+    outlook = forecasts.outlook(hours, data.stations, today, folder / "outlook").drop("status", "last_date")
     temperatures = forecasts.forecast_temperature(hours, tomorrow, folder / "temperature").predictions
     chances = forecasts.forecast_rain(hours, tomorrow, folder / "rain").predictions
     tested = temperatures.join(chances, ["city", "date"]).where(F.col("date") == tomorrow).select(*outlook.columns)
 
     assert not tested.isEmpty()
-    assert_same_rows(outlook.join(tested, "city", "left_semi"), tested)
-    assert_same_rows(outlook.select("city"), hours.where(F.col("date") == today).select("city").distinct())
+    assert_same_rows(outlook.join(tested, "city", "left_semi"), tested.join(data.stations, "city", "left_semi"))
+    assert_same_rows(outlook.select("city"), data.stations.select("city"))
+
+
+def test_every_station_gets_an_outlook_or_a_reason(spark, warehouse, folder):
+    rows = [
+        reading(0, at(2, 12), "cluj", temperature_c=10.0),
+        reading(1, at(2, 12), "brasov", humidity_pct=50.0),
+        reading(2, at(1, 12), "bucharest", temperature_c=10.0),
+        reading(3, at(900, 0), "stray", temperature_c=10.0),
+    ]
+    stations = warehouse.cities(["cluj", "brasov", "bucharest", "stray"])
+    outlook = forecasts.outlook(with_derived(readings(spark, rows)), stations, day(2), folder)
+    assert_same_rows(
+        outlook.select("city", "date", "predicted_temp", "status"),
+        [
+            ("cluj", day(3), 10.0, "forecast"),
+            ("brasov", day(3), None, "rain only"),
+            ("bucharest", day(3), None, "silent today"),
+            ("stray", day(3), None, "never reported"),
+        ],
+    )
 
 
 def test_models_without_anything_to_learn_from(spark, awkward_dir, folder):

@@ -5,15 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import joins
+from skyledger.operators import joins, temperature_context
 from skyledger.operators.hours import HISTORY_ORDER
-from skyledger.operators.joins import SALTS, lookup
 from skyledger.operators.ranking import with_position
 from skyledger.plans.loading import build_hours, import_history
 from skyledger.queries import analyses, dashboard, facts, monitoring, named_reports
 from skyledger.queries.snapshot import Snapshot
-from skyledger.reports import named
+from skyledger.reports import extremes, named, selections
 from skyledger.schemas import HOURLY_FACT
+from skyledger.sources.scratch import materialize
 from tests.support import assert_same_rows, at, day, reading, readings
 
 REPORTS = [
@@ -36,6 +36,16 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def noting(plans):
+    """A stand-in for ``materialize`` that notes the plan of what it stores."""
+
+    def store(rows):
+        plans.append(plan(rows))
+        return materialize(rows)
+
+    return store
+
+
 @pytest.fixture(autouse=True)
 def untruncated_plans(configure):
     configure("spark.sql.maxMetadataStringLength", "5000")
@@ -61,8 +71,33 @@ def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir):
 
 def test_the_day_anomaly_does_not_pay_for_the_rolling_mean(spark, sample_dir):
     anomaly = plan(facts.temp_day_anomaly(spark, sample_dir))
-    # One scan finds the crowded weeks and the other reads the hours.
-    assert anomaly.count("FileScan") == 2 and anomaly.count("Window") == 1 and "Union" not in anomaly
+    assert anomaly.count("FileScan") == 1 and anomaly.count("Window") == 1 and "Union" not in anomaly
+
+
+def test_the_rolling_mean_scans_its_input_twice(spark, sample_dir):
+    plans = []
+    rows = temperature_context.rolling_rows(Snapshot(spark, sample_dir).readings, HISTORY_ORDER, store=noting(plans))
+    assert [text.count("readings.parquet") for text in (*plans, plan(rows))] == [2, 0]
+
+
+@pytest.mark.parametrize("query", [dashboard.overview_kpis, dashboard.selection_kpis, dashboard.calendar_month])
+def test_indicators_deduplicate_the_readings_once(spark, sample_dir, monkeypatch, query):
+    plans = []
+    monkeypatch.setattr(selections, "materialize", noting(plans))
+    plans.append(plan(query(spark, sample_dir)))
+    assert "".join(plans).count("readings.parquet") == 1
+
+
+def test_only_the_compared_cities_have_their_temperatures_read(spark, sample_dir):
+    [scan] = re.findall("FileScan.*temperature_c.*", plan(named_reports.city_comparison(spark, sample_dir)))
+    assert re.search(r"In\(city, \[calvessa,ostrevin,tirnovale,velmora\]", scan)
+
+
+def test_a_long_top_list_is_cut_before_the_shuffle(spark, sample_dir):
+    kinds = extremes.by_kind(Snapshot(spark, sample_dir).measured_days)
+    longer = extremes.top_days(kinds, 1001)
+    assert plan(longer).count("TakeOrderedAndProject") == 3
+    assert_same_rows(longer.where("position <= 1000"), extremes.top_days(kinds, 1000))
 
 
 def test_a_table_without_context_columns_costs_one_shuffle(spark, sample_dir):
@@ -79,14 +114,9 @@ def test_a_stored_table_is_pruned_by_city_and_month(spark, warehouse):
     assert "cluj" in pruning and "202404" in pruning
 
 
-def test_a_hot_key_is_shared_among_tasks(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.enabled", "false")
-    configure("spark.sql.shuffle.partitions", str(SALTS))
-    hot = spark.range(20_000).withColumn("key", F.lit(0))
-    joined = lookup(hot, spark.range(3).toDF("key"), "key", "inner", spread_by=["id"])
-    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 20_000 and max(sizes) < 4_000
+def test_salts_are_as_many_as_the_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", "100")
+    assert {row.salt for row in joins.with_salt(spark.range(5000), "id").collect()} == set(range(100))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

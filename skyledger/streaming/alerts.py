@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions import exact
 from skyledger.functions.calendar import date_of
 from skyledger.operators.hours import check_ranges
-from skyledger.operators.joins import lookup
-from skyledger.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, struct
+from skyledger.operators.joins import join_evenly
+from skyledger.schemas import DOUBLE, INT, LONG, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import materialize
-from skyledger.sources.table import Table
+from skyledger.sources.scratch import batch_scratch
+from skyledger.sources.table import BUCKET, Sharding, Table
+from skyledger.streaming.batch_log import DayLog
 from skyledger.streaming.job import StreamJob
 
 _NORM_KEY = ["city", "month", "hour"]
+_NORMS = struct(city=STRING, month=INT, hour=INT, norm=DOUBLE)
 _ALERTS = struct(
     reading_id=LONG, city=STRING, ts=WALL_CLOCK, temperature_c=DOUBLE, norm=DOUBLE, anomaly=DOUBLE
 )
@@ -25,33 +27,50 @@ _ALERTS = struct(
 class AnomalyAlertStream(StreamJob):
     """Compares readings dated ``since`` or later with norms from the clean ``hours`` before that date.
 
-    The only state is the id of each alert raised, which silences repeats however late they come, and the
-    file sink commits each batch once.
+    The norms, ``since`` and the threshold are stored on the first start and hold for all later ones. There is no
+    state but the alerts themselves: those of a reading's own day silence its repeats, however late they come.
     """
 
-    def __init__(self, folder: Folder, hours: DataFrame, since: dt.date, threshold: float = 10.0):
+    def __init__(
+        self,
+        folder: Folder,
+        hours: DataFrame,
+        since: dt.date,
+        threshold: float = 10.0,
+        sharding: Sharding = Sharding(),
+    ):
         super().__init__(folder)
-        self._since, self._threshold = since, threshold
-        history = hours.where(date_of("ts") < since).withColumns(_clock())
-        norms = history.groupBy(*_NORM_KEY).agg(exact.rounded_mean("temperature_c", 2).alias("norm"))
-        self._norms = materialize(norms.dropna())
-        self._alerts = Table(folder / "alerts", _ALERTS, partition_by=())
+        self._norms = Table(folder / "norms", _NORMS, ("month", BUCKET), sharding=sharding)
+        self._alerts = DayLog(folder / "alerts", _ALERTS, sharding)
+        settings = folder / "settings.json"
+        if settings.read_json() is None:
+            history = hours.where(date_of("ts") < since).withColumns(_clock())
+            norms = history.groupBy(*_NORM_KEY).agg(exact.rounded_mean("temperature_c", 2).alias("norm"))
+            self._norms.overwrite_partitions(norms.dropna())
+        stored = settings.settle({"since": since.isoformat(), "threshold": threshold})
+        self._since, self._threshold = dt.date.fromisoformat(stored["since"]), stored["threshold"]
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Append the alerts of each batch."""
-        recent = check_ranges(stream).where(date_of("ts") >= self._since).withColumns(_clock())
-        alerts = (
-            lookup(recent, self._norms, _NORM_KEY, "inner", spread_by=["reading_id"])
+        """Apply each batch of readings."""
+        return stream.writeStream.foreachBatch(self.apply)
+
+    def apply(self, readings: DataFrame, batch_id: int) -> None:
+        """Append the alerts of one batch that no earlier batch has raised."""
+        recent = check_ranges(readings).where(date_of("ts") >= self._since).withColumns(_clock())
+        unusual = (
+            join_evenly(recent, self._norms.read_beside(recent), _NORM_KEY, "inner")
             .withColumn("anomaly", exact.difference("temperature_c", "norm"))
             .where(F.abs("anomaly") >= self._threshold)
-            .select(*_ALERTS.names)
-            .dropDuplicates(["reading_id"])
         )
-        return alerts.writeStream.format("parquet").option("path", self._alerts.folder.path)
+        with batch_scratch(self.folder.spark) as materialize:
+            alerts = materialize(unusual.select(*_ALERTS.names).dropDuplicates(["reading_id"]))
+            raised = self._alerts.rows_of(alerts.select("city", date_of("ts").alias("date")).distinct())
+            earlier = raised.where(F.col("batch_id") < batch_id)
+            self._alerts.append(alerts.join(earlier, "reading_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         """All alerts so far."""
-        return self._alerts.read()
+        return self._alerts.read().select(*_ALERTS.names)
 
 
 def _clock() -> dict[str, Column]:

@@ -1,34 +1,76 @@
 """The memory of a stream for which no row is ever too late.
 
-Without a watermark, Spark's state store would have to hold every reading for ever. A table holds them
-more cheaply, and a batch lists and reads only the months that it touches.
+Without a watermark, Spark's state store would have to hold every reading for ever. Tables hold them more cheaply,
+and a batch lists and reads only the periods and buckets of cities that it touches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.calendar import date_of, month_index
+from skyledger.functions.calendar import date_of
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.joins import join_evenly
-from skyledger.schemas import DATE, INT, LONG, struct
+from skyledger.schemas import DATE, INT, LONG, STRING, struct
 from skyledger.sources.folders import Folder
-from skyledger.sources.table import Table
+from skyledger.sources.table import BUCKET, PERIOD, Sharding, Table
+
+SLOTS = 32
 
 
 class BatchLog:
-    """Rows with a ``city`` and a ``ts``, partitioned by month and batch."""
+    """The rows of all batches. They take turns among :data:`SLOTS` folders, and a batch merges the one it gets.
 
-    def __init__(self, folder: Folder, schema: T.StructType):
-        stored = struct(schema, date=DATE, month_no=INT, batch_id=LONG)
-        self._table = Table(folder, stored, partition_by=("month_no", "batch_id"))
+    So a log stays compact however long the stream runs, and a batch rewrites only a small share of it.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: T.StructType, partition_by: Sequence[str] = (), sharding: Sharding = Sharding()
+    ):
+        stored = struct(schema, batch_id=LONG, slot=INT)
+        self._table = Table(folder, stored, (*partition_by, "slot"), sharding=sharding)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of any earlier attempt at it."""
-        placed = {"date": date_of("ts"), "month_no": month_index(date_of("ts")), "batch_id": F.lit(batch_id)}
-        self._table.overwrite_partitions(rows.withColumns(placed))
+        numbered = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % SLOTS)})
+        self._table.replace(numbered, by=["batch_id"])
+
+    def read(self) -> DataFrame:
+        """All rows, with the ``batch_id`` that each came in."""
+        return self._table.read().drop("slot")
+
+
+class DayLog(BatchLog):
+    """A log of rows with a ``city`` and a ``ts``, whose slots lie in a folder per period and bucket of cities."""
+
+    def __init__(self, folder: Folder, schema: T.StructType, sharding: Sharding):
+        super().__init__(folder, struct(schema, date=DATE), (PERIOD, BUCKET), sharding)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in place of any earlier attempt at it."""
+        super().append(rows.withColumn("date", date_of("ts")), batch_id)
 
     def rows_of(self, days: DataFrame) -> DataFrame:
         """The rows of all batches on the distinct city-days ``days``, with that frame's other columns."""
-        months = [row[0] for row in days.select(month_index(F.col("date"))).distinct().collect()]
-        return join_evenly(self._table.read_partitions(months), days, DAY_KEY, "inner")
+        return join_evenly(self._table.read_beside(days, levels=2), days, DAY_KEY, "inner")
+
+
+class Tally:
+    """Running numbers of ``rows`` per city and date."""
+
+    def __init__(self, folder: Folder, partition_by: Sequence[str], sharding: Sharding):
+        schema = struct(city=STRING, date=DATE, rows=LONG, batch_id=LONG)
+        self._table = Table(folder, schema, partition_by, sharding=sharding)
+
+    def beside(self, days: DataFrame) -> DataFrame:
+        """The totals in the folders that the city-days ``days`` fall in, with the last batch that added to each."""
+        return self._table.read_beside(days)
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add a batch's ``counts``, one per city and date, to those totals that do not include them yet."""
+        stored = self.beside(counts).withColumnRenamed("rows", "total")
+        added = F.coalesce("total", F.lit(0)) + F.when(F.col("batch_id") == batch_id, 0).otherwise(F.col("rows"))
+        totals = counts.join(stored, DAY_KEY, "left").withColumns({"rows": added, "batch_id": F.lit(batch_id)})
+        self._table.replace(totals, DAY_KEY)

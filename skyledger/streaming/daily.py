@@ -1,7 +1,5 @@
 """The daily summary over a stream of readings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,9 +9,8 @@ from skyledger.operators.hours import clean_hours, first_readings, with_derived,
 from skyledger.schemas import DAILY_TABLE, LONG, MEASUREMENTS, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import batch_scratch
-from skyledger.sources.table import Table
-from skyledger.sources.warehouse import BY_MONTH
-from skyledger.streaming.batch_log import BatchLog
+from skyledger.sources.table import BUCKET, PERIOD, Sharding, Table
+from skyledger.streaming.batch_log import DayLog
 from skyledger.streaming.job import StreamJob
 
 _CANDIDATES = struct(struct(city=STRING, ts=WALL_CLOCK, reading_id=LONG), MEASUREMENTS)
@@ -25,11 +22,11 @@ class DailySummaryStream(StreamJob):
     Running sums would not do: a late reading with a lower id displaces one that was already counted.
     """
 
-    def __init__(self, folder: Folder, weather_codes: DataFrame, partition_by: Sequence[str] = BY_MONTH):
+    def __init__(self, folder: Folder, weather_codes: DataFrame, sharding: Sharding = Sharding()):
         super().__init__(folder)
         self._weather_codes = weather_codes
-        self._candidates = BatchLog(folder / "readings", _CANDIDATES)
-        self._days = Table(folder / "daily_summary", DAILY_TABLE, partition_by, sort_by=DAY_KEY)
+        self._candidates = DayLog(folder / "readings", _CANDIDATES, sharding)
+        self._days = Table(folder / "daily_summary", DAILY_TABLE, (PERIOD, BUCKET), sharding=sharding)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Apply each batch of readings."""

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.calendar import date_of
+from skyledger.functions.calendar import date_of, month_index
 from skyledger.operators.episodes import EPISODES, MOMENTS, episodes, extreme_moments, pause
 from skyledger.schemas import INT, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import batch_scratch
-from skyledger.sources.table import Table
-from skyledger.streaming.batch_log import BatchLog
-from skyledger.streaming.job import StreamJob, city_bucket
+from skyledger.sources.table import BUCKET, Sharding, Table
+from skyledger.streaming.batch_log import DayLog
+from skyledger.streaming.job import StreamJob
+
+_CITY_MONTH = ["city", "month_no"]
 
 
 class EpisodeStream(StreamJob):
@@ -19,14 +21,14 @@ class EpisodeStream(StreamJob):
 
     A session window needs a watermark and would drop late readings, yet those must extend or join
     episodes of any age. So each batch rebuilds, per city, the stretch of time that its readings reach.
+    An episode is stored in every month that it touches, so the months of the readings are enough to find it.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, sharding: Sharding = Sharding()):
         super().__init__(folder)
-        self._moments = BatchLog(folder / "moments", MOMENTS)
-        self._episodes = Table(
-            folder / "episodes", struct(EPISODES, bucket=INT), ("bucket",), sort_by=("city", "start_ts")
-        )
+        self._moments = DayLog(folder / "moments", MOMENTS, sharding)
+        stored = struct(EPISODES, month_no=INT)
+        self._episodes = Table(folder / "episodes", stored, ("month_no", BUCKET), sharding=sharding)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Apply each batch of readings."""
@@ -34,21 +36,29 @@ class EpisodeStream(StreamJob):
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Log the batch's extreme moments and replace the episodes that they supersede."""
-        self._episodes.recover()
         with batch_scratch(self.folder.spark) as materialize:
             arrived = materialize(extreme_moments(readings))
             self._moments.append(arrived, batch_id)
             spans = arrived.groupBy("city").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-            stored = spans.join(self.result(), "city", "left")
+            nearby = _per_month(spans, F.col("since") - pause(), F.col("until") + pause())
+            stretches = materialize(_stretches(spans.join(self._episodes.read_beside(nearby), "city", "left")))
 
-            logged = self._moments.rows_of(materialize(_days_to_rebuild(stored)))
+            days = stretches.withColumn("date", F.explode(F.sequence(date_of("since"), date_of("until"))))
+            logged = self._moments.rows_of(materialize(days))
             rebuilt = episodes(logged.where(F.col("ts").between(F.col("since"), F.col("until"))))
-            current = rebuilt.unionByName(stored.where(~_is_reached()).select(*EPISODES.names))
-            self._episodes.replace(current.withColumn("bucket", city_bucket()), by=["city"])
+            months = _per_month(stretches, F.col("since"), F.col("until"))
+            stored = self._episodes.read_beside(months).join(months, _CITY_MONTH)
+            apart = stored.where(~F.col("start_ts").between(F.col("since"), F.col("until"))).drop("since", "until")
+            current = _per_month(rebuilt, F.col("start_ts"), F.col("end_ts")).unionByName(apart)
+            self._episodes.replace(current, _CITY_MONTH)
 
     def result(self) -> DataFrame:
         """One row per episode."""
-        return self._episodes.read().drop("bucket")
+        return self._episodes.read().where(F.col("month_no") == month_index(date_of("start_ts"))).drop("month_no")
+
+
+def _per_month(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    return rows.withColumn("month_no", F.explode(F.sequence(*(month_index(ts.cast("date")) for ts in (start, end)))))
 
 
 def _is_reached() -> Column:
@@ -56,10 +66,9 @@ def _is_reached() -> Column:
     return (F.col("end_ts") + pause() > F.col("since")) & (F.col("start_ts") < F.col("until") + pause())
 
 
-def _days_to_rebuild(stored: DataFrame) -> DataFrame:
-    """Each city's span, widened to the episodes that it reaches, once for each of its dates."""
-    stretches = stored.groupBy("city").agg(
+def _stretches(stored: DataFrame) -> DataFrame:
+    """Each city's span, widened to the episodes that it reaches."""
+    return stored.groupBy("city").agg(
         F.min(F.least("since", F.when(_is_reached(), F.col("start_ts")))).alias("since"),
         F.max(F.greatest("until", F.when(_is_reached(), F.col("end_ts")))).alias("until"),
     )
-    return stretches.withColumn("date", F.explode(F.sequence(date_of("since"), date_of("until"))))

@@ -2,19 +2,17 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.sources.folders import Folder
 
-_CITY_BUCKETS = 8
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``. The same folder resumes the same job.
 
-    After a stop Spark runs the last batch again, so applying a batch twice must change nothing.
+    After a stop Spark runs the last batch again, so applying a batch twice must change nothing. A job's
+    ``sharding`` is stored with its tables on the first batch, and stays from then on.
     """
 
     def __init__(self, folder: Folder):
@@ -38,8 +36,3 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
-
-
-def city_bucket() -> Column:
-    """The partition of a table that is kept by city and has no time to be partitioned by."""
-    return F.pmod(F.hash("city"), F.lit(_CITY_BUCKETS))

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.hours import check_ranges, with_derived, with_weather
-from skyledger.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, WALL_CLOCK, struct
+from skyledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
-from skyledger.sources.scratch import batch_scratch
-from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, city_bucket
+from skyledger.sources.table import BUCKET, Sharding, Table
+from skyledger.streaming.job import StreamJob
 
 _CONDITIONS = struct(
     city=STRING,
@@ -21,17 +20,16 @@ _CONDITIONS = struct(
     weather_description=STRING,
     wind_category=STRING,
     is_extreme_event=BOOLEAN,
-    bucket=INT,
 )
 
 
 class LatestConditionsStream(StreamJob):
     """A streaming aggregate whose state is one reading per city: the latest, ties to the lowest id."""
 
-    def __init__(self, folder: Folder, weather_codes: DataFrame):
+    def __init__(self, folder: Folder, weather_codes: DataFrame, sharding: Sharding = Sharding()):
         super().__init__(folder)
         self._weather_codes = weather_codes
-        self._conditions = Table(folder / "latest_conditions", _CONDITIONS, ("bucket",), sort_by=("city",))
+        self._conditions = Table(folder / "latest_conditions", _CONDITIONS, (BUCKET,), sharding=sharding)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Fold each batch into the state and upsert the cities it names."""
@@ -48,5 +46,4 @@ class LatestConditionsStream(StreamJob):
 
     def _upsert(self, latest: DataFrame, batch_id: int) -> None:
         described = with_weather(with_derived(check_ranges(latest)), self._weather_codes)
-        with batch_scratch(self.folder.spark) as materialize:
-            self._conditions.replace(materialize(described.withColumn("bucket", city_bucket())), by=["city"])
+        self._conditions.replace(described, by=["city"])

@@ -11,34 +11,35 @@ from skyledger.operators.days import DAY_KEY
 from skyledger.operators.hours import PAYLOAD_ORDER
 from skyledger.operators.joins import join_evenly
 from skyledger.operators.payloads import files_of, payload_elements, readings_of
-from skyledger.operators.temperature_context import days_to_recompute
+from skyledger.operators.temperature_context import Store, days_to_recompute
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.loading import build_hours, store_days
-from skyledger.schemas import DATE, LONG, PAYLOAD_READINGS, STRING, struct
+from skyledger.schemas import PAYLOAD_READINGS, STRING, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import batch_scratch
-from skyledger.sources.table import Table
+from skyledger.sources.table import BUCKET, PERIOD, Sharding
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batch_log import BatchLog
+from skyledger.streaming.batch_log import BatchLog, DayLog, Tally
 from skyledger.streaming.job import StreamJob
 
-_MALFORMED = struct(file_path=STRING, batch_id=LONG)
-_DAY_SIZES = struct(city=STRING, date=DATE, rows=LONG, batch_id=LONG)
+_INDEX_PERIOD_DAYS = 32
 
 
 class LoadStream(StreamJob):
     """Keeps a warehouse's tables equal to one load of all files that the stream has seen.
 
-    A file changes its own days, and the rolling means of the 23 rows after them. A small index of rows per
-    city-day tells which days those are, so only they are read back and rewritten.
+    A file changes its own days, and the rolling means of the 23 rows after them. Those may lie any
+    time away. Two small indexes, of rows per city-month and per city-day, tell first the months and then the days,
+    so only these are read back and rewritten.
     """
 
-    def __init__(self, folder: Folder, warehouse: Warehouse):
+    def __init__(self, folder: Folder, warehouse: Warehouse, sharding: Sharding | None = None):
         super().__init__(folder)
-        self._warehouse = warehouse
-        self._readings = BatchLog(folder / "readings", PAYLOAD_READINGS)
-        self._day_sizes = Table(folder / "day_sizes", _DAY_SIZES, ("batch_id",))
-        self._malformed = Table(folder / "malformed_files", _MALFORMED, ("batch_id",))
+        self._warehouse, sharding = warehouse, sharding or warehouse.sharding
+        self._readings = DayLog(folder / "readings", PAYLOAD_READINGS, sharding)
+        self._day_sizes = Tally(folder / "day_sizes", (PERIOD, BUCKET), sharding._replace(days=_INDEX_PERIOD_DAYS))
+        self._month_sizes = Tally(folder / "month_sizes", (BUCKET,), sharding)
+        self._malformed = BatchLog(folder / "malformed_files", struct(file_path=STRING))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Apply each batch of raw files."""
@@ -47,10 +48,13 @@ class LoadStream(StreamJob):
     def apply(self, raw_files: DataFrame, batch_id: int) -> None:
         """Log one batch and rebuild the days that it affects."""
         with batch_scratch(self.folder.spark) as materialize:
-            self._log(materialize(payload_elements(raw_files)), batch_id)
-            days = materialize(days_to_recompute(self._days_of_touched_cities(batch_id)))
-            readings = materialize(self._readings.rows_of(days).select(*PAYLOAD_READINGS.names))
-            hours = materialize(build_hours(self._warehouse, readings, PAYLOAD_ORDER))
+            elements = materialize(payload_elements(raw_files))
+            arrived = readings_of(elements).groupBy("city", date_of("ts").alias("date"))
+            sizes = materialize(arrived.agg(F.count("*").alias("rows")))
+            self._log(elements, sizes, batch_id)
+            days = self._days_to_rebuild(sizes, batch_id, materialize)
+            readings = self._readings.rows_of(days).select(*PAYLOAD_READINGS.names)
+            hours = materialize(build_hours(self._warehouse, readings, PAYLOAD_ORDER, store=materialize))
             store_days(self._warehouse, join_evenly(hours, days.where("affected"), DAY_KEY, "left_semi"))
 
     def result(self) -> DataFrame:
@@ -61,21 +65,21 @@ class LoadStream(StreamJob):
         """The files that were skipped, and the batch each came in."""
         return self._malformed.read()
 
-    def _log(self, elements: DataFrame, batch_id: int) -> None:
-        batch, readings = F.lit(batch_id).alias("batch_id"), readings_of(elements)
-        sizes = readings.groupBy("city", date_of("ts").alias("date")).agg(F.count("*").alias("rows"), batch)
-        malformed = files_of(elements).where(~F.col("readable")).select("file_path", batch)
+    def _log(self, elements: DataFrame, sizes: DataFrame, batch_id: int) -> None:
+        by_month = sizes.groupBy("city", F.trunc("date", "month").alias("date")).agg(F.sum("rows").alias("rows"))
         writes = {
-            "readings": partial(self._readings.append, readings, batch_id),
-            "day_sizes": partial(self._day_sizes.overwrite_partitions, sizes),
-            "malformed": partial(self._malformed.overwrite_partitions, malformed),
+            "readings": partial(self._readings.append, readings_of(elements), batch_id),
+            "day_sizes": partial(self._day_sizes.add, sizes, batch_id),
+            "month_sizes": partial(self._month_sizes.add, by_month, batch_id),
+            "malformed": partial(self._malformed.append, files_of(elements).where(~F.col("readable")), batch_id),
         }
         run_together(self.folder.spark, writes)
 
-    def _days_of_touched_cities(self, batch_id: int) -> DataFrame:
-        sizes, in_batch = self._day_sizes.read(), F.col("batch_id") == batch_id
-        return (
-            sizes.join(sizes.where(in_batch).select("city").distinct(), "city", "left_semi")
-            .groupBy(*DAY_KEY)
-            .agg(F.sum("rows").alias("rows"), F.bool_or(in_batch).alias("touched"))
-        )
+    def _days_to_rebuild(self, sizes: DataFrame, batch_id: int, store: Store) -> DataFrame:
+        def within_reach(totals: DataFrame) -> DataFrame:
+            of_batch = totals.join(sizes.select("city").distinct(), "city", "left_semi")
+            return days_to_recompute(of_batch.withColumn("touched", F.col("batch_id") == batch_id))
+
+        months = within_reach(self._month_sizes.beside(sizes))
+        month_ends = months.withColumn("date", F.explode(F.array("date", F.last_day("date"))))
+        return store(within_reach(self._day_sizes.beside(month_ends)))

@@ -21,14 +21,16 @@ from skyledger.streaming.validation import ValidationStream
 _Factory = Callable[[Warehouse, Folder], StreamJob]
 
 _OF_RAW_FILES: dict[str, _Factory] = {
-    "load": lambda warehouse, folder: LoadStream(folder, warehouse),
-    "validation": lambda warehouse, folder: ValidationStream(folder),
+    "load": lambda house, folder: LoadStream(folder, house),
+    "validation": lambda house, folder: ValidationStream(folder),
 }
 _OF_READINGS: dict[str, _Factory] = {
-    "daily-summary": lambda warehouse, folder: DailySummaryStream(folder, warehouse.weather_codes),
-    "latest-conditions": lambda warehouse, folder: LatestConditionsStream(folder, warehouse.weather_codes),
-    "episodes": lambda warehouse, folder: EpisodeStream(folder),
-    "alerts": lambda warehouse, folder: AnomalyAlertStream(folder, warehouse.hourly.read(), _new_year()),
+    "daily-summary": lambda house, folder: DailySummaryStream(folder, house.weather_codes, house.sharding),
+    "latest-conditions": lambda house, folder: LatestConditionsStream(folder, house.weather_codes, house.sharding),
+    "episodes": lambda house, folder: EpisodeStream(folder, house.sharding),
+    "alerts": lambda house, folder: AnomalyAlertStream(
+        folder, house.hourly.read(), _new_year(), sharding=house.sharding
+    ),
 }
 STREAMS = (*_OF_RAW_FILES, *_OF_READINGS)
 

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.calendar import date_of
+from skyledger.functions.calendar import date_of, month_index
 from skyledger.operators.validation import check_files
-from skyledger.schemas import DATE, LONG, STRING, WALL_CLOCK, struct
+from skyledger.schemas import DATE, INT, LONG, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
-from skyledger.sources.table import Table
+from skyledger.streaming.batch_log import BatchLog
 from skyledger.streaming.job import StreamJob
 
 _FLAGS = ("valid", "invalid_json", "missing_fields", "too_few_records")
-_COUNTS = struct(landed_date=DATE, files=LONG, **dict.fromkeys(_FLAGS, LONG), batch_id=LONG)
-_REJECTS = struct(file_path=STRING, landed_at=WALL_CLOCK, errors=STRING, batch_id=LONG)
+_COUNTS = struct(landed_date=DATE, files=LONG, **dict.fromkeys(_FLAGS, LONG))
+_REJECTS = struct(file_path=STRING, landed_at=WALL_CLOCK, errors=STRING)
 
 
 class ValidationStream(StreamJob):
     """Counts passing and failing files per landing day, and lists the failing ones.
 
-    Both tables have a partition per batch, so a batch that runs twice overwrites itself.
+    Both are logs by batch, so a batch that runs twice replaces itself.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._counts = Table(folder / "counts", _COUNTS, ("batch_id",))
-        self._rejects = Table(folder / "rejects", _REJECTS, ("batch_id",))
+        self._counts = BatchLog(folder / "counts", _COUNTS)
+        self._rejects = BatchLog(folder / "rejects", struct(_REJECTS, month_no=INT), ["month_no"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Check each file and apply each batch of verdicts."""
@@ -33,13 +33,13 @@ class ValidationStream(StreamJob):
 
     def apply(self, verdicts: DataFrame, batch_id: int) -> None:
         """Store the counts and the rejects of one batch."""
-        verdicts = verdicts.withColumn("batch_id", F.lit(batch_id)).persist()
+        verdicts = verdicts.withColumn("month_no", month_index(date_of("landed_at"))).persist()
         try:
-            counts = verdicts.groupBy("batch_id", date_of("landed_at").alias("landed_date")).agg(
+            counts = verdicts.groupBy(date_of("landed_at").alias("landed_date")).agg(
                 F.count("*").alias("files"), *(F.count_if(flag).alias(flag) for flag in _FLAGS)
             )
-            self._counts.overwrite_partitions(counts)
-            self._rejects.overwrite_partitions(verdicts.where(~F.col("valid")))
+            self._counts.append(counts, batch_id)
+            self._rejects.append(verdicts.where(~F.col("valid")), batch_id)
         finally:
             verdicts.unpersist()
 
@@ -50,4 +50,4 @@ class ValidationStream(StreamJob):
 
     def rejects(self) -> DataFrame:
         """Each failing file, once, with its errors."""
-        return self._rejects.read()
+        return self._rejects.read().drop("month_no")

@@ -1,5 +1,8 @@
 """Streams under late rows, repeats and stops. The broken payload is made up for the test."""
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,7 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.queries.snapshot import Snapshot
 from skyledger.schemas import HOURLY_WITH_CONTEXT
 from skyledger.sources.dimensions import read_weather_codes
-from skyledger.sources.warehouse import BY_MONTH
+from skyledger.sources.table import Sharding
+from skyledger.sources.warehouse import BY_DATE, BY_MONTH
+from skyledger.streaming import batch_log
 from skyledger.streaming.alerts import AnomalyAlertStream
 from skyledger.streaming.daily import DailySummaryStream
 from skyledger.streaming.episodes import EpisodeStream
@@ -15,7 +20,7 @@ from skyledger.streaming.inbox import Inbox
 from skyledger.streaming.latest import LatestConditionsStream
 from skyledger.streaming.loading import LoadStream
 from skyledger.streaming.validation import ValidationStream
-from tests.support import assert_same_rows, at, day, path_of, payload, raw_files, reading, readings, stated_rows
+from tests.support import assert_same_rows, at, day, path_of, payload, raw_files, reading, readings, spoil, stated_rows
 
 
 def feed(job, inbox, rows):
@@ -100,15 +105,54 @@ def test_latest_conditions_survive_a_restart_and_older_readings(spark, folder):
     assert_same_rows(latest, [("cluj", 5), ("brasov", 2), ("constanta", 7)])
 
 
-def test_a_repeat_does_not_alert_again_after_a_restart(spark, folder):
+def test_a_restart_keeps_the_norms_and_does_not_alert_again(spark, folder):
     inbox = Inbox.of_readings(folder / "inbox")
     history = readings(spark, [reading(0, at(1, 12), temperature_c=6.4)])
     warm, mild = reading(1, at(5, 12), temperature_c=16.4), reading(2, at(6, 12), temperature_c=16.3)
     feed(AnomalyAlertStream(folder, history, day(2)), inbox, readings(spark, [warm, mild]))
 
-    job = AnomalyAlertStream(folder, history, day(2))
+    job = AnomalyAlertStream(folder, history.limit(0), day(30), threshold=1.0)
     inbox.deliver(readings(spark, [warm, reading(3, at(5, 12), temperature_c=-4.0)]))
     running = job.start(inbox.stream(max_bytes_per_batch=1), every="1 second")
     running.processAllAvailable()
     running.stop()
     assert_same_rows(job.result().select("reading_id", "anomaly"), [(1, 10.0), (3, -10.4)])
+
+
+def test_a_late_reading_joins_episodes_across_the_end_of_a_month(spark, folder):
+    job = EpisodeStream(folder)
+    for batch_id, hours in enumerate([(22, 26, 40), (24,)]):
+        job.apply(readings(spark, [reading(hour, at(30, hour), wind_speed_kmh=90.0) for hour in hours]), batch_id)
+    assert_same_rows(job.result().select("start_ts", "end_ts"), [(at(30, 22), at(30, 26)), (at(30, 40), at(30, 40))])
+
+
+@pytest.mark.parametrize("kind", ["daily", "episodes", "load"])
+def test_a_batch_of_one_city_opens_no_other_bucket_or_month(spark, warehouse, folder, kind):
+    sharding = Sharding(buckets=64)
+    job = {
+        "daily": lambda: DailySummaryStream(folder, warehouse.weather_codes, sharding),
+        "episodes": lambda: EpisodeStream(folder, sharding),
+        "load": lambda: LoadStream(folder, replace(warehouse, partition_by=BY_DATE, buckets=64)),
+    }[kind]()
+
+    def batch(city_days):
+        if kind == "load":
+            return raw_files(spark, {path_of(city, day(number)): payload(day(number)) for city, number in city_days})
+        return readings(spark, [reading(n, at(n, 0), city, wind_speed_kmh=90.0) for city, n in city_days])
+
+    job.apply(batch([("brasov", 100), ("brasov", 101), ("cluj", 1)]), 0)
+    own_bucket = spark.sql("SELECT pmod(hash('cluj'), 64)").first()[0]
+    earlier = {file.parent for file in Path(folder.path).rglob("part-*")}
+    job.apply(batch([("cluj", 100)]), 1)
+    for partition in earlier - {Path(folder.path, f"month_sizes/bucket={own_bucket}")}:
+        spoil(partition)
+    job.apply(batch([("cluj", 101)]), 2)
+
+
+def test_a_log_keeps_few_folders_and_replaces_a_repeated_batch(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_log, "SLOTS", 2)
+    log = batch_log.BatchLog(folder, spark.range(0).schema)
+    for batch_id in (0, 1, 2, 3, 3):
+        log.append(spark.range(2), batch_id)
+    assert_same_rows(log.read(), [(number, batch_id) for number in range(2) for batch_id in range(4)])
+    assert len(list(Path(folder.path).rglob("part-*"))) == 2

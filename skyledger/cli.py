@@ -9,32 +9,43 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.calendar import ALL_SEASONS, SEASONS, Period, utc_now, yesterday
-from skyledger.plans import housekeeping, loading, publishing
+from skyledger.operators.days import with_feels_like
+from skyledger.operators.hours import HISTORY_ORDER, PAYLOAD_ORDER
+from skyledger.operators.payloads import flatten_payloads
+from skyledger.plans import compaction, housekeeping, loading, publishing
 from skyledger.plans.analyses import ANALYSES, analyse
-from skyledger.plans.backfill import backfill
+from skyledger.plans.backfill import backfill, import_runs, recover
 from skyledger.plans.bootstrap import bootstrap
 from skyledger.plans.daily_run import run_daily
 from skyledger.plans.landing import land
+from skyledger.plans.rolling_repair import RollingMeans
+from skyledger.plans.screening import Screening
 from skyledger.plans.validation import validate
-from skyledger.reports import explorer, runs
+from skyledger.reports import activities, calendar, explorer, runs
 from skyledger.reports.filters import Selection, date_bounds
 from skyledger.reports.registry import find_report, report_names
 from skyledger.reports.selections import PRESET_DAYS
-from skyledger.schemas import FETCH_RESPONSES, READINGS
+from skyledger.schemas import FETCH_RESPONSES, JOB_RUNS, READINGS
 from skyledger.session import build_session
 from skyledger.sources import exports
 from skyledger.sources.catalog import refresh_catalog, run_select
 from skyledger.sources.dimensions import read_stations, read_weather_codes
 from skyledger.sources.folders import Folder, unique_name
+from skyledger.sources.scratch import materialize
 from skyledger.sources.service import RecordedResponses, ResponseSource, WeatherService
-from skyledger.sources.warehouse import BY_CITY_AND_MONTH, BY_DATE, BY_MONTH, Warehouse
+from skyledger.sources.warehouse import BY_CITY_AND_MONTH, BY_DATE, BY_MONTH, DAILY, HOURLY, Warehouse
 from skyledger.streaming.registry import STREAMS, open_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], int | None]
 
 _LAYOUTS = {"city": BY_CITY_AND_MONTH, "month": BY_MONTH, "date": BY_DATE}
-_RUN_REPORTS = {"metrics": runs.run_metrics, "health": runs.daily_health, "reruns": runs.rerun_plan}
+_RUN_REPORTS = {
+    "metrics": runs.run_metrics,
+    "health": runs.daily_health,
+    "reruns": runs.rerun_plan,
+    "steps": runs.audit_trail,
+}
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
@@ -49,11 +60,15 @@ _COMMON_OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder that holds the raw zone, tables and reports"},
     "--stations": {"help": "Parquet table of stations (default: five Romanian cities)"},
     "--weather-codes": {"help": "Parquet table of weather codes (default: the WMO codes)"},
-    "--layout": {"choices": _LAYOUTS, "default": "city", "help": "how the tables are partitioned"},
+    "--layout": {"choices": _LAYOUTS, "help": "how a new warehouse's tables are partitioned (default: city)"},
+    "--buckets": {"type": int, "help": "buckets of cities in new tables (default: by the number of stations)"},
+    "--reports": {"help": "a folder of further reports, each a <name>.sql file"},
     "--loose-files": {"action": "store_true", "help": "the raw zone has one file per payload"},
     "--responses": {"help": "Parquet table of recorded responses, to land instead of calling the service"},
     "--forecast-url": {"help": "the service's endpoint for recent dates"},
     "--archive-url": {"help": "the service's endpoint for older dates"},
+    "--time-zone": {"default": WeatherService.time_zone, "help": "the zone in which the service gives its times"},
+    "--connections": {"type": int, "default": WeatherService.connections, "help": "requests in flight at once"},
     "--cores": {"type": int, "help": "run locally on this many threads"},
     "--show": {"type": int, "default": 40, "help": "how many rows of a result to print"},
 }
@@ -72,7 +87,11 @@ _COMMAND_OPTIONS = {
     "--params": {"nargs": "+", "type": _assignment, "default": [], "metavar": "KEY=VALUE"},
     "--values": {"nargs": "+", "default": [], "help": "values for the ? markers, in order"},
     "--every": {"help": "keep running with this interval, such as '5 minutes' (default: catch up and stop)"},
+    "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE},
+    "--history": {"help": "Parquet table of flattened readings to start from"},
     "analysis": {"choices": ANALYSES},
+    "city": {"help": "a city key"},
+    "job_runs": {"help": "Parquet table of run records"},
     "job": {"choices": STREAMS},
     "granularity": {"choices": ("daily", "hourly")},
     "name": {"help": "the report's name"},
@@ -96,8 +115,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         Folder(spark, arguments.warehouse),
         read_stations(spark, arguments.stations),
         read_weather_codes(spark, arguments.weather_codes),
-        partition_by=_LAYOUTS[arguments.layout],
+        partition_by=_LAYOUTS.get(arguments.layout),
         loose_files=arguments.loose_files,
+        buckets=arguments.buckets,
     )
     try:
         return arguments.command(warehouse, arguments) or 0
@@ -153,7 +173,7 @@ def _load(warehouse: Warehouse, arguments: Arguments) -> None:
 def _run(warehouse: Warehouse, arguments: Arguments) -> int:
     """Land, validate, load and publish one date (default: yesterday)."""
     source = None if arguments.skip_ingest else _source(warehouse, arguments)
-    run = run_daily(warehouse, source, arguments.date, arguments.cities, arguments.skip_ingest)
+    [run] = run_daily(warehouse, source, arguments.date, arguments.cities, arguments.skip_ingest).runs
     steps = [step._asdict() for step in run.steps]
     _print({"date": run.processing_date, "status": run.status, "steps": steps, "metrics": run.metrics})
     return int(run.status != runs.SUCCEEDED)
@@ -170,6 +190,18 @@ def _backfill(warehouse: Warehouse, arguments: Arguments) -> None:
     _show(outcomes.orderBy("processing_date"), arguments)
 
 
+@_command("recover")
+def _recover(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Run the city-days again whose latest run failed or was cut off."""
+    _show(recover(warehouse, _source(warehouse, arguments)).orderBy("processing_date", "city"), arguments)
+
+
+@_command("import-runs", "job_runs")
+def _import_runs(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Add records that were kept elsewhere to the run history."""
+    import_runs(warehouse, warehouse.spark.read.schema(JOB_RUNS).parquet(arguments.job_runs))
+
+
 @_command("bootstrap", "--days", "--end")
 def _bootstrap(warehouse: Warehouse, arguments: Arguments) -> None:
     """Land the last days, load everything and publish the tables."""
@@ -184,6 +216,37 @@ def _import_history(warehouse: Warehouse, arguments: Arguments) -> None:
     _catalog(warehouse, arguments)
 
 
+@_command("repair", *_DATES, "--history")
+def _repair(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Merge raw files (default: all) into rolling_means/, and list the later hours whose mean changes."""
+    means = RollingMeans(warehouse.root / "rolling_means", warehouse.sharding)
+    if arguments.history:
+        means.build(warehouse.spark.read.schema(READINGS).parquet(arguments.history), HISTORY_ORDER)
+    late = materialize(flatten_payloads(warehouse.raw.read(_period(arguments))))
+    _show(means.repair(late, PAYLOAD_ORDER).orderBy("city", "ts"), arguments)
+
+
+@_command("screen")
+def _screen(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Publish the tables without stuck and drifting values in screened/, and list the days that lose any."""
+    days = Screening(warehouse).run(warehouse.hourly.read())
+    _show(days.where("stuck_values + drifting_values > 0").orderBy("date", "city"), arguments)
+
+
+@_command("resample")
+def _resample(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Write regular_hourly/, with 24 rows per city-day and short holes bridged."""
+    _print({"rows": publishing.publish_regular_hours(warehouse.root, warehouse.hourly.read()).count()})
+
+
+@_command("compact", "--date", "--rows-per-file")
+def _compact(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Merge the small files of the months that ended before a date (default: today)."""
+    limits = arguments.date or utc_now().date(), arguments.rows_per_file
+    for table in ((HOURLY, warehouse.hourly, "temperature_c"), (DAILY, warehouse.daily, "avg_temp")):
+        _show(compaction.compact_and_report(*table, *limits).orderBy("year", "month"), arguments)
+
+
 @_command("stream", "job", "--every")
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run a stream over new files in inbox/, or over new loose files in raw/."""
@@ -211,27 +274,30 @@ def _sql(warehouse: Warehouse, arguments: Arguments) -> None:
 @_command("list-reports")
 def _list_reports(warehouse: Warehouse, arguments: Arguments) -> None:
     """List the named reports and their parameters."""
-    _print({name: list(find_report(name).parameters) for name in report_names()})
+    folder = _sql_folder(warehouse, arguments)
+    _print({name: list(find_report(name, folder).parameters) for name in report_names(folder)})
 
 
 @_command("report", "names", "--params")
 def _report(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run named reports and store their rows. Each takes the parameters that it knows."""
+    folder = _sql_folder(warehouse, arguments)
     requests = {
-        name: {key: value for key, value in arguments.params if key in find_report(name).parameters}
-        for name in arguments.names or report_names()
+        name: {key: value for key, value in arguments.params if key in find_report(name, folder).parameters}
+        for name in arguments.names or report_names(folder)
     }
     if unused := set(dict(arguments.params)).difference(*requests.values()):
         raise ValueError(f"no chosen report has the parameter {', '.join(sorted(unused))}")
     refresh_catalog(warehouse)
-    _show(publishing.run_reports(warehouse.root, requests), arguments)
+    _show(publishing.run_reports(warehouse.root, requests, folder), arguments)
 
 
 @_command("export", "name", "--format", "--params")
 def _export(warehouse: Warehouse, arguments: Arguments) -> None:
     """Export a named report."""
     refresh_catalog(warehouse)
-    export = publishing.export_report(warehouse.root, arguments.name, arguments.format, dict(arguments.params))
+    values, folder = dict(arguments.params), _sql_folder(warehouse, arguments)
+    export = publishing.export_report(warehouse.root, arguments.name, arguments.format, values, folder)
     _print({"path": export.path, "rows": export.row_count})
 
 
@@ -253,6 +319,25 @@ def _dashboard(warehouse: Warehouse, arguments: Arguments) -> None:
     _show(publishing.Dashboard(warehouse).refresh(_selection(warehouse, arguments)), arguments)
 
 
+@_command("month", "city", "--date")
+def _month(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Show a city's calendar and indicators for the month of a date (default: yesterday)."""
+    month = Selection(Period.of_month(arguments.date or yesterday()), [arguments.city])
+    days = month.days(with_feels_like(warehouse.daily.read(), warehouse.hourly.read()))
+    _show(calendar.calendar_days(days).orderBy("date"), arguments)
+    _show(calendar.month_kpis(days), arguments)
+
+
+@_command("day", "city", "--date")
+def _day(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Show a city's hours, summary and activity scores for a date (default: yesterday)."""
+    date = arguments.date or yesterday()
+    day = Selection(Period.ending(date), [arguments.city])
+    days, hours = day.days(warehouse.daily.read()), day.hours(warehouse.hourly.read())
+    _show(calendar.day_sheets(days, hours, warehouse.cities(day.cities), date).orderBy("ts"), arguments)
+    _show(activities.scores(days), arguments)
+
+
 @_command("analyse", "analysis", "--date")
 def _analyse(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run an analysis or fit a model as of a date (default: yesterday), and store the result."""
@@ -274,9 +359,9 @@ def _quarantine(warehouse: Warehouse, arguments: Arguments) -> None:
 
 @_command("retention", "--lifetime-days")
 def _retention(warehouse: Warehouse, arguments: Arguments) -> None:
-    """List the expired raw files, and copy the others, in a new folder of retention/."""
+    """Take the expired files out of the raw zone, and list them in a new folder of retention/."""
     folder = warehouse.root / "retention" / unique_name()
-    folders = housekeeping.apply_retention(warehouse.raw.read(), folder, utc_now(), arguments.lifetime_days)
+    folders = housekeeping.apply_retention(warehouse.raw, folder, utc_now(), arguments.lifetime_days)
     _show(folders.orderBy("folder"), arguments)
 
 
@@ -303,7 +388,13 @@ def _source(warehouse: Warehouse, arguments: Arguments) -> ResponseSource:
         return RecordedResponses(warehouse.spark.read.schema(FETCH_RESPONSES).parquet(arguments.responses))
     if not (arguments.forecast_url and arguments.archive_url):
         raise ValueError("landing needs --responses, or both --forecast-url and --archive-url")
-    return WeatherService(arguments.forecast_url, arguments.archive_url)
+    return WeatherService(
+        arguments.forecast_url, arguments.archive_url, arguments.time_zone, connections=arguments.connections
+    )
+
+
+def _sql_folder(warehouse: Warehouse, arguments: Arguments) -> Folder | None:
+    return Folder(warehouse.spark, arguments.reports) if arguments.reports else None
 
 
 def _typed(text: str) -> object:

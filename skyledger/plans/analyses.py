@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.models import day_types, feels_like, forecasts, seasonal_curve, weather_category
 from skyledger.models.evaluation import Evaluated
 from skyledger.operators.neighbours import Neighbourhoods
-from skyledger.reports import activities, climate, extremes, named, quality, regional
+from skyledger.reports import activities, climate, extremes, named, quality, regional, sensors
 from skyledger.sources.folders import Folder, unique_name
 from skyledger.sources.warehouse import Warehouse
 
@@ -48,6 +48,8 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "percentiles": lambda given: climate.temperature_percentiles(given.hours),
     "records": lambda given: extremes.record_days(given.days),
     "spells": lambda given: climate.anomaly_spells(named.temperature_anomalies(given.days, as_of=given.date)),
+    "stuck-sensors": lambda given: sensors.stuck_runs(given.hours),
+    "freshness": lambda given: sensors.station_freshness(given.hours, given.warehouse.stations, given.date),
     "suspect-days": lambda given: regional.suspect_days(given.days, given.around(regional.REGION_KM)),
     "weather-systems": lambda given: regional.weather_systems(given.days, given.around(regional.REGION_KM)),
     "gap-fill": lambda given: regional.fill_gaps(given.days, given.around(regional.VICINITY_KM), given.date),
@@ -57,7 +59,7 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "weather-categories": lambda given: _predict(weather_category.classify_hours, given),
     "temperature-forecast": lambda given: _predict(forecasts.forecast_temperature, given),
     "rain-forecast": lambda given: _predict(forecasts.forecast_rain, given),
-    "outlook": lambda given: forecasts.outlook(given.hours, given.date, given.model_folder),
+    "outlook": lambda given: forecasts.outlook(given.hours, given.warehouse.stations, given.date, given.model_folder),
 }
 
 

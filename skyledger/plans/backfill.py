@@ -1,35 +1,28 @@
-"""Backfill: the outcome of running the daily job for each date of a range in order, computed set-wise."""
+"""Running many dates: the backfill of a range, and the recovery of the runs that failed or were cut off."""
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import raw_paths
-from skyledger.functions.calendar import Period, during
+from skyledger.functions.calendar import Period, date_fields, during
 from skyledger.operators.days import DAY_KEY
-from skyledger.operators.hours import PAYLOAD_ORDER
-from skyledger.operators.joins import join_evenly
-from skyledger.operators.payloads import payload_elements, readings_of
-from skyledger.plans.landing import land
-from skyledger.plans.loading import build_hours, count_rows, store_days
-from skyledger.plans.validation import validate
-from skyledger.reports.runs import FAILED, SUCCEEDED
-from skyledger.schemas import DATE, LONG, STRING, struct
-from skyledger.sources.catalog import HOURLY_VIEW, refresh_catalog
+from skyledger.plans.daily_run import DailyJob, run_period
+from skyledger.plans.launch import Launch, Run
+from skyledger.reports.runs import LOAD, VALIDATE, rerun_plan
+from skyledger.schemas import DATE, LONG, RUN_RECORDS, STRING, struct
+from skyledger.sources.literals import small_table
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ResponseSource
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+# How many dates go through the steps together. A stop costs at most that much work.
+DATES_PER_LAUNCH = 62
 
-_BATCH = "processing_date"
-OUTCOMES = struct(
-    processing_date=DATE, status=STRING, valid_cities=LONG, rows_in=LONG, rows_out=LONG, daily_rows=LONG
-)
+OUTCOMES = struct(processing_date=DATE, status=STRING, valid_cities=LONG, rows_in=LONG, rows_out=LONG, daily_rows=LONG)
 
 
 def backfill(
@@ -38,52 +31,68 @@ def backfill(
     cities: Sequence[str] | None = None,
     source: ResponseSource | None = None,
     resume: bool = False,
-    dates_per_step: int = 31,
+    dates_per_launch: int = DATES_PER_LAUNCH,
 ) -> DataFrame:
-    """Validate and load every date of ``period``, and return each date's outcome and stored hours.
+    """Run the daily job for every date of ``period``, and return each date's outcome and stored hours.
 
-    Payloads are landed first if there is a ``source``. A date without a valid city fails and does not
-    stop the others. The outcomes of a step are recorded once its days are stored; ``resume`` continues
-    from the first date of this period that has none. Starting over instead is just as safe, only slower.
+    Payloads are landed first if there is a ``source``. A date that fails does not stop the others, and every date
+    leaves a run record. ``resume`` continues from the first date of this period that has no outcome yet. Starting
+    over instead is just as safe, only slower.
     """
-    ledger = Table(
-        warehouse.root / "backfills" / f"{period.start}_{period.end}", OUTCOMES, partition_by=(_BATCH,)
-    )
+    ledger = Table(warehouse.root / "backfills" / f"{period.start}_{period.end}", OUTCOMES, ("processing_date",))
     first = _first_open_date(ledger, period) if resume else period.start
-    for step in Period(first, period.end).split(dates_per_step) if first else []:
-        if source:
-            land(warehouse, source, step, cities)
-        ledger.overwrite_partitions(_load_dates(warehouse, step, cities))
-        log.info("backfilled %s to %s", step.start, step.end)
-
-    refresh_catalog(warehouse)
-    stored = (
-        warehouse.spark.table(HOURLY_VIEW)
-        .where(during(period))
-        .groupBy(F.col("date").alias(_BATCH))
-        .agg(F.count("*").alias("stored_hours"))
-    )
-    return ledger.read().join(stored, _BATCH, "left").fillna(0)
+    for part in Period(first, period.end).split(dates_per_launch) if first else []:
+        runs = run_period(warehouse, source, part, cities).runs
+        ledger.overwrite_partitions(small_table(warehouse.spark, map(_outcome, runs), OUTCOMES))
 
+    by_date = warehouse.hourly.read().where(during(period)).groupBy(F.col("date").alias("processing_date"))
+    return ledger.read().join(by_date.agg(F.count("*").alias("stored_hours")), "processing_date", "left").fillna(0)
 
-def _first_open_date(ledger: Table, period: Period) -> dt.date | None:
-    recorded = {row[_BATCH] for row in ledger.read().select(_BATCH).collect()}
-    return next((date for date in period.dates() if date not in recorded), None)
 
+def import_runs(warehouse: Warehouse, job_runs: DataFrame) -> None:
+    """Add records that were kept elsewhere to the run history. Importing them again changes nothing."""
+    warehouse.runs.replace(job_runs.withColumn("launch", F.lit(0)).to(RUN_RECORDS), by=["run_id"])
+
+
+def recover(warehouse: Warehouse, source: ResponseSource, dates_per_launch: int = DATES_PER_LAUNCH) -> DataFrame:
+    """Work off the rerun plan: run each of its dates once more, for the cities that it lists.
+
+    Returns what became of each city-day of the plan, and whether the extended history still lists it.
+    """
+
+    def current_plan() -> DataFrame:
+        return rerun_plan(warehouse.runs.read()).select("city", F.col("processing_date").alias("date"), "skip_ingest")
 
-def _load_dates(warehouse: Warehouse, dates: Period, cities: Sequence[str] | None) -> DataFrame:
-    """Load each passing date's folder as a batch of its own. Where batches share a day, the last wins."""
-    gate = validate(warehouse, dates, cities).gate.withColumnRenamed("date", _BATCH)
-    passed = [row[_BATCH] for row in gate.where("passed").collect()]
-    files = warehouse.raw.read(dates).withColumn(_BATCH, raw_paths.folder_date())
-    elements = payload_elements(files.where(F.col(_BATCH).isin(passed)), _BATCH)
-    readings = materialize(readings_of(elements, _BATCH))
-    hours = materialize(build_hours(warehouse, readings, PAYLOAD_ORDER, batch_by=[_BATCH]))
+    plan = materialize(current_plan())
+    skips = dict(sorted(plan.groupBy("date").agg(F.bool_and("skip_ingest")).collect()))
+    outcomes = []
+    for first in range(0, len(skips) or 1, dates_per_launch):
+        dates = list(skips)[first : first + dates_per_launch]
+        job = DailyJob(_launch_after_history(warehouse, plan.where(F.col("date").isin(dates)), dates), source)
+        outcomes.append(job.execute([date for date in dates if not skips[date]]).outcomes())
 
-    last_batches = materialize(hours.groupBy(*DAY_KEY).agg(F.max(_BATCH).alias(_BATCH)))
-    store_days(warehouse, join_evenly(hours, last_batches, [*DAY_KEY, _BATCH], "left_semi"))
+    stored = warehouse.hourly.read_beside(plan.withColumns(date_fields(F.col("date"))))
     return (
-        gate.join(count_rows(readings, hours, _BATCH), _BATCH, "left")
-        .withColumn("status", F.when(F.col("passed"), SUCCEEDED).otherwise(FAILED))
-        .fillna(0)
+        reduce(DataFrame.unionByName, outcomes)
+        .join(stored.groupBy(*DAY_KEY).agg(F.count("*").alias("stored_hours")), DAY_KEY, "left")
+        .join(current_plan().withColumn("still_planned", F.lit(True)), DAY_KEY, "left")
+        .withColumnRenamed("date", "processing_date")
+        .select("city", "processing_date", "run_status", "landed", "valid", "stored_hours", "still_planned")
+        .fillna({"stored_hours": 0, "still_planned": False})
     )
+
+
+def _launch_after_history(warehouse: Warehouse, plan: DataFrame, dates: Sequence[dt.date]) -> Launch:
+    """A launch whose runs are the latest, even if a recorded one was started by a clock that ran ahead."""
+    latest_start, highest_id = warehouse.runs.read().agg(F.max("started_at"), F.max("run_id")).first()
+    return Launch(warehouse, plan, dates, follows=(latest_start or dt.datetime.min, highest_id or 0))
+
+
+def _outcome(run: Run) -> tuple:
+    loaded = (run.output(LOAD).get(name, 0) for name in ("rows_in", "hourly_rows", "daily_rows"))
+    return run.processing_date, run.status, run.output(VALIDATE).get("ok_cities", 0), *loaded
+
+
+def _first_open_date(ledger: Table, period: Period) -> dt.date | None:
+    recorded = {row.processing_date for row in ledger.read().select("processing_date").collect()}
+    return next((date for date in period if date not in recorded), None)

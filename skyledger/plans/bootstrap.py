@@ -29,7 +29,7 @@ def bootstrap(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count("*").alias("hourly_rows"),
-        exact.mean("temperature_c").alias("mean_temp"),
+        exact.large_mean("temperature_c").alias("mean_temp"),
     )
     daily = warehouse.spark.table(DAILY_VIEW).groupBy("city").agg(F.count("*").alias("daily_rows"))
     columns = ["city", "first_date", "last_date", "hourly_rows", "daily_rows", "mean_temp"]

@@ -1,76 +1,158 @@
-"""The daily job for one date: land, validate, load, publish, and leave a record of the run."""
+"""The daily job: land, validate, load, publish, and leave a record of the run.
+
+Any number of dates can go through those steps together, with the outcome of running them one after the other. The
+backfill and the recovery use that. Only the folders of the dates at hand are listed, read and written.
+"""
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from time import monotonic, sleep
-from typing import Any, NamedTuple
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import Period, during, utc_now, yesterday
-from skyledger.plans.landing import LANDED, Landing, land
-from skyledger.plans.loading import Load, load
-from skyledger.plans.validation import Validation, validate
-from skyledger.reports.runs import FAILED, INGEST, LOAD, REFRESH_CATALOG, SKIPPED, SUCCEEDED, VALIDATE
-from skyledger.schemas import JOB_RUNS
-from skyledger.sources.catalog import DAILY_VIEW, HOURLY_VIEW, refresh_catalog
+from skyledger.functions import raw_paths
+from skyledger.functions.calendar import Period, during, each_date, yesterday
+from skyledger.operators.days import DAY_KEY
+from skyledger.operators.hours import PAYLOAD_ORDER
+from skyledger.operators.joins import join_evenly
+from skyledger.operators.payloads import parse_files, payload_elements, readings_of
+from skyledger.operators.validation import check_expected_files
+from skyledger.plans.concurrency import run_together
+from skyledger.plans.landing import LANDED, land
+from skyledger.plans.launch import Counts, Launch, Run
+from skyledger.plans.loading import build_hours, count_rows, store_days
+from skyledger.reports.runs import INGEST, LOAD, REFRESH_CATALOG, VALIDATE
+from skyledger.schemas import BOOLEAN, DATE, INT, STRING, struct
+from skyledger.sources.catalog import refresh_catalog
 from skyledger.sources.literals import small_table
+from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ResponseSource
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import DAILY, HOURLY, Warehouse
 
 log = logging.getLogger(__name__)
 
-ATTEMPTS = 3
-
-# Stands in a run record's city list for "every station".
-ALL_STATIONS = "*"
-
+_BATCH = "folder_date"
+_CITY_DAYS = struct(city=STRING, date=DATE)
+_TABLE_ROWS = ("hourly_rows", "daily_rows")
 
-class Step(NamedTuple):
-    """The record of one step."""
 
-    step_name: str
-    status: str
-    attempts: int
-    duration_seconds: float
-    error_text: str | None = None
+class DailyJob:
+    """The four steps for the runs of a launch, whose plan also says for which city-days to ``skip_ingest``.
 
+    Afterwards ``landed`` has the city-days that it landed, and ``verdicts`` those that it checked.
+    """
 
-@dataclass
-class DailyRun:
-    """A run and what its steps produced; None for steps that failed or were not reached."""
-
-    processing_date: dt.date
-    cities: Sequence[str] | None
-    started_at: dt.datetime = field(default_factory=utc_now)
-    steps: list[Step] = field(default_factory=list)
-    landing: Landing | None = None
-    validation: Validation | None = None
-    load: Load | None = None
-    table_rows: dict[str, int] | None = None
+    def __init__(self, launch: Launch, source: ResponseSource | None):
+        self.launch, self._warehouse, self._source = launch, launch.warehouse, source
+        self.landed = small_table(launch.warehouse.spark, [], _CITY_DAYS)
+        self.verdicts = small_table(launch.warehouse.spark, [], struct(_CITY_DAYS, valid=BOOLEAN, records=INT))
+        self._parsed: dict[dt.date, DataFrame] = {}
+        self._growth: dict[dt.date, Counts] = {}
 
     @property
-    def status(self) -> str:
-        """``SUCCEEDED`` once the tables are published, else ``FAILED``."""
-        return FAILED if self.table_rows is None else SUCCEEDED
+    def runs(self) -> list[Run]:
+        """The runs, in the order of their dates."""
+        return list(self.launch.runs.values())
+
+    def execute(self, fetched_dates: Collection[dt.date]) -> "DailyJob":
+        """Run all dates, landing only for ``fetched_dates``. A date is loaded if at least one city is valid."""
+        launch = self.launch
+        skipping = [date for date in launch.runs if date not in fetched_dates]
+        launch.skip(INGEST, skipping)
+        landed = launch.step(INGEST, [date for date in launch.runs if date in fetched_dates], self._ingest)
+        checked = launch.step(VALIDATE, sorted(skipping + landed), self._validate)
+        passed = [date for date in checked if launch.runs[date].output(VALIDATE)["ok_cities"]]
+        launch.step(REFRESH_CATALOG, launch.step(LOAD, passed, self._load), self._publish)
+        launch.record(finished=True)
+        for run in self.runs:
+            log.info("run for %s %s: %s", run.processing_date, run.status, run.metrics)
+        return self
+
+    def outcomes(self) -> DataFrame:
+        """The plan's city-days with their ``run_status``, and whether they were ``landed`` and ``valid``."""
+        statuses = [(run.processing_date, run.status) for run in self.runs]
+        return (
+            self.launch.plan.select(*DAY_KEY)
+            .join(small_table(self._warehouse.spark, statuses, struct(date=DATE, run_status=STRING)), "date")
+            .join(self.landed.withColumn("landed", F.lit(True)), DAY_KEY, "left")
+            .join(self.verdicts, DAY_KEY, "left")
+            .fillna({"landed": False, "valid": False, "records": 0})
+        )
+
+    def _ingest(self, dates: Sequence[dt.date]) -> dict[dt.date, Counts]:
+        wanted = self._planned(dates).where(~F.col("skip_ingest")).select("city", F.col("date").alias("target_date"))
+        landing = land(self._warehouse, self._source, Period(dates[0], dates[-1]), None, wanted)
+        error = F.nullif(F.coalesce("last_error", "status", F.lit("no response")), F.lit(LANDED))
+        outcomes = wanted.join(landing.requests, wanted.columns, "left").join(landing.failures, wanted.columns, "left")
+        outcomes = materialize(outcomes.select("city", F.col("target_date").alias("date"), error.alias("error")))
+        counts = self._report_cities(INGEST, outcomes, dates)
+        self.landed = self.landed.unionByName(outcomes.where(F.col("error").isNull()).select(*DAY_KEY))
+        return counts
+
+    def _validate(self, dates: Sequence[dt.date]) -> dict[dt.date, Counts]:
+        parsed = materialize(parse_files(self._warehouse.raw.read(dates)).withColumn(_BATCH, raw_paths.folder_date()))
+        verdicts = self._warehouse.save_report("validation", check_expected_files(parsed, self._planned(dates)))
+        counts = self._report_cities(VALIDATE, verdicts.withColumn("error", F.nullif("errors", F.lit(""))), dates)
+        self._parsed |= dict.fromkeys(dates, parsed)
+        self.verdicts = self.verdicts.unionByName(verdicts.drop("errors"))
+        return counts
+
+    def _load(self, dates: Sequence[dt.date]) -> dict[dt.date, Counts]:
+        """Load each date's folder as a batch of its own. Where batches share a city-day, the last wins."""
+        warehouse, files = self._warehouse, reduce(DataFrame.unionByName, {self._parsed[date] for date in dates})
+        readings = readings_of(payload_elements(files.where(F.col(_BATCH).isin(dates)), _BATCH), _BATCH)
+        hours = latest = materialize(build_hours(warehouse, readings, PAYLOAD_ORDER, batch_by=[_BATCH]))
+        if len(self.runs) > 1:
+            self._growth = _by_date(_growth(warehouse, hours), dates) | self._growth
+            last_batches = materialize(hours.groupBy(*DAY_KEY).agg(F.max(_BATCH).alias(_BATCH)))
+            latest = join_evenly(hours, last_batches, [*DAY_KEY, _BATCH], "left_semi")
+        counts = count_rows(readings, hours, _BATCH).withColumnRenamed("rows_out", "hourly_rows")
+        jobs = {
+            "tables": partial(store_days, warehouse, latest),
+            "partitions": partial(self.launch.note, LOAD, _partitions(warehouse, hours)),
+            "counts": partial(_by_date, counts, dates),
+        }
+        return run_together(warehouse.spark, jobs)["counts"]
 
-    @property
-    def metrics(self) -> dict[str, float]:
-        """The numbers for monitoring, as :func:`skyledger.reports.runs.run_metrics` gives them later."""
+    def _publish(self, dates: Sequence[dt.date]) -> dict[dt.date, Counts]:
+        """Publish the tables. Their size after a date is today's, less what the later dates have added."""
+        warehouse = self._warehouse
+        refresh_catalog(warehouse)
+        totals = run_together(
+            warehouse.spark, dict(zip(_TABLE_ROWS, (warehouse.hourly.row_count, warehouse.daily.row_count)))
+        )
+        added = {date: growth for date, growth in self._growth.items() if self.launch.runs[date].output(LOAD)}
         return {
-            "success": int(self.status == SUCCEEDED),
-            "failure": int(self.status == FAILED),
-            "steps_run": len(self.steps),
-            "steps_failed": sum(step.status == FAILED for step in self.steps),
-            "duration_seconds": round(sum(step.duration_seconds for step in self.steps), 2),
+            date: {name: totals[name] - sum(added[later][name] for later in added if later > date) for name in totals}
+            for date in dates
         }
 
+    def _planned(self, dates: Sequence[dt.date]) -> DataFrame:
+        return self.launch.plan.where(F.col("date").isin(dates))
 
-class _StepFailed(Exception):
-    """A step has used up its attempts."""
+    def _report_cities(self, step: str, outcomes: DataFrame, dates: Sequence[dt.date]) -> dict[dt.date, Counts]:
+        """Note the cities that have an ``error``, and count them and the others."""
+        failed = outcomes.dropna(subset="error").withColumns({"subject": F.lit("city"), "name": F.col("city")})
+        counts = outcomes.groupBy("date").agg(
+            F.count_if(F.col("error").isNull()).alias("ok_cities"), F.count("error").alias("failed_cities")
+        )
+        jobs = {"failed": partial(self.launch.note, step, failed), "counts": partial(_by_date, counts, dates)}
+        return run_together(self._warehouse.spark, jobs)["counts"]
+
+
+def run_period(
+    warehouse: Warehouse,
+    source: ResponseSource | None,
+    period: Period,
+    cities: Sequence[str] | None = None,
+    first_wait_seconds: float = 2.0,
+) -> DailyJob:
+    """Run every date of ``period`` for ``cities``, by default all stations. Without a source nothing is landed."""
+    plan = warehouse.cities(cities).withColumns({"date": each_date(period), "skip_ingest": F.lit(source is None)})
+    launch = Launch(warehouse, plan, period.dates(), first_wait_seconds)
+    return DailyJob(launch, source).execute(period.dates() if source else [])
 
 
 def run_daily(
@@ -80,83 +162,48 @@ def run_daily(
     cities: Sequence[str] | None = None,
     skip_ingest: bool = False,
     first_wait_seconds: float = 2.0,
-) -> DailyRun:
-    """Process ``date``, by default yesterday. Nothing is loaded unless at least one city is valid.
-
-    The run is recorded when it starts and again when it ends, so one that is cut off shows as unfinished.
-    """
+) -> DailyJob:
+    """Process ``date``, by default yesterday. Nothing is loaded unless at least one city is valid."""
     if source is None and not skip_ingest:
         raise ValueError("a run needs a source of responses unless it skips the ingest")
-    run = DailyRun(date or yesterday(), cities)
-    day = Period.ending(run.processing_date)
-
-    def step(name: str, action: Callable[[], Any]) -> Any:
-        return _attempt(run.steps, name, action, first_wait_seconds)
-
-    def check() -> bool:
-        run.validation = validate(warehouse, day, cities)
-        return not run.validation.valid_cities.isEmpty()
-
-    def publish() -> dict[str, int]:
-        return dict(refresh_catalog(warehouse).select("table_name", "row_count").collect())
-
-    _record(warehouse, run, finished_at=None)
-    try:
-        if skip_ingest:
-            run.steps.append(Step(INGEST, SKIPPED, 0, 0.0))
-        else:
-            run.landing = step(INGEST, lambda: land(warehouse, source, day, cities))
-        if step(VALIDATE, check):
-            run.load = step(LOAD, lambda: load(warehouse, day))
-            run.table_rows = step(REFRESH_CATALOG, publish)
-    except _StepFailed:
-        log.exception("the run for %s stops", run.processing_date)
-    _record(warehouse, run, finished_at=utc_now())
-    log.info("run for %s %s: %s", run.processing_date, run.status, run.metrics)
-    return run
-
-
-def city_outcomes(warehouse: Warehouse, run: DailyRun) -> DataFrame:
-    """How far each city got in the run that has just ended, and what the tables now hold for it."""
-    if run.validation is None:
-        raise RuntimeError(f"the run stopped before any city was checked: {run.steps[-1].error_text}")
-    cities = run.validation.verdicts
-    landed = run.landing.requests.where(F.col("status") == LANDED) if run.landing else cities.limit(0)
-    if run.status == FAILED:
-        refresh_catalog(warehouse)
-    stored = warehouse.spark.table(HOURLY_VIEW).groupBy("city").agg(F.count("*").alias("hourly_rows"))
-    summaries = warehouse.spark.table(DAILY_VIEW).where(during(Period.ending(run.processing_date)))
+    day = Period.ending(date or yesterday())
+    return run_period(warehouse, None if skip_ingest else source, day, cities, first_wait_seconds)
+
+
+def city_outcomes(warehouse: Warehouse, job: DailyJob) -> DataFrame:
+    """How far each city got in the run of one date, and what the whole tables now hold for it."""
+    [run] = job.runs
+    stored = warehouse.hourly.read().groupBy("city").agg(F.count("*").alias("hourly_rows"))
+    summaries = warehouse.daily.read().where(during(Period.ending(run.processing_date)))
     return (
-        cities.join(landed.select("city", F.lit(True).alias("landed")), "city", "left")
+        job.outcomes()
         .join(stored, "city", "left")
-        .join(summaries, "city", "left")
-        .withColumn("run_status", F.lit(run.status))
+        .join(summaries, DAY_KEY, "left")
         .select("city", "run_status", "landed", "valid", "records", "hourly_rows", "avg_temp", "dominant_weather")
-        .fillna({"landed": False, "hourly_rows": 0})
+        .fillna({"hourly_rows": 0})
     )
 
 
-def _attempt(steps: list[Step], name: str, action: Callable[[], Any], wait_seconds: float) -> Any:
-    """Run ``action`` until it succeeds, waiting twice as long after each failure, and note the outcome."""
-    started = monotonic()
-    for attempt in range(1, ATTEMPTS + 1):
-        try:
-            result = action()
-        except Exception as error:
-            if attempt == ATTEMPTS:
-                text = f"{type(error).__name__}: {error}"
-                steps.append(Step(name, FAILED, attempt, round(monotonic() - started, 2), text))
-                raise _StepFailed(name) from error
-            log.warning("%s failed on attempt %d of %d: %s", name, attempt, ATTEMPTS, error)
-            sleep(wait_seconds)
-            wait_seconds *= 2
-        else:
-            steps.append(Step(name, SUCCEEDED, attempt, round(monotonic() - started, 2)))
-            return result
-
-
-def _record(warehouse: Warehouse, run: DailyRun, finished_at: dt.datetime | None) -> None:
-    run_id = round(run.started_at.timestamp() * 1_000_000)
-    cities = list(run.cities or [ALL_STATIONS])
-    record = (run_id, run.processing_date, cities, run.started_at, finished_at, run.steps)
-    warehouse.runs.overwrite_partitions(small_table(warehouse.spark, [record], JOB_RUNS))
+def _by_date(counts: DataFrame, dates: Sequence[dt.date]) -> dict[dt.date, Counts]:
+    """Rows of a date and some counts as a dictionary, with zeros for the ``dates`` that have no row."""
+    names = counts.columns[1:]
+    found = {date: dict(zip(names, values)) for date, *values in counts.collect()}
+    return {date: found.get(date, dict.fromkeys(names, 0)) for date in dates}
+
+
+def _growth(warehouse: Warehouse, hours: DataFrame) -> DataFrame:
+    """By how many rows each batch of ``hours`` will grow the two tables, if the batches are applied in order."""
+    arriving = hours.groupBy(*DAY_KEY, _BATCH).count()
+    stored = warehouse.hourly.read_beside(hours).groupBy(*DAY_KEY).count()
+    before = F.lag("count").over(Window.partitionBy(*DAY_KEY).orderBy(_BATCH))
+    changes = {"hourly_rows": F.col("count") - F.coalesce(before, F.lit(0)), "daily_rows": before.isNull().cast("int")}
+    versions = arriving.unionByName(stored, allowMissingColumns=True).withColumns(changes)
+    return versions.groupBy(_BATCH).agg(*(F.sum(name).alias(name) for name in _TABLE_ROWS))
+
+
+def _partitions(warehouse: Warehouse, hours: DataFrame) -> DataFrame:
+    """The partitions that each batch of ``hours`` goes to, once for either table."""
+    table = warehouse.daily
+    levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in table.partition_by]
+    written = table.placed(hours).select(F.col(_BATCH).alias("date"), F.concat_ws("/", *levels).alias("name"))
+    return written.distinct().withColumns({"subject": F.explode(F.lit([HOURLY, DAILY])), "error": F.lit(None)})

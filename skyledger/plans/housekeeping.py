@@ -1,4 +1,4 @@
-"""Quarantine and retention of raw files. Neither changes the raw zone that it reads."""
+"""Quarantine and retention of raw files."""
 
 import datetime as dt
 
@@ -9,7 +9,7 @@ from skyledger.functions import raw_paths
 from skyledger.functions.calendar import wall_clock
 from skyledger.operators.validation import faulty_files
 from skyledger.sources.folders import Folder
-from skyledger.sources.raw_folder import BundledRawFolder
+from skyledger.sources.raw_folder import RawFolder
 
 
 def quarantine(raw_files: DataFrame, folder: Folder) -> DataFrame:
@@ -17,22 +17,25 @@ def quarantine(raw_files: DataFrame, folder: Folder) -> DataFrame:
     return folder.save(faulty_files(raw_files)).drop("body")
 
 
-def apply_retention(raw_files: DataFrame, folder: Folder, now: dt.datetime, days: int = 90) -> DataFrame:
-    """Part the files that landed over ``days`` days before ``now`` (UTC) from the rest, and count both.
+def apply_retention(raw: RawFolder, folder: Folder, now: dt.datetime, days: int = 90) -> DataFrame:
+    """Take the files that landed over ``days`` days before ``now`` (UTC) out of the raw zone.
 
-    The new ``folder`` gets ``expired_paths``, a list for the storage's own batch deletion, and a ``raw/``
-    zone with only the kept files. Returns what each folder of the source loses and keeps.
+    The new ``folder`` first gets their ``expired_paths`` and ``folders``, what each folder of the zone loses and
+    keeps. The latter is returned. Folders that lose nothing are not touched.
     """
-    expired = F.col("landed_at") < wall_clock(now - dt.timedelta(days))
+    raw_files, deadline = raw.read(), now - dt.timedelta(days)
+    expired = F.col("landed_at") < wall_clock(deadline)
     (folder / "expired_paths").save(raw_files.where(expired).select("file_path"))
-    BundledRawFolder(folder).put(raw_files.where(~expired))
 
     def size_of(chosen: Column) -> Column:
         return F.sum(F.when(chosen, F.octet_length("body")).otherwise(0))
 
-    return raw_files.groupBy(raw_paths.parent_folder().alias("folder")).agg(
+    sizes = raw_files.groupBy(raw_paths.parent_folder().alias("folder")).agg(
         F.count_if(expired).alias("expired_files"),
         size_of(expired).alias("expired_bytes"),
         F.count_if(~expired).alias("kept_files"),
         size_of(~expired).alias("kept_bytes"),
     )
+    report = (folder / "folders").save(sizes)
+    raw.expire(deadline)
+    return report

@@ -13,7 +13,7 @@ from skyledger.operators.joins import join_evenly
 from skyledger.operators.responses import REQUEST_KEY, latest_usable
 from skyledger.reports.runs import fetch_failures
 from skyledger.sources.scratch import materialize
-from skyledger.sources.service import ResponseSource, from_archive, source_url
+from skyledger.sources.service import ResponseSource, Wanted, from_archive, source_url
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,31 +23,38 @@ LANDED, FAILED, UNKNOWN_CITY = "landed", "failed", "unknown city"
 
 @dataclass(frozen=True)
 class Landing:
-    """One row per city and date asked for, and how many of them have each status."""
+    """One row per city and date asked for, how many of them have each status, and why the failed ones did."""
 
     requests: DataFrame
     counts: dict[str, int]
+    failures: DataFrame
 
 
 def land(
-    warehouse: Warehouse, source: ResponseSource, period: Period, cities: Sequence[str] | None = None
+    warehouse: Warehouse,
+    source: ResponseSource,
+    period: Period,
+    cities: Sequence[str] | None = None,
+    pairs: DataFrame | None = None,
 ) -> Landing:
     """Land the latest usable answer for each station and date, replacing any earlier file of that name.
 
-    A city that fails or is not a station is reported, and does not hold up the others.
+    A city that fails or is not a station is reported, and does not hold up the others. ``pairs``, rows
+    of ``(city, target_date)``, narrows the requests down further.
     """
-    responses = source.responses(warehouse, period, cities)
+    responses = source.responses(warehouse, Wanted(period, cities, pairs))
     winners = latest_usable(responses).join(warehouse.stations, "city", "left_semi")
     files = materialize(_as_files(winners, source))
     warehouse.raw.put(files)
 
     requests = warehouse.save_report("landing", _outcomes(responses, files, warehouse.stations))
     counts = {LANDED: 0, FAILED: 0, UNKNOWN_CITY: 0} | dict(requests.groupBy("status").count().collect())
+    failures = fetch_failures(responses.limit(0))
     if counts[FAILED]:
         unlanded = join_evenly(responses, requests.where(F.col("status") == FAILED), REQUEST_KEY, "left_semi")
-        warehouse.save_report("fetch_failures", fetch_failures(unlanded))
+        failures = warehouse.save_report("fetch_failures", fetch_failures(unlanded))
     log.info("landing for %s to %s: %s", period.start, period.end, counts)
-    return Landing(requests, counts)
+    return Landing(requests, counts, failures)
 
 
 def _as_files(winners: DataFrame, source: ResponseSource) -> DataFrame:

@@ -6,28 +6,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.calendar import Period
+from skyledger.functions.calendar import Period, date_fields, date_of
+from skyledger.operators.days import with_feels_like
+from skyledger.operators.resampling import regular_hours
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.loading import import_history
 from skyledger.reports import activities, calendar, overview
 from skyledger.reports.filters import Selection
 from skyledger.reports.registry import find_report
-from skyledger.schemas import LONG, STRING, struct
+from skyledger.schemas import LONG, REGULAR_HOURS, STRING, struct
 from skyledger.sources.catalog import DAILY_VIEW, HOURLY_VIEW, refresh_catalog
 from skyledger.sources.exports import Export, export
 from skyledger.sources.folders import Folder, unique_name
+from skyledger.sources.generations import current_generation, new_generation
 from skyledger.sources.literals import small_table
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.scratch import materialize
+from skyledger.sources.table import Table
+from skyledger.sources.warehouse import BY_MONTH, Warehouse
 
-_COMPLETE = "_COMPLETE"
 
-
-def run_reports(root: Folder, requests: Mapping[str, Mapping[str, object]]) -> DataFrame:
+def run_reports(
+    root: Folder, requests: Mapping[str, Mapping[str, object]], sql_folder: Folder | None = None
+) -> DataFrame:
     """Run named reports, given as name and parameter values, each into a new folder of ``results/<name>/``.
 
     All names and parameters are checked before anything is written. Returns each report's row count.
+    ``sql_folder`` holds further reports as SQL files.
     """
-    results = {name: find_report(name).run(root.spark, values) for name, values in requests.items()}
+    results = {name: find_report(name, sql_folder).run(root.spark, values) for name, values in requests.items()}
     stores = {
         name: partial(_store, root / "results" / name / unique_name(), rows) for name, rows in results.items()
     }
@@ -35,9 +41,11 @@ def run_reports(root: Folder, requests: Mapping[str, Mapping[str, object]]) -> D
     return small_table(root.spark, counts.items(), struct(report=STRING, row_count=LONG))
 
 
-def export_report(root: Folder, name: str, file_format: str, values: Mapping[str, object]) -> Export:
+def export_report(
+    root: Folder, name: str, file_format: str, values: Mapping[str, object], sql_folder: Folder | None = None
+) -> Export:
     """Export one named report in its display order."""
-    return export(find_report(name).run_sorted(root.spark, values), root, name, file_format)
+    return export(find_report(name, sql_folder).run_sorted(root.spark, values), root, name, file_format)
 
 
 def export_explored(root: Folder, rows: DataFrame, granularity: str, period: Period, file_format: str) -> Export:
@@ -45,6 +53,13 @@ def export_explored(root: Folder, rows: DataFrame, granularity: str, period: Per
     return export(rows, root, f"{granularity}_{period.start}_{period.end}", file_format)
 
 
+def publish_regular_hours(root: Folder, hours: DataFrame) -> DataFrame:
+    """Store clean ``hours`` as the table ``regular_hourly/``, with 24 rows per city-day, and read it back."""
+    table = Table(root / "regular_hourly", REGULAR_HOURS, BY_MONTH, ("city", "ts"))
+    table.overwrite_partitions(materialize(regular_hours(hours)).withColumns(date_fields(date_of("ts"))))
+    return table.read().drop(*BY_MONTH)
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """The stored datasets behind the overview, calendar and day pages.
@@ -71,34 +86,30 @@ class Dashboard:
         days, hours = spark.table(DAILY_VIEW), spark.table(HOURLY_VIEW)
         kpi_selection = replace(selection, period=kpi_period or selection.period)
         datasets = {
-            "overview_kpis": lambda: overview.kpis(days, hours, kpi_selection),
+            "overview_kpis": lambda: overview.kpis(with_feels_like(days, hours), kpi_selection),
             "temperature_series": lambda: overview.temperature_series(days, stations, selection),
             "weather_share": lambda: overview.weather_share(days, selection, focus),
             "precip_per_city": lambda: overview.precipitation_per_city(days, stations, selection),
             "avg_temp_per_city": lambda: overview.temperature_per_city(days, stations, selection),
             "wind_share": lambda: overview.wind_share(hours, selection),
             "top_days_table": lambda: overview.top_days_table(days, stations, selection),
-            "calendar_month": lambda: calendar.calendar_days(days, hours),
+            "calendar_month": lambda: calendar.calendar_days(with_feels_like(days, hours)),
             "month_kpis": lambda: calendar.month_kpis(days),
             "calendar_grid": lambda: calendar.month_grids(days),
             "day_insights": lambda: calendar.day_sheets(days, hours, stations, calendar.latest_date(days)),
             "activity_scores": lambda: activities.scores(days),
         }
-        generation = self._folder / unique_name()
 
-        def build(name: str) -> int:
-            return _store(generation / name, datasets[name]())
+        def build(folder: Folder, name: str) -> int:
+            return _store(folder / name, datasets[name]())
 
-        counts = run_together(spark, {name: partial(build, name) for name in datasets})
-        generation.mark(_COMPLETE)
+        with new_generation(self._folder) as generation:
+            counts = run_together(spark, {name: partial(build, generation, name) for name in datasets})
         return small_table(spark, counts.items(), struct(dataset=STRING, row_count=LONG))
 
     def read(self, dataset: str) -> DataFrame:
         """The current rows of one dataset."""
-        for name in reversed(self._folder.names()):
-            if (self._folder / name).has(_COMPLETE):
-                return self.warehouse.spark.read.parquet((self._folder / name / dataset).path)
-        raise LookupError("the dashboard has not been refreshed yet")
+        return self.warehouse.spark.read.parquet((current_generation(self._folder) / dataset).path)
 
     @property
     def _folder(self) -> Folder:

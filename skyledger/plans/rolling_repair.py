@@ -1,51 +1,45 @@
 """Stored rolling means that stay right when days arrive late or are corrected."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import date_fields, date_of
+from skyledger.functions.calendar import date_of
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.joins import join_evenly
-from skyledger.operators.temperature_context import days_to_recompute, rolling_rows
-from skyledger.schemas import DATE, DOUBLE, INT, STRING, WALL_CLOCK, struct
+from skyledger.operators.temperature_context import days_to_recompute, reachable_rows, with_rolling_means
+from skyledger.plans.concurrency import run_together
+from skyledger.schemas import DATE, DOUBLE, INT, LONG, STRING, WALL_CLOCK, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import materialize
-from skyledger.sources.table import Table
-from skyledger.sources.warehouse import BY_DATE
+from skyledger.sources.table import BUCKET, Sharding, Table
 
 _MEAN = "temp_rolling_avg_24h"
-_INPUT = ["city", "date", "ts", "copy_no", "temperature_c"]
-_STATE = struct(
-    city=STRING,
-    date=DATE,
-    year=INT,
-    month=INT,
-    ts=WALL_CLOCK,
-    copy_no=INT,
-    temperature_c=DOUBLE,
-    temp_rolling_avg_24h=DOUBLE,
-)
+_INPUT = struct(city=STRING, date=DATE, ts=WALL_CLOCK, copy_no=INT, temperature_c=DOUBLE)
+_DAY_SIZES = struct(city=STRING, date=DATE, rows=LONG)
 
 
 class RollingMeans:
-    """Hours with their rolling mean, in a folder per day and sorted by city. A city-day is replaced as one.
+    """Hours with their rolling mean, in a folder per bucket of cities and day. A city-day is replaced as one.
 
-    It also holds the duplicates that later windows count (``copy_no`` above 0), so a repair needs nothing
-    but this table and the new readings.
+    It also holds the duplicates that later windows count (``copy_no`` above 0), and an index of rows per city-day.
+    So a repair needs nothing but the new readings, and opens only the days around theirs in their own buckets.
     """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = BY_DATE):
-        self._table = Table(folder, _STATE, partition_by, sort_by=("city", "ts"))
+    def __init__(self, folder: Folder, sharding: Sharding = Sharding()):
+        state = struct(_INPUT, **{_MEAN: DOUBLE})
+        self._hours = Table(folder / "hours", state, (BUCKET, "date"), ("city", "ts"), sharding=sharding)
+        self._day_sizes = Table(folder / "day_sizes", _DAY_SIZES, (BUCKET,), DAY_KEY, sharding=sharding)
 
     def read(self) -> DataFrame:
         """One row per city and time."""
-        return self._table.read().where(F.col("copy_no") == 0).select("city", "ts", "temperature_c", _MEAN)
+        return self._hours.read().where(F.col("copy_no") == 0).select("city", "ts", "temperature_c", _MEAN)
 
     def build(self, readings: DataFrame, order: Sequence[str]) -> None:
         """Store the means of a whole history."""
-        self._table.replace(_dated(rolling_rows(readings, order)), DAY_KEY)
+        self._store(materialize(_with_means(_reachable(readings, order))))
 
     def repair(self, readings: DataFrame, order: Sequence[str]) -> DataFrame:
         """Let ``readings`` replace their city-days, and rewrite the following days whose windows reach them.
@@ -53,27 +47,37 @@ class RollingMeans:
         Afterwards the table equals a full rebuild. Returns the hours outside the replaced days whose mean
         has changed, with ``old_avg`` and ``new_avg``.
         """
-        self._table.recover()
-        temperatures = materialize(readings.select("city", "ts", "temperature_c", *order))
-        new = materialize(_dated(rolling_rows(temperatures, order)).select(*_INPUT, F.lit(True).alias("touched")))
-        stored = self._table.read().select(*_INPUT, F.lit(False).alias("touched"), F.col(_MEAN).alias("old_avg"))
-        days = materialize(days_to_recompute(_day_sizes(stored, new)))
-
-        surroundings = join_evenly(stored, days.where(~F.col("touched")), DAY_KEY, "left_semi")
-        rows = materialize(surroundings).unionByName(new, allowMissingColumns=True)
-        recomputed = materialize(_dated(rolling_rows(rows, order=["copy_no"])))
-        repaired = join_evenly(recomputed, days.where("affected"), DAY_KEY, "left_semi")
-        self._table.replace(repaired, DAY_KEY)
+        new = _reachable(readings, order).withColumn("touched", F.lit(True))
+        arrived = _sizes(new).withColumn("touched", F.lit(True))
+        known = self._day_sizes.read_beside(new).join(arrived, "city", "left_semi").join(arrived, DAY_KEY, "left_anti")
+        days = materialize(days_to_recompute(known.withColumn("touched", F.lit(False)).unionByName(arrived)))
+
+        around = days.where(~F.col("touched"))
+        surroundings = join_evenly(self._hours.read_beside(around), around, DAY_KEY, "left_semi")
+        stored = surroundings.withColumnRenamed(_MEAN, "old_avg").withColumn("touched", F.lit(False))
+        recomputed = _with_means(materialize(stored).unionByName(new, allowMissingColumns=True))
+        repaired = join_evenly(materialize(recomputed), days.where("affected"), DAY_KEY, "left_semi")
+        self._store(repaired)
 
         changed = F.col("is_kept") & ~F.col("touched") & ~F.col("old_avg").eqNullSafe(F.col(_MEAN))
         return repaired.where(changed).select("city", "ts", "old_avg", F.col(_MEAN).alias("new_avg"))
 
+    def _store(self, rows: DataFrame) -> None:
+        writes = {
+            "hours": partial(self._hours.replace, rows, DAY_KEY),
+            "day_sizes": partial(self._day_sizes.replace, _sizes(rows), DAY_KEY),
+        }
+        run_together(rows.sparkSession, writes)
 
-def _day_sizes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows per day that the cities in ``new`` have once its days have replaced the stored ones."""
-    before, arrived = (rows.groupBy(*DAY_KEY, "touched").agg(F.count("*").alias("rows")) for rows in (stored, new))
-    return before.join(arrived, "city", "left_semi").join(arrived, DAY_KEY, "left_anti").unionByName(arrived)
 
+def _reachable(readings: DataFrame, order: Sequence[str]) -> DataFrame:
+    rows = reachable_rows(readings.select("city", "ts", "temperature_c", *order), order)
+    return materialize(rows.withColumn("date", date_of("ts")).select(*_INPUT.names))
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(date_fields(date_of("ts")))
+
+def _with_means(rows: DataFrame) -> DataFrame:
+    return with_rolling_means(rows.withColumn("is_kept", F.col("copy_no") == 0))
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"))

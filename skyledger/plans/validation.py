@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.calendar import Period
+from skyledger.functions.calendar import Period, each_date
 from skyledger.operators.validation import check_expected_files, gate, valid_cities
 from skyledger.sources.warehouse import Warehouse
 
@@ -21,7 +21,8 @@ class Validation:
 
 def validate(warehouse: Warehouse, period: Period, cities: Sequence[str] | None = None) -> Validation:
     """Check the file of each chosen city, by default each station, for each date, and keep the reports."""
-    checked = check_expected_files(warehouse.raw.read(period), warehouse.cities(cities), period)
+    expected = warehouse.cities(cities).withColumn("date", each_date(period))
+    checked = check_expected_files(warehouse.raw.read(period), expected)
     verdicts = warehouse.save_report("validation", checked)
     valid = warehouse.save_report("valid_cities", valid_cities(verdicts))
     return Validation(verdicts, valid, gate(verdicts, period))

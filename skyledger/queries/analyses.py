@@ -6,7 +6,7 @@ from skyledger.models import day_types, feels_like, forecasts, seasonal_curve, w
 from skyledger.operators.neighbours import Neighbourhoods
 from skyledger.queries.parameters import AS_OF, MODEL_CUTOFF
 from skyledger.queries.snapshot import Snapshot
-from skyledger.reports import calendar, climate, extremes, named, regional
+from skyledger.reports import climate, extremes, named, regional
 from skyledger.sources.scratch import new_output_folder
 
 
@@ -81,7 +81,6 @@ def forecast_next_day_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tomorrow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's mean temperature and chance of rain for the day after the latest date with data."""
-    data = Snapshot(spark, data_dir)
-    today = calendar.latest_date(data.reading_dates)
-    return forecasts.outlook(data.measured_hours, today, new_output_folder(spark, "outlook"))
+    """Each station's mean temperature and chance of rain for the day after the history, or why it has none."""
+    data, folder = Snapshot(spark, data_dir), new_output_folder(spark, "outlook")
+    return forecasts.outlook(data.measured_hours, data.stations, LAST_HISTORY_DATE, folder)

@@ -32,7 +32,7 @@ def available_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations' seven indicators for the last thirty days, the thirty before, and their change."""
     data = Snapshot(spark, data_dir)
-    return overview.kpis(data.days, data.measured_hours, Selection(INDICATOR_PERIOD, data.stations))
+    return overview.kpis(data.days_with_feels_like, Selection(INDICATOR_PERIOD, data.stations))
 
 
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,7 @@ def top_days_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar's daily rows for every city and month."""
-    data = Snapshot(spark, data_dir)
-    return calendar.calendar_days(data.days, data.measured_hours)
+    return calendar.calendar_days(Snapshot(spark, data_dir).days_with_feels_like)
 
 
 def month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +169,7 @@ def period_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's indicators for every saved filter set."""
     data = Snapshot(spark, data_dir)
-    return selections.kpis(_resolved_selections(data), data.days, data.measured_hours, data.weather_codes)
+    return selections.kpis(_resolved_selections(data), data.days_with_feels_like)
 
 
 def selection_top_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import hours, payloads
-from skyledger.operators.temperature_context import hours_with_context
+from skyledger.operators.temperature_context import hours_with_anomaly, hours_with_context
+from skyledger.plans.publishing import publish_regular_hours
 from skyledger.queries.snapshot import Snapshot
 from skyledger.schemas import MEASUREMENTS
+from skyledger.sources.scratch import new_output_folder
 
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +28,13 @@ def hourly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temp_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's mean temperature over its city's last 24 readings."""
-    return _temperature_with(Snapshot(spark, data_dir), "temp_rolling_avg_24h")
+    rows = hours_with_context(_temperatures(spark, data_dir), hours.HISTORY_ORDER)
+    return rows.select("city", "ts", "temperature_c", "temp_rolling_avg_24h")
 
 
 def temp_day_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's temperature minus the mean of its city and day."""
-    return _temperature_with(Snapshot(spark, data_dir), "temp_anomaly")
+    return hours_with_anomaly(_temperatures(spark, data_dir), hours.HISTORY_ORDER).drop(*hours.HISTORY_ORDER)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,10 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).days
 
 
-def _temperature_with(data: Snapshot, context: str) -> DataFrame:
-    temperatures = data.readings.select("city", "ts", "temperature_c", *hours.HISTORY_ORDER)
-    return hours_with_context(temperatures, hours.HISTORY_ORDER).select("city", "ts", "temperature_c", context)
+def regular_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with exactly 24 rows per city-day, short holes bridged in time."""
+    return publish_regular_hours(new_output_folder(spark, "series"), Snapshot(spark, data_dir).measured_hours)
+
+
+def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Snapshot(spark, data_dir).readings.select("city", "ts", "temperature_c", *hours.HISTORY_ORDER)

@@ -11,18 +11,22 @@ from skyledger.functions.calendar import Period
 from skyledger.operators.hours import HISTORY_ORDER, PAYLOAD_ORDER
 from skyledger.operators.payloads import flatten_payloads
 from skyledger.plans import housekeeping, loading
-from skyledger.plans.backfill import backfill
+from skyledger.plans.backfill import backfill, import_runs, recover
 from skyledger.plans.bootstrap import bootstrap
-from skyledger.plans.daily_run import city_outcomes, run_daily
+from skyledger.plans.daily_run import city_outcomes, run_daily, run_period
 from skyledger.plans.landing import land
 from skyledger.plans.rolling_repair import RollingMeans
+from skyledger.plans.screening import Screening
 from skyledger.plans.validation import validate
-from skyledger.queries.parameters import AS_OF, LANDING_PERIOD, RELOAD_PERIOD, RETENTION_TIME
+from skyledger.queries.parameters import AS_OF, AUDITED_PERIOD, LANDING_PERIOD, RELOAD_PERIOD, RETENTION_TIME
 from skyledger.queries.snapshot import Snapshot
+from skyledger.reports.runs import audit_trail
 from skyledger.schemas import HOURLY_FACT
 from skyledger.sources.catalog import refresh_catalog
-from skyledger.sources.scratch import new_output_folder
+from skyledger.sources.raw_folder import BundledRawFolder
+from skyledger.sources.scratch import materialize, new_output_folder
 from skyledger.sources.service import RecordedResponses
+from skyledger.sources.table import Sharding, buckets_for
 from skyledger.sources.warehouse import BY_DATE
 
 
@@ -75,6 +79,28 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(Snapshot(spark, data_dir).landed_warehouse(partition_by=BY_DATE), LANDING_PERIOD)
 
 
+def recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the failed and cut-off days of the run history again, and tell what became of each city-day."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.landed_warehouse(partition_by=BY_DATE)
+    import_runs(warehouse, data.job_runs)
+    return recover(warehouse, RecordedResponses(data.fetch_responses))
+
+
+def run_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for five weeks of dates, and read from the records what each step did."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.empty_warehouse(partition_by=BY_DATE)
+    run_period(warehouse, RecordedResponses(data.fetch_responses), AUDITED_PERIOD)
+    return audit_trail(warehouse.runs.read())
+
+
+def sensor_screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine stuck and drifting values, and give the daily summary without them."""
+    data = Snapshot(spark, data_dir)
+    return Screening(data.empty_warehouse()).run(data.pooled_hours)
+
+
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last thirty days over the raw zone, load all of it and sum up each city."""
     data = Snapshot(spark, data_dir)
@@ -101,9 +127,9 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw files into the history's rolling means, and list the other hours whose mean changes."""
     data = Snapshot(spark, data_dir)
-    means = RollingMeans(new_output_folder(spark, "rolling_means"))
+    means = RollingMeans(new_output_folder(spark, "rolling_means"), Sharding(buckets_for(data.city_count)))
     means.build(data.readings, HISTORY_ORDER)
-    return means.repair(flatten_payloads(data.raw_files), PAYLOAD_ORDER)
+    return means.repair(materialize(flatten_payloads(data.raw_files)), PAYLOAD_ORDER)
 
 
 def raw_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +140,6 @@ def raw_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the lifetime of raw files and report what each folder loses and keeps."""
     folder = new_output_folder(spark, "retention")
-    return housekeeping.apply_retention(Snapshot(spark, data_dir).raw_files, folder, RETENTION_TIME)
+    raw = BundledRawFolder(folder)
+    raw.put(Snapshot(spark, data_dir).raw_files)
+    return housekeeping.apply_retention(raw, folder, RETENTION_TIME)

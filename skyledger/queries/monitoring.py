@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries.parameters import LAST_HISTORY_DATE
+from skyledger.functions.weather import MEASURES
+from skyledger.queries.parameters import FRESHNESS_DATE, LAST_HISTORY_DATE
 from skyledger.queries.snapshot import Snapshot
-from skyledger.reports import quality, runs
+from skyledger.reports import quality, runs, sensors
+from skyledger.sources.scratch import materialize
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,17 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.distinct_coverage(Snapshot(spark, data_dir).readings)
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of six hours or more in which a measure does not change at all."""
+    return sensors.stuck_runs(materialize(Snapshot(spark, data_dir).pooled_hours.select("city", "ts", *MEASURES)))
+
+
+def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's latest reading lags behind the newest date."""
+    data = Snapshot(spark, data_dir)
+    return sensors.station_freshness(data.pooled_hours, data.stations, FRESHNESS_DATE)
+
+
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily run's outcome and monitoring numbers."""
     return runs.run_metrics(Snapshot(spark, data_dir).job_runs)

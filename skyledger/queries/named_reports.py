@@ -2,22 +2,30 @@
 
 import datetime as dt
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.days import daily_summary
 from skyledger.plans.publishing import export_report, run_reports
-from skyledger.queries.parameters import AS_OF, EXPORTED_CITY, REPORT_VALUES
+from skyledger.queries.parameters import AS_OF, DEGREE_DAY_BASE, EXPORTED_CITY, REPORT_VALUES
 from skyledger.queries.snapshot import Snapshot
 from skyledger.reports import named
-from skyledger.reports.registry import report_names
+from skyledger.reports.registry import find_report, report_names
 from skyledger.sources.catalog import publish, run_select
+from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import materialize, new_output_folder
 
+# The hours are summed before the join, so that a crowded city-day cannot fill one task.
 WEATHER_OF_WET_DAYS = """
     SELECT city, weather_category,
-           count(*) AS hours, count(DISTINCT date) AS wet_days, avg(temperature_c) AS mean_temp
-    FROM weather_hourly JOIN daily_summary USING (city, date)
+           sum(hours) AS hours, count(*) AS wet_days, try_divide(sum(temp_sum), sum(temp_count)) AS mean_temp
+    FROM (
+        SELECT city, date, weather_category,
+               count(*) AS hours, sum(temperature_c) AS temp_sum, count(temperature_c) AS temp_count
+        FROM weather_hourly
+        GROUP BY city, date, weather_category
+    ) JOIN daily_summary USING (city, date)
     WHERE date >= ? AND total_precipitation > ?
     GROUP BY city, weather_category
 """
@@ -40,7 +48,8 @@ def calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mean temperatures of four cities side by side."""
-    return _run(named.city_comparison, Snapshot(spark, data_dir).measured_days)
+    data = Snapshot(spark, data_dir)
+    return _run(named.city_comparison, data.measured_days, data.reading_dates)
 
 
 def weather_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +113,13 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_select(spark, WEATHER_OF_WET_DAYS, [dt.date(AS_OF.year, 1, 1), 10])
 
 
-def _run(report: Callable[..., DataFrame], facts: DataFrame) -> DataFrame:
-    return report(facts, **REPORT_VALUES[report.__name__])
+def sql_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heating and cooling degree days, from a report that is a SQL file in a user's folder."""
+    data = Snapshot(spark, data_dir)
+    publish(data.hourly_fact, data.days)
+    folder = Folder(spark, f"file:{files(__package__)}") / "user_reports"
+    return find_report("degree_days", folder).run(spark, {"base": DEGREE_DAY_BASE})
+
+
+def _run(report: Callable[..., DataFrame], *facts: DataFrame) -> DataFrame:
+    return report(*facts, **REPORT_VALUES[report.__name__])

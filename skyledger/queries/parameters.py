@@ -9,6 +9,8 @@ LAST_HISTORY_DATE = dt.date(2024, 10, 31)
 
 LANDING_PERIOD = Period.ending(dt.date(2024, 11, 7), days=30)
 RELOAD_PERIOD = Period.ending(AS_OF, days=7)
+AUDITED_PERIOD = Period(dt.date(2024, 10, 1), LANDING_PERIOD.end)
+FRESHNESS_DATE = dt.date(2024, 11, 22)
 RETENTION_TIME = dt.datetime(2024, 11, 8)
 
 DASHBOARD_PERIOD = Period(dt.date(2022, 10, 1), LAST_HISTORY_DATE)
@@ -19,7 +21,10 @@ FOCUSED_WEATHER = "Mostly bright"
 
 MODEL_CUTOFF = dt.date(2024, 10, 15)
 ALERTS_SINCE = dt.date(2024, 1, 1)
+# A replayed batch spans months of readings, where a live one spans a day or two.
+REPLAY_PERIOD_DAYS = 32
 
+DEGREE_DAY_BASE = 18
 EXPORTED_CITY = "ostrevin"
 REPORT_VALUES = {
     "temperature_trend": {"as_of": AS_OF},

@@ -3,12 +3,13 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.functions.calendar import date_fields, date_of
-from skyledger.operators.days import daily_measures, daily_summary
-from skyledger.operators.hours import clean_hours, with_derived, with_place, with_weather
+from skyledger.operators.days import daily_measures, daily_summary, daily_summary_and_feels_like
+from skyledger.operators.hours import clean_hours, pooled_hours, with_derived, with_place, with_weather
 from skyledger.sources.scratch import new_output_folder
 from skyledger.sources.warehouse import Warehouse
 
@@ -27,6 +28,7 @@ class Snapshot:
     """
 
     readings = _table("readings", schemas.READINGS)
+    recent_readings = _table("recent_readings", schemas.RECENT_READINGS)
     raw_files = _table("raw_files", schemas.RAW_FILES)
     fetch_responses = _table("fetch_responses", schemas.FETCH_RESPONSES)
     stations = _table("stations", schemas.STATIONS)
@@ -38,6 +40,11 @@ class Snapshot:
         self.spark = spark
         self.folder = folder
 
+    @cached_property
+    def city_count(self) -> int:
+        """About how many cities have readings."""
+        return self.readings.agg(F.approx_count_distinct("city")).first()[0]
+
     @cached_property
     def reading_dates(self) -> DataFrame:
         """The city and date of every reading, for questions that repeats cannot change."""
@@ -68,6 +75,16 @@ class Snapshot:
         """The whole daily fact."""
         return daily_summary(self.hours)
 
+    @cached_property
+    def days_with_feels_like(self) -> DataFrame:
+        """:attr:`days` with the feels-like totals, from the same pass over the readings."""
+        return daily_summary_and_feels_like(self.hours)
+
+    @cached_property
+    def pooled_hours(self) -> DataFrame:
+        """The clean hours of the history, continued by the recent readings."""
+        return pooled_hours(self.readings, self.recent_readings)
+
     def empty_warehouse(self, **layout) -> Warehouse:
         """A new warehouse in the shared scratch space, with this snapshot's stations and weather codes."""
         return Warehouse(new_output_folder(self.spark, "warehouse"), self.stations, self.weather_codes, **layout)

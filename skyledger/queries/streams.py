@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries.parameters import ALERTS_SINCE
+from skyledger.queries.parameters import ALERTS_SINCE, REPLAY_PERIOD_DAYS
 from skyledger.queries.snapshot import Snapshot
 from skyledger.schemas import HOURLY_WITH_CONTEXT
 from skyledger.sources.scratch import new_output_folder
+from skyledger.sources.table import Sharding, buckets_for
 from skyledger.sources.warehouse import BY_DATE
 from skyledger.streaming.alerts import AnomalyAlertStream
 from skyledger.streaming.daily import DailySummaryStream
@@ -21,7 +22,8 @@ def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table, kept current as raw files land."""
     data = Snapshot(spark, data_dir)
     warehouse = data.empty_warehouse(partition_by=BY_DATE, hourly_schema=HOURLY_WITH_CONTEXT)
-    return _replay_raw_files(data, LoadStream(warehouse.root / "streams" / "load", warehouse))
+    sharding = warehouse.sharding._replace(days=REPLAY_PERIOD_DAYS)
+    return _replay_raw_files(data, LoadStream(warehouse.root / "streams" / "load", warehouse, sharding))
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,30 +35,34 @@ def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current through late and repeated readings."""
     data = Snapshot(spark, data_dir)
-    job = DailySummaryStream(new_output_folder(spark, "daily_stream"), data.weather_codes)
+    job = DailySummaryStream(new_output_folder(spark, "daily_stream"), data.weather_codes, _sharding(data))
     return _replay_readings(data, job)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest weather, unaffected by late readings."""
     data = Snapshot(spark, data_dir)
-    job = LatestConditionsStream(new_output_folder(spark, "conditions_stream"), data.weather_codes)
+    job = LatestConditionsStream(new_output_folder(spark, "conditions_stream"), data.weather_codes, _sharding(data))
     return _replay_readings(data, job)
 
 
 def stream_extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's episodes of extreme weather, which late readings extend or join."""
-    job = EpisodeStream(new_output_folder(spark, "episode_stream"))
-    return _replay_readings(Snapshot(spark, data_dir), job)
+    data = Snapshot(spark, data_dir)
+    return _replay_readings(data, EpisodeStream(new_output_folder(spark, "episode_stream"), _sharding(data)))
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's readings that are ten degrees or more from the norm of their city, month and hour."""
-    data = Snapshot(spark, data_dir)
-    job = AnomalyAlertStream(new_output_folder(spark, "alert_stream"), data.measured_hours, ALERTS_SINCE)
+    data, folder = Snapshot(spark, data_dir), new_output_folder(spark, "alert_stream")
+    job = AnomalyAlertStream(folder, data.measured_hours, ALERTS_SINCE, sharding=_sharding(data))
     return _replay_readings(data, job)
 
 
+def _sharding(data: Snapshot) -> Sharding:
+    return Sharding(buckets_for(data.city_count), REPLAY_PERIOD_DAYS)
+
+
 def _replay_readings(data: Snapshot, job: StreamJob) -> DataFrame:
     return Inbox.of_readings(job.folder / "inbox").replay(data.readings, job)
 

@@ -36,6 +36,14 @@ def test_from_landing_to_exports(run):
     assert download["rows"] == 3 and "daily_2024-04-01_2024-04-03" in download["path"]
     assert "|cluj|Spring|72 " in run("analyse percentiles")
     assert "SUCCEEDED" in run("runs metrics")
+    assert "RefreshCatalog" in run("runs steps")
+    assert "cluj" not in run("recover")
+    assert run("month cluj --date 2024-04-20").count("|cluj") == 3 + 1
+    assert run("day cluj --date 2024-04-02").count("|cluj") == 24 + 6
+    assert "old_avg" in run("repair --date 2024-04-02")
+    assert json.loads(run("resample"))["rows"] == 72
+    assert "|weather_hourly|2024|4    |true  |72 " in run("compact")
+    assert run("screen").count("|cluj") == 3
     assert "day=03" in run("retention")
     assert "cluj" not in run("quarantine")
 

@@ -3,7 +3,9 @@
 import datetime as dt
 import io
 import json
+import os
 from dataclasses import replace
+from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
@@ -11,22 +13,13 @@ from urllib.response import addinfourl
 import pytest
 
 from skyledger.functions.calendar import Period
-from skyledger.plans import backfill as backfill_job
-from skyledger.plans import daily_run, housekeeping
+from skyledger.plans import housekeeping
 from skyledger.plans.landing import land
 from skyledger.plans.loading import load
 from skyledger.plans.validation import validate
-from skyledger.reports.runs import rerun_plan, run_metrics
-from skyledger.schemas import FETCH_RESPONSES
-from skyledger.sources.literals import small_table
-from skyledger.sources.raw_folder import BundledRawFolder
-from skyledger.sources.service import RecordedResponses, WeatherService, http_get
-from tests.support import assert_same_rows, at, day, path_of, payload, raw_files, tuples
-
-
-def answers(spark, bodies):
-    rows = [(number, city, day(1), at(2, 6), 200, body) for number, (city, body) in enumerate(bodies.items())]
-    return RecordedResponses(small_table(spark, rows, FETCH_RESPONSES))
+from skyledger.sources.service import WeatherService, http_get
+from skyledger.sources.warehouse import BY_CITY_AND_MONTH, BY_DATE
+from tests.support import assert_same_rows, at, data_files, day, path_of, payload, raw_files, tuples
 
 
 def test_a_load_reports_what_it_did(spark, warehouse):
@@ -60,6 +53,29 @@ def test_reloading_a_day_leaves_its_neighbour_alone(spark, warehouse):
     assert_same_rows(warehouse.daily.read().select("date", "avg_temp"), [(day(1), 3.0), (day(2), 10.0)])
 
 
+def test_correcting_a_city_day_rewrites_only_its_bucket_of_that_date(spark, warehouse):
+    warehouse = replace(warehouse, partition_by=BY_DATE, buckets=64)
+    bodies = {path_of(city, day(n)): payload(day(n)) for city in ("cluj", "brasov") for n in (1, 2)}
+    warehouse.raw.put(raw_files(spark, bodies | {path_of("cluj", day(3)): payload(day(1), [3.0] * 24)}))
+    load(warehouse, Period(day(1), day(2)))
+    before = data_files(warehouse.root.path)
+    load(replace(warehouse, partition_by=None, buckets=2), Period.ending(day(3)))
+
+    for table, rows in ((warehouse.hourly, 24), (warehouse.daily, 1)):
+        files = data_files(table.folder.path)
+        assert spark.read.parquet(*(str(file) for file in files if file not in before)).count() == rows
+        assert table.read().count() == 4 * rows
+    with pytest.raises(ValueError, match="partitioned by year, month, date"):
+        load(replace(warehouse, partition_by=BY_CITY_AND_MONTH))
+
+
+def test_an_empty_loose_file_is_invalid_and_not_missing(spark, warehouse):
+    warehouse = replace(warehouse, loose_files=True)
+    warehouse.raw.put(raw_files(spark, {path_of("cluj", day(1)): ""}))
+    assert validate(warehouse, Period.ending(day(1)), ["cluj"]).verdicts.first().errors == "invalid JSON"
+    assert_same_rows(load(warehouse).malformed_files, [(path_of("cluj", day(1)),)])
+
+
 def test_nothing_to_load_is_no_error(warehouse):
     assert set(load(warehouse).totals().values()) == {0}
     assert warehouse.hourly.read().isEmpty()
@@ -114,95 +130,28 @@ def test_a_failing_city_does_not_stop_the_fetch(warehouse):
     assert envelope == {"city": "bucharest", "date": "2024-04-01", "source_url": service.archive_url}
 
 
-@pytest.mark.parametrize("loose_files", [False, True])
-def test_the_daily_run_can_be_repeated(spark, warehouse, loose_files):
-    warehouse = replace(warehouse, loose_files=loose_files)
-    source = answers(spark, {"cluj": payload(day(1)), "brasov": payload(day(1), [1.0])})
-    first = daily_run.run_daily(warehouse, source, day(1))
-    again = daily_run.run_daily(warehouse, None, day(1), skip_ingest=True)
-
-    assert first.table_rows == again.table_rows == {"weather_hourly": 25, "daily_summary": 2}
-    assert [step.status for step in again.steps] == ["SKIPPED"] + ["SUCCEEDED"] * 3
-    recorded = run_metrics(warehouse.runs.read()).select(*first.metrics)
-    assert_same_rows(recorded, [run.metrics.values() for run in (first, again)])
-
-
-def test_nothing_is_loaded_without_a_valid_city(spark, warehouse):
-    run = daily_run.run_daily(warehouse, answers(spark, {"cluj": payload(day(1), [1.0])}), day(1), ["cluj"])
-    assert run.metrics["failure"] == 1 and not warehouse.hourly.has_rows()
-    assert_same_rows(daily_run.city_outcomes(warehouse, run), [("cluj", "FAILED", True, False, 1, 0, None, None)])
-    assert_same_rows(rerun_plan(warehouse.runs.read()).select("city", "last_status"), [("cluj", "FAILED")])
-
-
-@pytest.mark.parametrize(
-    ("failures", "steps"),
-    [(2, [("Ingest", "SUCCEEDED", 3), ("Validate", "SUCCEEDED", 1)]), (3, [("Ingest", "FAILED", 3)])],
-)
-def test_a_step_is_tried_three_times_with_doubling_waits(spark, warehouse, monkeypatch, failures, steps):
-    errors, waits = [OSError("no route")] * failures, []
-
-    def unreliable_landing(*arguments):
-        if errors:
-            raise errors.pop()
-
-    monkeypatch.setattr(daily_run, "land", unreliable_landing)
-    monkeypatch.setattr(daily_run, "sleep", waits.append)
-    run = daily_run.run_daily(warehouse, answers(spark, {}), day(1))
-    assert waits == [2.0, 4.0]
-    assert [step[:3] for step in warehouse.runs.read().first().steps] == steps
-    assert ("no route" in (run.steps[0].error_text or "")) == (failures == 3)
-
-
-def test_a_run_that_is_cut_off_stays_unfinished(warehouse, monkeypatch):
-    def cut_off(*arguments):
-        raise SystemExit
-
-    monkeypatch.setattr(daily_run, "validate", cut_off)
-    with pytest.raises(SystemExit):
-        daily_run.run_daily(warehouse, None, day(1), skip_ingest=True)
-    assert run_metrics(warehouse.runs.read()).first().status == "RUNNING"
-
-
-def test_a_stopped_backfill_resumes_and_equals_loading_date_by_date(spark, warehouse, folder, monkeypatch):
-    bodies = {path_of("cluj", day(n)): payload(day(n), [float(n)] * 24) for n in (1, 2, 4)}
-    bodies[path_of("cluj", day(3))] = payload(day(3), [3.0])
-    bodies[path_of("cluj", day(4)).replace(".json", "_late.json")] = payload(day(1), [9.0] * 2)
-    one_by_one = replace(warehouse, root=folder / "one_by_one")
-    for target in (warehouse, one_by_one):
-        target.raw.put(raw_files(spark, bodies))
-    for number in (1, 2, 4):
-        load(one_by_one, Period.ending(day(number)))
-
-    store_days, stores = backfill_job.store_days, []
-
-    def stop_after_the_second_store(*arguments):
-        stores.append(store_days(*arguments))
-        if len(stores) == 2:
-            raise OSError("stopped")
-
-    monkeypatch.setattr(backfill_job, "store_days", stop_after_the_second_store)
-    with pytest.raises(OSError):
-        backfill_job.backfill(warehouse, Period(day(1), day(4)), dates_per_step=2)
-    outcomes = backfill_job.backfill(warehouse, Period(day(1), day(4)), dates_per_step=2, resume=True)
-
-    assert len(stores) == 3
-    assert_same_rows(
-        outcomes.select("status", "rows_in", "stored_hours"),
-        [("SUCCEEDED", 24, 2), ("SUCCEEDED", 24, 24), ("FAILED", 0, 0), ("SUCCEEDED", 26, 24)],
-    )
-    assert_same_rows(*(target.hourly.read().drop("ingestion_timestamp") for target in (warehouse, one_by_one)))
-    assert_same_rows(warehouse.daily.read(), one_by_one.daily.read())
-
-
 def test_quarantine_keeps_the_text(spark, folder):
     housekeeping.quarantine(raw_files(spark, {"raw/a.json": "<html>\n", "raw/b.json": payload(day(1))}), folder)
     kept = spark.read.parquet(folder.path).select("file_path", "reason", "body")
     assert_same_rows(kept, [("raw/a.json", "invalid_json", "<html>\n")])
 
 
-def test_retention_parts_expired_from_kept_files(spark, folder):
-    kept = raw_files(spark, {path_of("cluj", day(1)): "kept"})
-    expired = kept.selectExpr("'raw/old.json'", "landed_at - INTERVAL 1 SECOND", "body")
-    housekeeping.apply_retention(kept.union(expired), folder, now=kept.first().landed_at + dt.timedelta(90))
-    assert_same_rows(spark.read.parquet((folder / "expired_paths").path), [("raw/old.json",)])
-    assert_same_rows(BundledRawFolder(folder).read(), kept)
+@pytest.mark.parametrize("loose_files", [False, True])
+def test_retention_leaves_only_the_kept_files_and_touches_no_other_folder(spark, warehouse, folder, loose_files):
+    raw, deadline = replace(warehouse, loose_files=loose_files).raw, at(9, 6)
+    kept = {path_of("cluj", day(2)): "on the deadline", path_of("cluj", day(3)): "in another folder"}
+    expired = dict.fromkeys([path_of("cluj", day(1)), path_of("brasov", day(2)), "raw/manual/old.json"], "expired")
+    too_old = raw_files(spark, expired).selectExpr("file_path", "landed_at - INTERVAL 1 SECOND", "body")
+    raw.put(raw_files(spark, kept).union(too_old))
+    for path in [*kept, *expired] if loose_files else []:
+        written = deadline.replace(tzinfo=dt.timezone.utc).timestamp() - (path in expired)
+        os.utime(Path(folder.path, path), (written, written))
+    other_folder = Path(folder.path, path_of("cluj", day(3))).parent
+    untouched = data_files(other_folder)
+
+    for name, listed in (("first", expired), ("again", [])):
+        housekeeping.apply_retention(raw, folder / name, now=deadline + dt.timedelta(90))
+        assert_same_rows(spark.read.parquet((folder / name / "expired_paths").path), zip(listed))
+        assert_same_rows(raw.read(), raw_files(spark, kept))
+    assert data_files(other_folder) == untouched
+    assert not any(b"expired" in content for content in data_files((folder / "raw").path).values())

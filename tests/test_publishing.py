@@ -1,17 +1,21 @@
 """The catalog, SQL access, reports by name and the dashboard's datasets."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import Period
 from skyledger.plans import publishing
 from skyledger.plans.loading import import_history
+from skyledger.queries import dashboard as dashboard_queries
+from skyledger.queries import named_reports
 from skyledger.queries.snapshot import Snapshot
 from skyledger.reports import overview
 from skyledger.reports.filters import Selection
 from skyledger.reports.registry import find_report, report_names
 from skyledger.sources.catalog import list_tables, publish, refresh_catalog, run_select
-from tests.support import assert_same_rows, at, day, reading, readings, write_snapshot
+from tests.support import assert_same_rows, at, day, reading, readings, stated_rows, write_snapshot
 
 
 @pytest.fixture
@@ -86,8 +90,39 @@ def test_an_export_keeps_the_order_of_its_report(published, folder):
     assert [row.hour for row in export.rows.collect()] == ["0:00", "10:00", "1:00"]
 
 
+def test_a_sql_file_is_a_report(spark, published, folder):
+    reports = (folder / "reports").create()
+    file = Path(reports.path, "warm.sql")
+    file.write_text("-- :no\nSELECT ':neither' AS note, avg_temp::int FROM daily_summary WHERE avg_temp > :least;")
+    Path(reports.path, "notes.txt").touch()
+    assert report_names(reports) == sorted([*report_names(), "warm"])
+    exported = publishing.export_report(folder, "warm", "csv", {"least": "10.5"}, reports)
+    assert_same_rows(exported.rows, [(":neither", 11)])
+    for values, message in (({}, "needs a value for least"), ({"least": 1, "most": 2}, "no parameter most")):
+        with pytest.raises(ValueError, match=message):
+            find_report("warm", reports).run(spark, values)
+
+    file.write_text("DROP VIEW daily_summary")
+    for name, message in (("warm", "read-only"), ("../reports/warm", "unknown report")):
+        with pytest.raises(ValueError, match=message):
+            find_report(name, reports).run(spark, {})
+
+
+def test_stored_reports_hold_the_rows_of_their_statements(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(named_reports, "new_output_folder", lambda *arguments: folder)
+    named_reports.named_reports_run(spark, awkward_dir)
+    for name in report_names():
+        assert_same_rows(spark.read.parquet(f"{folder}/results/{name}/*"), stated_rows(name, awkward_dir))
+
+
+def test_stored_datasets_hold_the_rows_of_their_statements(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("skyledger.queries.snapshot.new_output_folder", lambda *arguments: warehouse.root)
+    for name, _ in dashboard_queries.dashboard_refresh(spark, awkward_dir).collect():
+        assert_same_rows(publishing.Dashboard(warehouse).read(name), stated_rows(name, awkward_dir))
+
+
 def test_cards(published):
-    kpis = overview.kpis(published.days, published.hours, Selection(Period.ending(day(2)), ["cluj"]))
+    kpis = overview.kpis(published.days_with_feels_like, Selection(Period.ending(day(2)), ["cluj"]))
     expected = [
         ("avg_temp", "11.3 °C", "+1.3 °C"),
         ("avg_feels_like", "—", None),

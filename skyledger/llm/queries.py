@@ -9,7 +9,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import host_reputation, language_id, line_dedup, mixing, packing, search, secret_scan, simhash, toxicity
+from skyledger.llm import (
+    host_reputation,
+    language_id,
+    line_dedup,
+    mixing,
+    packing,
+    search,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from skyledger.llm.documents import spread
 from skyledger.llm.host_reputation import Rule
 from skyledger.operators.joins import join_evenly

@@ -1,5 +1,6 @@
 """Token ids for many texts at once, with each distinct word going through the tokenizer only once."""
 
+import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -7,12 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.batches import bounds_of, ranges
 
 _WORDS_AT_ONCE = 256
 _PROBE = "One,  two\n three\tFOUR's 56 .\r\n"
 
+# Most words are Latin letters and perhaps some punctuation. An apostrophe may start a contraction, so it is left out.
+_PUNCTUATION = string.punctuation.replace("'", "")
+_LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+
 
 def encode(tokenizer: Tokenizer, slices: Iterable[pa.StringArray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end_id``, as one array; and the number of ids of each text.
@@ -56,10 +62,44 @@ def _by_words(tokenizer: Tokenizer, slices: Iterable[pa.StringArray]) -> Iterato
 
 
 def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has. "word", "Word," and "WORD!" share the work on their stem."""
+    stem_encoder = _stem_encoder(tokenizer)
+    if stem_encoder is None:
+        return _encode_words(tokenizer, vocabulary)
+    stems, rests = (part.dictionary_encode() for part in _stems_and_rests(vocabulary))
+    encoded = _encode_words(stem_encoder, stems.dictionary), _encode_words(tokenizer, rests.dictionary)
+    ids, sizes = map(np.concatenate, zip(*encoded))
+    parts = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
+    return ids[ranges(bounds_of(sizes)[parts.ravel()], sizes[parts.ravel()])], sizes[parts].sum(axis=1)
+
+
+def _stems_and_rests(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """A plain word's letters in lower case, and its punctuation. Any other word is all rest."""
+    tails = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(tails, _PUNCTUATION), "")
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _PUNCTUATION), "")
+    return pc.utf8_lower(stems), pc.if_else(is_plain, tails, words)
+
+
+def _stem_encoder(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The tokenizer without the costly normalising and splitting, which a stem does not need.
+
+    None unless it proves to give the same ids, for every letter followed by every punctuation mark.
+    """
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    probe = pa.array([f"a{letter}{letter}{mark}" for letter in _LETTERS for mark in _PUNCTUATION])
+    stems, rests = _stems_and_rests(probe)
+    (stem_ids, stem_sizes), (rest_ids, rest_sizes) = _encode_words(bare, stems), _encode_words(tokenizer, rests)
+    together = np.insert(stem_ids, np.repeat(np.cumsum(stem_sizes), rest_sizes), rest_ids)
+    return bare if np.array_equal(together, _encode_words(tokenizer, probe)[0]) else None
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     ids, sizes = [], []
-    for start in range(0, len(vocabulary), _WORDS_AT_ONCE):
-        words = vocabulary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, np.uint32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words)))
+        sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
     return np.concatenate(ids), np.concatenate(sizes)

@@ -23,7 +23,8 @@ CLASHING_NAMES = (
     *"score spans epoch block weight tokens left turn node signatures ids tier host site count".split(),
 )
 
-ODD_TEXTS = (None, "", " \t\n", "12345 !!!", "one", "Ünï 漢字 😀 İx ΟΔΟΣ\u00a0e\u0301\x00\x1c\x85z", "a\r\nB\x0bc\x0cd e\n")
+_WITHOUT_LETTERS = (None, "", " \t\n", "12345 !!!")
+ODD_TEXTS = (*_WITHOUT_LETTERS, "one", "Ünï 漢字 😀 İx ΟΔΟΣ\u00a0e\u0301\x00\x1c\x85z", "a\r\nB\x0bc\x0cd e\n")
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

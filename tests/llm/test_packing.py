@@ -33,6 +33,7 @@ def plain_ids(tokenizer, text):
 def test_ids_are_those_of_the_tokenizer(name):
     tokenizer, chance = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(0)
     parts = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2028\u0301\u030c\x00aJΣİß1.'\"😀漢", "'s", "'ll", "<|endoftext|>", "  "]
+    parts += ["Word", " ÉÀ", " ÿ×", "!,", "<|", "_-"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(3000)]
     ids, sizes = encode(tokenizer, [pa.array(texts)[:1000], pa.array(texts)[1000:]], end_id=1)
     assert [own.tolist() for own in np.split(ids, sizes.cumsum()[:-1])] == [plain_ids(tokenizer, t) for t in texts]
@@ -64,7 +65,8 @@ def test_round_trip_of_odd_rows_over_several_pools(spark, tokenizer):
         assert len(ids) == sum(piece.length for piece in sequence.pieces) <= sequence.tier
         for doc_id, start, length, _, offset in sequence.pieces:
             found.update((doc_id, *token) for token in enumerate(ids[offset : offset + length], start))
-    assert found == Counter((doc_id, *token) for doc_id, text in rows for token in enumerate(plain_ids(tokenizer, text)))
+    expected = [(doc_id, *token) for doc_id, text in rows for token in enumerate(plain_ids(tokenizer, text))]
+    assert found == Counter(expected)
 
 
 def test_steps_have_one_tier_and_even_ranks(spark):
@@ -72,7 +74,8 @@ def test_steps_have_one_tier_and_even_ranks(spark):
     rows = [(number, (8, 32)[number % 2], chance.randint(100, 1000)) for number in range(1290)]
     layout = Layout(tiers=(8, 16, 32), ranks=4, rank_tokens=64)
     steps = defaultdict(lambda: defaultdict(list))
-    for number, step, rank in balance_steps(table(spark, "sequence_id long, tier int, cost long", rows), layout).collect():
+    sequences = table(spark, "sequence_id long, tier int, cost long", rows)
+    for number, step, rank in balance_steps(sequences, layout).collect():
         steps[step][rank].append(rows[number])
     full = [list(ranks.values()) for ranks in steps.values() if sum(row[1] for row in sum(ranks.values(), [])) == 256]
     assert sorted(steps) == list(range(len(full) + 2))

@@ -14,6 +14,7 @@ def test_only_one_whole_object_is_a_payload(spark):
     sound = payload(day(1))
     broken = ["", "null", "3", f"[{sound}]", sound[:-1], sound + "}", sound + "]", f"{sound},{sound}", "{'a': 1}"]
     broken += ['{"a": 1,}', '{"a": 01}', '{"a": [1,,2]}', '{"a": "\\q"}', '{"a": "tab\there"}']
+    broken += ['{}],"x":[1', '{}],"values":[{},{}', '{},{"_seal":"0"}]}', "{},", ",{}"]
     files = raw_files(spark, {f"raw/{number}.json": body for number, body in enumerate(broken)})
     assert flatten_payloads(files).isEmpty()
     assert tuples(check_files(files).select("errors")) == [("invalid JSON",)] * len(broken)

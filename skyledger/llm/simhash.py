@@ -82,11 +82,16 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: that with the smallest id, nulls last."""
-    _, firsts = _components(_fingerprints(docs, method), method)
-    # Rows may agree in id and text alone, so the other columns settle which of them stays.
-    rows = keyed_rows(docs).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
-    distinct = first_per_group(rows, ["document"], ["rest"])
-    return attach(distinct, firsts.select("document"), "left_semi").select("row.*")
+    fingerprints = _fingerprints(docs, method)
+    _, firsts = _components(fingerprints, method)
+    occurrences = materialize(fingerprints.groupBy("document").count())
+    losers = materialize(occurrences.join(firsts, "document", "left_anti").select("document"))
+    rows = keyed_rows(docs)
+    if not occurrences.where(F.col("count") > 1).isEmpty():
+        # Rows may agree in id and text alone, so the other columns settle which of them stays.
+        rest = F.to_json(F.col("row").dropFields("text"))
+        rows = first_per_group(rows.withColumn("rest", rest), ["document"], ["rest"])
+    return attach(rows, losers, "left_anti").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, method: SimHash) -> DataFrame:

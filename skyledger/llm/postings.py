@@ -18,15 +18,22 @@ from skyledger.llm.batches import bounds_of, lists_of
 from skyledger.llm.characters import WORD_CHARACTERS, fold, split_words
 
 SHARD_SCHEMA = "ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, rows binary, counts binary"
-MAX_SHARD_ROWS = 1 << 16
+_ROW_BITS = 16
+MAX_SHARD_ROWS = 1 << _ROW_BITS
 
 # Scores are compared at this many decimals, so that the order of a sum cannot separate equal documents.
 DECIMALS = 6
 _SLACK = 10.0**-DECIMALS
+_GAIN_UNIT = 2.0**-38
 
-_BLOCK = 8
-_QUERIES_AT_ONCE = 64
-_FIRST_PIVOTS_PER_HIT, _PIVOT_GROWTH = 4, 8
+# Lists that hold more than this share of a shard's documents get block maxima, and lag.
+_FREQUENT_SHARE = 1 / 8
+_MAX_LAGGING_LISTS = 512
+_BLOCK = 4
+# Covers the rounding of bounds that are added up in single precision.
+_BOUND_MARGIN = 1.001
+_QUERIES_AT_ONCE = 256
+_FIRST_PIVOTS_PER_HIT, _PIVOT_GROWTH = 3, 16
 
 
 class Shard(NamedTuple):
@@ -46,11 +53,15 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class BM25:
-    """The saturation of repeated words, and how strongly a document's length is evened out."""
+    """The saturation of repeated words, from 0 to 10, and how strongly lengths are evened out, from 0 to 1."""
 
     k1: float = 1.2
     b: float = 0.75
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.k1 <= 10 and 0 <= self.b <= 1):
+            raise ValueError(f"{self} is out of range")
+
 
 def invert(pool: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """Rows of ``(id, text)`` as one stored :class:`Shard`."""
@@ -89,18 +100,19 @@ class Searcher:
         damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.lengths / mean_length)
         gains = np.repeat(weights * (bm25.k1 + 1), shard.sizes)
         gains *= shard.counts / (shard.counts + damping[shard.rows])
-        starts = bounds_of(shard.sizes)
-        self._rows, self._gains = _Lists(shard.rows, starts), _Lists(gains, starts)
+        self._postings = _Postings(shard, gains)
 
-        # Block maxima pay only for lists with more entries than the shard has blocks.
         blocks = -(-len(shard.ids) // _BLOCK)
-        frequent = np.flatnonzero((shard.sizes > blocks) & (weights > 0))
+        frequent = np.flatnonzero((shard.sizes > _FREQUENT_SHARE * len(shard.ids)) & (weights > 0))
+        frequent = frequent[np.argsort(shard.sizes[frequent])[-_MAX_LAGGING_LISTS:]]
         self._column = np.full(len(shard.terms), -1, np.int32)
         self._column[frequent] = np.arange(len(frequent))
         self._frequent = np.zeros((blocks * _BLOCK, len(frequent)))
         columns = np.repeat(np.arange(len(frequent)), shard.sizes[frequent])
-        self._frequent[self._rows.joined(frequent), columns] = self._gains.joined(frequent)
-        self._block_maxima = self._frequent.reshape(blocks, _BLOCK, len(frequent)).max(axis=1)
+        rows, units = self._postings.of(frequent)
+        self._frequent[rows, columns] = units * _GAIN_UNIT
+        maxima = self._frequent.reshape(blocks, _BLOCK, len(frequent)).max(axis=1)
+        self._block_maxima = np.float32(maxima * _BOUND_MARGIN)
 
     def search(self, queries: Sequence[np.ndarray], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, given as distinct places in the shard's ``terms``, the best ``k`` ids and their scores."""
@@ -109,17 +121,20 @@ class Searcher:
             lagging = np.zeros((len(group), self._frequent.shape[1]))
             for row, (_, columns) in zip(lagging, group):
                 row[columns[columns >= 0]] = 1
-            for (lists, columns), row, block_bounds in zip(group, lagging, lagging @ self._block_maxima.T):
+            bounds = np.float32(lagging) @ self._block_maxima.T
+            for (lists, columns), row, block_bounds in zip(group, lagging, bounds):
                 yield self._top(lists[columns < 0], row, block_bounds, k)
 
     def _top(
         self, advanced: np.ndarray, lagging: np.ndarray, block_bounds: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        known = np.bincount(self._rows.joined(advanced), self._gains.joined(advanced), len(self.ids))
+        units = np.zeros(len(self.ids), np.int64)
+        np.add.at(units, *self._postings.of(advanced))
+        known = units * _GAIN_UNIT
         bounds = known + block_bounds.repeat(_BLOCK)[: len(known)]
-        # The documents that the rare words favour are tried first, which lifts the threshold early.
+        # The most promising documents are tried first, which lifts the threshold early.
         first = _FIRST_PIVOTS_PER_HIT * k
-        pivots = np.flatnonzero(_among_largest(known, first))[-first:]
+        pivots = _among_largest(bounds, first).nonzero()[0][-first:]
         ids, scores, threshold = self.ids[:0], bounds[:0], _SLACK
         while len(pivots):
             self.scored += len(pivots)
@@ -130,7 +145,7 @@ class Searcher:
             ids, scores = ids[best], scores[best]
             threshold = scores[-1] if len(scores) == k else threshold
             bounds[pivots] = 0
-            pivots = np.flatnonzero(bounds > threshold - _SLACK)[-_PIVOT_GROWTH * len(pivots) :]
+            pivots = (bounds > threshold - _SLACK).nonzero()[0][-_PIVOT_GROWTH * len(pivots) :]
         return ids, scores
 
 
@@ -141,13 +156,20 @@ def _among_largest(values: np.ndarray, count: int) -> np.ndarray:
     return values >= np.sort(leaders)[-min(count, lanes)]
 
 
-class _Lists:
-    """Consecutive runs of an array. Held as byte strings, chosen runs are joined by plain memory copies."""
+class _Postings:
+    """A shard's lists as byte strings, so that a query's lists are joined by plain memory copies.
 
-    def __init__(self, values: np.ndarray, starts: np.ndarray):
-        buffers = [None, pa.py_buffer(starts * values.itemsize), pa.py_buffer(values)]
-        self._runs = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).to_numpy(zero_copy_only=False)
-        self._kind = values.dtype
+    A posting is one 64-bit number: its gain in fixed point, above its row.
+    """
 
-    def joined(self, chosen: np.ndarray) -> np.ndarray:
-        return np.frombuffer(b"".join(self._runs[chosen].tolist()), self._kind)
+    def __init__(self, shard: Shard, gains: np.ndarray):
+        packed = np.rint(gains / _GAIN_UNIT).astype(np.int64) << _ROW_BITS | shard.rows
+        buffers = [None, pa.py_buffer(bounds_of(shard.sizes) * packed.itemsize), pa.py_buffer(packed)]
+        self._lists = pa.Array.from_buffers(pa.large_binary(), len(shard.sizes), buffers).to_numpy(zero_copy_only=False)
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of those terms' postings, and their gains in fixed point."""
+        packed = np.frombuffer(bytearray().join(self._lists[terms].tolist()), np.int64)
+        rows = packed & (MAX_SHARD_ROWS - 1)
+        packed >>= _ROW_BITS
+        return rows, packed

@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.batches import bounds_of, ranges
 
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE, _JOINING_STEPS = 256, 16
 _PROBE = "One,  two\n three\tFOUR's 56 .\r\n"
 
 # Most words are Latin letters and perhaps some punctuation. An apostrophe may start a contraction, so it is left out.
@@ -53,7 +53,10 @@ def _by_words(tokenizer: Tokenizer, slices: Iterable[pa.StringArray]) -> Iterato
         words.append(split.values.dictionary_encode())
         bounds.append(split.offsets.to_numpy().copy())
     words = pa.chunked_array(words).unify_dictionaries().chunks
+    # Arrow would keep the memory of its hash tables, which NumPy and the tokenizer cannot use.
+    pa.default_memory_pool().release_unused()
     ids, sizes = _encode_vocabulary(tokenizer, words[0].dictionary)
+    pa.default_memory_pool().release_unused()
     starts = bounds_of(sizes)
     for encoded, word_bounds in zip(words, bounds):
         entries = encoded.indices.to_numpy().astype(np.intp)
@@ -70,7 +73,9 @@ def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.StringArray) -> tupl
     encoded = _encode_words(stem_encoder, stems.dictionary), _encode_words(tokenizer, rests.dictionary)
     ids, sizes = map(np.concatenate, zip(*encoded))
     parts = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
-    return ids[ranges(bounds_of(sizes)[parts.ravel()], sizes[parts.ravel()])], sizes[parts].sum(axis=1)
+    starts = bounds_of(sizes)
+    joined = [ids[ranges(starts[some], sizes[some])] for some in np.array_split(parts.ravel(), _JOINING_STEPS)]
+    return np.concatenate(joined), sizes[parts].sum(axis=1)
 
 
 def _stems_and_rests(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:

@@ -13,6 +13,7 @@ from skyledger.plans.daily_run import DailyJob, run_period
 from skyledger.plans.launch import Launch, Run
 from skyledger.reports.runs import LOAD, VALIDATE, rerun_plan
 from skyledger.schemas import DATE, LONG, RUN_RECORDS, STRING, struct
+from skyledger.sources.catalog import HOURLY_VIEW, refresh_catalog
 from skyledger.sources.literals import small_table
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ResponseSource
@@ -45,7 +46,8 @@ def backfill(
         runs = run_period(warehouse, source, part, cities).runs
         ledger.overwrite_partitions(small_table(warehouse.spark, map(_outcome, runs), OUTCOMES))
 
-    by_date = warehouse.hourly.read().where(during(period)).groupBy(F.col("date").alias("processing_date"))
+    refresh_catalog(warehouse)
+    by_date = warehouse.spark.table(HOURLY_VIEW).where(during(period)).groupBy(F.col("date").alias("processing_date"))
     return ledger.read().join(by_date.agg(F.count("*").alias("stored_hours")), "processing_date", "left").fillna(0)
 
 

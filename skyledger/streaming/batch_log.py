@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.calendar import date_of
+from skyledger.functions.calendar import date_of, month_index
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.joins import join_evenly
 from skyledger.schemas import DATE, INT, LONG, STRING, struct
@@ -58,19 +58,23 @@ class DayLog(BatchLog):
 
 
 class Tally:
-    """Running numbers of ``rows`` per city and date."""
+    """Running numbers of ``rows`` per city and date, which may be partitioned by ``month_no`` too."""
 
     def __init__(self, folder: Folder, partition_by: Sequence[str], sharding: Sharding):
-        schema = struct(city=STRING, date=DATE, rows=LONG, batch_id=LONG)
+        schema = struct(city=STRING, date=DATE, rows=LONG, batch_id=LONG, month_no=INT)
         self._table = Table(folder, schema, partition_by, sharding=sharding)
 
     def beside(self, days: DataFrame) -> DataFrame:
         """The totals in the folders that the city-days ``days`` fall in, with the last batch that added to each."""
-        return self._table.read_beside(days)
+        return self._table.read_beside(_with_month(days))
 
     def add(self, counts: DataFrame, batch_id: int) -> None:
         """Add a batch's ``counts``, one per city and date, to those totals that do not include them yet."""
         stored = self.beside(counts).withColumnRenamed("rows", "total")
         added = F.coalesce("total", F.lit(0)) + F.when(F.col("batch_id") == batch_id, 0).otherwise(F.col("rows"))
         totals = counts.join(stored, DAY_KEY, "left").withColumns({"rows": added, "batch_id": F.lit(batch_id)})
-        self._table.replace(totals, DAY_KEY)
+        self._table.replace(_with_month(totals), DAY_KEY)
+
+
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month_no", month_index(F.col("date")))

@@ -17,13 +17,11 @@ from skyledger.plans.loading import build_hours, store_days
 from skyledger.schemas import PAYLOAD_READINGS, STRING, struct
 from skyledger.sources.folders import Folder
 from skyledger.sources.scratch import batch_scratch
-from skyledger.sources.table import BUCKET, PERIOD, Sharding
+from skyledger.sources.table import BUCKET, Sharding
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batch_log import BatchLog, DayLog, Tally
 from skyledger.streaming.job import StreamJob
 
-_INDEX_PERIOD_DAYS = 32
-
 
 class LoadStream(StreamJob):
     """Keeps a warehouse's tables equal to one load of all files that the stream has seen.
@@ -37,7 +35,7 @@ class LoadStream(StreamJob):
         super().__init__(folder)
         self._warehouse, sharding = warehouse, sharding or warehouse.sharding
         self._readings = DayLog(folder / "readings", PAYLOAD_READINGS, sharding)
-        self._day_sizes = Tally(folder / "day_sizes", (PERIOD, BUCKET), sharding._replace(days=_INDEX_PERIOD_DAYS))
+        self._day_sizes = Tally(folder / "day_sizes", ("month_no", BUCKET), sharding)
         self._month_sizes = Tally(folder / "month_sizes", (BUCKET,), sharding)
         self._malformed = BatchLog(folder / "malformed_files", struct(file_path=STRING))
 
@@ -81,5 +79,4 @@ class LoadStream(StreamJob):
             return days_to_recompute(of_batch.withColumn("touched", F.col("batch_id") == batch_id))
 
         months = within_reach(self._month_sizes.beside(sizes))
-        month_ends = months.withColumn("date", F.explode(F.array("date", F.last_day("date"))))
-        return store(within_reach(self._day_sizes.beside(month_ends)))
+        return store(within_reach(self._day_sizes.beside(months)))

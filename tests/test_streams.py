@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.queries.snapshot import Snapshot
-from skyledger.schemas import HOURLY_WITH_CONTEXT
+from skyledger.schemas import HOURLY_WITH_CONTEXT, LONG, struct
 from skyledger.sources.dimensions import read_weather_codes
 from skyledger.sources.table import Sharding
 from skyledger.sources.warehouse import BY_DATE, BY_MONTH
@@ -144,14 +144,15 @@ def test_a_batch_of_one_city_opens_no_other_bucket_or_month(spark, warehouse, fo
     own_bucket = spark.sql("SELECT pmod(hash('cluj'), 64)").first()[0]
     earlier = {file.parent for file in Path(folder.path).rglob("part-*")}
     job.apply(batch([("cluj", 100)]), 1)
-    for partition in earlier - {Path(folder.path, f"month_sizes/bucket={own_bucket}")}:
+    own_indexes = Path(folder.path).glob(f"*_sizes/**/bucket={own_bucket}")
+    for partition in earlier.difference(own_indexes):
         spoil(partition)
     job.apply(batch([("cluj", 101)]), 2)
 
 
 def test_a_log_keeps_few_folders_and_replaces_a_repeated_batch(spark, folder, monkeypatch):
     monkeypatch.setattr(batch_log, "SLOTS", 2)
-    log = batch_log.BatchLog(folder, spark.range(0).schema)
+    log = batch_log.BatchLog(folder, struct(id=LONG))
     for batch_id in (0, 1, 2, 3, 3):
         log.append(spark.range(2), batch_id)
     assert_same_rows(log.read(), [(number, batch_id) for number in range(2) for batch_id in range(4)])

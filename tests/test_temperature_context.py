@@ -10,7 +10,7 @@ from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.temperature_context import hours_with_context, rolling_rows
 from skyledger.plans.rolling_repair import RollingMeans
 from skyledger.queries import facts
-from skyledger.sources.warehouse import BY_MONTH
+from skyledger.sources.table import Sharding
 from tests.support import assert_same_rows, at, reading, readings, stated_rows, write_snapshot
 
 
@@ -88,7 +88,7 @@ def test_a_repair_equals_a_rebuild_and_can_be_repeated(spark, folder):
         for time, mean in before.items()
         if time.date() not in replaced and mean != after[time]
     ]
-    means = RollingMeans(folder, BY_MONTH)
+    means = RollingMeans(folder, Sharding(buckets=2))
     means.build(frame(spark, old), HISTORY_ORDER)
 
     assert changes

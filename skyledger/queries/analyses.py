@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import day_types, feels_like, forecasts, seasonal_curve, weather_category
 from skyledger.operators.neighbours import Neighbourhoods
-from skyledger.queries.parameters import AS_OF, MODEL_CUTOFF
+from skyledger.queries.parameters import AS_OF, LAST_HISTORY_DATE, MODEL_CUTOFF
 from skyledger.queries.snapshot import Snapshot
 from skyledger.reports import calendar, climate, extremes, named, regional
 from skyledger.sources.scratch import new_output_folder

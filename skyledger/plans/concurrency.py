@@ -1,7 +1,8 @@
 """Independent Spark jobs side by side, so that one uses the cluster while another commits its files."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,3 +16,12 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Any]]) ->
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: job.result() for name, job in running.items()}
+
+
+@contextmanager
+def alongside(spark: SparkSession, job: Callable[[], Any]) -> Iterator[None]:
+    """Run ``job`` while the block runs. However the block ends, the job has ended too."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        yield
+    running.result()

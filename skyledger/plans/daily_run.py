@@ -65,7 +65,7 @@ class DailyJob:
         checked = launch.step(VALIDATE, sorted(skipping + landed), self._validate)
         passed = [date for date in checked if launch.runs[date].output(VALIDATE)["ok_cities"]]
         launch.step(REFRESH_CATALOG, launch.step(LOAD, passed, self._load), self._publish)
-        launch.record(finished=True)
+        launch.finish()
         for run in self.runs:
             log.info("run for %s %s: %s", run.processing_date, run.status, run.metrics)
         return self

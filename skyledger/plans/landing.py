@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from skyledger.functions import payload, raw_paths
 from skyledger.functions.calendar import Period, utc_now, wall_clock
 from skyledger.operators.joins import join_evenly
 from skyledger.operators.responses import REQUEST_KEY, latest_usable
+from skyledger.plans.concurrency import alongside
 from skyledger.reports.runs import fetch_failures
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ResponseSource, Wanted, from_archive, source_url
@@ -45,9 +47,8 @@ def land(
     responses = source.responses(warehouse, Wanted(period, cities, pairs))
     winners = latest_usable(responses).join(warehouse.stations, "city", "left_semi")
     files = materialize(_as_files(winners, source))
-    warehouse.raw.put(files)
-
-    requests = warehouse.save_report("landing", _outcomes(responses, files, warehouse.stations))
+    with alongside(warehouse.spark, partial(warehouse.raw.put, files)):
+        requests = warehouse.save_report("landing", _outcomes(responses, files, warehouse.stations))
     counts = {LANDED: 0, FAILED: 0, UNKNOWN_CITY: 0} | dict(requests.groupBy("status").count().collect())
     failures = fetch_failures(responses.limit(0))
     if counts[FAILED]:

@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from time import monotonic, sleep
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import utc_now
+from skyledger.plans.concurrency import alongside
 from skyledger.reports.runs import FAILED, REFRESH_CATALOG, RUNNING, SKIPPED, SUCCEEDED
 from skyledger.schemas import RUN_RECORDS
 from skyledger.sources.literals import small_table
@@ -94,11 +96,13 @@ class Launch:
         """Carry out a step and return the dates for which it succeeded.
 
         The first attempt is for all dates at once. After a failure each date gets its other attempts alone and in
-        order, with doubling waits, so a date that cannot succeed does not take the others with it.
+        order, with doubling waits, so a date that cannot succeed does not take the others with it. The runs are
+        recorded as the step begins, so one that is cut off keeps the steps that it has finished.
         """
         if dates:
-            self.record()
-            self._attempt(name, dates, action, 1, monotonic())
+            record_earlier_steps = partial(self.warehouse.runs.overwrite_partitions, self._records(finished=False))
+            with alongside(self.warehouse.spark, record_earlier_steps):
+                self._attempt(name, dates, action, 1, monotonic())
         return [date for date in dates if self.runs[date].steps[-1].status == SUCCEEDED]
 
     def note(self, name: str, details: DataFrame) -> None:
@@ -107,8 +111,11 @@ class Launch:
         named = details.withColumns({"run_id": self._first_id + number, "step_name": F.lit(name)})
         self.warehouse.run_details.overwrite_partitions(named)
 
-    def record(self, finished: bool = False) -> None:
-        """Store the runs as they stand, so that one that is cut off keeps the steps it has finished."""
+    def finish(self) -> None:
+        """Record the runs as finished, with their status and metrics."""
+        self.warehouse.runs.overwrite_partitions(self._records(finished=True))
+
+    def _records(self, finished: bool) -> DataFrame:
         end = max(utc_now().replace(tzinfo=None), self._started_at) if finished else None
         records = []
         for date, run in self.runs.items():
@@ -119,7 +126,7 @@ class Launch:
         )
         stored = small_table(self.warehouse.spark, records, RUN_RECORDS).drop("city_list")
         stored = stored.join(cities, "processing_date", "left")
-        self.warehouse.runs.overwrite_partitions(stored.withColumn("city_list", F.coalesce("city_list", F.array())))
+        return stored.withColumn("city_list", F.coalesce("city_list", F.array()))
 
     def _attempt(self, name: str, dates: Sequence[dt.date], action: Action, attempt: int, started: float) -> None:
         outputs, error_text = {}, None

@@ -64,6 +64,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), policy: Policy = Po
     decides, of equally long ones a blocking rule; without one, the host's reputation does. A URL that is null or
     lacks ``://`` has an empty host and path, and all such pages share one reputation. Repeated rows are each
     judged and each counted; ``page_id`` is only handed on and may be null.
+    A URL of any length is read whole. Other columns are ignored; no rows give no rows.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
     located = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), "bad")

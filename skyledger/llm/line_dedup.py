@@ -42,6 +42,7 @@ def keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     ``flips`` is the keep bitmap in run-length form: the line numbers, from 0, at which it turns from keep to drop
     and back. Lines end at ``\\n``, and an empty text is one empty line. Repeated rows are one document. Different
     texts under one id are different documents, ordered by their hash, and a null id counts as the largest.
+    A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no rows.
     """
     lines = materialize(_hashed_lines(docs, rule))
     marked = lines.join(F.broadcast(_hot_lines(lines, rule)), list(_HASH), "left")

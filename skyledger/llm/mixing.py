@@ -56,6 +56,7 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
     A null source is the source ``""``, a null id is -1, and a document counts as one token at least. Rows of a
     source that share an id are all counted, and are drawn together. Raises ``ValueError`` if the budget exceeds
     ``max_epochs`` passes over the corpus.
+    A null text is empty, and a text of any length is read whole. Other columns are handed on; no rows give no rows.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id")

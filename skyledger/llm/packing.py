@@ -64,6 +64,7 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout()) -> Pac
     so the same files give the same sequences, and equal lengths are placed by their order there. An empty text is
     the end id alone. A repeated row is packed once for each time it occurs; ``doc_id`` is only handed on and may
     be null. ``tokenizer_file`` is read once, by the calling process.
+    A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 

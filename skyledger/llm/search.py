@@ -46,6 +46,7 @@ def build_index(docs: DataFrame, sharding: Sharding = Sharding()) -> Index:
 
     A row with a null id cannot be named as a match and is left out. A repeated row counts, and can be found, as
     often as it occurs. An empty text counts as a document and matches nothing.
+    A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no hits.
     """
     shards = _inverted(spread(docs).select(F.col("doc_id").alias("id"), readable_text()), sharding)
     words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)

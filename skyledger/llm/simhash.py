@@ -71,6 +71,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
     Texts without words link like any others. Repeated rows each get the same result. A row with a null id still
     links, and a group that has no other ids has a null ``component_id``.
+    A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no rows.
     """
     fingerprints = _fingerprints(docs, method)
     members, firsts = _components(fingerprints, method)

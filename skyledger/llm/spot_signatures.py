@@ -102,6 +102,7 @@ def matching_groups(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame
 
     Texts without words form one group. Repeated rows get the same result. A null id links like any other, and a
     group of only null ids has a null ``group_id``.
+    A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no rows.
     """
     signed = spread(docs).select("doc_id", method.signatures(F.col("text")).alias("signatures"))
     signed = materialize(signed.withColumn("node", F.unhex(digest(F.col("signatures")).substr(1, 32))))

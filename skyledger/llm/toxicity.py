@@ -88,6 +88,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score depends on the text alone, so null ids and repeated rows are no special cases. A text without
     any known n-gram, such as an empty one, gets the score of the bias.
+    A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no rows.
     """
 
     def of_texts(texts: list[str]) -> list[np.ndarray]:

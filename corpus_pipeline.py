@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and is stored as Parquet before
 the next begins. All but the last return the columns that they were given, extra ones included. An empty table
-passes through as an empty table.
+passes through as an empty table, and a text of any length is processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession

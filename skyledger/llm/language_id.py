@@ -22,6 +22,7 @@ from skyledger.llm.chain import posteriors
 from skyledger.llm.characters import LETTERS, Folded, Words, fold, split_words, word_ngrams
 from skyledger.llm.documents import spread
 from skyledger.operators.ranking import top_per_group
+from skyledger.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -142,9 +143,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _sample(docs: DataFrame, training: Training) -> dict[str, list[str]]:
     labelled = docs.select("doc_id", "lang").dropna()
-    ranked = top_per_group(labelled, ["lang"], [F.xxhash64(F.lit(training.seed), "doc_id")], training.documents)
-    if ranked.where(F.col("position") == 1).count() > _MAX_LANGUAGES:
+    sizes = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size")))
+    if sizes.count() > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    # The lowest hashes lie well below this limit, so only a few rows of even the largest language are ranked.
+    draw = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
+    likely = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("size") <= 2 * training.documents + 100)
+    ranked = top_per_group(likely, ["lang"], [draw, "doc_id"], training.documents)
     texts = docs.select("doc_id", "lang", readable_text()).join(F.broadcast(ranked), ["doc_id", "lang"], "left_semi")
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1)))
     passage = F.substring("text", start.cast("int") + 1, training.passage_chars)

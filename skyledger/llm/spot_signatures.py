@@ -93,12 +93,39 @@ def digest(signatures: Column) -> Column:
     return F.sha2(F.array_join(signatures.cast("array<string>"), ","), 256)
 
 
-def matching_groups(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame:
+def compare_texts(rows: DataFrame, others: Sequence[str], method: SpotSigs = SpotSigs()) -> DataFrame:
+    """Fingerprint each row's ``text``, and hold it against the texts in its columns ``others``, such as revisions.
+
+    Returns ``row``, the input row as a struct, then the text's ``fingerprint``, ``n_signatures`` and
+    ``size_partition``. The struct ``against`` has a field for each of ``others``: that text's ``fingerprint``, its
+    Jaccard ``likeness``, and whether it ``matches``. Rows are judged alone, so repeats are no special case.
+    A null text is empty, and a text of any length is read whole. Other columns are handed on; no rows give no rows.
+    """
+    sets = {name: f"set_{place}" for place, name in enumerate(["text", *others])}
+    signatures = (method.signatures(F.col(name)).alias(alias) for name, alias in sets.items())
+    own = F.col(sets["text"])
+
+    def against(name: str) -> Column:
+        other = F.col(sets[name])
+        likeness, matches = jaccard(own, other).alias("likeness"), method.matches(own, other).alias("matches")
+        return F.struct(digest(other).alias("fingerprint"), likeness, matches).alias(name)
+
+    return rows.select(F.struct("*").alias("row"), *signatures).select(
+        "row",
+        digest(own).alias("fingerprint"),
+        F.size(own).alias("n_signatures"),
+        method.partition(own).alias("size_partition"),
+        F.struct(*map(against, others)).alias("against"),
+    )
+
+
+def matching_groups(docs: DataFrame, method: SpotSigs = SpotSigs(), piece_rows: int = 2_000) -> DataFrame:
     """``(doc_id, group_id)`` for each row: the smallest id that a path of matching sets leads to.
 
     Two matching sets share one of their rarest signatures, and so a bucket. Each set is first compared with the
     leaders of its buckets, which joins up groups of near copies at linear cost. Only sets that are still apart from
-    a bucket's main group are then compared with all its members, so no link is lost.
+    a bucket's main group are then compared with all its members, so no link is lost. For that, a crowded bucket is
+    shared among tasks in pieces of about ``piece_rows`` members, which does not change the result.
 
     Texts without words form one group. Repeated rows get the same result. A null id links like any other, and a
     group of only null ids has a null ``group_id``.
@@ -112,7 +139,7 @@ def matching_groups(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame
     leaders = materialize(members.groupBy("bucket").agg(F.min("node").alias("other")))
     to_leaders = materialize(_verified(join_evenly(members, leaders, ["bucket"], "inner"), sets, method))
     grouped = materialize(_labelled(members, to_leaders))
-    links = to_leaders.unionByName(_verified(_across_groups(grouped), sets, method))
+    links = to_leaders.unionByName(_verified(_across_groups(grouped, method, piece_rows), sets, method))
 
     labelled = materialize(_labelled(signed.select("doc_id", "node"), links))
     firsts = materialize(labelled.groupBy("component").agg(F.min("doc_id").alias("group_id")))
@@ -125,24 +152,42 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _bucket_members(sets: DataFrame, method: SpotSigs) -> DataFrame:
-    """``(bucket, node)``: a set is filed under its rarest signatures, in its own partition and in the next."""
+    """``(bucket, node, size, rest)``: a set is filed under its rarest signatures, in its partition and in the next.
+
+    ``rest`` counts the set's signatures from the one that it is filed under to the most frequent.
+    """
     held = sets.select("node", F.explode("signatures").alias("signature"))
     counted = join_evenly(held, materialize(held.groupBy("signature").count()), ["signature"], "inner")
     ranked = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked"))
     size = F.size("ranked")
     rarest = F.slice("ranked", 1, (size - F.ceil(size * (method.threshold - _MARGIN)) + 1).cast("int"))
-    filed = ranked.select("node", method.partition(F.col("ranked")).alias("partition"), F.inline(rarest))
-    buckets = F.array(*(F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)))
-    return filed.where(F.col("count") > 1).select(F.explode(buckets).alias("bucket"), "node")
-
-
-def _across_groups(grouped: DataFrame) -> DataFrame:
-    """``(node, other)``: the members of a bucket that are in different groups. Its main group never meets itself."""
-    sizes = grouped.groupBy("bucket", "component").count()
-    main = materialize(sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    outside = join_evenly(grouped, main, ["bucket"], "inner").where(F.col("component") != F.col("main"))
-    outside = materialize(outside.select("bucket", F.col("node").alias("other"), F.col("component").alias("theirs")))
-    return grouped.join(outside, "bucket").where(F.col("component") != F.col("theirs"))
+    partition = method.partition(F.col("ranked")).alias("partition")
+    filed = ranked.select("node", size.alias("size"), partition, F.posexplode(rarest).alias("place", "held"))
+    buckets = F.array(*(F.xxhash64("held.signature", F.col("partition") + step) for step in (0, 1)))
+    rest = (F.col("size") - F.col("place")).alias("rest")
+    return filed.where(F.col("held.count") > 1).select(F.explode(buckets).alias("bucket"), "node", "size", rest)
+
+
+def _across_groups(grouped: DataFrame, method: SpotSigs, piece_rows: int) -> DataFrame:
+    """``(node, other)``: the members of a bucket that are in different groups. Its main group never meets itself.
+
+    In the bucket of their rarest common signature, two sets share no more than the smaller ``rest``. So a pair is
+    passed over wherever that is too little for the threshold.
+    """
+    summaries = grouped.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.ceil(F.sum("count") / piece_rows).alias("pieces"),
+        F.count("*").alias("groups"),
+    )
+    members = join_evenly(grouped, materialize(summaries.where(F.col("groups") > 1)), ["bucket"], "inner")
+    outside = members.where(F.col("component") != F.col("main"))
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    visitors = outside.select("bucket", every_piece, F.struct("node", "component", "size", "rest").alias("visitor"))
+    dealt = members.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
+    pairs = dealt.join(materialize(visitors), ["bucket", "piece"])
+    needed = (F.col("size") + F.col("visitor.size")) * (method.threshold / (1 + method.threshold) - _MARGIN)
+    possible = (F.col("component") != F.col("visitor.component")) & (F.least("rest", "visitor.rest") >= needed)
+    return pairs.where(possible).select("node", F.col("visitor.node").alias("other"))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, method: SpotSigs) -> DataFrame:

@@ -7,8 +7,8 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from skyledger.llm.spot_signatures import SpotSigs, digest, jaccard, matching_groups
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, runs_python, smallest_reachable, table
+from skyledger.llm.spot_signatures import SpotSigs, compare_texts, matching_groups
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, runs_python, smallest_reachable, table, with_clashes
 from tests.support import assert_same_rows
 
 
@@ -31,14 +31,20 @@ def plain_jaccard(left, right):
     return len(left & right) / len(left | right) if left | right else 1.0
 
 
+def plain_groups(rows, method):
+    ids, sets = [row[0] for row in rows], [plain_signatures(row[1], method) for row in rows]
+    pairs = combinations(range(len(rows)), 2)
+    links = [(i, j) for i, j in pairs if plain_jaccard(sets[i], sets[j]) >= method.threshold]
+    return list(zip(ids, smallest_reachable(ids, links)))
+
+
 @pytest.mark.parametrize("method", [SpotSigs(), SpotSigs(anchors=("the",), chain=2, spacing=2, threshold=0.5)])
 def test_likeness_and_pruned_matching(spark, method):
     texts = [*ODD_TEXTS, "The of THE", prose(1, 30), prose(1, 28), article(1, 200), article(1, 100)]
     texts += [edited(article(1, 200), seed, seed) for seed in range(1, 8)]
-    pairs = table(spark, "a string, b string", combinations(texts, 2))
-    signed = pairs.select("a", "b", *(method.signatures(F.col(end)).alias(f"set_{end}") for end in "ab"))
-    left, right = F.col("set_a"), F.col("set_b")
-    found = signed.select("a", "b", jaccard(left, right), method.matches(left, right), digest(left) == digest(right))
+    compared = compare_texts(with_clashes(table(spark, "text string, b string", combinations(texts, 2))), ["b"], method)
+    same_fingerprint = F.col("fingerprint") == F.col("against.b.fingerprint")
+    found = compared.select("row.text", "row.b", "against.b.likeness", "against.b.matches", same_fingerprint)
 
     sets = {text: plain_signatures(text, method) for text in texts}
     likeness = [(a, b, plain_jaccard(sets[a], sets[b])) for a, b in combinations(texts, 2)]
@@ -54,10 +60,19 @@ def test_a_very_long_text_is_read_to_its_end(spark):
 def test_groups_match_brute_force(spark):
     rows = [(100 + seed, edited(article(seed % 3, 150 - seed % 20), seed, seed % 4)) for seed in range(75)]
     rows += [*enumerate(ODD_TEXTS), (None, article(0, 150)), (None, "on its own"), rows[0]]
-    ids, sets = [row[0] for row in rows], [plain_signatures(row[1], SpotSigs()) for row in rows]
-    links = [(i, j) for i, j in combinations(range(len(rows)), 2) if plain_jaccard(sets[i], sets[j]) >= 0.8]
-    assert_same_rows(matching_groups(documents(spark, rows)), zip(ids, smallest_reachable(ids, links)))
+    assert_same_rows(matching_groups(documents(spark, rows)), plain_groups(rows, SpotSigs()))
+
+
+def test_crowded_buckets_lose_no_link_when_cut_into_pieces(spark):
+    # Small sets from few signatures: every bucket holds many groups, and many pairs lie exactly on the threshold.
+    method, chance = SpotSigs(chain=1, threshold=0.75), random.Random(7)
+    picks = (chance.sample(range(16), chance.randint(6, 9)) for _ in range(150))
+    rows = list(enumerate(" ".join(f"the w{word}" for word in words) for words in picks))
+    expected = plain_groups(rows, method)
+    assert 20 < len({group for _, group in expected}) < 130
+    assert_same_rows(matching_groups(documents(spark, rows), method, piece_rows=5), expected)
 
 
 def test_no_documents(spark):
     assert matching_groups(documents(spark, [])).collect() == []
+    assert compare_texts(documents(spark, []), ["source"]).collect() == []

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import fits_broadcast, join_evenly
 from skyledger.sources.scratch import materialize
 
 
@@ -18,22 +19,23 @@ def connected_components(
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The
     graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic number of them,
-    and no task ever holds a whole component. The hashes are fixed, so a repeated task agrees with itself.
+    and no task ever holds a whole component, nor all links of a hub. The hashes are fixed, so a repeated task
+    agrees with itself.
 
     ``finish`` saves the last passes: it labels the graph once at most ``finish_edges`` links are left.
     """
     edges = materialize(_simplify(edges))
     merges = []
     while edges.count() > (finish_edges if finish else 0):
-        leaders = _choose_leaders(edges, seed=len(merges))
+        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        for end in ("a", "b"):
-            moved = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = moved.withColumn(end, F.col("leader")).select("a", "b")
-        edges = materialize(_simplify(edges))
+        half_moved = _moved(edges, "a", leaders)
+        # A join that is not a broadcast looks for hot keys first, and so reads its input more than once.
+        half_moved = half_moved if fits_broadcast(leaders) else materialize(half_moved)
+        edges = materialize(_simplify(_moved(half_moved, "b", leaders)))
     labels = finish(edges) if finish else edges.toDF("node", "component").limit(0)
     for leaders in reversed(merges):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        followed = join_evenly(leaders, materialize(labels.withColumnRenamed("node", "leader")), ["leader"], "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -44,6 +46,12 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _moved(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+    """``edges`` with the nodes at that ``end`` replaced by their leaders."""
+    joined = join_evenly(edges, leaders.withColumnRenamed("node", end), [end], "inner")
+    return joined.withColumn(end, F.col("leader")).select("a", "b")
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     bids = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*bids).alias("bid"))

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import joins
 from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import Neighbourhoods
 from skyledger.queries import analyses
@@ -95,3 +96,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     for node, component in connected_components(chain.union(star).union(star)).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [list(range(501)), list(range(1000, 3000))]
+
+
+def test_the_links_of_a_hub_are_shared_among_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 100)
+    nodes = spark.range(3000)
+    # The node that all others merge into in the first pass.
+    hub = nodes.orderBy(F.xxhash64(F.lit(0), "id")).first().id
+    labels = connected_components(nodes.select(F.col("id").alias("a"), F.lit(hub).cast("long").alias("b")))
+    by_task = labels.groupBy("component", F.spark_partition_id()).count().collect()
+    assert {row.component for row in by_task} == {hub} and sum(row["count"] for row in by_task) == 3000
+    assert max(row["count"] for row in by_task) < 1500

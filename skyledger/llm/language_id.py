@@ -31,7 +31,6 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 # No single word can speak against a language by more than this, in log odds.
 _STRONGEST_EVIDENCE = 20
 
-_MAX_LANGUAGES = 256
 _LEXICON_WORDS = 300
 _LEARNING_RATE = 0.3
 _TEXTS_PER_STEP, _MEAN_RUNS, _MEAN_RUN_WORDS = 100, 2, 25
@@ -44,12 +43,14 @@ class Training:
     """Bounds of the sample that is learned from, and the number of gradient steps.
 
     Each language gives at most ``documents`` documents, those whose ids have the lowest hash, and each of them a
-    passage of at most ``passage_chars`` characters from a pseudo-random place.
+    passage of at most ``passage_chars`` characters from a pseudo-random place. The model takes 2 MB per language,
+    so ``max_languages`` guards against a ``lang`` column that holds something else; raise it if there are more.
     """
 
     documents: int = 1000
     passage_chars: int = 1000
     steps_per_language: int = 20
+    max_languages: int = 256
     seed: int = 0
 
 
@@ -101,7 +102,7 @@ class LanguageModel:
 def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to rows of ``(doc_id, text, lang)``. Rows with a null, or without letters, teach nothing.
 
-    Raises ``ValueError`` if ``lang`` has more than 256 values.
+    Raises ``ValueError`` if ``lang`` has more than ``training.max_languages`` values.
     """
     words = {language: _words_of(passages) for language, passages in sorted(_sample(docs, training).items())}
     words = {language: found for language, found in words.items() if found}
@@ -144,8 +145,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def _sample(docs: DataFrame, training: Training) -> dict[str, list[str]]:
     labelled = docs.select("doc_id", "lang").dropna()
     sizes = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size")))
-    if sizes.count() > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    if sizes.count() > training.max_languages:
+        raise ValueError(f"lang has more than {training.max_languages} values")
     # The lowest hashes lie well below this limit, so only a few rows of even the largest language are ranked.
     draw = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
     likely = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("size") <= 2 * training.documents + 100)

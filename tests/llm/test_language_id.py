@@ -72,3 +72,9 @@ def test_held_out_accuracy(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir).collect()
     assert len(found) == len(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
+
+
+def test_more_languages_than_expected_are_refused(spark):
+    docs = documents(spark, [(number, prose(number, 9, lang), lang) for number, lang in enumerate(SYLLABLES)])
+    with pytest.raises(ValueError, match="more than 2 values"):
+        language_id.train(docs, language_id.Training(max_languages=2))

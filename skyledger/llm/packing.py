@@ -66,6 +66,12 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout()) -> Pac
     be null. ``tokenizer_file`` is read once, by the calling process.
     A null text is empty, and a text of any length is read whole. Other columns are ignored; no rows give no rows.
     """
+    sequences = materialize(fill_sequences(docs, tokenizer_file, layout))
+    return Packed(sequences, balance_steps(sequences, layout))
+
+
+def fill_sequences(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout()) -> DataFrame:
+    """The ``sequences`` of :func:`pack`. Store them before use, as a task that is run again may number them anew."""
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,13 +79,10 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout()) -> Pac
             yield from _pack_pool(pool, Tokenizer.from_str(definition.value), layout)
 
     texts = spread(docs).select(F.col("doc_id").cast("long"), readable_text())
-    # Once stored, the numbering no longer depends on which tasks had to be run again.
-    packed = texts.mapInArrow(pack_pools, _SEQUENCES).withColumn("sequence_id", F.monotonically_increasing_id())
-    sequences = materialize(packed)
-    return Packed(sequences, balance_steps(sequences, layout))
+    return texts.mapInArrow(pack_pools, _SEQUENCES).withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def balance_steps(sequences: DataFrame, layout: Layout) -> DataFrame:
+def balance_steps(sequences: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """``(sequence_id, step, rank)`` from stored rows of ``(sequence_id, tier, cost)``.
 
     Each tier is sorted by cost, ties by id, and cut into steps, of which only the last may be short. Within a step

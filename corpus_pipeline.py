@@ -3,13 +3,23 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and is stored as Parquet before
 the next begins. All but the last return the columns that they were given, extra ones included. An empty table
 passes through as an empty table, and a text of any length is processed whole.
+
+:func:`run` returns where each document ends up. :func:`build`, which is also this file's command, keeps the token ids.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import language_id, line_dedup, mixing, packing, simhash
 from skyledger.llm.queries import read_table, tokenizer_file
+from skyledger.session import build_session
+from skyledger.sources.folders import Folder
+from skyledger.sources.generations import current_generation, new_generation
 from skyledger.sources.scratch import materialize
 
 
@@ -72,3 +82,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str, tokenizer: str | None = None) -> packing.Packed:
+    """Make the training set in ``output_dir``: each stage's documents, the token ``sequences`` and their ``schedule``.
+
+    A build that was stopped goes on after the last table that it finished, and a complete one is only read. Raises
+    ``ValueError`` if the folder was begun with another ``data_dir`` or ``tokenizer`` file.
+    """
+    output, docs = Folder(spark, output_dir), read_table(spark, data_dir)
+    inputs = {"data_dir": Folder(spark, data_dir).uri(), "tokenizer": tokenizer or tokenizer_file()}
+    if (begun := (output / "inputs.json").settle(inputs)) != inputs:
+        raise ValueError(f"{output} holds a build from {begun['data_dir']} with {begun['tokenizer']}")
+    for name, stage in STAGES[:-1]:
+        docs = _stored_once(output / name, partial(stage, spark, docs, data_dir))
+    sequences = _stored_once(output / "sequences", partial(packing.fill_sequences, docs, inputs["tokenizer"]))
+    return packing.Packed(sequences, _stored_once(output / "schedule", partial(packing.balance_steps, sequences)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run :func:`build` with the folders from the command line, and print how many sequences each tier has."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder, or that of a build to go on with")
+    parser.add_argument("--tokenizer", help="a tokenizer's JSON file; by default the one in TOKENIZER_DIR")
+    parser.add_argument("--cores", type=int, help="run on so many local threads instead of a cluster")
+    arguments = parser.parse_args(argv)
+    packed = build(build_session(arguments.cores), arguments.data_dir, arguments.output_dir, arguments.tokenizer)
+    packed.sequences.groupBy("tier").count().orderBy("tier").show()
+
+
+def _stored_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table in ``folder``, which is computed first if there is none. Unfinished attempts are ignored."""
+    with suppress(LookupError):
+        return folder.spark.read.parquet(current_generation(folder).path)
+    with new_generation(folder) as attempt:
+        return attempt.save(compute())
+
+
+if __name__ == "__main__":
+    main()

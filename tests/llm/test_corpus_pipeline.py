@@ -2,9 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from skyledger.llm import language_id, packing
 from skyledger.sources.scratch import materialize
 from tests.llm.corpus import documents, prose
+from tests.support import assert_same_rows
 
 FOOTER = prose("footer", 12)
 
@@ -32,3 +36,24 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
 def test_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_build_goes_on_and_keeps_the_tokens(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 30 + 9 * n), "xa", "large" if n % 5 else "small") for n in range(30)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    data_dir, output = str(tmp_path), tmp_path / "built"
+
+    def failing_write(*_):
+        return spark.range(1).selectExpr("string(raise_error('storage is full')) AS ids")
+
+    with monkeypatch.context() as stopped, pytest.raises(Exception, match="storage is full"):
+        stopped.setattr(packing, "fill_sequences", failing_write)
+        corpus_pipeline.build(spark, data_dir, str(output))
+    with monkeypatch.context() as resumed:
+        resumed.delattr(language_id, "train")
+        packed = corpus_pipeline.build(spark, data_dir, str(output))
+
+    assert all(str(output) in name for table in packed for name in table.inputFiles())
+    assert_same_rows(packing.piece_manifest(packed), corpus_pipeline.run(spark, data_dir))
+    with pytest.raises(ValueError, match="holds a build"):
+        corpus_pipeline.build(spark, data_dir, str(output), tokenizer="another.json")

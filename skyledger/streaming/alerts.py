@@ -28,7 +28,7 @@ class AnomalyAlertStream(StreamJob):
     """Compares readings dated ``since`` or later with norms from the clean ``hours`` before that date.
 
     The norms, ``since`` and the threshold are stored on the first start and hold for all later ones. There is no
-    state but the alerts themselves: those of a reading's own day silence its repeats, however late they come.
+    state but the alerts themselves: those of a reading's own folder silence its repeats, however late they come.
     """
 
     def __init__(
@@ -64,8 +64,7 @@ class AnomalyAlertStream(StreamJob):
         )
         with batch_scratch(self.folder.spark) as materialize:
             alerts = materialize(unusual.select(*_ALERTS.names).dropDuplicates(["reading_id"]))
-            raised = self._alerts.rows_of(alerts.select("city", date_of("ts").alias("date")).distinct())
-            earlier = raised.where(F.col("batch_id") < batch_id)
+            earlier = self._alerts.beside(alerts).where(F.col("batch_id") < batch_id)
             self._alerts.append(alerts.join(earlier, "reading_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -52,6 +52,10 @@ class DayLog(BatchLog):
         """Store a batch, in place of any earlier attempt at it."""
         super().append(rows.withColumn("date", date_of("ts")), batch_id)
 
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The rows of all batches in the periods and buckets that ``rows`` fall in."""
+        return self._table.read_beside(rows.withColumn("date", date_of("ts")), levels=2)
+
     def rows_of(self, days: DataFrame) -> DataFrame:
         """The rows of all batches on the distinct city-days ``days``, with that frame's other columns."""
         return join_evenly(self._table.read_beside(days, levels=2), days, DAY_KEY, "inner")

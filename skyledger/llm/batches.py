@@ -1,5 +1,7 @@
 """Running NumPy code over the texts of a DataFrame, a bounded slice at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -17,6 +19,8 @@ from skyledger.llm.documents import whole_text
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
 
 def readable_text() -> Column:
     """The ``text`` column as Python can decode it: never null, and with U+FFFD for bytes that are not UTF-8."""
@@ -28,8 +32,8 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``max_bytes`` of ``text`` and at most ``max_rows``. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // max_bytes + np.arange(len(ends)) // max_rows, prepend=-1))
+        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // max_bytes + np.arange(len(starts)) // max_rows, prepend=-1))
         for start, stop in pairwise([*cuts.tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)
 
@@ -49,23 +53,49 @@ def pools(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) -> I
     return (pool for _, pool in groupby(slices, pool_of))
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str | T.StructType
+) -> DataFrame:
+    """``mapInArrow`` that spares the memory outside the executor's heap, which the JVM and its workers share.
+
+    Both keep buffers of several times a batch's size, so batches are limited to :data:`BATCH_BYTES` unless the
+    session has a limit of its own. And since workers are reused, each task hands back the memory that it has freed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
-    rows: DataFrame, carry: Sequence[Column | str], compute: Callable[[list[str]], Sequence], added: str | T.StructType
+    rows: DataFrame,
+    carry: Sequence[Column | str],
+    compute: Callable[[list[str]], Sequence],
+    added: str | T.StructType,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """One row per input row: the ``carry`` columns, then those of the schema ``added``.
+    """One row per input row: the ``carry`` columns, :func:`readable_text` if it is kept, and the schema ``added``.
 
     ``compute`` gets a list of texts and returns one array per added column.
     """
     given = rows.select(*carry, readable_text())
     added_fields = T.StructType.fromDDL(added) if isinstance(added, str) else added
-    schema = T.StructType([*given.schema.fields[:-1], *added_fields])
+    kept = slice(None if keep_text else -1)
+    schema = T.StructType([*given.schema.fields[kept], *added_fields])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            yield pa.record_batch([*part.columns[:-1], *compute(part["text"].to_pylist())], arrow_schema)
+            yield pa.record_batch([*part.columns[kept], *compute(part["text"].to_pylist())], arrow_schema)
 
-    return given.mapInArrow(run, schema)
+    return map_batches(given, run, schema)
 
 
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -138,8 +138,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify(docs, model, [F.struct("*").alias("row")])
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    # A text goes to the worker only once. The row needs a copy of its own only if the readable one differs.
+    rest = F.struct("*").withField("text", F.when(~F.is_valid_utf8("text"), F.col("text")))
+    judged = map_texts(spread(docs), [rest.alias("row")], model.label, _RESULT, keep_text=True)
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    return kept.withColumn("row", F.col("row").withField("text", F.coalesce("row.text", "text"))).select("row.*")
 
 
 def _sample(docs: DataFrame, training: Training) -> dict[str, list[str]]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.batches import bounds_of, lists_of, pools, readable_text, structs_of
+from skyledger.llm.batches import bounds_of, lists_of, map_batches, pools, readable_text, structs_of
 from skyledger.llm.documents import spread
 from skyledger.llm.tokenizing import encode
 from skyledger.llm.windows import Piece, fill_windows
@@ -79,7 +79,7 @@ def fill_sequences(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout
             yield from _pack_pool(pool, Tokenizer.from_str(definition.value), layout)
 
     texts = spread(docs).select(F.col("doc_id").cast("long"), readable_text())
-    return texts.mapInArrow(pack_pools, _SEQUENCES).withColumn("sequence_id", F.monotonically_increasing_id())
+    return map_batches(texts, pack_pools, _SEQUENCES).withColumn("sequence_id", F.monotonically_increasing_id())
 
 
 def balance_steps(sequences: DataFrame, layout: Layout = Layout()) -> DataFrame:

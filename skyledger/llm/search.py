@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import bounds_of, lists_of, pools, readable_text, structs_of
+from skyledger.llm.batches import bounds_of, lists_of, map_batches, pools, readable_text, structs_of
 from skyledger.llm.documents import spread
 from skyledger.llm.postings import BM25, MAX_SHARD_ROWS, SHARD_SCHEMA, Searcher, Shard, invert, load_shard
 from skyledger.sources.scratch import materialize
 
 # How many shards' top lists are merged at once.
 _FAN_IN = 1024
+_TOP_LISTS = "query_id long, hits array<struct<penalty: double, doc_id: long>>, branch long"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def top_matches(
 
     every_block = blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
     visits = index.shards.select(F.struct("*").alias("shard")).join(every_block)
-    found = visits.mapInArrow(search, "query_id long, hits array<struct<penalty: double, doc_id: long>>, branch long")
+    found = map_batches(visits, search, _TOP_LISTS)
     ranked = _merged(found, index.shard_count, k).select("query_id", F.posexplode("hits").alias("place", "hit"))
     return ranked.select(
         "query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.penalty")).alias("score")
@@ -94,7 +95,8 @@ def _inverted(texts: DataFrame, sharding: Sharding) -> DataFrame:
     def invert_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(invert, pools(batches, sharding.max_bytes, min(sharding.max_rows, MAX_SHARD_ROWS)))
 
-    shards = texts.withColumn("id", F.col("id").cast("long")).dropna(subset="id").mapInArrow(invert_pools, SHARD_SCHEMA)
+    named = texts.withColumn("id", F.col("id").cast("long")).dropna(subset="id")
+    shards = map_batches(named, invert_pools, SHARD_SCHEMA)
     return materialize(shards.withColumn("number", F.monotonically_increasing_id()))
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_texts
+from skyledger.llm.batches import map_batches, map_texts
 from skyledger.llm.documents import attach, document_key, keyed_rows, spread
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_evenly
@@ -108,7 +108,7 @@ def spanning_links(fingerprints: DataFrame, method: SimHash) -> DataFrame:
         for links in _gathered(found, method.task_links):
             yield pa.record_batch(list(_smallest_linked(*links)), ["a", "b"])
 
-    return _tile_pairs(fingerprints, method).mapInArrow(compare, "a long, b long")
+    return map_batches(_tile_pairs(fingerprints, method), compare, "a long, b long")
 
 
 def _fingerprints(docs: DataFrame, method: SimHash) -> DataFrame:
@@ -213,4 +213,4 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
         for links in _gathered(((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches), np.inf):
             yield pa.record_batch(list(_smallest_linked(*links)), ["node", "component"])
 
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
+    return map_batches(edges.coalesce(1), label, "node long, component long")

@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.llm.batches import bounds_of, lists_of, map_texts, ranges, readable_text, structs_of, text_slices
+from skyledger.llm.batches import (
+    bounds_of,
+    lists_of,
+    map_batches,
+    map_texts,
+    ranges,
+    readable_text,
+    structs_of,
+    text_slices,
+)
 from skyledger.llm.characters import WORD_CHARACTERS, fold, split_words, word_ngrams
 from skyledger.llm.documents import spread
 from skyledger.sources.scratch import materialize
@@ -143,7 +152,7 @@ def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, limit: int) -
         seen = np.flatnonzero(sums[::2] + sums[1::2])
         yield pa.record_batch({"hash": seen, "clean": sums[2 * seen], "toxic": sums[2 * seen + 1]})
 
-    partial = examples.mapInArrow(count, "hash long, clean double, toxic double")
+    partial = map_batches(examples, count, "hash long, clean double, toxic double")
     counts = partial.groupBy("hash").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("clean", "toxic")))
     rated = counts.withColumn("evidence", _g_statistic(toxic, clean)).where(F.col("evidence") >= _SIGNIFICANT)
     # One pseudo-count, shared as the classes are, pulls the ratio of a rare n-gram towards zero.

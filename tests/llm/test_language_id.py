@@ -4,6 +4,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import language_id, queries
 from skyledger.llm.chain import posteriors
@@ -78,3 +79,11 @@ def test_more_languages_than_expected_are_refused(spark):
     docs = documents(spark, [(number, prose(number, 9, lang), lang) for number, lang in enumerate(SYLLABLES)])
     with pytest.raises(ValueError, match="more than 2 values"):
         language_id.train(docs, language_id.Training(max_languages=2))
+
+
+def test_kept_texts_keep_their_bytes(spark, model):
+    # The stray byte is made up for the test, and is not UTF-8.
+    stray = F.when(F.col("doc_id") == 1, F.unhex(F.lit("FF")).cast("string")).otherwise("")
+    docs = documents(spark, [(1, prose(1, 30)), (2, prose(2, 30, "xb"))]).withColumn("text", F.concat("text", stray))
+    kept = language_id.keep_identified(docs, model)
+    assert_same_rows(*(rows.withColumn("text", F.hex("text")) for rows in (kept, docs)))

@@ -18,13 +18,11 @@ from skyledger.llm.batches import bounds_of, lists_of
 from skyledger.llm.characters import WORD_CHARACTERS, fold, split_words
 
 SHARD_SCHEMA = "ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, rows binary, counts binary"
-_ROW_BITS = 16
-MAX_SHARD_ROWS = 1 << _ROW_BITS
+MAX_SHARD_ROWS = 1 << 16
 
 # Scores are compared at this many decimals, so that the order of a sum cannot separate equal documents.
 DECIMALS = 6
 _SLACK = 10.0**-DECIMALS
-_GAIN_UNIT = 2.0**-38
 
 # Lists that hold more than this share of a shard's documents get block maxima, and lag.
 _FREQUENT_SHARE = 1 / 8
@@ -109,8 +107,8 @@ class Searcher:
         self._column[frequent] = np.arange(len(frequent))
         self._frequent = np.zeros((blocks * _BLOCK, len(frequent)))
         columns = np.repeat(np.arange(len(frequent)), shard.sizes[frequent])
-        rows, units = self._postings.of(frequent)
-        self._frequent[rows, columns] = units * _GAIN_UNIT
+        rows, gains = self._postings.of(frequent)
+        self._frequent[rows, columns] = gains
         maxima = self._frequent.reshape(blocks, _BLOCK, len(frequent)).max(axis=1)
         self._block_maxima = np.float32(maxima * _BOUND_MARGIN)
 
@@ -128,9 +126,7 @@ class Searcher:
     def _top(
         self, advanced: np.ndarray, lagging: np.ndarray, block_bounds: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        units = np.zeros(len(self.ids), np.int64)
-        np.add.at(units, *self._postings.of(advanced))
-        known = units * _GAIN_UNIT
+        known = np.bincount(*self._postings.of(advanced), len(self.ids))
         bounds = known + block_bounds.repeat(_BLOCK)[: len(known)]
         # The most promising documents are tried first, which lifts the threshold early.
         first = _FIRST_PIVOTS_PER_HIT * k
@@ -159,17 +155,17 @@ def _among_largest(values: np.ndarray, count: int) -> np.ndarray:
 class _Postings:
     """A shard's lists as byte strings, so that a query's lists are joined by plain memory copies.
 
-    A posting is one 64-bit number: its gain in fixed point, above its row.
+    A posting is 64 bits: its gain as a double, whose last binary places give way to its row.
     """
 
     def __init__(self, shard: Shard, gains: np.ndarray):
-        packed = np.rint(gains / _GAIN_UNIT).astype(np.int64) << _ROW_BITS | shard.rows
+        packed = (gains.view(np.int64) + MAX_SHARD_ROWS // 2) & -MAX_SHARD_ROWS | shard.rows
         buffers = [None, pa.py_buffer(bounds_of(shard.sizes) * packed.itemsize), pa.py_buffer(packed)]
         self._lists = pa.Array.from_buffers(pa.large_binary(), len(shard.sizes), buffers).to_numpy(zero_copy_only=False)
 
     def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of those terms' postings, and their gains in fixed point."""
+        """The rows of those terms' postings, and their gains."""
         packed = np.frombuffer(bytearray().join(self._lists[terms].tolist()), np.int64)
         rows = packed & (MAX_SHARD_ROWS - 1)
-        packed >>= _ROW_BITS
-        return rows, packed
+        packed ^= rows
+        return rows, packed.view(np.float64)

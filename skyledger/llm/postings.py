@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from skyledger.llm.batches import bounds_of, lists_of
+from skyledger.llm.batches import bounds_of, lists_of, ranges
 from skyledger.llm.characters import WORD_CHARACTERS, fold, split_words
 
 SHARD_SCHEMA = "ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, rows binary, counts binary"
@@ -24,14 +24,17 @@ MAX_SHARD_ROWS = 1 << 16
 DECIMALS = 6
 _SLACK = 10.0**-DECIMALS
 
-# Lists that hold more than this share of a shard's documents get block maxima, and lag.
-_FREQUENT_SHARE = 1 / 8
-_MAX_LAGGING_LISTS = 512
-_BLOCK = 4
-# Covers the rounding of bounds that are added up in single precision.
-_BOUND_MARGIN = 1.001
+# Lists that hold more than this share of a shard's documents get block maxima, and may lag.
+_FREQUENT_SHARE = 1 / 64
+_MAX_COUNT_BYTES = 96 << 20
+# So many one-byte maxima add up exactly in single precision.
+_MAX_LAGGING_LISTS = 1 << 16
+# Short texts share a block until it has the words of this many average texts. A long text has its own.
+_BLOCK_TEXTS = 1.25
+# Reading one posting takes about as long as adding up this many block maxima in a matrix product.
+_POSTING_COST = 200
 _QUERIES_AT_ONCE = 256
-_FIRST_PIVOTS_PER_HIT, _PIVOT_GROWTH = 3, 16
+_FIRST_PIVOTS_PER_HIT, _PIVOT_GROWTH, _MAX_PIVOTS = 4, 4, 1024
 
 
 class Shard(NamedTuple):
@@ -96,60 +99,98 @@ class Searcher:
     def __init__(self, shard: Shard, weights: np.ndarray, mean_length: float, bm25: BM25):
         self.ids, self.scored = shard.ids, 0
         damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.lengths / mean_length)
-        gains = np.repeat(weights * (bm25.k1 + 1), shard.sizes)
-        gains *= shard.counts / (shard.counts + damping[shard.rows])
+        self._damping, peaks = np.maximum(damping, np.finfo(float).tiny), weights * (bm25.k1 + 1)
+        gains = _gains(np.repeat(peaks, shard.sizes), shard.counts, self._damping.take(shard.rows))
         self._postings = _Postings(shard, gains)
 
-        blocks = -(-len(shard.ids) // _BLOCK)
         frequent = np.flatnonzero((shard.sizes > _FREQUENT_SHARE * len(shard.ids)) & (weights > 0))
-        frequent = frequent[np.argsort(shard.sizes[frequent])[-_MAX_LAGGING_LISTS:]]
-        self._column = np.full(len(shard.terms), -1, np.int32)
+        room = min(_MAX_LAGGING_LISTS, _MAX_COUNT_BYTES // (len(shard.ids) * shard.counts.itemsize))
+        frequent = frequent[np.argsort(shard.sizes[frequent])[-room:]]
+        self._peaks, self._column = peaks[frequent], np.full(len(shard.terms), -1, np.int32)
         self._column[frequent] = np.arange(len(frequent))
-        self._frequent = np.zeros((blocks * _BLOCK, len(frequent)))
-        columns = np.repeat(np.arange(len(frequent)), shard.sizes[frequent])
-        rows, gains = self._postings.of(frequent)
-        self._frequent[rows, columns] = gains
-        maxima = self._frequent.reshape(blocks, _BLOCK, len(frequent)).max(axis=1)
-        self._block_maxima = np.float32(maxima * _BOUND_MARGIN)
-
-    def search(self, queries: Sequence[np.ndarray], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, given as distinct places in the shard's ``terms``, the best ``k`` ids and their scores."""
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            group = [(lists, self._column[lists]) for lists in queries[first : first + _QUERIES_AT_ONCE]]
-            lagging = np.zeros((len(group), self._frequent.shape[1]))
-            for row, (_, columns) in zip(lagging, group):
-                row[columns[columns >= 0]] = 1
-            bounds = np.float32(lagging) @ self._block_maxima.T
-            for (lists, columns), row, block_bounds in zip(group, lagging, bounds):
-                yield self._top(lists[columns < 0], row, block_bounds, k)
+        places = ranges(bounds_of(shard.sizes)[frequent], shard.sizes[frequent])
+        rows, columns = shard.rows[places], np.repeat(self._column[frequent], shard.sizes[frequent])
+        self._counts = np.zeros((len(shard.ids), len(frequent)), shard.counts.dtype)
+        self._counts[rows, columns] = shard.counts[places]
+        self._maxima = _BlockMaxima(shard.lengths, rows, columns, gains[places])
+        self._savings = np.append(shard.sizes[frequent], 0) * (_POSTING_COST / self._maxima.steps.shape[1])
+
+    def search(
+        self, queries: Sequence[np.ndarray], k: int, floors: np.ndarray | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, given as distinct places in the shard's ``terms``, the best ``k`` ids and their scores.
+
+        Documents that score below the query's entry of ``floors`` are left out.
+        """
+        floors = np.zeros(len(queries)) if floors is None else floors
+        columns = [self._column[lists] for lists in queries]
+        # Queries of one size that share their commonest word, and so mostly a language, gain from the same lists.
+        order = sorted(range(len(queries)), key=lambda query: (columns[query].max(initial=-1), len(queries[query])))
+        found = {}
+        for first in range(0, len(order), _QUERIES_AT_ONCE):
+            group = order[first : first + _QUERIES_AT_ONCE]
+            # The last column stands for all lists without maxima, which never lag.
+            asked = np.zeros((len(group), len(self._savings)), bool)
+            for row, query in zip(asked, group):
+                row[columns[query]] = True
+            lags = asked.mean(axis=0) * self._savings > 1
+            for query, bounds in zip(group, self._maxima.totals(asked[:, lags], np.flatnonzero(lags))):
+                lagging = lags[columns[query]]
+                advanced, threshold = queries[query][~lagging], max(floors[query], _SLACK)
+                found[query] = self._top(advanced, columns[query][lagging], bounds, k, threshold)
+        return [found[query] for query in range(len(queries))]
 
     def _top(
-        self, advanced: np.ndarray, lagging: np.ndarray, block_bounds: np.ndarray, k: int
+        self, advanced: np.ndarray, lagging: np.ndarray, bounds: np.ndarray, k: int, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
         known = np.bincount(*self._postings.of(advanced), len(self.ids))
-        bounds = known + block_bounds.repeat(_BLOCK)[: len(known)]
-        # The most promising documents are tried first, which lifts the threshold early.
-        first = _FIRST_PIVOTS_PER_HIT * k
-        pivots = _among_largest(bounds, first).nonzero()[0][-first:]
-        ids, scores, threshold = self.ids[:0], bounds[:0], _SLACK
-        while len(pivots):
+        bounds += known
+        waiting = (bounds > threshold - _SLACK).nonzero()[0]
+        ids, scores, at_once = self.ids[:0], np.empty(0), _FIRST_PIVOTS_PER_HIT * k
+        while len(waiting):
+            # The most promising documents are tried first, which lifts the threshold early.
+            if len(waiting) > at_once:
+                waiting = waiting[bounds[waiting].argpartition(-at_once)]
+            pivots, waiting = waiting[-at_once:], waiting[:-at_once]
             self.scored += len(pivots)
-            full = (known[pivots] + self._frequent.take(pivots, axis=0) @ lagging).round(DECIMALS)
+            counts = self._counts.take(pivots[:, None] * len(self._peaks) + lagging)
+            gains = _gains(self._peaks[lagging], counts, self._damping[pivots, None])
+            full = (known[pivots] + gains.sum(axis=1)).round(DECIMALS)
             enters = full >= threshold
             ids, scores = np.concatenate([ids, self.ids[pivots[enters]]]), np.concatenate([scores, full[enters]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             threshold = scores[-1] if len(scores) == k else threshold
-            bounds[pivots] = 0
-            pivots = (bounds > threshold - _SLACK).nonzero()[0][-_PIVOT_GROWTH * len(pivots) :]
+            waiting, at_once = waiting[bounds[waiting] > threshold - _SLACK], min(_PIVOT_GROWTH * at_once, _MAX_PIVOTS)
         return ids, scores
 
 
-def _among_largest(values: np.ndarray, count: int) -> np.ndarray:
-    """Marks the ``count`` largest values and perhaps a few more, at a fraction of the cost of selecting exactly."""
-    lanes = min(len(values), 8 * count)
-    leaders = values[len(values) % lanes :].reshape(-1, lanes).max(axis=0)
-    return values >= np.sort(leaders)[-min(count, lanes)]
+def _gains(peaks: np.ndarray, counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    """What words add to a score, rounded so that the last binary places are free for the number of a row."""
+    gains = counts + damping
+    np.divide(counts, gains, out=gains)
+    gains *= peaks
+    bits = gains.view(np.int64)
+    bits += MAX_SHARD_ROWS // 2
+    bits &= -MAX_SHARD_ROWS
+    return gains
+
+
+class _BlockMaxima:
+    """For each lagging list and block of texts, the greatest gain, rounded up to a whole number of steps."""
+
+    def __init__(self, lengths: np.ndarray, rows: np.ndarray, columns: np.ndarray, gains: np.ndarray):
+        block_words = max(1, int(_BLOCK_TEXTS * lengths.mean()))
+        blocks, self._block = np.unique(bounds_of(lengths)[:-1] // block_words, return_inverse=True)
+        self._step = gains.max(initial=_SLACK) / (np.iinfo(np.uint8).max - _SLACK)
+        self.steps = np.zeros((columns.max(initial=-1) + 1, len(blocks)), np.uint8)
+        cells = columns * len(blocks) + self._block[rows]
+        np.maximum.at(self.steps.ravel(), cells, np.ceil(gains / self._step).astype(np.uint8))
+
+    def totals(self, asked: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """For each row of ``asked``, which marks some of ``columns``, the most that those lists add to each text."""
+        for steps in np.float32(asked) @ np.float32(self.steps[columns]):
+            yield (steps * self._step).take(self._block, mode="clip")
 
 
 class _Postings:
@@ -159,7 +200,7 @@ class _Postings:
     """
 
     def __init__(self, shard: Shard, gains: np.ndarray):
-        packed = (gains.view(np.int64) + MAX_SHARD_ROWS // 2) & -MAX_SHARD_ROWS | shard.rows
+        packed = gains.view(np.int64) | shard.rows
         buffers = [None, pa.py_buffer(bounds_of(shard.sizes) * packed.itemsize), pa.py_buffer(packed)]
         self._lists = pa.Array.from_buffers(pa.large_binary(), len(shard.sizes), buffers).to_numpy(zero_copy_only=False)
 

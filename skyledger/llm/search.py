@@ -3,6 +3,7 @@
 Each task inverts the texts that it reads, so building the index shuffles only vocabularies. The queries are
 inverted in blocks too, and every block visits every shard straight from storage. All shards score with the corpus's
 document count, mean length and document frequencies, so their top lists merge into the exact overall one.
+A few shards are searched first. What a query reaches there is a floor, below which the others need score nothing.
 """
 
 import math
@@ -21,6 +22,8 @@ from skyledger.sources.scratch import materialize
 
 # How many shards' top lists are merged at once.
 _FAN_IN = 1024
+# How many of the shards are searched ahead of the others.
+_SHARDS_PER_SCOUT, _MAX_SCOUTS = 10, 24
 _TOP_LISTS = "query_id long, hits array<struct<penalty: double, doc_id: long>>, branch long"
 
 
@@ -67,28 +70,50 @@ def top_matches(
     """
     asked = queries.select(F.col("query_id").alias("id"), readable_text())
     blocks = _weighted_blocks(materialize(asked.groupBy("id").agg(F.max("text").alias("text"))), index, sharding)
-    mean_length = index.mean_length
+    if scout_count := min(index.shard_count // _SHARDS_PER_SCOUT, _MAX_SCOUTS):
+        scouts = index.shards.select("number").orderBy(F.xxhash64("number")).take(scout_count)
+        is_scout = F.col("number").isin([shard.number for shard in scouts])
+        early = _top_lists(index.shards.where(is_scout), blocks, index.mean_length, k, bm25)
+        early = materialize(_merged(early, scout_count, k))
+        later = _top_lists(index.shards.where(~is_scout), _with_floors(blocks, early, k), index.mean_length, k, bm25)
+        found = later.unionByName(early)
+    else:
+        found = _top_lists(index.shards, blocks, index.mean_length, k, bm25)
+    ranked = _merged(found, index.shard_count, k).select("query_id", F.posexplode("hits").alias("place", "hit"))
+    return ranked.select(
+        "query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.penalty")).alias("score")
+    )
+
+
+def _top_lists(shards: DataFrame, blocks: DataFrame, mean_length: float, k: int, bm25: BM25) -> DataFrame:
+    """Each shard's best hits for each query that has any there, down to the ``floors`` of blocks that have them."""
 
     def visit(stored_shard: pa.StructScalar, stored_block: pa.StructScalar) -> pa.RecordBatch:
         shard, block = load_shard(stored_shard), load_shard(stored_block)
         lists, weights = _translated(block, stored_block["weights"].values.to_numpy(), shard)
-        ids, scores = zip(*Searcher(shard, weights, mean_length, bm25).search(lists, k))
+        floors = stored_block["floors"].values.to_numpy() if "floors" in stored_block else None
+        ids, scores = zip(*Searcher(shard, weights, mean_length, bm25).search(lists, k, floors))
         # A hit's penalty is its negated score, so that the best hit sorts first.
         hits = structs_of(penalty=-np.concatenate(scores), doc_id=np.concatenate(ids))
-        by_query, branch = lists_of(bounds_of(list(map(len, ids))), hits), pa.repeat(stored_shard["number"], len(ids))
-        return pa.record_batch({"query_id": block.ids, "hits": by_query, "branch": branch})
+        sizes = np.fromiter(map(len, ids), np.int64)
+        by_query, branch = lists_of(bounds_of(sizes), hits), pa.repeat(stored_shard["number"], len(ids))
+        return pa.record_batch({"query_id": block.ids, "hits": by_query, "branch": branch}).filter(pa.array(sizes > 0))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(visit, batch["shard"], batch["block"])
 
     every_block = blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
-    visits = index.shards.select(F.struct("*").alias("shard")).join(every_block)
-    found = map_batches(visits, search, _TOP_LISTS)
-    ranked = _merged(found, index.shard_count, k).select("query_id", F.posexplode("hits").alias("place", "hit"))
-    return ranked.select(
-        "query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.penalty")).alias("score")
-    )
+    return map_batches(shards.select(F.struct("*").alias("shard")).join(every_block), search, _TOP_LISTS)
+
+
+def _with_floors(blocks: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add ``floors``: for each query of a block the k-th best score ``found`` so far, or 0 without so many hits."""
+    reached = found.select("query_id", (-F.get("hits", k - 1)["penalty"]).alias("floor"))
+    asked = blocks.select("number", F.posexplode("ids").alias("place", "query_id")).join(reached, "query_id", "left")
+    by_place = F.sort_array(F.collect_list(F.struct("place", F.coalesce("floor", F.lit(0.0)).alias("floor"))))
+    floors = asked.groupBy("number").agg(by_place["floor"].alias("floors"))
+    return materialize(blocks.join(floors.hint("merge"), "number"))
 
 
 def _inverted(texts: DataFrame, sharding: Sharding) -> DataFrame:

@@ -69,3 +69,13 @@ def test_query_matches_brute_force(spark, sample_dir):
     docs = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
     expected = brute_force(docs, [doc for doc in docs if doc[0] % 20 == 0], k=10)
     assert_same_rows(queries.similar_documents(spark, sample_dir), expected)
+
+
+def test_a_floor_spares_the_scoring_of_weaker_documents_and_keeps_ties():
+    texts = [prose(number % 2000, 40) for number in range(4000)]
+    shard = load_shard(invert([pa.record_batch({"id": np.arange(4000), "text": texts})]).to_struct_array()[0])
+    weights, asked = np.log1p((4000.5 - shard.sizes) / (shard.sizes + 0.5)), np.argsort(shard.sizes)[-400::20]
+    plain, informed = (Searcher(shard, weights, 40, BM25()) for _ in range(2))
+    ((ids, scores),) = plain.search([asked], k=10)
+    ((best, _),) = informed.search([asked], k=10, floors=scores[:1])
+    assert best.tolist() == [ids[0], ids[0] + 2000] and informed.scored < plain.scored

@@ -101,23 +101,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
-    def span(finding: Column, kind: Column) -> Column:
-        label = F.concat_ws(":", kind, finding["start"], finding["end"])
+    def span(finding: Column, kind: Column, start: str = "start") -> Column:
+        label = F.concat_ws(":", kind, finding[start], finding["end"])
         rank = F.array_position(F.lit([*kinds, "live"]), kind)
-        return F.struct(finding["start"].alias("start"), rank.alias("rank"), label.alias("label"))
+        return F.struct(finding[start].alias("start"), rank.alias("rank"), label.alias("label"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.array_distinct(F.sort_array(spans)["label"]), ",")
 
     base = F.transform(having("kind", *kinds), lambda finding: span(finding, finding["kind"]))
-    live = F.transform(having("status", "live"), lambda finding: span(finding, F.lit("live")))
+    live = F.transform(having("status", "live"), lambda finding: span(finding, F.lit("live"), "value_start"))
     return scanned.select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.concat(base, live)).alias("spans"),
         *(
-            F.size(F.array_distinct(having("status", status)["start"])).cast("long").alias(f"n_{status}")
+            F.size(F.array_distinct(having("status", status)["value_start"])).cast("long").alias(f"n_{status}")
             for status in ("live", "example")
         ),
     )

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.functions.calendar import Period
+from skyledger.operators.joins import join_evenly
 from skyledger.plans.compaction import compact
 from skyledger.schemas import DOUBLE, INT, STRING, WALL_CLOCK, struct
+from skyledger.sources import table as tables
 from skyledger.sources.exports import FORMATS, export
 from skyledger.sources.folders import Folder
 from skyledger.sources.literals import small_table
@@ -148,3 +150,18 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_replace_reads_the_files_of_many_cities_only_once(spark, folder, monkeypatch):
+    table = Table(folder, SCHEMA, ("city", "month"), sort_by=("city", "day"))
+    old = [(f"city{number}", 1, date, "old") for number in range(33) for date in (1, 2)]
+    new = [(*row[:3], "new") for row in old[::2]]
+    table.replace(small_table(spark, old, SCHEMA), by=["city", "day"])
+
+    def join_after_spoiling(*arguments):
+        spoil(Path(folder.path))
+        return join_evenly(*arguments)
+
+    monkeypatch.setattr(tables, "join_evenly", join_after_spoiling)
+    table.replace(small_table(spark, new, SCHEMA), by=["city", "day"])
+    assert_same_rows(table.read(), old[1::2] + new)

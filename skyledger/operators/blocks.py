@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import date_of
 from skyledger.operators.joins import hot_key_test
 
+BLOCK_KEY = ("city", "block")
+
 _MINUTES_PER_DAY = 24 * 60
 
 
@@ -24,3 +26,12 @@ def with_block(rows: DataFrame, series: Sequence[str] = ("city",), sized_by: Dat
     minute = day * _MINUTES_PER_DAY + F.hour("ts") * 60 + F.minute("ts")
     block = F.when(F.col("crowded"), minute).otherwise(F.col("week") * 7 * _MINUTES_PER_DAY)
     return marked.withColumn("block", block).drop("week")
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """:func:`with_block`, with each block's rows in one task.
+
+    Windows and groups whose keys include :data:`BLOCK_KEY` then need no sort before the shuffle and no further one.
+    Neighbouring hours stay together too, so they compress well and their daily totals combine early.
+    """
+    return with_block(rows).drop("crowded").repartition(*BLOCK_KEY)

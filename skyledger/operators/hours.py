@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import calendar, weather
 from skyledger.functions.caching import built_once
+from skyledger.operators.blocks import BLOCK_KEY, with_block
 from skyledger.operators.joins import join_evenly
 from skyledger.operators.ranking import first_per_group
 
@@ -38,9 +39,13 @@ def clean_hours(
 
 
 def pooled_hours(preferred: DataFrame, others: DataFrame) -> DataFrame:
-    """:func:`clean_hours` of two tables of readings. ``others`` count only at times that ``preferred`` lacks."""
+    """:func:`clean_hours` of two tables of readings. ``others`` count only at times that ``preferred`` lacks.
+
+    Each task gets a stretch of time, in which it has whole blocks of cities.
+    """
     pooled = preferred.withColumn("table_no", F.lit(0)).unionByName(others.withColumn("table_no", F.lit(1)))
-    return clean_hours(pooled, ["table_no", *HISTORY_ORDER]).drop("table_no")
+    blocks = with_block(pooled).drop("crowded").repartitionByRange("block", "city")
+    return clean_hours(blocks, ["table_no", *HISTORY_ORDER], BLOCK_KEY).drop("table_no", "block")
 
 
 def with_derived(hours: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import date_of
 from skyledger.functions.weather import MEASURES
-from skyledger.operators.blocks import with_block
+from skyledger.operators.blocks import BLOCK_KEY, in_blocks
 from skyledger.sources.scratch import materialize
 
 # Values that the weather really does hold for hours: no rain, no wind, saturated air, and a clear or closed sky.
@@ -22,14 +22,7 @@ def stuck_runs(hours: DataFrame, min_hours: int = 6, max_gap_hours: int = 2) ->
     ``hours`` is read twice, so it should come from storage.
     """
     is_long = F.col("end_ts") >= F.col("start_ts") + _hours(min_hours)
-    blocks = with_block(hours.select("city", "ts", *MEASURES)).repartition("city", "block")
-    each_measure = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in MEASURES))
-    values = blocks.select("city", "block", "ts", F.inline(each_measure)).dropna(subset="value")
-    single = {"start_ts": F.col("ts"), "end_ts": F.col("ts"), "value_count": F.lit(1), "joins": F.lit(True)}
-    pieces = _joined(values.withColumns(single), ["city", "block", "measure"], max_gap_hours)
-
-    in_block = Window.partitionBy("city", "block", "measure")
-    pieces = pieces.withColumns({"joins": F.col("run") == 1, "is_last": F.col("run") == F.max("run").over(in_block)})
+    pieces = _runs_within_blocks(in_blocks(hours.select("city", "ts", *MEASURES)), max_gap_hours)
     runs = _joined(pieces.where(F.col("joins") | F.col("is_last") | is_long), ["city", "measure"], max_gap_hours)
     resting = [(F.col("measure") == name) & F.col("value").isin(*held) for name, held in RESTING_VALUES.items()]
     return runs.where(is_long & ~F.greatest(*resting)).select(
@@ -64,6 +57,38 @@ def station_freshness(hours: DataFrame, stations: DataFrame, as_of: dt.date, max
     )
 
 
+def _runs_within_blocks(blocks: DataFrame, max_gap_hours: int) -> DataFrame:
+    """Each block's runs. The first of a measure ``joins`` the block before, and the one that ``is_last`` the next.
+
+    The measures stay side by side while the hours are sorted, and a run becomes a row only at its last value.
+    """
+    so_far = Window.partitionBy(*BLOCK_KEY).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    marks, spans, runs = {}, {}, []
+    for name in MEASURES:
+        value, starts, place = F.col(name), F.col(f"starts_{name}"), F.col(f"place_{name}")
+        is_close = F.col("ts") <= F.max(F.when(value.isNotNull(), F.col("ts"))).over(earlier) + _hours(max_gap_hours)
+        continues = is_close & (value == F.last(value, ignorenulls=True).over(earlier))
+        marks[f"starts_{name}"] = F.when(value.isNotNull(), ~continues.eqNullSafe(True))
+        marks[f"place_{name}"] = F.count(value).over(earlier)
+
+        spans[f"since_{name}"] = F.max(F.when(starts, F.col("ts"))).over(so_far)
+        spans[f"first_{name}"] = F.max(F.when(starts, place)).over(so_far)
+        spans[f"ends_{name}"] = F.expr(f"lead(starts_{name}) IGNORE NULLS OVER (PARTITION BY city, block ORDER BY ts)")
+        first, ends = F.col(f"first_{name}"), F.col(f"ends_{name}")
+        run = F.struct(
+            F.lit(name).alias("measure"),
+            F.col(f"since_{name}").alias("start_ts"),
+            F.when(~ends.eqNullSafe(False), value).alias("value"),
+            (place - first + 1).alias("value_count"),
+            (first == 0).alias("joins"),
+            ends.isNull().alias("is_last"),
+        )
+        runs.append(run)
+    marked = blocks.withColumns(marks).withColumns(spans)
+    return marked.select("city", F.col("ts").alias("end_ts"), F.inline(F.array(*runs))).where(F.isnotnull("value"))
+
+
 def _joined(pieces: DataFrame, keys: list[str], max_gap_hours: int) -> DataFrame:
     """Merge each piece that ``joins`` into the one before it, if that has its value and is close. Numbers the runs."""
     timeline = Window.partitionBy(*keys).orderBy("start_ts")

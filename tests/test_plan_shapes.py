@@ -135,3 +135,8 @@ def test_positions_run_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = with_position(spark.range(1000).repartition(5), [F.desc("id")])
     assert sorted(ranked.collect()) == [(number, 1000 - number) for number in range(1000)]
+
+
+def test_stuck_runs_sort_the_hours_before_they_part_the_measures(spark, sample_dir):
+    per_measure, per_hour = plan(monitoring.stuck_sensors(spark, sample_dir)).split("Generate")
+    assert per_hour.count("Sort ") == 1 and "Sort " not in per_measure.split("Exchange")[-1]

@@ -10,6 +10,8 @@ from skyledger.session import shuffle_tasks
 # A group with more rows than this is worth sharing among tasks.
 HOT_GROUP_ROWS = 100_000
 
+_KEY_SLOTS = 1 << 22
+
 
 def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
     """Add a ``salt`` with as many values as there are shuffle partitions, the same whenever a task is run again."""
@@ -52,3 +54,17 @@ def join_evenly(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
         return facts.join(dimension, keys, how)
     of_hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, how)
     return of_hot.unionByName(facts.where(~is_hot).join(dimension, keys, how))
+
+
+def join_sparsely(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left :func:`join_evenly` of stored rows, for a ``dimension`` that few of the ``facts`` match.
+
+    If it is large, its keys are hashed to a bounded number of slots, and only the slots are broadcast. Facts whose
+    slot is not among them cannot match, and are not shuffled.
+    """
+    if fits_broadcast(dimension):
+        return join_evenly(facts, dimension, on, "left")
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on)), F.lit(_KEY_SLOTS))
+    taken = F.broadcast(dimension.select(slot.alias("key_slot")).distinct())
+    likely, others = (facts.join(taken, slot == F.col("key_slot"), how) for how in ("left_semi", "left_anti"))
+    return join_evenly(likely, dimension, on, "left").unionByName(others, allowMissingColumns=True)

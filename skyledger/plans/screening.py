@@ -11,7 +11,7 @@ from skyledger.functions.calendar import date_of
 from skyledger.functions.weather import MEASURES
 from skyledger.operators.days import DAY_KEY, daily_measures, daily_summary
 from skyledger.operators.hours import enrich, with_derived
-from skyledger.operators.joins import join_evenly
+from skyledger.operators.joins import join_sparsely
 from skyledger.operators.neighbours import Neighbourhoods
 from skyledger.plans.concurrency import run_together
 from skyledger.reports.regional import REGION_KM, suspect_days
@@ -40,27 +40,35 @@ class Screening:
 
     warehouse: Warehouse
 
-    def run(self, hours: DataFrame) -> DataFrame:
+    def run(self, hours: DataFrame, in_time_order: bool = False) -> DataFrame:
         """Screen clean ``hours``, and return :meth:`summary`.
 
         Both checks look at the hours before anything is removed. A value is stuck if it lies in one of
         :func:`stuck_runs`; any other temperature is drifting if its day is far from that of the stations nearby.
+        Hours whose tasks are ``in_time_order``, as pooled ones are, reach their months' folders without a shuffle.
         """
         warehouse = self.warehouse
         hours = materialize(hours.select("city", "ts", *COORDINATES.names, *MEASUREMENTS.names))
-        judged = join_evenly(with_derived(hours), materialize(_faults(hours, warehouse.stations)), DAY_KEY, "left")
+        faults = materialize(_faults(hours, warehouse.stations))
+        judged = join_sparsely(hours.withColumn("date", date_of("ts")), faults, DAY_KEY)
         reasons = {name: _reason(name) for name in MEASURES}
         entries = (F.struct(F.lit(name), F.col(name), reason) for name, reason in reasons.items())
         removed = F.array(*(entry.cast("struct<measure: string, value: double, reason: string>") for entry in entries))
-        judged = judged.withColumn("removed", F.filter(removed, lambda entry: entry["reason"].isNotNull()))
+        removed = F.filter(removed, lambda entry: entry["reason"].isNotNull())
+        has_fault = F.isnotnull("runs") | F.col("drifts")
+        judged = judged.withColumn("removed", F.when(has_fault, removed).otherwise(F.array()))
         kept = {name: F.when(~F.array_contains("removed.measure", name), F.col(name)) for name in MEASURES}
         screened = enrich(judged.withColumns(kept), warehouse.stations, warehouse.weather_codes)
         screened = materialize(screened.select(*HOURLY_FACT.names, "removed"))
 
-        contents = screened, daily_summary(screened), screened.select("*", F.inline("removed"))
         with new_generation(self._folder) as generation:
-            writes = zip(ScreenedTables._fields, _tables(generation), contents)
-            run_together(warehouse.spark, {name: partial(to.overwrite_partitions, rows) for name, to, rows in writes})
+            hourly, daily, quarantine = _tables(generation)
+            writes = {
+                "hourly": partial(hourly.overwrite_partitions, screened, shuffle=not in_time_order),
+                "daily": partial(daily.overwrite_partitions, daily_summary(screened)),
+                "quarantine": partial(quarantine.overwrite_partitions, screened.select("*", F.inline("removed"))),
+            }
+            run_together(warehouse.spark, writes)
         return self.summary()
 
     def tables(self) -> ScreenedTables:

@@ -98,7 +98,7 @@ def run_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine stuck and drifting values, and give the daily summary without them."""
     data = Snapshot(spark, data_dir)
-    return Screening(data.empty_warehouse()).run(data.pooled_hours)
+    return Screening(data.empty_warehouse()).run(data.pooled_hours, in_time_order=True)
 
 
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,12 +126,15 @@ class Table:
 
         return "/".join(map(level, self.partition_by, ("" if value is None else str(value) for value in partition)))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in. Other partitions stay."""
+    def overwrite_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in. Other partitions stay.
+
+        Rows can do without the ``shuffle`` if each task's rows fall in few partitions as they are.
+        """
         is_new = self._prepare()
         if self.folder.has(_ROW_COUNTS):
             self._forget_counts(self.folders_of(rows))
-        self._write(self._arrange(rows), swap=not is_new)
+        self._write(self._arrange(rows, shuffle), swap=not is_new)
 
     def rewrite(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame], **options: str) -> None:
         """Write the rows of those partitions anew, in the tasks and the order that ``arrange`` gives them."""
@@ -226,11 +229,13 @@ class Table:
         # Where there is nothing to swap, a plain commit is much faster than one per partition.
         writer.save(self.folder.path, self.file_format, "overwrite" if swap else "append")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         rows = self.placed(rows.select(*self.schema.names).to(self.schema))
+        order = list(dict.fromkeys([*self.partition_by, *self.sort_by]))
+        if not shuffle:
+            return rows.sortWithinPartitions(*order)
         if not self.sort_by:
             return rows.hint("rebalance", *self.partition_by)
-        order = list(dict.fromkeys([*self.partition_by, *self.sort_by]))
         if not {"city", "date"}.intersection(self.partition_by):
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # With a folder per city or date the cost lies in the files, so all tasks write even if rows are few.

@@ -140,3 +140,12 @@ def test_positions_run_across_partitions(spark, configure):
 def test_stuck_runs_sort_the_hours_before_they_part_the_measures(spark, sample_dir):
     per_measure, per_hour = plan(monitoring.stuck_sensors(spark, sample_dir)).split("Generate")
     assert per_hour.count("Sort ") == 1 and "Sort " not in per_measure.split("Exchange")[-1]
+
+
+def test_facts_that_cannot_match_stay_in_their_task(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(1000, numPartitions=1).selectExpr("nullif(id % 500, 7) AS key", "id")
+    few = spark.range(0, 1000, 100).selectExpr("int(id) AS key", "-id AS value")
+    joined = joins.join_sparsely(rows, few, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(few, "key", "left").collect())
+    assert len({row.task for row in joined if row.value is None}) == 1

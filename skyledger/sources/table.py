@@ -26,6 +26,8 @@ _LAYOUT, _ROW_COUNTS, _LOST = "_layout.json", "_row_counts.json", "_lost_partiti
 _FINISHED_WRITES = ".spark-staging-*/_SUCCESS"
 _APPLIED = "_APPLIED"
 _FEW_FOLDERS = 32
+# On a mounted disk Hadoop would write a checksum file beside each small file. Parquet's pages carry their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class Sharding(NamedTuple):
@@ -217,7 +219,8 @@ class Table:
         paths = [(base / name.replace("}", r"\}")).path for name in names]
         stored = struct(self.schema, **dict.fromkeys(self._own_columns, INT))
         list_in_few_tasks(base.spark)
-        rows = base.spark.read.load(paths, self.file_format, stored, basePath=base.path, **self.options)
+        reader = base.spark.read.option("parquet.page.verify-checksum.enabled", True)
+        rows = reader.load(paths, self.file_format, stored, basePath=base.path, **self.options)
         if "city" in self.partition_by:
             # Spark stores an empty partition value as null.
             rows = rows.withColumn("city", F.coalesce("city", F.lit("")))
@@ -226,6 +229,8 @@ class Table:
     def _write(self, arranged: DataFrame, swap: bool, **options: str) -> None:
         writer = arranged.write.partitionBy(*self.partition_by)
         writer = writer.options(partitionOverwriteMode="dynamic", **self.options, **options)
+        if "city" in self.partition_by and self.file_format == "parquet":
+            writer = writer.options(**_NO_CHECKSUM_FILES)
         # Where there is nothing to swap, a plain commit is much faster than one per partition.
         writer.save(self.folder.path, self.file_format, "overwrite" if swap else "append")
 

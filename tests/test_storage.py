@@ -165,3 +165,11 @@ def test_replace_reads_the_files_of_many_cities_only_once(spark, folder, monkeyp
     monkeypatch.setattr(tables, "join_evenly", join_after_spoiling)
     table.replace(small_table(spark, new, SCHEMA), by=["city", "day"])
     assert_same_rows(table.read(), old[1::2] + new)
+
+
+def test_a_city_month_costs_one_file(spark, folder):
+    checksummed = {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    table = Table(folder, SCHEMA, ("city", "month"), options=checksummed)
+    table.overwrite_partitions(small_table(spark, STORED, SCHEMA))
+    assert len(list(Path(folder.path, "city=a/month=1").iterdir())) == 1
+    assert_same_rows(table.read(), STORED)

@@ -10,6 +10,7 @@ from skyledger import schemas
 from skyledger.functions.calendar import date_fields, date_of
 from skyledger.operators.days import daily_measures, daily_summary, daily_summary_and_feels_like
 from skyledger.operators.hours import clean_hours, pooled_hours, with_derived, with_place, with_weather
+from skyledger.session import bound_task_sizes
 from skyledger.sources.scratch import new_output_folder
 from skyledger.sources.warehouse import Warehouse
 
@@ -37,6 +38,7 @@ class Snapshot:
     job_runs = _table("job_runs", schemas.JOB_RUNS)
 
     def __init__(self, spark: SparkSession, folder: str):
+        bound_task_sizes(spark)
         self.spark = spark
         self.folder = folder
 

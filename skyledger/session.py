@@ -27,6 +27,12 @@ _LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
+# A reading takes about ten bytes in a file and well over a hundred in a sort, so Spark's own sizes are too large.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``cores`` local threads, or wherever ``spark-submit`` says if there are none."""
@@ -34,7 +40,9 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     if cores:
         builder = builder.master(f"local[{cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    bound_task_sizes(spark)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -53,3 +61,8 @@ def list_in_few_tasks(spark: SparkSession) -> None:
     """Let a task list many folders. Spark would start one for each of up to 10,000, which costs more than listing."""
     tasks = max(16, 4 * spark.sparkContext.defaultParallelism)
     set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def bound_task_sizes(spark: SparkSession) -> None:
+    """Let more readings make more tasks, not larger ones."""
+    set_defaults(spark, _TASK_SIZES)

@@ -149,3 +149,9 @@ def test_facts_that_cannot_match_stay_in_their_task(spark, configure):
     joined = joins.join_sparsely(rows, few, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], rows.join(few, "key", "left").collect())
     assert len({row.task for row in joined if row.value is None}) == 1
+
+
+def test_readings_come_in_small_splits_unless_the_session_says_otherwise(spark, sample_dir):
+    plain, tuned, setting = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    tuned.conf.set(setting, "64m")
+    assert [Snapshot(session, sample_dir).spark.conf.get(setting) for session in (plain, tuned)] == ["16m", "64m"]

@@ -31,6 +31,7 @@ _LOCAL_SETTINGS = {
 _TASK_SIZES = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 

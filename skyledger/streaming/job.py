@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.session import bound_task_sizes
 from skyledger.sources.folders import Folder
 
 
@@ -35,4 +36,5 @@ class StreamJob(ABC):
         self._start(self.writer(stream).trigger(availableNow=True)).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        bound_task_sizes(self.folder.spark)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()

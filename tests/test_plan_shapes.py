@@ -155,3 +155,8 @@ def test_readings_come_in_small_splits_unless_the_session_says_otherwise(spark,
     plain, tuned, setting = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
     tuned.conf.set(setting, "64m")
     assert [Snapshot(session, sample_dir).spark.conf.get(setting) for session in (plain, tuned)] == ["16m", "64m"]
+
+
+def test_shuffled_readings_are_merged_into_small_tasks_only(spark, sample_dir):
+    session = Snapshot(spark.newSession(), sample_dir).spark
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"

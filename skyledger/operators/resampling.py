@@ -10,47 +10,45 @@ from skyledger.functions.weather import MEASURES
 ESTIMATED = tuple(name for name in MEASURES if name != "precipitation_mm")
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
+_MICROS_PER_WEEK = 7 * _MICROS_PER_DAY
 
 
 def regular_hours(hours: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """24 rows for each city and date that has any hour, with the number of ``estimated`` values in each.
 
     A measure that is missing at a full hour is interpolated linearly between its nearest values before and after,
-    if those are at most ``max_gap_hours`` apart, and rounded to 2 decimals with halves to even. The readings of a
-    clock hour first shrink to each measure's first and last value, so the calendar bounds the windows.
+    if those are at most ``max_gap_hours`` apart, and rounded to 2 decimals with halves to even. The hours, one per
+    city and time, are shuffled once, into weeks that also get the hours within that distance of their edges.
     """
     slot = F.unix_date(date_of("ts")).cast("long") * 24 + F.hour("ts")
     past_the_hour = (F.minute("ts") * 60 + F.extract(F.lit("second"), "ts")) * 1_000_000
-    timed = hours.withColumns({"slot": slot, "micros": slot * _MICROS_PER_HOUR + past_the_hour.cast("long")})
-    points = {name: F.when(F.isnotnull(name), F.struct("micros", F.col(name).alias("value"))) for name in MEASURES}
-    slots = timed.groupBy("city", "slot").agg(
-        *(F.min(point).alias(f"first_{name}") for name, point in points.items()),
-        *(F.max(points[name]).alias(f"last_{name}") for name in ESTIMATED),
-    )
-
-    forwards = Window.partitionBy("city").orderBy("slot")
-    backwards = Window.partitionBy("city").orderBy(F.desc("slot"))
-    neighbours = {"previous_slot": F.lag("slot").over(forwards), "next_slot": F.lead("slot").over(forwards)}
-    grid = slots.withColumns(neighbours).withColumn("grid_slot", F.explode(_slots_to_fill()))
-    held = [name for name in slots.columns if name not in ("city", "slot")]
-    is_own = F.col("grid_slot") == F.col("slot")
-    grid = grid.select("city", F.col("grid_slot").alias("slot"), *(F.when(is_own, F.col(n)).alias(n) for n in held))
-
-    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    timed = hours.select("city", (slot * _MICROS_PER_HOUR + past_the_hour.cast("long")).alias("micros"), *MEASURES)
+    moment, reach = F.col("micros"), max_gap_hours * _MICROS_PER_HOUR
+    first, last = (_start(moment + shift, _MICROS_PER_WEEK) for shift in (-reach, reach))
+    weeks = timed.withColumn("week", F.explode(F.sequence(first, last, F.lit(_MICROS_PER_WEEK))))
+
+    timeline = Window.partitionBy("city", "week").orderBy("micros")
+    neighbours = {"previous": F.lag(moment).over(timeline), "next": F.lead(moment).over(timeline)}
+    grid = weeks.withColumns(neighbours).withColumn("time", F.explode(_times_to_fill()))
+    own = (F.when(F.col("time") == moment, F.col(name)).alias(name) for name in MEASURES)
+    grid = grid.select("city", "week", F.col("time").alias("micros"), *own)
+
+    points = {name: f"if({name} IS NULL, NULL, named_struct('micros', micros, 'value', {name}))" for name in ESTIMATED}
+    next_point = "lead({}) IGNORE NULLS OVER (PARTITION BY city, week ORDER BY micros)"
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     around = grid.withColumns(
-        {f"before_{name}": F.last(f"last_{name}", ignorenulls=True).over(earlier) for name in ESTIMATED}
-        | {f"after_{name}": F.last(f"first_{name}", ignorenulls=True).over(backwards) for name in ESTIMATED}
+        {f"before_{name}": F.last(F.expr(point), ignorenulls=True).over(so_far) for name, point in points.items()}
+        | {f"after_{name}": F.expr(next_point.format(point)) for name, point in points.items()}
     )
-    moment = F.col("slot") * _MICROS_PER_HOUR
-    firsts = {name: F.col(f"first_{name}") for name in MEASURES}
-    measured = {name: F.when(first["micros"] == moment, first["value"]) for name, first in firsts.items()}
     estimates = {
         f"estimate_{name}": F.when(F.isnull(name), _interpolated(name, moment, max_gap_hours)) for name in ESTIMATED
     }
-    filled = around.withColumns(measured).withColumns(estimates)
+    is_due = (moment % _MICROS_PER_HOUR == 0) & (_start(moment, _MICROS_PER_WEEK) == F.col("week"))
+    filled = around.where(is_due).withColumns(estimates)
     return filled.select(
         "city",
-        _time_of(F.col("slot")).alias("ts"),
+        _time_of(F.expr(f"micros DIV {_MICROS_PER_HOUR}")).alias("ts"),
         *(F.coalesce(name, f"estimate_{name}").alias(name) if name in ESTIMATED else name for name in MEASURES),
         sum(F.isnotnull(name).cast("int") for name in estimates).alias("estimated"),
     )
@@ -60,12 +58,20 @@ def _time_of(slot: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=slot.cast("int"))
 
 
-def _slots_to_fill() -> Column:
-    """A slot, the empty ones after it on its date, and those before it if it is the first of the date."""
-    slot = F.col("slot")
-    midnight = slot - F.pmod(slot, F.lit(24))
-    start = F.when(F.col("previous_slot") >= midnight, slot).otherwise(midnight)
-    return F.sequence(start, F.least("next_slot", midnight + 24) - 1)
+def _start(moment: Column, length: int) -> Column:
+    """The start of the hour, day or week, as its ``length`` says, that ``moment`` lies in."""
+    return moment - F.pmod(moment, F.lit(length))
+
+
+def _times_to_fill() -> Column:
+    """A row's time, the empty full hours after it on its date, and those before it if it is the first of the date."""
+    moment = F.col("micros")
+    midnight = _start(moment, _MICROS_PER_DAY)
+    next_hour = _start(moment, _MICROS_PER_HOUR) + _MICROS_PER_HOUR
+    first = F.when(F.col("previous") >= midnight, next_hour).otherwise(midnight)
+    last = F.least("next", midnight + _MICROS_PER_DAY) - 1
+    with_empty = F.array_union(F.array(moment), F.sequence(first, last, F.lit(_MICROS_PER_HOUR)))
+    return F.when(first <= last, with_empty).otherwise(F.array(moment))
 
 
 def _interpolated(name: str, moment: Column, max_gap_hours: int) -> Column:

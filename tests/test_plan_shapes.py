@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import joins, temperature_context
 from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.ranking import with_position
+from skyledger.operators.resampling import regular_hours
 from skyledger.plans.loading import build_hours, import_history
 from skyledger.queries import analyses, dashboard, facts, monitoring, named_reports
 from skyledger.queries.snapshot import Snapshot
@@ -160,3 +161,10 @@ def test_readings_come_in_small_splits_unless_the_session_says_otherwise(spark,
 def test_shuffled_readings_are_merged_into_small_tasks_only(spark, sample_dir):
     session = Snapshot(spark.newSession(), sample_dir).spark
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_one_shuffle_bridges_holes_across_weeks(spark):
+    rows = [reading(hour, at(1, hour - 0.5), temperature_c=hour - 0.5) for hour in range(0, 400, 6)]
+    series = regular_hours(readings(spark, rows))
+    assert plan(series).count("Exchange") == 1
+    assert_same_rows(series.select("ts", "temperature_c").dropna(), [(at(1, hour), float(hour)) for hour in range(396)])

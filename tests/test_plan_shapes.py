@@ -168,3 +168,7 @@ def test_one_shuffle_bridges_holes_across_weeks(spark):
     series = regular_hours(readings(spark, rows))
     assert plan(series).count("Exchange") == 1
     assert_same_rows(series.select("ts", "temperature_c").dropna(), [(at(1, hour), float(hour)) for hour in range(396)])
+
+
+def test_conflicts_cost_one_shuffle(spark, sample_dir):
+    assert plan(monitoring.duplicate_conflicts(spark, sample_dir)).count("Exchange") == 1

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import date_of
+from skyledger.operators.blocks import BLOCK_KEY, in_blocks
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.joins import join_evenly
 from skyledger.operators.temperature_context import days_to_recompute, reachable_rows, with_rolling_means
@@ -71,7 +72,7 @@ class RollingMeans:
 
 
 def _reachable(readings: DataFrame, order: Sequence[str]) -> DataFrame:
-    rows = reachable_rows(readings.select("city", "ts", "temperature_c", *order), order)
+    rows = reachable_rows(in_blocks(readings.select("city", "ts", "temperature_c", *order)), order, BLOCK_KEY)
     return materialize(rows.withColumn("date", date_of("ts")).select(*_INPUT.names))
 
 

@@ -9,6 +9,7 @@ from skyledger.operators import joins, temperature_context
 from skyledger.operators.hours import HISTORY_ORDER
 from skyledger.operators.ranking import with_position
 from skyledger.operators.resampling import regular_hours
+from skyledger.plans import rolling_repair
 from skyledger.plans.loading import build_hours, import_history
 from skyledger.queries import analyses, dashboard, facts, monitoring, named_reports
 from skyledger.queries.snapshot import Snapshot
@@ -172,3 +173,10 @@ def test_one_shuffle_bridges_holes_across_weeks(spark):
 
 def test_conflicts_cost_one_shuffle(spark, sample_dir):
     assert plan(monitoring.duplicate_conflicts(spark, sample_dir)).count("Exchange") == 1
+
+
+def test_first_and_last_copies_of_stored_means_share_one_shuffle(spark, sample_dir, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(rolling_repair, "materialize", plan)
+    text = rolling_repair._reachable(Snapshot(spark, sample_dir).readings, HISTORY_ORDER)
+    assert text.count("- Exchange") == 1 and "ReusedExchange" in text

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.calendar import date_of
+from skyledger.operators.blocks import BLOCK_KEY, in_blocks
 from skyledger.operators.days import DAY_KEY, daily_summary
 from skyledger.operators.hours import clean_hours, first_readings, with_derived, with_weather
 from skyledger.schemas import DAILY_TABLE, LONG, MEASUREMENTS, STRING, WALL_CLOCK, struct
@@ -34,10 +35,12 @@ class DailySummaryStream(StreamJob):
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Log one batch and upsert its city-days."""
-        self._candidates.append(first_readings(readings), batch_id)
+        self._candidates.append(first_readings(in_blocks(readings), series=BLOCK_KEY), batch_id)
         with batch_scratch(self.folder.spark) as materialize:
             touched = materialize(readings.select("city", date_of("ts").alias("date")).distinct())
-            hours = with_derived(clean_hours(self._candidates.rows_of(touched)))
+            # One shuffle by day serves the join and the deduplication, and lets each day's totals combine at once.
+            candidates = self._candidates.rows_of(touched).repartition(*DAY_KEY)
+            hours = with_derived(clean_hours(candidates, series=DAY_KEY))
             self._days.replace(daily_summary(with_weather(hours, self._weather_codes)), DAY_KEY)
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import joins, temperature_context
-from skyledger.operators.hours import HISTORY_ORDER
+from skyledger.operators.hours import HISTORY_ORDER, with_derived
 from skyledger.operators.ranking import with_position
 from skyledger.operators.resampling import regular_hours
 from skyledger.plans import rolling_repair
@@ -16,6 +16,7 @@ from skyledger.queries.snapshot import Snapshot
 from skyledger.reports import extremes, named, selections
 from skyledger.schemas import HOURLY_FACT
 from skyledger.sources.scratch import materialize
+from skyledger.streaming import daily
 from tests.support import assert_same_rows, at, day, reading, readings
 
 REPORTS = [
@@ -180,3 +181,13 @@ def test_first_and_last_copies_of_stored_means_share_one_shuffle(spark, sample_d
     monkeypatch.setattr(rolling_repair, "materialize", plan)
     text = rolling_repair._reachable(Snapshot(spark, sample_dir).readings, HISTORY_ORDER)
     assert text.count("- Exchange") == 1 and "ReusedExchange" in text
+
+
+def test_the_daily_stream_does_not_scatter_a_days_hours(spark, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(daily, "with_derived", lambda hours: with_derived(noting(plans)(hours)))
+    job = daily.DailySummaryStream(warehouse.root, warehouse.weather_codes)
+    rows = [reading(number, at(1, number % 2), temperature_c=float(number)) for number in range(4)]
+    job.apply(readings(spark, rows), 0)
+    assert re.findall(r"Exchange hashpartitioning\(city#\d+, (\w+)#\d+, \d", plans[0]) == ["date"]
+    assert [row.avg_temp for row in job.result().collect()] == [0.5]

@@ -1,19 +1,24 @@
 """Compaction: merge the small files that have gathered in the partitions of finished months."""
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.operators.joins import join_evenly
 from skyledger.session import shuffle_tasks
+from skyledger.sources.literals import small_table
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
 
 ROWS_PER_FILE = 1_000_000
 
 _MONTH = ["year", "month"]
+# Each partition that is merged without a shuffle is a scan of its own in the plan.
+_MERGED_IN_PLACE = 128
 
 
 def compact(table: Table, as_of: dt.date, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -21,22 +26,23 @@ def compact(table: Table, as_of: dt.date, rows_per_file: int = ROWS_PER_FILE) ->
 
     A partition is tidy if no file exceeds ``rows_per_file`` and it has one file, where that suffices, or else at
     most twice as many as needed. So compacting again rewrites nothing. Returns each month's ``files_before``.
+
+    The largest partitions are merged without a shuffle, by one task for each file needed. Any others share one.
     """
     table.recover()
     keys, files = list(table.partition_by), materialize(_files(table))
     needed = F.ceil(F.sum("rows") / rows_per_file)
     is_untidy = (F.max("rows") > rows_per_file) | (F.count("*") > F.when(needed == 1, 1).otherwise(2 * needed))
-    sized = files.where(_is_closed(as_of)).groupBy(*keys).agg(needed.alias("parts"), is_untidy.alias("is_untidy"))
-    untidy = materialize(sized.where("is_untidy").select(*keys, "parts"))
-
-    def deal(rows: DataFrame) -> DataFrame:
-        # Each part lands whole in one task, and the writer splits one that the hash has made a little too large.
-        part = F.pmod(F.xxhash64(*table.sort_by), "parts")
-        dealt = join_evenly(rows, untidy, keys, "inner").repartition(shuffle_tasks(rows.sparkSession), *keys, part)
-        return dealt.drop("parts").sortWithinPartitions(*keys, *table.sort_by)
-
-    if folders := [table.folder_name(partition) for partition in untidy.select(*keys).collect()]:
-        table.rewrite(folders, deal, maxRecordsPerFile=str(rows_per_file))
+    sizes = F.sum("rows").alias("size"), needed.alias("parts"), is_untidy.alias("is_untidy")
+    untidy = materialize(files.where(_is_closed(as_of)).groupBy(*keys).agg(*sizes).where("is_untidy"))
+    if partitions := untidy.orderBy(F.desc("size"), *keys).select(*keys, "parts").collect():
+        largest, others = partitions[:_MERGED_IN_PLACE], partitions[_MERGED_IN_PLACE:]
+        merged = [_rows_of(table, [partition]).coalesce(partition.parts) for partition in largest]
+        if others:
+            parts = small_table(untidy.sparkSession, others, untidy.select(*keys, "parts").schema)
+            merged.append(_dealt(table, _rows_of(table, others), parts))
+        arranged = _side_by_side(merged).sortWithinPartitions(*keys, *table.sort_by)
+        table.rewrite(_folders(table, partitions), arranged, maxRecordsPerFile=str(rows_per_file))
     return files.groupBy(*_MONTH).agg(F.count("*").alias("files_before"))
 
 
@@ -60,6 +66,28 @@ def compact_and_report(
     )
 
 
+def _folders(table: Table, partitions: Sequence[Row]) -> list[str]:
+    return [table.folder_name([partition[key] for key in table.partition_by]) for partition in partitions]
+
+
+def _rows_of(table: Table, partitions: Sequence[Row]) -> DataFrame:
+    return table.placed(table.read_folders(_folders(table, partitions)))
+
+
+def _dealt(table: Table, rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each part lands whole in one task, and the writer splits one that the hash has made a little too large."""
+    keys, part = list(table.partition_by), F.pmod(F.xxhash64(*table.sort_by), "parts")
+    dealt = join_evenly(rows, parts, keys, "inner").repartition(shuffle_tasks(rows.sparkSession), *keys, part)
+    return dealt.drop("parts")
+
+
+def _side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
+    """A union in which each frame keeps its own tasks."""
+    # Spark would run a union of nothing but single tasks as one task. A member without any task prevents that.
+    nothing = frames[0].sparkSession.range(0).select()
+    return reduce(DataFrame.unionByName, frames).unionByName(nothing, allowMissingColumns=True)
+
+
 def _files(table: Table) -> DataFrame:
     """Each data file's partition and number of ``rows``."""
     located = table.placed(table.read().withColumn("file", F.input_file_name()))

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -139,10 +139,10 @@ class Table:
             self._forget_counts(self.folders_of(rows))
         self._write(self._arrange(rows, shuffle), swap=not is_new)
 
-    def rewrite(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame], **options: str) -> None:
-        """Write the rows of those partitions anew, in the tasks and the order that ``arrange`` gives them."""
+    def rewrite(self, names: Sequence[str], arranged: DataFrame, **options: str) -> None:
+        """Write those partitions anew from their :meth:`placed` rows, in the tasks and the order of ``arranged``."""
         self._prepare()
-        self._swap(arrange(self.placed(self.read_folders(names))), names, **options)
+        self._swap(arranged, names, **options)
 
     def replace(self, rows: DataFrame, by: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows of their partitions that share the ``by`` columns.

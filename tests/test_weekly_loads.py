@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import joins
 from skyledger.operators.hours import HISTORY_ORDER, clean_hours, clean_hours_by_week
+from skyledger.operators.temperature_context import hours_with_context
 from skyledger.plans.loading import build_hours
 from skyledger.queries.snapshot import Snapshot
 from skyledger.schemas import HOURLY_FACT
@@ -31,3 +32,11 @@ def test_a_crowd_of_copies_still_shrinks_before_the_shuffle(spark, monkeypatch):
     hours = clean_hours_by_week(rows, HISTORY_ORDER)
     assert re.search("WindowGroupLimit.*Partial", plan(hours).partition("Exchange")[2])
     assert_same_rows(hours, clean_hours(rows))
+
+
+def test_whole_weeks_get_their_context_without_a_stored_copy(spark, awkward_dir, monkeypatch):
+    rows = Snapshot(spark, awkward_dir).readings
+    hours = hours_with_context(rows, HISTORY_ORDER, store=None)
+    assert plan(hours).partition("Exchange")[0].count("Sort [") == 1
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 10)
+    assert_same_rows(hours, hours_with_context(rows, HISTORY_ORDER))

@@ -179,6 +179,10 @@ class Table:
     def _order(self) -> list[str]:
         return list(dict.fromkeys([*self.partition_by, *self.sort_by]))
 
+    @property
+    def _has_many_folders(self) -> bool:
+        return not {"city", "date"}.isdisjoint(self.partition_by)
+
     def _prepare(self) -> bool:
         """Check the layout and finish any stopped write. Tells whether the table is new."""
         is_new = not self.folder.exists()
@@ -232,13 +236,13 @@ class Table:
         return rows.select(*self.schema.names)
 
     def _write(self, arranged: DataFrame, swap: bool, **options: str) -> None:
-        by_city = "city" in self.partition_by and self.file_format == "parquet"
-        if by_city and not (swap or self.options or options) and small_files.can_append(self.folder):
+        is_plain_append = self.file_format == "parquet" and not (swap or self.options or options)
+        if is_plain_append and self._has_many_folders and small_files.can_append(self.folder):
             small_files.append(arranged.sortWithinPartitions(*self._order), self.folder, self.partition_by)
             return
         writer = arranged.write.partitionBy(*self.partition_by)
         writer = writer.options(partitionOverwriteMode="dynamic", **self.options, **options)
-        if by_city:
+        if "city" in self.partition_by and self.file_format == "parquet":
             writer = writer.options(**_NO_CHECKSUM_FILES)
         # Where there is nothing to swap, a plain commit is much faster than one per partition.
         writer.save(self.folder.path, self.file_format, "overwrite" if swap else "append")
@@ -250,7 +254,7 @@ class Table:
             return rows.sortWithinPartitions(*order)
         if not self.sort_by:
             return rows.hint("rebalance", *self.partition_by)
-        if not {"city", "date"}.intersection(self.partition_by):
+        if not self._has_many_folders:
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # With a folder per city or date the cost lies in the files, so all tasks write even if rows are few.
         return rows.repartitionByRange(shuffle_tasks(self.folder.spark), *order).sortWithinPartitions(*order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import DATE, DOUBLE, INT, STRING, WALL_CLOCK, struct
 from skyledger.sources.literals import small_table
-from skyledger.sources.table import Table
+from skyledger.sources.table import BUCKET, Sharding, Table
 from tests.support import assert_same_rows, data_files
 
 SCHEMA = struct(city=STRING, month=INT, ts=WALL_CLOCK, date=DATE, value=DOUBLE)
@@ -59,3 +59,15 @@ def test_a_filter_finds_nan_among_small_numbers(spark, folder):
     rows = [("a", 1, None, None, value) for value in (1.0, float("nan"))]
     table.overwrite_partitions(small_table(spark, rows, SCHEMA))
     assert table.read().where("value > 2").count() == 1
+
+
+def test_folders_by_date_are_written_by_the_tasks_and_can_be_replaced(spark, folder):
+    table = Table(folder, SCHEMA, ("month", "date", BUCKET), ("city",), sharding=Sharding(buckets=2))
+    rows = [(city, 4, None, dt.date(2024, 4, number), 1.0) for number in (1, 2) for city in "abcdef"]
+    table.replace(small_table(spark, rows, SCHEMA), by=["city", "date"])
+    assert all("arrow" in pq.read_metadata(file).created_by for file in data_files(folder.path))
+    assert sorted(set(partitions(folder))) == table.folders_of(table.read())
+
+    corrected = [(*rows[0][:-1], 2.0)]
+    table.replace(small_table(spark, corrected, SCHEMA), by=["city", "date"])
+    assert_same_rows(table.read(), corrected + rows[1:])
